@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def children(spark: SparkSession, folder: str) -> list[Entry]:
     """What lies directly inside one folder; nothing if the folder does not exist."""
     file_system, location = _locate(spark, folder)

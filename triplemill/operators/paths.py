@@ -52,6 +52,17 @@ def transitive_closure(edges: DataFrame, by: Sequence[str] = ()) -> Staged:
         farthest = closed.side(pairs.where(f"steps = {reach}"))
 
 
+def closure_gain(closed: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> Staged:
+    """The pairs ``(*by, s, o)`` that new edges add to a relation that is closed already.
+
+    A new chain is an optional old pair and then new edges, each followed by an optional old pair. So only the
+    new edges are iterated on, whatever the size of the relation.
+    """
+    onward = transitive_closure(union_all(edges, compose(edges, closed, by)), by)
+    pairs = union_all(onward.frame.drop("steps"), compose(closed, onward.side(), by)).distinct()
+    return stage(pairs.join(closed, [*by, "s", "o"], "left_anti"), "gained-pairs")
+
+
 def closure_with_leaves(edges: DataFrame) -> DataFrame:
     """Like :func:`transitive_closure`, for edges of which most start at a leaf, such as type links.
 

@@ -71,3 +71,9 @@ def together(tables: Sequence[Staged]) -> Staged:
     paths = tuple(path for table in tables for path in table.paths)
     frame = first.sparkSession.read.schema(first.schema).parquet(*paths)
     return Staged(frame, paths, sum(table.rows for table in tables), sum(table.size for table in tables), {})
+
+
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan of only a few files over all cores before costly per-row work. A large scan is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

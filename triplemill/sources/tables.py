@@ -17,6 +17,9 @@ SCHEMAS = {
     "prefix_map": "prefix_name string, ns_iri string",
 }
 
+# The named graphs that come from released dumps, as opposed to vocabularies and third-party additions.
+RELEASED_GRAPHS = ("links", "endpoints", "reference", "thesaurus", "compound", "ontology")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
