@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.analytics import class_counts, literature, ontology
+from triplemill.analytics.thesaurus import Thesaurus
 from triplemill.functions import statistics, terms
 from triplemill.graph import Graph
 from triplemill.operators import ranking
@@ -82,7 +83,7 @@ def descriptor_rollup(graph: Graph) -> DataFrame:
 
 def branch_descriptor_grid(graph: Graph, root: str = ontology.ROOT_CLASS) -> DataFrame:
     """Every class directly below ``root`` with every active topical descriptor: the frame of a full table."""
-    return grid(graph.match(("?branch", "rdfs:subClassOf", root)), literature.active_topics(graph))
+    return grid(graph.match(("?branch", "rdfs:subClassOf", root)), Thesaurus(graph).active_topics())
 
 
 def _false_discovery_rates(tables: DataFrame, tests: int) -> DataFrame:

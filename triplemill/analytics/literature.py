@@ -1,9 +1,7 @@
-"""Publications, their subject headings and the thesaurus filters that decide which of them count.
+"""Publications, their subject headings, and which of them count.
 
-A publication's *tree numbers* are those of its subject terms and of their descriptors. A tree number
-*qualifies* if it is a string with one of the accepted branch letters and some active topical descriptor holds
-it. A publication is *accepted* if it reaches a qualifying tree number, and its *descriptors* are the active
-topical descriptors that hold one.
+A publication is *accepted* if one of its subject terms reaches a qualifying tree number (see
+:mod:`triplemill.analytics.thesaurus`), and its *descriptors* are the active topical descriptors that hold one.
 
 The thesaurus is tiny beside the literature, so every function here resolves it first and joins the
 publications to the outcome once.
@@ -12,14 +10,9 @@ publications to the outcome once.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.functions import terms
+from triplemill.analytics.thesaurus import Thesaurus
 from triplemill.graph import Graph
-from triplemill.namespaces import RDF_TYPE
-from triplemill.operators.joins import lookup_join, semi_join, skew_join, tiled_join, union_all
-
-# Thesaurus branches that count: anatomy, organisms, diseases, chemicals, psychology, processes, social
-# sciences and technology. The letter may stand anywhere in the tree number.
-ACCEPTED_BRANCHES = "[ABCDFGIJ]"
+from triplemill.operators.joins import lookup_join, semi_join, skew_join, union_all
 
 
 def discussions(graph: Graph) -> DataFrame:
@@ -32,59 +25,21 @@ def subject_headings(graph: Graph) -> DataFrame:
     return graph.stated("fabio:hasSubjectTerm", "publication", "subject_term")
 
 
-def active_topics(graph: Graph) -> DataFrame:
-    """Each ``descriptor`` that is topical and whose active flag is the integer term 1."""
-    is_topical = (F.col("p") == RDF_TYPE) & (F.col("o") == graph.term("meshv:TopicalDescriptor"))
-    is_active = (F.col("p") == graph.term("meshv:active")) & (F.col("o") == graph.term(1))
-    flagged = graph.triples.where(is_topical | is_active).groupBy(F.col("s").alias("descriptor"))
-    return flagged.agg((F.bool_or(is_topical) & F.bool_or(is_active)).alias("both")).where("`both`").drop("both")
-
-
-def _topic_tree_numbers(graph: Graph) -> DataFrame:
-    held = graph.stated("meshv:treeNumber", "descriptor", "tree_number")
-    return semi_join(held, active_topics(graph), "descriptor")
-
-
-def _qualifying_tree_numbers(graph: Graph) -> DataFrame:
-    return _topic_tree_numbers(graph).where(terms.matches("tree_number", ACCEPTED_BRANCHES))
-
-
-def _routes(graph: Graph) -> DataFrame:
-    """One row ``(subject_term, tree_number, is_direct)`` per way from a term to a tree number."""
-    held = graph.match(("?holder", "meshv:treeNumber", "?tree_number"))
-    qualified = graph.match(("?subject_term", "meshv:hasDescriptor", "?holder"))
-    return union_all(
-        held.selectExpr("holder AS subject_term", "tree_number", "true AS is_direct"),
-        skew_join(qualified, held, "holder").selectExpr("subject_term", "tree_number", "false AS is_direct"),
-    )
-
-
-def _qualifying_routes(graph: Graph) -> DataFrame:
-    return semi_join(_routes(graph), _qualifying_tree_numbers(graph), "tree_number").drop("is_direct")
-
-
-def accepted_terms(graph: Graph) -> DataFrame:
-    """Each ``subject_term`` that makes a publication accepted."""
-    return _qualifying_routes(graph).select("subject_term").distinct()
-
-
 def accepted_discussions(graph: Graph) -> DataFrame:
     """The rows of :func:`discussions` whose publication is accepted."""
-    accepted = lookup_join(subject_headings(graph), accepted_terms(graph), "subject_term", "left_semi")
+    accepted = lookup_join(subject_headings(graph), Thesaurus(graph).accepted_terms(), "subject_term", "left_semi")
     return semi_join(discussions(graph), accepted, "publication")
 
 
 def publication_descriptors(graph: Graph) -> DataFrame:
     """The distinct pairs ``(publication, descriptor)``."""
-    reached = _routes(graph).drop("is_direct").distinct()
-    term_descriptors = tiled_join(reached, _qualifying_tree_numbers(graph).distinct(), "tree_number")
-    headings = lookup_join(subject_headings(graph), term_descriptors.drop("tree_number").distinct(), "subject_term")
+    headings = lookup_join(subject_headings(graph), Thesaurus(graph).term_descriptors(), "subject_term")
     return headings.select("publication", "descriptor").distinct()
 
 
 def accepted_publications(graph: Graph) -> DataFrame:
     """The corpus: each accepted publication, its qualifying tree numbers and whether a compound links to it."""
-    reached = lookup_join(subject_headings(graph), _qualifying_routes(graph).distinct(), "subject_term")
+    reached = lookup_join(subject_headings(graph), Thesaurus(graph).qualifying_routes().distinct(), "subject_term")
     counts = reached.groupBy("publication").agg(F.count_distinct("tree_number").alias("tree_number_count"))
     linked = discussions(graph).select("publication").distinct().withColumn("has_compound", F.lit(True))
     return counts.join(linked, "publication", "left").fillna({"has_compound": False})
@@ -92,14 +47,8 @@ def accepted_publications(graph: Graph) -> DataFrame:
 
 def _graded_publications(graph: Graph) -> DataFrame:
     """Each publication with a subject term, and whether it ``has_tree_number`` and ``is_accepted``."""
-    qualifying = _qualifying_tree_numbers(graph).selectExpr("tree_number", "true AS qualifies").distinct()
-    graded_terms = (
-        skew_join(_routes(graph), qualifying, "tree_number", "left")
-        .groupBy("subject_term")
-        .agg(F.expr("count(qualifies) > 0 AS qualifies"))
-    )
     return (
-        lookup_join(subject_headings(graph), graded_terms, "subject_term", "left")
+        lookup_join(subject_headings(graph), Thesaurus(graph).graded_terms(), "subject_term", "left")
         .groupBy("publication")
         .agg(F.expr("count(qualifies) > 0 AS has_tree_number"), F.expr("count_if(qualifies) > 0 AS is_accepted"))
     )
@@ -132,7 +81,7 @@ def compound_publication_counts(graph: Graph) -> DataFrame:
 
 def publication_tree_numbers(graph: Graph) -> DataFrame:
     """The number of direct and indirect routes from each publication to each tree number, unfiltered."""
-    term_routes = _routes(graph).groupBy("subject_term", "tree_number")
+    term_routes = Thesaurus(graph).routes().groupBy("subject_term", "tree_number")
     counted = term_routes.agg(F.expr("count_if(is_direct) AS direct"), F.expr("count_if(NOT is_direct) AS indirect"))
     return (
         lookup_join(subject_headings(graph).distinct(), counted, "subject_term")
@@ -150,32 +99,3 @@ def subject_term_solutions(graph: Graph) -> DataFrame:
     )
     solutions = lookup_join(subject_headings(graph).distinct(), union_all(plain, qualified), "subject_term")
     return solutions.select("publication", "subject_term", "tree_number", "descriptor", "qualifier")
-
-
-def shared_tree_numbers(graph: Graph) -> DataFrame:
-    """Each holder of a tree number with the other active topical descriptors that hold it too."""
-    holders = graph.match(("?holder", "meshv:treeNumber", "?tree_number"))
-    shared = tiled_join(holders, _topic_tree_numbers(graph).distinct(), "tree_number")
-    return shared.where("holder != descriptor").select("holder", "tree_number", "descriptor")
-
-
-def descriptor_filter_flags(graph: Graph) -> DataFrame:
-    """How each tree number of a topical descriptor fares under the letter filter and the active filter.
-
-    ``active_by_term`` is the test that the counts use. ``active_by_value`` also accepts other spellings of
-    one, so rows where the two differ are descriptors lost to spelling alone.
-    """
-    held = graph.match(
-        ("?descriptor", "meshv:treeNumber", "?tree_number"),
-        ("?descriptor", "a", "meshv:TopicalDescriptor"),
-    )
-    flags = (
-        graph.stated("meshv:active", "descriptor", "flag")
-        .groupBy("descriptor")
-        .agg(
-            F.bool_or(F.col("flag") == graph.term(1)).alias("active_by_term"),
-            F.bool_or(terms.has_value_one("flag")).alias("active_by_value"),
-        )
-    )
-    lettered = held.withColumn("letter_match", terms.matches("tree_number", ACCEPTED_BRANCHES))
-    return skew_join(lettered, flags, "descriptor", "left").fillna(False)

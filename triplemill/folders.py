@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -72,7 +74,12 @@ def remove_scratch(spark: SparkSession, folder: str) -> None:
     _scratch_folders.discard(folder)
 
 
-def remove_all_scratch(spark: SparkSession) -> None:
-    """Delete this process's scratch folders. DataFrames returned so far may read them, so call it last."""
-    for folder in list(_scratch_folders):
-        remove_scratch(spark, folder)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete on exit the scratch folders made meanwhile. Results read those folders, so save them inside."""
+    earlier = set(_scratch_folders)
+    try:
+        yield
+    finally:
+        for folder in _scratch_folders - earlier:
+            remove_scratch(spark, folder)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.operators.joins import skew_join
-from triplemill.operators.staging import stage
+from triplemill.operators.staging import Staged, stage
 
 EDGES_PER_CONTRACTION = 500_000
 
@@ -28,7 +28,7 @@ def _stars(edges: pa.Table) -> pa.Table:
         np.minimum.at(centre, np.maximum(centre[left], centre[right]), np.minimum(centre[left], centre[right]))
         while not np.array_equal(centre, centre[centre]):
             centre = centre[centre]
-    return pa.table({"term": nodes, "centre": nodes.take(centre)})
+    return pa.table({"term": nodes, "representative": nodes.take(centre), "is_first": np.arange(len(nodes)) == 0})
 
 
 def _contract(edges: DataFrame, batch_edges: int) -> DataFrame:
@@ -42,7 +42,7 @@ def _contract(edges: DataFrame, batch_edges: int) -> DataFrame:
         if held:
             yield from _stars(pa.Table.from_batches(held)).to_batches()
 
-    return edges.mapInArrow(contract_partition, "term string, centre string")
+    return edges.mapInArrow(contract_partition, "term string, representative string, is_first boolean")
 
 
 def _bring_neighbours_together(edges: DataFrame, seed: int) -> DataFrame:
@@ -55,27 +55,30 @@ def _bring_neighbours_together(edges: DataFrame, seed: int) -> DataFrame:
     return edges.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def connected_components(edges: DataFrame, batch_edges: int = EDGES_PER_CONTRACTION) -> DataFrame:
+def connected_components(edges: DataFrame, batch_edges: int = EDGES_PER_CONTRACTION) -> Staged:
     """Rows ``(term, representative)`` for the ends of undirected edges ``(s, o)``.
 
     The representative is the component's smallest term by code point, and has a row of its own.
     """
     edges, levels = edges.select("s", "o").distinct(), []
     while True:
-        stars = stage(_contract(edges, batch_edges), "stars")
+        labels = stars = stage(_contract(edges, batch_edges), "stars", batches="count_if(is_first)")
+        if stars.measures["batches"] <= 1:
+            break
         centres = stars.frame.groupBy("term").agg(
-            F.expr("min(centre) AS representative"), F.expr("min(centre) != max(centre) AS is_shared")
+            F.expr("min(representative) AS representative"),
+            F.expr("min(representative) != max(representative) AS is_shared"),
         )
-        levels.append(stage(centres, "components", shared="count_if(is_shared)"))
-        if not levels[-1].measures["shared"]:
+        labels = stage(centres, "components", shared="count_if(is_shared)")
+        if not labels.measures["shared"]:
             break
-        shared = levels[-1].side(levels[-1].frame.where("is_shared"))
-        links = skew_join(stars.frame, shared, "term").selectExpr("centre AS s", "representative AS o")
+        levels.append(labels)
+        shared = labels.side(labels.frame.where("is_shared").selectExpr("term", "representative AS o"))
+        links = skew_join(stars.frame, shared, "term").selectExpr("representative AS s", "o")
         edges = _bring_neighbours_together(links.where("s != o").distinct(), len(levels))
 
-    labels = levels.pop()
     for level in reversed(levels):
         merged = labels.side(labels.frame.selectExpr("term AS representative", "representative AS merged"))
         relabelled = skew_join(level.frame, merged, "representative", "left")
         labels = stage(relabelled.selectExpr("term", "coalesce(merged, representative) AS representative"), "labels")
-    return labels.frame.select("term", "representative")
+    return labels.select("term", "representative")

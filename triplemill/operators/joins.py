@@ -101,17 +101,14 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     keys = _as_list(on)
     tile = settings.tile_rows(left.sparkSession)
     sides = union_all(left.selectExpr(*keys, "true AS _is_left"), right.selectExpr(*keys, "false AS _is_left"))
-    hot = (
-        sides.groupBy(keys)
-        .agg(
-            F.expr(f"ceil(count_if(_is_left) / {tile}) AS _left_tiles"),
-            F.expr(f"ceil(count_if(NOT _is_left) / {tile}) AS _right_tiles"),
-        )
-        .where("_left_tiles * _right_tiles > 1")
-    )
+    sizes = sides.groupBy(keys).agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
+    tiles = (f"ceil({side} / {tile}) AS {side}_tiles" for side in ("_left", "_right"))
+    hot = stage(sizes.where(f"double(_left) * _right > {tile}").selectExpr(*keys, *tiles), "hot-keys")
+    if not hot.rows:
+        return skew_join(left, right, keys)
     return _join_tiles(
-        _deal(skew_join(left, hot, keys, "left"), left.columns, "_left_tile", "_right_tile"),
-        _deal(skew_join(right, hot, keys, "left"), right.columns, "_right_tile", "_left_tile"),
+        _deal(skew_join(left, hot.side(), keys, "left"), left.columns, "_left_tile", "_right_tile"),
+        _deal(skew_join(right, hot.side(), keys, "left"), right.columns, "_right_tile", "_left_tile"),
         keys,
     )
 

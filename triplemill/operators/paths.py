@@ -73,15 +73,11 @@ def closure_with_leaves(edges: DataFrame) -> DataFrame:
     return _shortest(direct.unionByName(_prepend(edges, 1, inner.side(), ())), ())
 
 
-def _step_back(edges: DataFrame, frontier: DataFrame) -> DataFrame:
-    return semi_join(edges, frontier.selectExpr("s AS o"), "o").select("s").distinct()
-
-
-def _walk_back(edges: DataFrame, frontier: DataFrame, depths: range) -> DataFrame:
+def _walk_back(edges: Staged, frontier: DataFrame, depths: range) -> DataFrame:
     """The subjects ``(s, steps)`` that the next ``len(depths)`` backward steps from a frontier arrive at."""
     levels = []
     for depth in depths:
-        frontier = _step_back(edges, frontier)
+        frontier = skew_join(frontier.selectExpr("s AS o"), edges.side(), "o").select("s").distinct()
         levels.append(frontier.selectExpr("s", f"{depth} AS steps"))
     return union_all(*levels)
 
@@ -103,7 +99,7 @@ def subjects_at_depths(edges: DataFrame, target: str, depths: Iterable[int]) ->
     frontier, walks = single_node(edges.sparkSession, target), []
     for start in range(1, wanted[-1] + 1, _HOPS_PER_STAGE):
         hops = range(start, min(start + _HOPS_PER_STAGE, wanted[-1] + 1))
-        walks.append(stage(_walk_back(links.frame, frontier, hops), "levels", deepest="max(steps)"))
+        walks.append(stage(_walk_back(links, frontier, hops), "levels", deepest="max(steps)"))
         if walks[-1].measures["deepest"] != hops[-1]:
             break
         frontier = walks[-1].frame.where(f"steps = {hops[-1]}")
@@ -120,7 +116,7 @@ def distances_to(edges: DataFrame, target: str) -> DataFrame:
     frontier, found, depth = single_node(edges.sparkSession, target), [], 0
     while True:
         hops = range(depth + 1, depth + _HOPS_PER_STAGE + 1)
-        reached = _walk_back(links.frame, frontier, hops).groupBy("s").agg(F.expr("min(steps) AS steps"))
+        reached = _walk_back(links, frontier, hops).groupBy("s").agg(F.expr("min(steps) AS steps"))
         if found:
             reached = anti_join(reached, together(found).frame, "s")
         found.append(stage(reached, "distances", deepest="max(steps)"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from triplemill.analytics import literature
+from triplemill.analytics.thesaurus import Thesaurus
 from triplemill.sources.tables import read_graph
 
 
@@ -33,9 +34,9 @@ def subject_term_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_tree_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms with the other active topical descriptors that hold the same tree number."""
-    return literature.shared_tree_numbers(read_graph(spark, data_dir))
+    return Thesaurus(read_graph(spark, data_dir)).shared_tree_numbers()
 
 
 def descriptor_filter_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each topical descriptor fares under the branch-letter filter and the active filter."""
-    return literature.descriptor_filter_flags(read_graph(spark, data_dir))
+    return Thesaurus(read_graph(spark, data_dir)).filter_flags()

@@ -16,8 +16,16 @@ def specified_jobs() -> list[str]:
     return sorted(file.name.removesuffix(".sql") for file in _FOLDER.iterdir() if not file.name.startswith("_"))
 
 
-def specification(job_name: str) -> str:
-    """A self-contained query over the input tables, each under its own name."""
-    relations, query = ((_FOLDER / f"{name}.sql").read_text(encoding="utf-8") for name in ("_relations", job_name))
-    text = f"WITH RECURSIVE\n{relations}\nSELECT * FROM (\n{query})"
+def _read(name: str) -> str:
+    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def with_relations(query: str) -> str:
+    """Make a query self-contained: define the shared relations before it and spell out its terms."""
+    text = f"WITH RECURSIVE\n{_read('_relations')}\nSELECT * FROM (\n{query})"
     return re.sub(r"\{([A-Za-z]+:\w+)\}", lambda name: f"'{expand(name[1], EXAMPLE_PREFIXES)}'", text)
+
+
+def specification(job_name: str) -> str:
+    """The job's query over the input tables, each under its own name."""
+    return with_relations(_read(job_name))

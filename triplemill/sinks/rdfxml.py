@@ -75,7 +75,7 @@ def write_rdfxml(triples: DataFrame, path: str) -> DataFrame:
     lines = writable.select(blank_end.alias("term"), _description().alias("line"))
     placed = union_all(
         lines.where("term IS NULL"),
-        skew_join(lines.where("term IS NOT NULL"), clusters, "term", "left"),
+        skew_join(lines.where("term IS NOT NULL"), clusters.side(), "term", "left"),
         # An empty line makes sure that even an empty graph gets a file that is a document.
         triples.sparkSession.range(1, numPartitions=1).selectExpr("'' AS line"),
     )

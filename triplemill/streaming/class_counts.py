@@ -4,18 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplemill.analytics import class_counts, literature
+from triplemill.analytics.thesaurus import THESAURUS_PROPERTIES, TOPICAL, Thesaurus
 from triplemill.functions import terms
 from triplemill.graph import TRIPLE, Graph
 from triplemill.namespaces import RDF_TYPE
-from triplemill.operators.joins import matching, skew_join, union_all, unseen
+from triplemill.operators.joins import matching, semi_join, skew_join, union_all, unseen
 from triplemill.operators.staging import Staged, stage
 from triplemill.sinks.tables import BatchTable, KeyedTable
 from triplemill.streaming.maintained import BASE_BATCH, MaintainedTables
 
-_PROPERTIES = ("cito:isDiscussedBy", "fabio:hasSubjectTerm", "meshv:hasDescriptor", "meshv:treeNumber", "meshv:active")
+_PROPERTIES = ("cito:isDiscussedBy", "fabio:hasSubjectTerm", *THESAURUS_PROPERTIES)
 _PAIR = ["class_term", "publication"]
 
 
+def _pairs(graph: Graph, accepted_links: DataFrame) -> DataFrame:
+    return skew_join(accepted_links, class_counts.compound_classes(graph), "compound").select(_PAIR).distinct()
+
+
 class ClassCounts(MaintainedTables):
     """The counts of :func:`triplemill.analytics.class_counts.publication_counts`, maintained incrementally.
 
@@ -32,28 +37,16 @@ class ClassCounts(MaintainedTables):
         self.pairs = BatchTable(spark, f"{path}/pairs", "class_term string, publication string")
         self.counts = KeyedTable(spark, f"{path}/counts", "class_term string, publication_count long", ("class_term",))
         if not self.counts.has(BASE_BATCH):
-            self.facts.write(BASE_BATCH, self._relevant(stored.triples))
-            self.terms.write(BASE_BATCH, literature.accepted_terms(stored))
-            self._count(BASE_BATCH, self._pairs(stored, literature.accepted_discussions(stored)))
+            self.apply(stored.triples, BASE_BATCH)
 
     def _relevant(self, triples: DataFrame) -> DataFrame:
         graph = self._stored
-        is_telling_type = terms.in_namespace("o", graph.prefixes["chebi"]) | (
-            F.col("o") == graph.term("meshv:TopicalDescriptor")
-        )
+        is_telling_type = terms.in_namespace("o", graph.prefixes["chebi"]) | (F.col("o") == graph.term(TOPICAL))
         is_relevant = F.col("p").isin(*map(graph.term, _PROPERTIES)) | (F.col("p") == RDF_TYPE) & is_telling_type
         return triples.where(is_relevant).select(TRIPLE)
 
-    @staticmethod
-    def _pairs(graph: Graph, links: DataFrame) -> DataFrame:
-        return skew_join(links, class_counts.compound_classes(graph), "compound").select(_PAIR).distinct()
-
-    def _count(self, batch: int, new_pairs: DataFrame) -> None:
-        self.pairs.write(batch, new_pairs)
-        gains = self.pairs.batch(batch).groupBy("class_term").agg(F.count("*").alias("publication_count"))
-        self.counts.upsert(batch, gains, publication_count=F.sum("publication_count"))
-
-    def _affected_publications(self, graph: Graph, delivered: Staged, new_terms: Staged) -> Staged:
+    def _affected_publications(self, graph: Graph, batch: int) -> Staged:
+        delivered, new_terms = stage(self.facts.batch(batch), "delivered"), stage(self.terms.batch(batch), "new-terms")
         news = graph.with_triples(delivered.frame)
         affected = union_all(
             literature.discussions(news),
@@ -64,20 +57,23 @@ class ClassCounts(MaintainedTables):
         return stage(affected.select("publication").distinct(), "affected")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        delivered = stage(self._relevant(rows).distinct(), "delivered")
-        self.facts.write(batch, delivered.frame)
+        self.facts.write(batch, self._relevant(rows))
         graph = self._stored.with_triples(self.facts.read(batch + 1))
+        accepted = stage(Thesaurus(graph).accepted_terms(), "accepted-terms")
+        self.terms.write(batch, unseen(accepted, self.terms.read(batch), "subject_term"))
+        headings = matching(literature.subject_headings(graph), accepted, "subject_term")
 
-        accepted = stage(literature.accepted_terms(graph), "accepted-terms")
-        new_terms = stage(unseen(accepted, self.terms.read(batch), "subject_term"), "new-terms")
-        self.terms.write(batch, new_terms.frame)
+        if batch == BASE_BATCH:
+            self.pairs.write(batch, _pairs(graph, semi_join(literature.discussions(graph), headings, "publication")))
+        else:
+            affected = self._affected_publications(graph, batch)
+            now_accepted = matching(headings, affected, "publication").select("publication").distinct()
+            links = stage(matching(literature.discussions(graph), affected, "publication", now_accepted), "links")
+            typed = graph.with_triples(matching(graph.triples, links, "s", links.frame.selectExpr("compound AS s")))
+            self.pairs.write(batch, unseen(stage(_pairs(typed, links.frame), "pairs"), self.pairs.read(batch), _PAIR))
 
-        affected = self._affected_publications(graph, delivered, new_terms)
-        headings = matching(matching(literature.subject_headings(graph), affected, "publication"), accepted, "subject_term")
-        publications = headings.select("publication").distinct()
-        links = stage(matching(literature.discussions(graph), affected, "publication", publications), "links")
-        typed = graph.with_triples(matching(graph.triples, links, "s", links.frame.selectExpr("compound AS s")))
-        self._count(batch, unseen(stage(self._pairs(typed, links.frame), "pairs"), self.pairs.read(batch), _PAIR))
+        gains = self.pairs.batch(batch).groupBy("class_term").agg(F.count("*").alias("publication_count"))
+        self.counts.upsert(batch, gains, publication_count=F.sum("publication_count"))
 
     def result(self) -> DataFrame:
         return self.counts.current().select(class_counts.class_id(self._stored), "publication_count")
