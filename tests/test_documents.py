@@ -41,7 +41,7 @@ TRICKY_XML = f"""<?xml version="1.0"?>
 <r:RDF
    xmlns:r="{RDF}"
    xmlns="a:" xml:lang="en">
-<C r:about="&n;s" note='a /> in "quotes"
+<C r:about="&n;s" r:value='a /> in "quotes"
   '><p r:nodeID="shared"/>&markup;</C>
 <!--
 <C r:about="a:commented"/>

@@ -4,7 +4,7 @@ from tests.support import triples_of, unlabelled
 from triplemill.sources import rdfxml
 from triplemill.sources.grammar import BlankNodes, RdfSyntaxError
 
-NAMESPACES = f'xmlns:rdf="{rdfxml.RDF}" xmlns="http://test.example/"'
+NAMESPACES = f'xmlns:rdf="{rdfxml.RDF}" xmlns="http://test.example/" xmlns:t="http://test.example/"'
 
 
 def document(body, prolog=""):
@@ -17,14 +17,17 @@ def about(properties):
 
 VALID = {
     document(""): "",
-    f'<C {NAMESPACES} rdf:about="a:s" p="v" rdf:type="a:T"/>': '<a:s> a :C <a:T>\n<a:s> :p "v"',
+    f'<C {NAMESPACES} rdf:about="a:s" t:p="v" rdf:type="a:T"/>': '<a:s> a :C <a:T>\n<a:s> :p "v"',
     about("<p> a &amp;&#13;<!-- <x/> --><![CDATA[<b>]]>\n</p><q/>"): ':s :p " a &\\r<b>\\n"\n:s :q ""',
     document('<C rdf:ID="s" xml:lang="EN"><p>a</p><p xml:lang="">b</p><p rdf:datatype="t">c</p></C>'): """
         :#s a :C
         :#s :p "a"@en "b" "c"^^:t""",
     about('<p rdf:datatype="t"/><p rdf:datatype="http://www.w3.org/2001/XMLSchema#string">x</p>'): ':s :p ""^^:t "x"',
     about('<p><C><q rdf:resource="../o" xml:base="x/"/></C></p><p><C/></p>'): ":s :p _:1 _:2\n_:1 a :C\n_:2 a :C\n_:1 :q :o",
-    about('<p rdf:nodeID="n"/><p rdf:nodeID="n"/><p rdf:nodeID="n."/><q r="v"/>'): ':s :p _:n _:m\n:s :q _:1\n_:1 :r "v"',
+    about('<p rdf:nodeID="n"/><p rdf:nodeID="n"/><p rdf:nodeID="n."/><q t:r="v"/>'): """
+        :s :p _:n _:m
+        :s :q _:1
+        _:1 :r "v" """,
     about('<p rdf:parseType="Resource"><q>v</q></p>'): ':s :p _:1\n_:1 :q "v"',
     about('<p rdf:parseType="Collection"><C rdf:about="a"/></p><q rdf:parseType="Collection"/>'): """
         :s :p _:1
@@ -53,6 +56,7 @@ INVALID = [
     document("stray text<C/>"),
     document('<C rdf:about="s" rdf:nodeID="n"/>'),
     document('<C rdf:nodeID="1"/>'),
+    document('<C p="attributes do not take the default namespace"/>'),
     document('<C rdf:ID="a"/><C rdf:ID="a"/>'),
     document("<rdf:li/>"),
     f'<C {NAMESPACES} rdf:about="relative"/>',

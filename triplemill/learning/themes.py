@@ -20,5 +20,6 @@ def cluster_compounds(topics: DataFrame, clusters: int = 12, iterations: int = 1
     vectors = stage(normalised.select("compound", "topic_count", "features"), "topic-vectors")
     if not vectors.rows:
         return vectors.frame.selectExpr("compound", "topic_count", "0 AS cluster_id")
-    model = KMeans(k=clusters, maxIter=iterations, seed=seed, predictionCol="cluster_id").fit(vectors.frame)
-    return model.transform(vectors.frame).drop("features")
+    # The block solver fails if there are fewer distinct vectors than clusters.
+    k_means = KMeans(k=clusters, maxIter=iterations, seed=seed, predictionCol="cluster_id", solver="row")
+    return k_means.fit(vectors.frame).transform(vectors.frame).drop("features")

@@ -1,6 +1,7 @@
 """The input tables: ``NAME.parquet``, a file or a folder, inside one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from triplemill import settings
 from triplemill.graph import Graph
@@ -22,7 +23,9 @@ RELEASED_GRAPHS = ("links", "endpoints", "reference", "thesaurus", "compound", "
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The declared columns of a table, without any that its folder is merely partitioned by."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").select(schema.names)
 
 
 def read_graph(spark: SparkSession, data_dir: str) -> Graph:
