@@ -37,18 +37,16 @@ def class_descriptors(graph: Graph) -> DataFrame:
     links, descriptors = _corpus(graph)
     classes = class_counts.compound_classes(graph)
     publications = _shared_publications(skew_join(links, classes, "compound"), descriptors, "class_term")
-    compounds = (
-        skew_join(_shared_publications(links, descriptors, "compound"), classes, "compound")
-        .groupBy("class_term", "descriptor")
-        .agg(F.count("*").alias("compound_count"))
-    )
-    return publications.join(compounds, ["class_term", "descriptor"])
+    topics = skew_join(links, descriptors, "publication").select("compound", "descriptor").distinct()
+    pair = ["class_term", "descriptor"]
+    compounds = skew_join(topics, classes, "compound").groupBy(pair).agg(F.count("*").alias("compound_count"))
+    return skew_join(publications, compounds, pair)
 
 
 def taxon_descriptors(graph: Graph) -> DataFrame:
     """The publications that connect each category of the chemical taxonomy, or one below it, with a descriptor."""
     links, descriptors = _corpus(graph)
-    lifted = ontology.class_hierarchy(graph).lift(graph.stated("a", "compound", "taxon"), "taxon")
+    lifted = ontology.class_hierarchy(graph).copy_upwards(graph.stated("a", "compound", "taxon"), "taxon")
     taxa = lifted.where(terms.in_namespace("taxon", graph.prefixes["chemtax"])).select("compound", "taxon")
     return _shared_publications(skew_join(links, taxa.distinct(), "compound"), descriptors, "taxon")
 
@@ -77,7 +75,7 @@ def descriptor_rollup(graph: Graph) -> DataFrame:
     thesaurus = Hierarchy(graph.stated("meshv:broaderDescriptor"))
     lifted = thesaurus.lift(literature.publication_descriptors(graph), "descriptor")
     return lifted.groupBy("descriptor").agg(
-        F.count_if("is_direct").alias("direct_count"), F.count_distinct("publication").alias("total_count")
+        F.count_if("is_direct").alias("direct_count"), F.count("*").alias("total_count")
     )
 
 
@@ -99,16 +97,17 @@ def _false_discovery_rates(tables: DataFrame, tests: int) -> DataFrame:
 def enrichment(mentions: DataFrame, descriptors: DataFrame, entity: str) -> DataFrame:
     """Test every entity and descriptor that share a publication against chance.
 
-    ``mentions`` holds ``(entity, publication)`` and ``descriptors`` the distinct ``(publication, descriptor)``.
-    The corpus is the publications found in both. Most pairs share their two-by-two table with many others, so
-    each distinct table is tested and ranked once.
+    ``descriptors`` holds the distinct ``(publication, descriptor)``, and ``mentions`` rows ``(entity, publication)``
+    for some of those publications, which are the corpus. Most pairs share their two-by-two table with many
+    others, so each distinct table is tested and ranked once.
     """
-    mentions = stage(semi_join(mentions.select(entity, "publication"), descriptors, "publication").distinct(), "mentions")
-    indexed = semi_join(descriptors, mentions.frame, "publication")
-    corpus_total = mentions.frame.select("publication").distinct().count()
+    mentions = stage(mentions.select(entity, "publication").distinct(), "mentions").frame
+    indexed = semi_join(descriptors, mentions, "publication")
+    corpus_total = mentions.select("publication").distinct().count()
 
-    pairs = _shared_publications(mentions.frame, descriptors, entity).withColumnRenamed("publication_count", "together")
-    pairs = skew_join(pairs, mentions.frame.groupBy(entity).agg(F.count("*").alias("entity_total")), entity)
+    shared = skew_join(mentions, descriptors, "publication")
+    pairs = shared.groupBy(entity, "descriptor").agg(F.count("*").alias("together"))
+    pairs = skew_join(pairs, mentions.groupBy(entity).agg(F.count("*").alias("entity_total")), entity)
     pairs = skew_join(pairs, indexed.groupBy("descriptor").agg(F.count("*").alias("descriptor_total")), "descriptor")
     tests = stage(pairs, "pairs")
 

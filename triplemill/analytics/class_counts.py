@@ -58,14 +58,19 @@ def mid_sized_publication_counts(
 
 
 def rolled_up_counts(graph: Graph, root: str = ontology.ROOT_CLASS) -> DataFrame:
-    """Accepted publications and their compounds for ``root`` and every class below it, subclasses included."""
-    links = stage(literature.accepted_discussions(graph).distinct(), "accepted-links").frame
-    types = semi_join(ontology.stated_types(graph, "compound"), links, "compound")
+    """Accepted publications and their compounds for ``root`` and every class below it, subclasses included.
+
+    Both are first tied to stated classes only. They are lifted to the ancestors after their last large shuffle.
+    """
+    types = ontology.stated_types(graph, "compound").distinct()
+    cited = skew_join(literature.accepted_discussions(graph), types, "compound")
+    counted = cited.selectExpr("class_term", "stack(2, publication, true, compound, false) AS (term, is_publication)")
     hierarchy = ontology.class_hierarchy(graph)
-    lifted = hierarchy.lift(types, "class_term", hierarchy.subtree(graph.term(root)))
-    members = lifted.select("compound", "class_term").distinct()
-    compounds = members.groupBy("class_term").agg(F.count("*").alias("compound_count"))
-    return _count_publications(members, links).join(compounds, "class_term")
+    lifted = hierarchy.lift(counted, "class_term", hierarchy.subtree(graph.term(root)))
+    return lifted.groupBy("class_term").agg(
+        F.count_if("is_publication").alias("publication_count"),
+        F.count_if(~F.col("is_publication")).alias("compound_count"),
+    )
 
 
 def estimated_counts(graph: Graph, precision: int = SKETCH_PRECISION) -> DataFrame:
@@ -78,7 +83,7 @@ def estimated_counts(graph: Graph, precision: int = SKETCH_PRECISION) -> DataFra
     by_compound = links.groupBy("compound").agg(F.hll_sketch_agg(F.xxhash64("publication"), precision).alias("sketch"))
     typed = skew_join(ontology.stated_types(graph, "compound").distinct(), by_compound, "compound")
     by_class = typed.groupBy("class_term").agg(F.hll_union_agg("sketch").alias("sketch"))
-    lifted = ontology.class_hierarchy(graph).lift(by_class, "class_term").where(is_chemical_class(graph))
+    lifted = ontology.class_hierarchy(graph).copy_upwards(by_class, "class_term").where(is_chemical_class(graph))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return lifted.groupBy("class_term").agg(estimate.alias("publication_estimate"))
 

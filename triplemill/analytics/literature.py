@@ -27,8 +27,7 @@ def subject_headings(graph: Graph) -> DataFrame:
 
 def accepted_discussions(graph: Graph) -> DataFrame:
     """The rows of :func:`discussions` whose publication is accepted."""
-    accepted = lookup_join(subject_headings(graph), Thesaurus(graph).accepted_terms(), "subject_term", "left_semi")
-    return semi_join(discussions(graph), accepted, "publication")
+    return semi_join(discussions(graph), Thesaurus(graph).accept(subject_headings(graph)), "publication")
 
 
 def publication_descriptors(graph: Graph) -> DataFrame:
@@ -42,13 +41,14 @@ def accepted_publications(graph: Graph) -> DataFrame:
     reached = lookup_join(subject_headings(graph), Thesaurus(graph).qualifying_routes().distinct(), "subject_term")
     counts = reached.groupBy("publication").agg(F.count_distinct("tree_number").alias("tree_number_count"))
     linked = discussions(graph).select("publication").distinct().withColumn("has_compound", F.lit(True))
-    return counts.join(linked, "publication", "left").fillna({"has_compound": False})
+    return skew_join(counts, linked, "publication", "left").fillna({"has_compound": False})
 
 
 def _graded_publications(graph: Graph) -> DataFrame:
     """Each publication with a subject term, and whether it ``has_tree_number`` and ``is_accepted``."""
     return (
-        lookup_join(subject_headings(graph), Thesaurus(graph).graded_terms(), "subject_term", "left")
+        Thesaurus(graph)
+        .grade(subject_headings(graph))
         .groupBy("publication")
         .agg(F.expr("count(qualifies) > 0 AS has_tree_number"), F.expr("count_if(qualifies) > 0 AS is_accepted"))
     )
@@ -62,7 +62,7 @@ def publication_errors(graph: Graph) -> DataFrame:
         .when(~F.col("has_tree_number"), "no_tree_number")
         .otherwise("not_qualifying")
     )
-    failed = linked.join(_graded_publications(graph), "publication", "left").where("is_accepted IS NOT TRUE")
+    failed = skew_join(linked, _graded_publications(graph), "publication", "left").where("is_accepted IS NOT TRUE")
     return failed.select("publication", reason.alias("reason"), "compound_count")
 
 

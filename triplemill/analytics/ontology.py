@@ -31,22 +31,18 @@ def stated_types(graph: Graph, member: str = "member") -> DataFrame:
     return graph.stated("a", member, "class_term")
 
 
-def _once_each(lifted: DataFrame) -> DataFrame:
-    return lifted.groupBy("member", "class_term").agg(F.bool_or("is_direct").alias("is_direct"))
-
-
 def memberships(graph: Graph, classes: DataFrame | None = None) -> DataFrame:
     """The distinct ``(member, class_term, is_direct)``: stated types and all their superclasses.
 
     ``classes``, a single column, limits the result to those classes before any type is multiplied.
     """
-    return _once_each(class_hierarchy(graph).lift(stated_types(graph), "class_term", classes))
+    return class_hierarchy(graph).lift(stated_types(graph), "class_term", classes)
 
 
 def memberships_below(graph: Graph, root: str = ROOT_CLASS) -> DataFrame:
     """The rows of :func:`memberships` whose class reaches ``root`` by one or more subclass steps."""
     hierarchy = class_hierarchy(graph)
-    return _once_each(hierarchy.lift(stated_types(graph), "class_term", hierarchy.descendants(graph.term(root))))
+    return hierarchy.lift(stated_types(graph), "class_term", hierarchy.descendants(graph.term(root)))
 
 
 def mid_sized_classes(members: DataFrame, least: int = MIN_MEMBERS, most: int = MAX_MEMBERS) -> DataFrame:
@@ -112,7 +108,7 @@ def subclass_cycles(graph: Graph) -> DataFrame:
     edges = graph.stated("rdfs:subClassOf")
     inner = semi_join(semi_join(edges, edges.selectExpr("o AS s"), "s"), edges.selectExpr("s AS o"), "o")
     pairs = paths.transitive_closure(inner).frame
-    mutual = pairs.join(pairs.selectExpr("o AS s", "s AS o"), ["s", "o"], "left_semi")
+    mutual = skew_join(pairs, pairs.selectExpr("o AS s", "s AS o"), ["s", "o"], "left_semi")
     return mutual.groupBy(F.col("s").alias("class_term")).agg(
         F.min("o").alias("representative"), F.count("*").alias("group_size")
     )

@@ -64,11 +64,16 @@ class Thesaurus:
         """Each ``subject_term`` that makes a publication accepted."""
         return self.qualifying_routes().select("subject_term").distinct()
 
-    def graded_terms(self) -> DataFrame:
-        """Each ``subject_term`` that reaches a tree number, and whether one of them ``qualifies``."""
+    def accept(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``subject_term`` is one of the :meth:`accepted_terms`."""
+        return skew_join(rows, self._triples.reduced_side(self.accepted_terms()), "subject_term", "left_semi")
+
+    def grade(self, rows: DataFrame) -> DataFrame:
+        """Add whether a tree number that the ``subject_term`` reaches ``qualifies``; null if it reaches none."""
         qualifying = self._qualifying_tree_numbers().selectExpr("tree_number", "true AS qualifies").distinct()
-        graded = skew_join(self.routes(), self._triples.side(qualifying), "tree_number", "left")
-        return graded.groupBy("subject_term").agg(F.expr("count(qualifies) > 0 AS qualifies"))
+        routes = skew_join(self.routes(), self._triples.side(qualifying), "tree_number", "left")
+        graded = routes.groupBy("subject_term").agg(F.expr("count(qualifies) > 0 AS qualifies"))
+        return skew_join(rows, self._triples.reduced_side(graded), "subject_term", "left")
 
     def term_descriptors(self) -> DataFrame:
         """Each ``subject_term`` with each active topical ``descriptor`` of a qualifying tree number it reaches."""

@@ -1,15 +1,18 @@
 """Folders on the cluster's file system: listing them, and the scratch space of the running application."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 _RUN_FOLDER = f"triplemill-{uuid.uuid4().hex}"
 _scratch_folders: set[str] = set()
+_scope: ContextVar[set[str]] = ContextVar("scratch_scope")
 
 
 class Entry(NamedTuple):
@@ -54,7 +57,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="triplemill-"))
+    local_folder = tempfile.TemporaryDirectory(prefix="triplemill-", ignore_cleanup_errors=True)
+    atexit.register(local_folder.cleanup)
+    context.setCheckpointDir(local_folder.name)
     return context.getCheckpointDir()
 
 
@@ -62,6 +67,7 @@ def new_scratch(spark: SparkSession, label: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``. Whatever is written there outlives any executor."""
     folder = f"{_shared_root(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
     _scratch_folders.add(folder)
+    _scope.get(set()).add(folder)
     return folder
 
 
@@ -76,10 +82,12 @@ def remove_scratch(spark: SparkSession, folder: str) -> None:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Delete on exit the scratch folders made meanwhile. Results read those folders, so save them inside."""
-    earlier = set(_scratch_folders)
+    """Delete on exit the scratch folders that this thread made meanwhile. Results read them, so save those inside."""
+    made: set[str] = set()
+    token = _scope.set(made)
     try:
         yield
     finally:
-        for folder in _scratch_folders - earlier:
+        _scope.reset(token)
+        for folder in made & _scratch_folders:
             remove_scratch(spark, folder)

@@ -4,7 +4,7 @@ The model is naive Bayes, which is nothing but counts. Taking a compound's own c
 exactly the model trained without it, so every prediction is a leave-one-out prediction at the price of one fit.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.analytics import ontology
@@ -22,6 +22,15 @@ def known_branches(graph: Graph, root: str = ontology.ROOT_CLASS) -> DataFrame:
     return counted.where("branches = 1").selectExpr("member AS compound", "known_branch")
 
 
+def _commonest_of_the_others(totals: DataFrame) -> Column:
+    """The branch with the most members once a row's own ``known_branch`` is discounted: one of the two largest."""
+    choices = []
+    for name, members in totals.select("branch", "members").orderBy(F.desc("members"), F.desc("branch")).take(2):
+        others = members - F.col("known_branch").eqNullSafe(name).cast("int")
+        choices.append(F.struct(others.alias("others"), F.lit(name).alias("name")))
+    return F.array_max(F.array(choices))["name"] if choices else F.lit(None)
+
+
 def predict_branches(topics: DataFrame, labels: DataFrame, smoothing: float = SMOOTHING) -> DataFrame:
     """Rows ``(compound, known_branch, predicted_branch)`` for all compounds of the distinct ``(compound, descriptor)``.
 
@@ -29,7 +38,7 @@ def predict_branches(topics: DataFrame, labels: DataFrame, smoothing: float = SM
     branch of the other compounds.
     """
     sizes = topics.groupBy("compound").agg(F.count("*").alias("size"))
-    compounds = stage(sizes.join(labels, "compound", "left"), "compounds")
+    compounds = stage(skew_join(sizes, labels, "compound", "left"), "compounds")
     features = skew_join(topics.select("compound", "descriptor"), compounds.side(), "compound")
     branch = F.col("known_branch").alias("branch")
     seen = features.where("known_branch IS NOT NULL").groupBy("descriptor", branch).agg(F.count("*").alias("seen"))
@@ -51,10 +60,6 @@ def predict_branches(topics: DataFrame, labels: DataFrame, smoothing: float = SM
         .groupBy("compound")
         .agg(F.max_by("branch", F.struct(F.round(score, 9), "branch")).alias("best"))
     )
-    commonest = [
-        F.struct((members - F.col("known_branch").eqNullSafe(name).cast("int")).alias("others"), F.lit(name).alias("name"))
-        for name, members, _ in totals.frame.orderBy(F.desc("members"), F.desc("branch")).take(2)
-    ]
-    fallback = F.array_max(F.array(commonest))["name"] if commonest else F.lit(None)
-    predicted = compounds.frame.join(best, "compound", "left")
+    fallback = _commonest_of_the_others(totals.frame)
+    predicted = skew_join(compounds.frame, best, "compound", "left")
     return predicted.select("compound", "known_branch", F.coalesce("best", fallback).alias("predicted_branch"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from triplemill.analytics import literature
 from triplemill.functions import terms
 from triplemill.graph import Graph
+from triplemill.operators.joins import skew_join
 from triplemill.operators.network import Network
 from triplemill.operators.staging import stage
 
@@ -32,4 +33,4 @@ def compounds_near(graph: Graph, descriptor: str, iterations: int = 20, damping:
     edges = graph.triples.where(F.col("p").isin(*map(graph.term, LITERATURE_PROPERTIES)) & ~terms.is_literal("o"))
     scores = personalised_page_rank(edges, graph.term(descriptor), iterations, damping).toDF("compound", "score")
     compounds = literature.discussions(graph).select("compound").distinct()
-    return compounds.join(scores, "compound", "left").fillna(0.0)
+    return skew_join(compounds, scores, "compound", "left").fillna(0.0)

@@ -24,7 +24,9 @@ def suggest_topics(topics: DataFrame, count: int = 10, themes: int = 12) -> Data
     prior = (F.count("*") * PRIOR_COMPOUNDS / max(compounds.rows, 1)).alias("weight")
     overall = topics.groupBy("descriptor").agg(prior)
     in_theme = skew_join(topics, compounds.side(), "compound").groupBy("cluster_id", "descriptor").count()
-    by_theme = skew_join(in_theme, overall, "descriptor").selectExpr("cluster_id", "descriptor", "count + weight AS weight")
+    by_theme = skew_join(in_theme, overall, "descriptor").selectExpr(
+        "cluster_id", "descriptor", "count + weight AS weight"
+    )
 
     order = [F.desc("weight"), "descriptor"]
     ranks = compounds.frame.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("topic_count") + count)))
@@ -33,7 +35,7 @@ def suggest_topics(topics: DataFrame, count: int = 10, themes: int = 12) -> Data
         lookup_join(ranks, numbered(overall, order), "rank"),
     )
     lacking = (
-        offered.join(topics, ["compound", "descriptor"], "left_anti")
+        skew_join(offered, topics, ["compound", "descriptor"], "left_anti")
         .groupBy("compound", "descriptor", "cluster_id")
         .agg(F.max("weight").alias("weight"))
     )

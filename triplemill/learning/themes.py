@@ -15,8 +15,8 @@ def cluster_compounds(topics: DataFrame, clusters: int = 12, iterations: int = 1
     """Give each compound of the distinct ``(compound, descriptor)`` its ``topic_count`` and a ``cluster_id``."""
     feature = F.pmod(F.xxhash64("descriptor"), F.lit(FEATURES))
     profiles = topics.groupBy("compound").agg(F.count("*").alias("topic_count"), F.collect_set(feature).alias("hashed"))
-    indicators = HashingTF(numFeatures=FEATURES, binary=True, inputCol="hashed", outputCol="indicator").transform(profiles)
-    normalised = Normalizer(inputCol="indicator", outputCol="features").transform(indicators)
+    to_indicator = HashingTF(numFeatures=FEATURES, binary=True, inputCol="hashed", outputCol="indicator")
+    normalised = Normalizer(inputCol="indicator", outputCol="features").transform(to_indicator.transform(profiles))
     vectors = stage(normalised.select("compound", "topic_count", "features"), "topic-vectors")
     if not vectors.rows:
         return vectors.frame.selectExpr("compound", "topic_count", "0 AS cluster_id")

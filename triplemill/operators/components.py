@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.operators.joins import skew_join
+from triplemill.operators.keys import aggregate_by
 from triplemill.operators.staging import Staged, stage
 
 EDGES_PER_CONTRACTION = 500_000
@@ -65,7 +66,9 @@ def connected_components(edges: DataFrame, batch_edges: int = EDGES_PER_CONTRACT
         labels = stars = stage(_contract(edges, batch_edges), "stars", batches="count_if(is_first)")
         if stars.measures["batches"] <= 1:
             break
-        centres = stars.frame.groupBy("term").agg(
+        centres = aggregate_by(
+            stars.frame,
+            "term",
             F.expr("min(representative) AS representative"),
             F.expr("min(representative) != max(representative) AS is_shared"),
         )

@@ -26,7 +26,7 @@ class Hierarchy:
         """``root`` and its descendants."""
         return self.descendants(root).union(single_node(self.pairs.sparkSession, root)).distinct()
 
-    def lift(self, rows: DataFrame, column: str, only: DataFrame | None = None) -> DataFrame:
+    def copy_upwards(self, rows: DataFrame, column: str, only: DataFrame | None = None) -> DataFrame:
         """Repeat each row for the term in ``column`` and for each of its ancestors.
 
         The added column ``is_direct`` marks the copy that keeps the original term. ``only``, a single column,
@@ -42,3 +42,15 @@ class Hierarchy:
         lifted = f"coalesce(_ancestor, {column})"
         kept = (f"{lifted} AS {column}" if name == column else name for name in rows.columns)
         return joined.selectExpr(*kept, f"{lifted} = {column} AS is_direct")
+
+    def lift(self, rows: DataFrame, column: str, only: DataFrame | None = None) -> DataFrame:
+        """The distinct rows of :meth:`copy_upwards`; ``is_direct`` if one of the equal copies is.
+
+        If the closure can be broadcast, rows that differ only in their term are brought together first; there is
+        at most one for each term. Their many copies are then made and merged in place, without being shuffled.
+        """
+        distinct = rows.distinct()
+        if self._closure.is_small:
+            distinct = distinct.repartition(*(name for name in rows.columns if name != column))
+        copies = self.copy_upwards(distinct, column, only)
+        return copies.groupBy(rows.columns).agg(F.bool_or("is_direct").alias("is_direct"))

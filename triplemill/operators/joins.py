@@ -11,40 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplemill import settings
+from triplemill.operators.keys import KEY_HASH, Keys, key_list, with_key_hash
 from triplemill.operators.staging import Staged, stage
 
-Keys = str | list[str]
-
-
-def _as_list(keys: Keys) -> list[str]:
-    return [keys] if isinstance(keys, str) else list(keys)
-
-
-def _forget_partitioning(frame: DataFrame, key: str) -> DataFrame:
-    """Pass the key through an identity function, so that Spark no longer regards the rows as grouped by it."""
-    return frame.selectExpr(*(f"greatest(`{c}`, `{c}`) AS `{c}`" if c == key else f"`{c}`" for c in frame.columns))
-
 
 def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
-    """An equi-join whose oversized partitions adaptive execution is always free to split.
+    """An equi-join that sorts cheaply and whose oversized partitions adaptive execution is free to split.
 
-    Spark only splits a join if both sides come straight from a shuffle and no later step relies on the join's
-    partitioning. An aggregate or another join on the same key, before or after, silently switches that off;
-    this function keeps them apart. Outer, semi and anti joins are split on the left, so put hot keys there.
+    Both come from joining on a hash of the key as well (:mod:`triplemill.operators.keys`). Spark only splits a
+    join whose sides come straight from a shuffle; with the added key, the join never shares its partitioning with
+    an aggregate before or after it. Outer, semi and anti joins are split on the left, so put hot keys there.
     """
-    keys = _as_list(on)
-    joined = _forget_partitioning(left, keys[0]).join(_forget_partitioning(right, keys[0]), keys, how)
-    return _forget_partitioning(joined, keys[0])
+    return with_key_hash(left, on).join(with_key_hash(right, on), [KEY_HASH, *key_list(on)], how).drop(KEY_HASH)
 
 
 def semi_join(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key occurs in ``wanted``. Keys may be hot on either side."""
-    return skew_join(rows, wanted.select(on).distinct(), on, "left_semi").select(rows.columns)
+    return skew_join(rows, wanted.select(key_list(on)).distinct(), on, "left_semi").select(rows.columns)
 
 
 def anti_join(rows: DataFrame, unwanted: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key does not occur in ``unwanted``. Keys may be hot on either side."""
-    return skew_join(rows, unwanted.select(on).distinct(), on, "left_anti").select(rows.columns)
+    return skew_join(rows, unwanted.select(key_list(on)).distinct(), on, "left_anti").select(rows.columns)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
@@ -62,7 +50,7 @@ def matching(table: DataFrame, changes: Staged, on: Keys, keys: DataFrame | None
 
     While the changes are few, the large table is only scanned, never shuffled.
     """
-    wanted = (changes.frame if keys is None else keys).select(on)
+    wanted = (changes.frame if keys is None else keys).select(key_list(on))
     if changes.is_small:
         return table.join(changes.side(wanted), on, "left_semi").select(table.columns)
     return semi_join(table, wanted, on)
@@ -70,7 +58,9 @@ def matching(table: DataFrame, changes: Staged, on: Keys, keys: DataFrame | None
 
 def unseen(changes: Staged, table: DataFrame, on: Keys) -> DataFrame:
     """The changes whose key a large table lacks, again without shuffling the table for a few changes."""
-    known = matching(table.select(on), changes, on).distinct()
+    if not changes.is_small:
+        return anti_join(changes.frame, table, on)
+    known = matching(table.select(key_list(on)), changes, on).distinct()
     return changes.frame.join(changes.side(known), on, "left_anti").select(changes.frame.columns)
 
 
@@ -98,7 +88,7 @@ def _join_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """An inner many-to-many join in which no task pairs more than about a tile of rows from each side per key."""
-    keys = _as_list(on)
+    keys = key_list(on)
     tile = settings.tile_rows(left.sparkSession)
     sides = union_all(left.selectExpr(*keys, "true AS _is_left"), right.selectExpr(*keys, "false AS _is_left"))
     sizes = sides.groupBy(keys).agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))

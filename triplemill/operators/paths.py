@@ -1,6 +1,8 @@
 """Chains of edges: transitive closure, distance to a target and walks of an exact length.
 
-Edges are rows ``(s, o)``. They may repeat, and they may form cycles.
+Edges are rows ``(s, o)``. They may repeat, and they may form cycles. Every function first writes out and measures
+its edges. Few edges are searched inside the tasks (:mod:`triplemill.operators.search`); many are iterated on with
+joins, in which no task needs more than its share.
 """
 
 from collections.abc import Iterable, Sequence
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplemill.operators.joins import anti_join, semi_join, skew_join, union_all
+from triplemill.operators.search import search
 from triplemill.operators.staging import Staged, stage, together
 
 _HOPS_PER_STAGE = 5
@@ -31,14 +34,13 @@ def _prepend(heads: DataFrame, head_steps: int, tails: DataFrame, by: Sequence[s
     return joined.selectExpr(*by, "s", "o", f"steps + {head_steps} AS steps")
 
 
-def transitive_closure(edges: DataFrame, by: Sequence[str] = ()) -> Staged:
-    """All pairs ``(*by, s, o, steps)`` joined by a chain of edges, with the length of the shortest one.
+def _close_by_doubling(edges: Staged, by: Sequence[str]) -> Staged:
+    """Double the distance covered with each pass, so that a hierarchy of depth d takes about log2(d) passes.
 
-    Edges chain only within one value of ``by``. Each pass doubles the distance covered, so a hierarchy of depth
-    d takes about log2(d) passes. Only pairs at exactly the distance reached so far are extended, which finds
-    every longer shortest chain without deriving it once for each of its split points.
+    Only pairs at exactly the distance reached so far are extended, which finds every longer shortest chain
+    without deriving it once for each of its split points.
     """
-    pairs = edges.select(*by, "s", "o").distinct().withColumn("steps", F.lit(1))
+    pairs = edges.frame.distinct().withColumn("steps", F.lit(1))
     farthest, reach, previous = pairs, 1, None
     while True:
         doubled = _shortest(pairs.unionByName(_prepend(farthest, reach, pairs, by)), by)
@@ -52,6 +54,17 @@ def transitive_closure(edges: DataFrame, by: Sequence[str] = ()) -> Staged:
         farthest = closed.side(pairs.where(f"steps = {reach}"))
 
 
+def transitive_closure(edges: DataFrame, by: Sequence[str] = ()) -> Staged:
+    """All pairs ``(*by, s, o, steps)`` joined by a chain of edges, with the length of the shortest one.
+
+    Edges chain only within one value of ``by``.
+    """
+    links = stage(edges.select(*by, "s", "o"), "edges")
+    closed = stage(search(links, by), "closure") if links.is_small else _close_by_doubling(links, by)
+    links.drop()
+    return closed
+
+
 def closure_gain(closed: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> Staged:
     """The pairs ``(*by, s, o)`` that new edges add to a relation that is closed already.
 
@@ -59,8 +72,8 @@ def closure_gain(closed: DataFrame, edges: DataFrame, by: Sequence[str] = ()) ->
     new edges are iterated on, whatever the size of the relation.
     """
     onward = transitive_closure(union_all(edges, compose(edges, closed, by)), by)
-    pairs = union_all(onward.frame.drop("steps"), compose(closed, onward.side(), by)).distinct()
-    return stage(pairs.join(closed, [*by, "s", "o"], "left_anti"), "gained-pairs")
+    pairs = union_all(onward.frame.drop("steps"), compose(closed, onward.side(), by))
+    return stage(skew_join(pairs, closed, [*by, "s", "o"], "left_anti").distinct(), "gained-pairs")
 
 
 def closure_with_leaves(edges: DataFrame) -> DataFrame:
@@ -73,18 +86,51 @@ def closure_with_leaves(edges: DataFrame) -> DataFrame:
     return _shortest(direct.unionByName(_prepend(edges, 1, inner.side(), ())), ())
 
 
-def _walk_back(edges: Staged, frontier: DataFrame, depths: range) -> DataFrame:
-    """The subjects ``(s, steps)`` that the next ``len(depths)`` backward steps from a frontier arrive at."""
+def single_node(spark: SparkSession, term: str) -> DataFrame:
+    """One row ``s``, the start of a search."""
+    return spark.range(1, numPartitions=1).select(F.lit(term).alias("s"))
+
+
+def _reversed(edges: DataFrame) -> Staged:
+    return stage(edges.selectExpr("o AS s", "s AS o"), "reversed-edges")
+
+
+def _walk(edges: Staged, frontier: DataFrame, depths: range) -> DataFrame:
+    """The nodes ``(s, steps)`` that the next ``len(depths)`` steps from a frontier arrive at."""
     levels = []
     for depth in depths:
-        frontier = skew_join(frontier.selectExpr("s AS o"), edges.side(), "o").select("s").distinct()
+        frontier = skew_join(edges.frame, frontier, "s", "left_semi").selectExpr("o AS s").distinct()
         levels.append(frontier.selectExpr("s", f"{depth} AS steps"))
     return union_all(*levels)
 
 
-def single_node(spark: SparkSession, term: str) -> DataFrame:
-    """One row ``s``, the start of a search."""
-    return spark.range(1, numPartitions=1).select(F.lit(term).alias("s"))
+def _walks_by_joins(edges: Staged, start: str, length: int) -> DataFrame:
+    frontier, walks = single_node(edges.frame.sparkSession, start), []
+    for first in range(1, length + 1, _HOPS_PER_STAGE):
+        hops = range(first, min(first + _HOPS_PER_STAGE, length + 1))
+        walks.append(stage(_walk(edges, frontier, hops), "levels", deepest="max(steps)"))
+        if walks[-1].measures["deepest"] != hops[-1]:
+            break
+        frontier = walks[-1].frame.where(f"steps = {hops[-1]}")
+    return together(walks).frame
+
+
+def _distances_by_joins(edges: Staged, start: str) -> DataFrame:
+    frontier, found, depth = single_node(edges.frame.sparkSession, start), [], 0
+    while True:
+        hops = range(depth + 1, depth + _HOPS_PER_STAGE + 1)
+        reached = _walk(edges, frontier, hops).groupBy("s").agg(F.expr("min(steps) AS steps"))
+        if found:
+            reached = anti_join(reached, together(found).frame, "s")
+        found.append(stage(reached, "distances", deepest="max(steps)"))
+        depth = hops[-1]
+        if found[-1].measures["deepest"] != depth:
+            return together(found).frame
+        frontier = found[-1].frame.where(f"steps = {depth}")
+
+
+def _search_from(edges: Staged, start: str, walk_length: int | None = None) -> DataFrame:
+    return stage(search(edges, start=start, walk_length=walk_length).selectExpr("o AS s", "steps"), "levels").frame
 
 
 def subjects_at_depths(edges: DataFrame, target: str, depths: Iterable[int]) -> DataFrame:
@@ -95,16 +141,10 @@ def subjects_at_depths(edges: DataFrame, target: str, depths: Iterable[int]) ->
     wanted = sorted({depth for depth in depths if depth >= 1})
     if not wanted:
         return edges.selectExpr("s", "0 AS steps").where("false")
-    links = stage(edges.select("s", "o"), "edges")
-    frontier, walks = single_node(edges.sparkSession, target), []
-    for start in range(1, wanted[-1] + 1, _HOPS_PER_STAGE):
-        hops = range(start, min(start + _HOPS_PER_STAGE, wanted[-1] + 1))
-        walks.append(stage(_walk_back(links, frontier, hops), "levels", deepest="max(steps)"))
-        if walks[-1].measures["deepest"] != hops[-1]:
-            break
-        frontier = walks[-1].frame.where(f"steps = {hops[-1]}")
-    links.drop()
-    return together(walks).frame.where(F.col("steps").isin(wanted))
+    backwards = _reversed(edges)
+    walks = (_search_from if backwards.is_small else _walks_by_joins)(backwards, target, wanted[-1])
+    backwards.drop()
+    return walks.where(F.col("steps").isin(wanted))
 
 
 def distances_to(edges: DataFrame, target: str) -> DataFrame:
@@ -112,16 +152,7 @@ def distances_to(edges: DataFrame, target: str) -> DataFrame:
 
     This is a breadth-first search, so the work is linear in the edges rather than in their closure.
     """
-    links = stage(edges.select("s", "o"), "edges")
-    frontier, found, depth = single_node(edges.sparkSession, target), [], 0
-    while True:
-        hops = range(depth + 1, depth + _HOPS_PER_STAGE + 1)
-        reached = _walk_back(links, frontier, hops).groupBy("s").agg(F.expr("min(steps) AS steps"))
-        if found:
-            reached = anti_join(reached, together(found).frame, "s")
-        found.append(stage(reached, "distances", deepest="max(steps)"))
-        depth = hops[-1]
-        if found[-1].measures["deepest"] != depth:
-            links.drop()
-            return together(found).frame
-        frontier = found[-1].frame.where(f"steps = {depth}")
+    backwards = _reversed(edges)
+    distances = (_search_from if backwards.is_small else _distances_by_joins)(backwards, target)
+    backwards.drop()
+    return distances

@@ -1,0 +1,67 @@
+"""Breadth-first search over edges that measured small enough to be given to every task, as in a broadcast join.
+
+Ontologies are mostly that small, however large the graph that they describe. Spark deals the start nodes out to
+the tasks, and each task follows its own to the end, so a search of any depth is one stage. Callers check the size
+first; :mod:`triplemill.operators.paths` iterates with joins on anything larger.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from triplemill import settings
+from triplemill.operators.staging import Staged
+
+_EDGES_PER_TASK = 5_000
+_ROWS_PER_BATCH = 50_000
+
+
+def _levels(following: Mapping[str, set[str]], start: str, walk_length: int | None) -> Iterator[tuple[int, set[str]]]:
+    """The nodes one step from ``start``, two steps, and so on."""
+    steps, level, seen = 1, following[start], set()
+    while level and (walk_length is None or steps <= walk_length):
+        yield steps, level
+        if walk_length is None:
+            seen |= level
+        steps, level = steps + 1, {after for node in level for after in following.get(node, ()) if after not in seen}
+
+
+def search(
+    edges: Staged, by: Sequence[str] = (), start: str | None = None, walk_length: int | None = None
+) -> DataFrame:
+    """Rows ``(*by, s, o, steps)`` for each ``o`` that edges lead to from ``start``, or else from any node ``s``.
+
+    Edges chain only within one value of the string columns ``by``. Each pair comes once, with its shortest
+    distance. With a ``walk_length`` it comes instead for every number of steps up to that which joins it.
+    """
+    columns = [*by, "s", "o"]
+    schema = pa.schema([*((name, pa.string()) for name in columns), ("steps", pa.int32())])
+
+    def reached(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        graphs, own_starts = defaultdict(dict), set()
+        for batch in batches:
+            for *group, s, o, is_own in zip(*batch.to_pydict().values()):
+                graphs[tuple(group)].setdefault(s, set()).add(o)
+                if is_own:
+                    own_starts.add((tuple(group), s))
+        for group, s in own_starts:
+            for steps, level in _levels(graphs[group], s, walk_length):
+                yield from ((*group, s, o, steps) for o in level)
+
+    def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = reached(batches)
+        while some := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema=schema)
+
+    if start is None:
+        tasks = min(edges.rows // _EDGES_PER_TASK + 1, settings.shuffle_partitions(edges.frame.sparkSession))
+        is_own_start = F.expr(f"pmod(hash(s), {tasks}) = task")
+    else:
+        tasks, is_own_start = 1, F.col("s") == start
+    copies = edges.frame.selectExpr(*columns, f"explode(sequence(0, {tasks - 1})) AS task")
+    dealt = copies.repartitionById(tasks, "task").select(*columns, is_own_start.alias("is_own"))
+    return dealt.mapInArrow(search_partition, "".join(f"{name} string, " for name in columns) + "steps int")

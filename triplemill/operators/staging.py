@@ -35,6 +35,10 @@ class Staged:
         frame = self.frame if derived is None else derived
         return F.broadcast(frame) if self.is_small else frame
 
+    def reduced_side(self, derived: DataFrame) -> DataFrame:
+        """Like :meth:`side`, but ``derived`` is measured by itself if the table is too large to vouch for it."""
+        return self.side(derived) if self.is_small else stage(derived, "lookup").side()
+
     def select(self, *columns: str) -> "Staged":
         """Some columns of the table. The measured size stays as an upper bound."""
         return replace(self, frame=self.frame.select(*columns))
@@ -45,6 +49,12 @@ class Staged:
             folders.remove_scratch(self.frame.sparkSession, path)
 
 
+def _row_bytes(frame: DataFrame) -> str:
+    """SQL for the size of a row in memory."""
+    widths = [f"coalesce(octet_length(`{name}`), 0L)" for name, kind in frame.dtypes if kind in ("string", "binary")]
+    return " + ".join([*widths, str(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(frame.columns))])
+
+
 def stage(frame: DataFrame, label: str, **measures: str) -> Staged:
     """Write ``frame`` as Parquet and read it back.
 
@@ -53,14 +63,13 @@ def stage(frame: DataFrame, label: str, **measures: str) -> Staged:
     """
     spark = frame.sparkSession
     path = folders.new_scratch(spark, label)
-    widths = [f"coalesce(octet_length(`{name}`), 0L)" for name, kind in frame.dtypes if kind == "string"]
-    widths.append(str(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(frame.columns)))
-    aggregates = {"_rows": "count(1)", "_size": f"sum({' + '.join(widths)})", **measures}
+    aggregates = {"_rows": "count(1)", "_size": f"coalesce(sum({_row_bytes(frame)}), 0L)", **measures}
     observation = Observation()
-    frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())).write.parquet(path)
-    observed = observation.get
+    observed = frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+    observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    values = observation.get
     written = spark.read.schema(frame.schema).parquet(path)
-    return Staged(written, (path,), observed["_rows"], observed["_size"] or 0, {m: observed[m] for m in measures})
+    return Staged(written, (path,), values["_rows"], values["_size"], {name: values[name] for name in measures})
 
 
 def together(tables: Sequence[Staged]) -> Staged:
@@ -74,6 +83,6 @@ def together(tables: Sequence[Staged]) -> Staged:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of only a few files over all cores before costly per-row work. A large scan is left as it is."""
+    """Spread a scan that would leave half the cores idle before costly per-row work. A large one is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

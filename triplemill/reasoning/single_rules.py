@@ -13,6 +13,7 @@ from triplemill.analytics import ontology
 from triplemill.functions import terms
 from triplemill.graph import TRIPLE, Graph
 from triplemill.operators.joins import lookup_join, matching, semi_join, skew_join, tiled_join, union_all
+from triplemill.operators.keys import aggregate_by
 from triplemill.operators.paths import transitive_closure
 from triplemill.operators.staging import Staged, stage
 from triplemill.reasoning.profiles import IS_TYPE, LITERAL_OBJECT, one_of
@@ -24,7 +25,9 @@ def _mark_new(conclusions: DataFrame, stated: DataFrame, keys: list[str]) -> Dat
     """Deduplicate conclusions and compare them with what is stated, in one shuffle. Other columns are ORed."""
     flags = [F.bool_or(name).alias(name) for name in conclusions.columns if name not in keys]
     both = union_all(conclusions.selectExpr("*", "true AS derived"), stated.selectExpr(*keys, "false AS derived"))
-    grouped = both.groupBy(keys).agg(*flags, F.bool_and("derived").alias("is_new"), F.bool_or("derived").alias("derived"))
+    grouped = both.groupBy(keys).agg(
+        *flags, F.bool_and("derived").alias("is_new"), F.bool_or("derived").alias("derived")
+    )
     return grouped.where("derived").drop("derived")
 
 
@@ -42,7 +45,9 @@ def domain_and_range(graph: Graph) -> DataFrame:
     axioms = graph.triples.where(one_of("p", (ns.DOMAIN, ns.RANGE)))
     typing = axioms.selectExpr("s AS p", "o AS class_term", f"p = '{ns.DOMAIN}' AS by_domain").distinct()
     typed = lookup_join(graph.triples, typing, "p").where(f"by_domain OR NOT {LITERAL_OBJECT}")
-    conclusions = typed.selectExpr("if(by_domain, s, o) AS member", "class_term", "by_domain", "NOT by_domain AS by_range")
+    conclusions = typed.selectExpr(
+        "if(by_domain, s, o) AS member", "class_term", "by_domain", "NOT by_domain AS by_range"
+    )
     return _mark_new(conclusions, ontology.stated_types(graph), _MEMBERSHIP)
 
 
@@ -73,7 +78,7 @@ def identity_from_keys(graph: Graph) -> DataFrame:
         .selectExpr("if(functional, s, o) AS holder", "p", "functional", "if(functional, o, s) AS term")
     )
     group = ["holder", "p", "functional"]
-    ambiguous = keyed.groupBy(group).agg(F.expr("min(term) != max(term) AS several")).where("several")
+    ambiguous = aggregate_by(keyed, group, F.expr("min(term) != max(term) AS several")).where("several")
     candidates = stage(semi_join(keyed, ambiguous, group).distinct(), "key-groups").frame
     first, second = (candidates.withColumnRenamed("term", name) for name in ("term_a", "term_b"))
     return (
@@ -120,7 +125,7 @@ def equivalences(graph: Graph) -> DataFrame:
         _hierarchy_steps(resources, ns.SUBPROPERTY_OF, ns.EQUIVALENT_PROPERTY, ns.RDF_PROPERTY),
     )
     pairs = transitive_closure(stage(steps, "steps").frame, by=["p", "mutual_p"]).frame.where("s != o")
-    mutual = pairs.join(pairs.selectExpr("o AS s", "p", "s AS o"), TRIPLE, "left_semi")
+    mutual = skew_join(pairs, pairs.selectExpr("o AS s", "p", "s AS o"), TRIPLE, "left_semi")
     conclusions = union_all(pairs.select(TRIPLE), mutual.selectExpr("s", "mutual_p AS p", "o"))
     predicates = (ns.SUBCLASS_OF, ns.EQUIVALENT_CLASS, ns.SUBPROPERTY_OF, ns.EQUIVALENT_PROPERTY)
     return _mark_new(conclusions, graph.triples.where(one_of("p", predicates)), TRIPLE)
@@ -132,7 +137,8 @@ def has_value(graph: Graph) -> DataFrame:
     facts = matching(graph.triples.select(TRIPLE), restrictions, ["o", "p"])
     members = ontology.memberships(graph, restrictions.frame.select("restriction"))
     classified = skew_join(facts, restrictions.side(), ["o", "p"])
-    valued = skew_join(members.selectExpr("member AS s", "class_term AS restriction"), restrictions.side(), "restriction")
+    restricted = members.selectExpr("member AS s", "class_term AS restriction")
+    valued = skew_join(restricted, restrictions.side(), "restriction")
     conclusions = union_all(
         classified.selectExpr("s", f"'{ns.RDF_TYPE}' AS p", "restriction AS o"),
         valued.where(terms.is_iri("p")).select(TRIPLE),

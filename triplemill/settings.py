@@ -11,21 +11,44 @@ BROADCAST_BYTES = "spark.triplemill.broadcastBytes"
 TILE_ROWS = "spark.triplemill.tileRows"
 BLOCK_BYTES = "spark.triplemill.blockBytes"
 
-SESSION_DEFAULTS = {
+# Options that have to be known when Spark starts.
+STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Plans are described anew after every stage, even if no UI shows them.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Iterative jobs repeat the same plans; a larger cache spares them recompiling the generated code.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Every aggregate and hash join takes at least one page, and late iterations have only a few rows to put in it.
+    "spark.buffer.pageSize": "2m",
     # Recording the Python call site of every column expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Options of adaptive execution. Terms compress so well that a megabyte of shuffle is about 100,000 rows; with
+# Spark's own limits, a task would get tens of millions before a hot key is split. No result depends on these.
+ADAPTIVE_DEFAULTS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
+}
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Set those of the ``ADAPTIVE_DEFAULTS`` that neither the cluster nor the caller has set."""
+    for name, value in ADAPTIVE_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
 
 def build_session(app_name: str = "triplemill", options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or fetch a session with the settings above, plus the given Spark options."""
-    return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(options or {})}).getOrCreate()
+    """Start or fetch a session with the defaults above, plus the given Spark options."""
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_DEFAULTS, **(options or {})})
+    return tune(builder.getOrCreate())
 
 
 def prefixes(spark: SparkSession) -> Mapping[str, str]:
@@ -38,7 +61,7 @@ def prefixes(spark: SparkSession) -> Mapping[str, str]:
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The measured, uncompressed size up to which a staged table is broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
 
 
 def tile_rows(spark: SparkSession) -> int:

@@ -23,7 +23,10 @@ _NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\ufffe\uffff]"
 _RESERVED_PREDICATES = [f"<{RDF}{name}>" for name in (*SYNTAX_NAMES, "Description", "li")]
 
 # Latin, Greek, Cyrillic, kana, Han and Hangul letters, which all editions of XML 1.0 allow in names.
-_LETTERS = "A-Za-z_\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u0131\u0391-\u03a1\u03a3-\u03ce\u0410-\u044f\u3041-\u3094\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3"
+_LETTERS = (
+    "A-Za-z_À-ÖØ-öø-ıΑ-ΡΣ-ώА-я"
+    "ぁ-ゔァ-ヺ一-龥가-힣"
+)
 _QUALIFIED_NAME = rf"\A<(.+?)([{_LETTERS}][{_LETTERS}0-9.\-]*+)>\z"
 
 
@@ -66,20 +69,23 @@ def write_rdfxml(triples: DataFrame, path: str) -> DataFrame:
     Blank nodes are local to an RDF/XML file, so triples that blank nodes connect are kept in one file. All other
     triples are spread freely.
     """
-    checked = stage(triples.select(TRIPLE).distinct().withColumn("reason", _obstacle()), "checked", left_out="count(reason)")
-    if checked.measures["left_out"]:
-        logger.warning("%d triples cannot be expressed in RDF/XML and are not in %s", checked.measures["left_out"], path)
+    judged = triples.select(TRIPLE).distinct().withColumn("reason", _obstacle())
+    checked = stage(judged, "checked", left_out="count(reason)")
+    if left_out := checked.measures["left_out"]:
+        logger.warning("%d triples cannot be expressed in RDF/XML and are not in %s", left_out, path)
     writable = checked.frame.where("reason IS NULL")
     clusters = connected_components(writable.where(terms.is_blank("s") & terms.is_blank("o")))
     blank_end = F.when(terms.is_blank("s"), F.col("s")).when(terms.is_blank("o"), F.col("o"))
-    lines = writable.select(blank_end.alias("term"), _description().alias("line"))
+    lines = writable.select("s", blank_end.alias("term"), _description().alias("line"))
     placed = union_all(
         lines.where("term IS NULL"),
         skew_join(lines.where("term IS NOT NULL"), clusters.side(), "term", "left"),
         # An empty line makes sure that even an empty graph gets a file that is a document.
         triples.sparkSession.range(1, numPartitions=1).selectExpr("'' AS line"),
     )
-    place = F.coalesce("representative", "term", "line")
-    ordered = placed.repartitionByRange(place).sortWithinPartitions(place, "line").select("line")
+    # Ranges may cut through the triples of a named subject, but never through a cluster of blank nodes.
+    grouped = placed.selectExpr("hash(coalesce(representative, term, s)) AS place", "term", "line")
+    ranges = grouped.repartitionByRange("place", F.expr("if(term IS NULL, hash(line), 0)"))
+    ordered = ranges.sortWithinPartitions("place").select("line")
     write_documents(ordered, path, _HEADER, _FOOTER, lambda batch: batch["line"])
     return checked.frame.where("reason IS NOT NULL")

@@ -13,7 +13,9 @@ from triplemill.sources.ntriples import is_valid_triple
 MAX_NTRIPLES_FILES = 64
 
 
-def write_ntriples(triples: DataFrame, path: str, overwrite: bool = False, max_files: int | None = MAX_NTRIPLES_FILES) -> None:
+def write_ntriples(
+    triples: DataFrame, path: str, overwrite: bool = False, max_files: int | None = MAX_NTRIPLES_FILES
+) -> None:
     """Write one N-Triples line per row, leaving out rows that are no valid RDF triple.
 
     An existing folder is an error unless ``overwrite`` is set. ``max_files`` also bounds the number of writing

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from triplemill.graph import TRIPLE, Graph
 from triplemill.namespaces import RDF_TYPE
+from triplemill.operators.keys import KEY_HASH, with_key_hash
 from triplemill.sinks.text import write_documents
 from triplemill.sources.ntriples import is_valid_triple
 
@@ -45,4 +46,6 @@ def write_turtle(graph: Graph, path: str) -> None:
     names = [_abbreviated(name, graph.prefixes) for name in TRIPLE]
     triples = graph.triples.where(is_valid_triple()).select(names).distinct()
     header = "".join(f"@prefix {label}: <{namespace}> .\n" for label, namespace in graph.prefixes.items())
-    write_documents(triples.repartitionByRange(*TRIPLE).sortWithinPartitions(TRIPLE), path, header, "", _statement_lines)
+    order = [KEY_HASH, *TRIPLE]
+    grouped = with_key_hash(triples, "s").repartitionByRange(*order).sortWithinPartitions(order)
+    write_documents(grouped.select(TRIPLE), path, header, "", _statement_lines)

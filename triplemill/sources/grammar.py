@@ -5,6 +5,7 @@ The patterns are written so that both Python and the JVM read them alike.
 
 import hashlib
 import re
+import string
 from itertools import count
 
 from triplemill.functions.terms import ESCAPES
@@ -21,7 +22,9 @@ NAME_TAIL = rf"(?:\.*+[{NAME_PART}]++)*+"
 BLANK_NODE = f"_:[0-9_{NAME_START}]{NAME_TAIL}"
 IRI_CHARACTER = r'[^\x00-\x20<>"{}|^`\\]'
 SCHEME = r"[A-Za-z][A-Za-z0-9+.\-]*+:"
-ABSOLUTE_IRI = f"<{SCHEME}{IRI_CHARACTER}*+>"
+# Most IRIs consist of these characters alone. The JVM tests listed characters five times faster than ranges.
+COMMON_IRI_TEXT = rf"(?>[{string.ascii_letters}{string.digits}/.#:_%?=&~+\-]*)"
+ABSOLUTE_IRI = f"<{SCHEME}{COMMON_IRI_TEXT}{IRI_CHARACTER}*+>"
 LANGUAGE = "[A-Za-z]++(?:-[A-Za-z0-9]++)*+"
 
 _HEX = "[0-9A-Fa-f]"
@@ -29,7 +32,7 @@ _PLAIN_UNIT = f"(?![Dd][89A-Fa-f]){_HEX}{{4}}"
 _SURROGATE_PAIR = rf"[Dd][89ABab]{_HEX}{{2}}\\u[Dd][C-Fc-f]{_HEX}{{2}}"
 UNICODE_ESCAPE = rf"\\u(?:{_PLAIN_UNIT}|{_SURROGATE_PAIR})|\\U00(?:00{_PLAIN_UNIT}|(?:0[1-9A-Fa-f]|10){_HEX}{{4}})"
 STRING_ESCAPE = rf"""\\[tbnrf"'\\]|{UNICODE_ESCAPE}"""
-WRITTEN_IRI = f"<(?:{IRI_CHARACTER}++|{UNICODE_ESCAPE})*+>"
+WRITTEN_IRI = f"<{COMMON_IRI_TEXT}(?:{IRI_CHARACTER}++|{UNICODE_ESCAPE})*+>"
 
 _ESCAPE_TABLE = str.maketrans({"\\": "\\\\", **ESCAPES})
 _IS_ABSOLUTE = re.compile(ABSOLUTE_IRI).fullmatch

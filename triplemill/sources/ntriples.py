@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from triplemill.functions import terms
 from triplemill.namespaces import XSD_STRING
 from triplemill.operators.joins import lookup_join
-from triplemill.sources.grammar import ABSOLUTE_IRI, BLANK_NODE, LANGUAGE, SCHEME, STRING_ESCAPE, WRITTEN_IRI
+from triplemill.sources.grammar import (
+    ABSOLUTE_IRI,
+    BLANK_NODE,
+    COMMON_IRI_TEXT,
+    LANGUAGE,
+    SCHEME,
+    STRING_ESCAPE,
+    WRITTEN_IRI,
+)
 
 _GAP = r"[ \t]*+"
 _LINE_END = rf"{_GAP}(?:#[^\r\n]*+)?\r?\z"
@@ -15,6 +23,9 @@ _IRI = rf"(?=<{SCHEME}|<[^>\\]*+\\){WRITTEN_IRI}"
 _NODE = f"{_IRI}|{BLANK_NODE}"
 _LITERAL = rf'("(?:[^"\\\n\r]++|{STRING_ESCAPE})*+")(?:{_GAP}(?:(@{LANGUAGE})|(\^\^){_GAP}({_IRI})))?'
 _STATEMENT = rf"{_GAP}({_NODE}){_GAP}({_IRI}){_GAP}(?:({_NODE})|{_LITERAL}){_GAP}\.{_LINE_END}"
+# The bulk of any dump: three ordinary IRIs that are spelled canonically already.
+_COMMON_IRI = f"<[a-z]+:{COMMON_IRI_TEXT}>"
+_COMMON_STATEMENT = rf"\A{_COMMON_IRI} {_COMMON_IRI} {_COMMON_IRI} \.\r?\z"
 
 _STORED_LITERAL = rf'"(?:[^"\\\n\r]++|\\[\\"nrt])*+"(?:@{LANGUAGE}|\^\^{ABSOLUTE_IRI})?'
 _PIECE = r"(?:\\u....)++|\\U.{8}|\\.|[^\\]++"
@@ -40,8 +51,7 @@ def _respell_piece(piece: Column) -> Column:
 
 
 def _respell_escapes(text: Column) -> Column:
-    decoded = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_PIECE), 0), _respell_piece), "")
-    return F.replace(F.when(text.contains("\\"), decoded).otherwise(text), F.lit("\t"), F.lit("\\t"))
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_PIECE), 0), _respell_piece), "")
 
 
 def _respell_annotation(term: Column) -> Column:
@@ -75,17 +85,23 @@ def _reason(line: Column) -> Column:
     )
 
 
+def _terms_of(line: Column) -> Column:
+    """An array that starts with the three terms of a statement, escapes respelled, and with none for other lines."""
+    # One match validates the line and puts its terms on three lines, which stay empty for anything else.
+    written = F.regexp_replace(line, rf"\A(?:{_STATEMENT}|(?s:.*+))", "$1\n$2\n$3$4$5$6$7")
+    decoded = F.when(line.contains("\\"), _respell_escapes(written)).otherwise(written)
+    any_statement = F.split(F.replace(decoded, F.lit("\t"), F.lit("\\t")), "\n")
+    return F.when(line.rlike(_COMMON_STATEMENT), F.split(line, " ")).when(F.is_valid_utf8(line), any_statement)
+
+
 def parse_lines(lines: DataFrame, keep_labels: bool = False) -> DataFrame:
     """Turn each row with a ``file_path`` and a ``line_text`` into one record; other columns pass through.
 
     Blank nodes become local to their file unless ``keep_labels`` is set.
     """
     line = F.col("line_text")
-    # One match validates the line and puts its terms on three lines, which stay empty for anything else.
-    extracted = F.regexp_replace(line, rf"\A(?:{_STATEMENT}|(?s:.*+))", "$1\n$2\n$3$4$5$6$7")
-    written = lines.withColumn("_written", F.when(F.is_valid_utf8(line), extracted))
     # Exploding a single element stops the optimiser from repeating the match in every later filter.
-    split = written.withColumn("_terms", F.explode(F.array(F.split(_respell_escapes(F.col("_written")), "\n"))))
+    split = lines.withColumn("_terms", F.explode(F.array(_terms_of(line))))
     found = split.selectExpr(*lines.columns, "get(_terms, 0) AS s", "get(_terms, 1) AS p", "get(_terms, 2) AS o")
     checked = found.withColumn("_valid", (F.col("s") != "") & (~line.contains("\\") | is_valid_triple()))
 

@@ -1,4 +1,7 @@
-"""The input tables: ``NAME.parquet``, a file or a folder, inside one data folder."""
+"""The input tables: ``NAME.parquet``, a file or a folder, inside one data folder.
+
+Every job starts here, so this is also where a caller's session gets :func:`triplemill.settings.tune`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,7 +28,7 @@ RELEASED_GRAPHS = ("links", "endpoints", "reference", "thesaurus", "compound", "
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of a table, without any that its folder is merely partitioned by."""
     schema = StructType.fromDDL(SCHEMAS[name])
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").select(schema.names)
+    return settings.tune(spark).read.schema(schema).parquet(f"{data_dir}/{name}.parquet").select(schema.names)
 
 
 def read_graph(spark: SparkSession, data_dir: str) -> Graph:
@@ -35,7 +38,7 @@ def read_graph(spark: SparkSession, data_dir: str) -> Graph:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of its files."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = settings.tune(spark).readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but accepts a pattern that matches one.

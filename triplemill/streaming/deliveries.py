@@ -84,9 +84,10 @@ class DailyLinks(MaintainedTables):
     def apply(self, rows: DataFrame, batch: int) -> None:
         # Days are counted from the epoch, so that the session's time zone plays no part.
         moment = "unix_micros(coalesce(stated_at, arrived_at))"
+        day = f"({moment} - pmod({moment}, {_MICROSECONDS_PER_DAY})) div {_MICROSECONDS_PER_DAY}"
         links = rows.where(F.col("p") == expand("cito:isDiscussedBy", settings.prefixes(self.spark))).selectExpr(
             "feed_id",
-            f"date_from_unix_date(int(({moment} - pmod({moment}, {_MICROSECONDS_PER_DAY})) div {_MICROSECONDS_PER_DAY})) AS link_day",
+            f"date_from_unix_date(int({day})) AS link_day",
             "s AS compound",
             "o AS publication",
             f"unix_micros(arrived_at) - {moment} > {_MICROSECONDS_PER_DAY} AS is_late",

@@ -25,7 +25,8 @@ class LineIngest(MaintainedTables):
         origin = "file_path string, line_no long"
         self.statements = BatchTable(spark, f"{path}/statements", f"{origin}, s string, p string, o string")
         self.quarantine = BatchTable(spark, f"{path}/quarantine", f"{origin}, reason string, raw_text string")
-        self.tallies = BatchTable(spark, f"{path}/tallies", "file_path string, " + ", ".join(f"{n} long" for n in _TALLIES))
+        counts = ", ".join(f"{name} long" for name in _TALLIES)
+        self.tallies = BatchTable(spark, f"{path}/tallies", f"file_path string, {counts}")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         records = stage(parse_lines(use_all_cores(rows)), "records").frame

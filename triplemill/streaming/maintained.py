@@ -10,6 +10,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from triplemill import folders
+
 # The batch that holds what was stored before the stream began. Micro-batches follow it.
 BASE_BATCH = 0
 
@@ -28,9 +30,13 @@ class MaintainedTables(ABC):
     def result(self) -> DataFrame:
         """What the tables say after the last complete batch."""
 
+    def _take_micro_batch(self, rows: DataFrame, number: int) -> None:
+        with folders.scratch_scope(self.spark):
+            self.apply(rows, BASE_BATCH + 1 + number)
+
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow a stream from where the last run left off. Keywords go to ``DataStreamWriter.trigger``."""
-        writer = stream.writeStream.foreachBatch(lambda rows, number: self.apply(rows, BASE_BATCH + 1 + number))
+        writer = stream.writeStream.foreachBatch(self._take_micro_batch)
         writer = writer.option("checkpointLocation", f"{self.path}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from triplemill.graph import Graph
-from triplemill.operators.joins import matching, union_all
+from triplemill.operators.joins import matching, skew_join, union_all
 from triplemill.operators.paths import closure_gain, compose, transitive_closure
 from triplemill.operators.staging import stage
 from triplemill.sinks.tables import BatchTable
@@ -44,7 +44,8 @@ class NewMemberships(MaintainedTables):
         )
         candidates = stage(offered.distinct(), "candidates")
         earlier = _with_inherited(matching(old_types, candidates, "s").distinct(), old_pairs)
-        self.gained.write(batch, candidates.frame.join(earlier, ["s", "o"], "left_anti").toDF("member", "class_term"))
+        gained = skew_join(candidates.frame, earlier, ["s", "o"], "left_anti")
+        self.gained.write(batch, gained.toDF("member", "class_term"))
 
     def result(self) -> DataFrame:
         return self.gained.read().drop("batch")
