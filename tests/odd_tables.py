@@ -169,7 +169,13 @@ REQUESTS = [
 def feed_rows():
     """Messages that are on time, exactly a day late, later or undated; the first five are delivered again."""
     messages = [
-        (number, day(number // 4, 23), (None, day(number // 4 - 1, 23), day(-3))[number % 3], *triple, (None, "g")[number % 2])
+        (
+            number,
+            day(number // 4, 23),
+            (None, day(number // 4 - 1, 23), day(-3))[number % 3],
+            *triple,
+            (None, "g")[number % 2],
+        )
         for number, triple in enumerate(triples_of(DELIVERED))
     ]
     return messages + messages[:5]

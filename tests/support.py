@@ -15,7 +15,12 @@ from triplemill.sources.tables import SCHEMAS
 
 PREFIXES = {**EXAMPLE_PREFIXES, "": "http://test.example/"}
 
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "boolean": pa.bool_(), "timestamp": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "boolean": pa.bool_(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 _WORD = re.compile(r'"(?:[^"\\]|\\.)*"\S*|\S+')
 
 

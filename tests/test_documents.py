@@ -65,7 +65,13 @@ WITHOUT_ROOT = f'<r:Seq xmlns:r="{RDF}">\n' + "<r:li>item</r:li>\n" * 5 + "</r:S
 # The broken variants are made up for the test: cut off, or with an error in their first or last part.
 SYNTAXES = {"turtle": TURTLE, "rdfxml": RDFXML}
 DOCUMENTS = {
-    "turtle": [TRICKY_TURTLE, TRICKY_TURTLE + "\n:s :p x:o .", TRICKY_TURTLE[:80], "@base <bad> .\n" + TRICKY_TURTLE, "#"],
+    "turtle": [
+        TRICKY_TURTLE,
+        TRICKY_TURTLE + "\n:s :p x:o .",
+        TRICKY_TURTLE[:80],
+        "@base <bad> .\n" + TRICKY_TURTLE,
+        "#",
+    ],
     "rdfxml": [TRICKY_XML, WITHOUT_ROOT, TRICKY_XML.removesuffix("</r:RDF>\n"), TRICKY_XML + "<C/>\n<C/>\n", "x"],
 }
 CASES = list(product(SYNTAXES, ["table", "files"], ["1", "300", "1000000"]))
@@ -89,7 +95,8 @@ def records(spark, documents, tmp_path_factory):
         session = session_with(spark, {settings.BLOCK_BYTES: block_bytes})
         if origin == "files":
             return tuples(read_documents(session, str(folders[name]), SYNTAXES[name]))
-        return tuples(parse_documents(frame_of(session, documents[name].items(), SCHEMAS["turtle_files"]), SYNTAXES[name]))
+        table = frame_of(session, documents[name].items(), SCHEMAS["turtle_files"])
+        return tuples(parse_documents(table, SYNTAXES[name]))
 
     return side_by_side(read, CASES)
 
@@ -108,7 +115,9 @@ def test_same_triples_and_rejections_as_parsing_whole(records, documents, case):
     assert origin == "files" or all(text == documents[name][path] for path, text in rejected)
 
 
-@pytest.mark.parametrize(("syntax", "text", "count"), [(TURTLE, TRICKY_TURTLE, 7), (RDFXML, TRICKY_XML, 4)], ids=SYNTAXES)
+@pytest.mark.parametrize(
+    ("syntax", "text", "count"), [(TURTLE, TRICKY_TURTLE, 7), (RDFXML, TRICKY_XML, 4)], ids=SYNTAXES
+)
 def test_documents_are_really_cut(spark, syntax, text, count):
     lines = [("file", *line) for line in enumerate(text.splitlines(keepends=True))]
     blocks = frame_of(spark, lines, "file_path string, block_no bigint, text string")
@@ -125,5 +134,6 @@ def test_blank_nodes_of_two_files_differ_unless_labels_are_kept(spark):
 @pytest.mark.parametrize("block_bytes", ["10", "1000"])
 def test_a_file_that_is_not_utf8_is_rejected(spark, tmp_path, block_bytes):
     (tmp_path / "latin.ttl").write_bytes('<a:s> <a:p> <a:o> .\n<a:s> <a:p> "é" .\n'.encode("latin-1"))
-    (record,) = read_documents(session_with(spark, {settings.BLOCK_BYTES: block_bytes}), str(tmp_path), TURTLE).collect()
+    session = session_with(spark, {settings.BLOCK_BYTES: block_bytes})
+    (record,) = read_documents(session, str(tmp_path), TURTLE).collect()
     assert "utf-8" in record["reason"].lower()

@@ -64,7 +64,8 @@ def test_validation_quarantines_the_raw_text(spark, results, medium_data, output
     expected = bag(row[:3] for row in read_dumps(medium_data) if row[3] == REJECTED)
     assert bag(row[:3] for row in results["validate_dumps"].result().elements() if row[3]) == expected
     texts = {row[:2]: row[2] for row in table_rows(medium_data, "ntriples_lines")}
-    texts |= {(path, 0): text for name in ("turtle_files", "rdfxml_files") for path, text in table_rows(medium_data, name)}
+    for name in ("turtle_files", "rdfxml_files"):
+        texts |= {(path, 0): text for path, text in table_rows(medium_data, name)}
     kept = spark.read.parquet(str(outputs / "validate_dumps/quarantine")).select("file_path", "line_no", "raw_text")
     assert bag(kept) == bag((path, number, texts[path, number]) for _, path, number in expected)
 
@@ -97,7 +98,8 @@ def test_the_citation_graph_is_not_overwritten_unasked(spark, medium_data, tmp_p
 def test_class_levels(results, medium_data):
     triples = as_triple_table(loaded_triples(medium_data, lambda source: source in ("ontology", "compound_types")))
     levels = tuples(run_sql(medium_data, specification("classes_by_level"), triples=triples))
-    assert results["dumps_to_class_levels"].result() == bag(row[:2] for row in levels if row[0] <= 4 and row[1][0] == "<")
+    expected = bag(row[:2] for row in levels if row[0] <= 4 and row[1][0] == "<")
+    assert results["dumps_to_class_levels"].result() == expected
 
 
 def test_class_counts_are_published(results, medium_data, outputs):
@@ -105,14 +107,16 @@ def test_class_counts_are_published(results, medium_data, outputs):
     expected = bag(run_sql(medium_data, specification("class_publication_count"), triples=triples))
     assert results["dumps_to_class_counts"].result() == expected
     files = (outputs / "dumps_to_class_counts/results/class_counts/current/counts.tsv").glob("part-*")
-    assert bag(line for file in files for line in file.read_text().splitlines()) == bag(f"{c}\t{n}" for c, n in expected)
+    written = bag(line for file in files for line in file.read_text().splitlines())
+    assert written == bag(f"{class_id}\t{count}" for class_id, count in expected)
 
 
 def test_replaced_thesaurus(results, medium_data):
     quads = {row for row in table_rows(medium_data, "triples") if row[3] != "thesaurus"}
     quads |= {(*triple, "thesaurus") for triple in loaded_triples(medium_data, "thesaurus".__eq__)}
     groups = grouped(((g, p), (s, o)) for s, p, o, g in quads)
-    assert results["replace_named_graph"].result() == bag((*key, len(rows), len(dict(rows))) for key, rows in groups.items())
+    expected = bag((*key, len(rows), len(dict(rows))) for key, rows in groups.items())
+    assert results["replace_named_graph"].result() == expected
 
 
 def test_replacing_a_graph_leaves_the_others_alone(spark, tmp_path):
@@ -128,7 +132,12 @@ def test_replacing_a_graph_leaves_the_others_alone(spark, tmp_path):
 def test_sources_may_overlap_and_missing_ones_are_reported(spark, tmp_path):
     write_tables(
         tmp_path,
-        source_manifest=[("all", "/d/", "turtle"), ("one", "/d/a", "turtle"), ("empty", "/e", "turtle"), ("gone", "/d/", "rdfxml")],
+        source_manifest=[
+            ("all", "/d/", "turtle"),
+            ("one", "/d/a", "turtle"),
+            ("empty", "/e", "turtle"),
+            ("gone", "/d/", "rdfxml"),
+        ],
         turtle_files=[("/d/a.ttl", "<a:s> <a:p> 1 ."), ("/d/b.ttl", "<a:s> <a:p> 2 ."), ("/e.ttl", "")],
     )
     load = load_sources(spark, str(tmp_path))

@@ -11,7 +11,9 @@ from triplemill.plans import topics
 
 MENTIONS = {
     topics.compound_descriptor_enrichment: "FROM accepted_discussion",
-    topics.class_descriptor_enrichment: "SELECT class_term, publication FROM chemical JOIN accepted_discussion ON compound = member",
+    topics.class_descriptor_enrichment: (
+        "SELECT class_term, publication FROM chemical JOIN accepted_discussion ON compound = member"
+    ),
 }
 
 
@@ -36,7 +38,8 @@ def test_enrichment_equals_testing_every_pair(spark, request, job, data):
     data_dir = request.getfixturevalue(data)
     mentioned = grouped(relation(data_dir, MENTIONS[job]))
     corpus = set().union(*mentioned.values())
-    indexed = grouped((d, publication) for publication, d in relation(data_dir, "FROM indexed") if publication in corpus)
+    pairs = relation(data_dir, "FROM indexed")
+    indexed = grouped((descriptor, publication) for publication, descriptor in pairs if publication in corpus)
     expected = {}
     for (entity, own), (descriptor, others) in product(mentioned.items(), indexed.items()):
         a, b, c, d = len(own & others), len(own - others), len(others - own), len(corpus - own - others)

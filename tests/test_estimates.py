@@ -40,7 +40,10 @@ def test_frequent_terms(spark, data_dir):
 
 @pytest.mark.parametrize("rows", [10, 1000])
 def test_preview_shows_true_solutions(spark, data_dir, rows):
-    query = "SELECT class_term[2:-2], tree_number FROM chemical JOIN discussion ON compound = member JOIN route USING (publication)"
+    query = """
+        SELECT class_term[2:-2], tree_number
+        FROM chemical JOIN discussion ON compound = member JOIN route USING (publication)
+    """
     solutions, shown = bag(relation(data_dir, query)), bag(classes.class_preview(spark, data_dir, rows))
     assert shown <= solutions
     assert shown.total() == min(rows, solutions.total())

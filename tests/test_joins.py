@@ -5,6 +5,7 @@ from tests.support import as_if_large, bag, session_with
 from triplemill import settings
 from triplemill.operators import ranking
 from triplemill.operators.joins import grid, lookup_join, skew_join, tiled_join, unseen
+from triplemill.operators.keys import KEY_HASH, aggregate_by, with_key_hash
 from triplemill.operators.staging import stage
 
 
@@ -35,6 +36,13 @@ def test_a_hot_key_is_split_although_aggregates_share_it(spark, capsys):
     assert bag(split) == bag(plain)
 
 
+def test_keys_with_equal_hashes_stay_apart_and_integer_widths_do_not_matter(spark):
+    keys = spark.range(300_000).selectExpr("concat('key', id) AS key")
+    assert with_key_hash(keys, "key").select(KEY_HASH).distinct().count() < 300_000
+    assert skew_join(keys, keys, "key").count() == aggregate_by(keys, "key", F.count("*")).count() == 300_000
+    assert skew_join(spark.range(5), spark.range(5).selectExpr("int(id)"), "id").count() == 5
+
+
 def test_a_key_that_is_hot_on_both_sides_is_spread_over_tasks(spark):
     session = session_with(spark, {settings.TILE_ROWS: "20"})
     left, right = with_hot_key(session, 600, "a"), with_hot_key(session, 450, "b")

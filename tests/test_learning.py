@@ -129,7 +129,8 @@ def test_suggestions_foresee_the_feed(results, topics, medium_data):
     later = set(tuples(run_sql(medium_data, TOPICS, triples=with_feed)))
     gained = {(name, topic) for name, topic in later if name in now and topic in known - now[name]}
     by_chance = sum(min(1, 10 / len(known - now[name])) for name, _ in gained)
-    hits = sum((name, topic) in gained for name, _, topic, _ in results["predict_compound_descriptors", "medium"].result())
+    suggested = results["predict_compound_descriptors", "medium"].result()
+    hits = sum((name, topic) in gained for name, _, topic, _ in suggested)
     assert hits > 2.5 * by_chance
 
 
@@ -150,7 +151,8 @@ def test_held_out_branch_accuracy(results):
 
 
 def test_a_compounds_own_label_never_sways_its_prediction(spark):
-    frame = topic_frame(spark, {"a1": "ab", "a2": "ab", "a3": "a", "b1": "xy", "liar": "abq", "loner": "z", "untyped": "y"})
+    sets = {"a1": "ab", "a2": "ab", "a3": "a", "b1": "xy", "liar": "abq", "loner": "z", "untyped": "y"}
+    frame = topic_frame(spark, sets)
     labels = {"a1": "A", "a2": "A", "a3": "A", "b1": "B", "liar": "B", "loner": "B"}
     rows = tuples(predict_branches(frame, frame_of(spark, labels.items(), "compound string, known_branch string")))
     predicted = {name: branch for name, _, branch in rows}
@@ -163,7 +165,13 @@ def test_embeddings_cover_every_linked_iri(results, odd_data):
     assert sorted(name for name, _, _ in rows) == sorted(linked)
     assert np.linalg.norm([vector for *_, vector in rows], axis=1) == pytest.approx(1, abs=1e-5)
     kinds = {name: kind for name, kind, _ in rows}
-    examples = {"cid:1": "compound", "chebi:3": "class", "pub:8": "publication", "term:D1": "descriptor", "ext:a": "other"}
+    examples = {
+        "cid:1": "compound",
+        "chebi:3": "class",
+        "pub:8": "publication",
+        "term:D1": "descriptor",
+        "ext:a": "other",
+    }
     assert {name: kinds[term(name)] for name in examples} == examples
 
 
@@ -173,5 +181,6 @@ def test_embeddings_rank_held_out_links_above_random_ones(spark, medium_data):
     rows = tuples(term_embeddings(Graph(frame_of(spark, triples - set(held_out)))))
     vectors = {name: np.array(vector) for name, _, vector in rows}
     links = [(s, o) for s, _, o in held_out if s in vectors and o in vectors]
-    wins = [vectors[s] @ vectors[o] > vectors[s] @ vectors[other] for s, o in links for _, other in chance.sample(links, 10) if other != o]
+    contests = [(s, o, other) for s, o in links for _, other in chance.sample(links, 10) if other != o]
+    wins = [vectors[s] @ vectors[o] > vectors[s] @ vectors[other] for s, o, other in contests]
     assert np.mean(wins) > 0.65

@@ -45,7 +45,8 @@ BAD_LINES = [
     "<a:s> a <a:o> .",
     "<a:s> <a:p> 1 .",
     '"s" <a:p> <a:o> .',
-    *(f"<a:s> <a:p> {bad} ." for bad in ('"open', '"\\q"', '"\\u12"', '"\\uD800"', '"\\U00110000"', '"x"@', '"x"@1', "_:")),
+    *(f"<a:s> <a:p> {bad} ." for bad in ('"\\q"', '"\\u12"', '"\\uD800"', '"\\U00110000"')),
+    *(f"<a:s> <a:p> {bad} ." for bad in ('"open', '"x"@', '"x"@1', "_:")),
     "@prefix a: <a:> .",
 ]
 

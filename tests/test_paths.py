@@ -2,18 +2,25 @@ import random
 
 import pytest
 
-from tests.support import as_if_large, bag, frame_of, grouped
+from tests.support import as_if_large, bag, frame_of, grouped, session_with
+from triplemill import settings
 from triplemill.operators import paths
 from triplemill.operators.components import connected_components
 
 EDGE = "s string, o string"
 
 
+@pytest.fixture(params=["inside tasks", "by joins"])
+def session(request, spark):
+    return spark if request.param == "inside tasks" else session_with(spark, {settings.BROADCAST_BYTES: "-1"})
+
+
 def tangled_edges(seed=1):
     """A long chain, a cycle, a self-loop, a repeated edge and some random ones."""
     chance = random.Random(seed)
     edges = [(f"chain{i + 1}", f"chain{i}") for i in range(17)] + [("a", "b"), ("b", "a"), ("b", "chain3"), ("a", "b")]
-    return edges + [("n0", "n0"), ("n0", "chain0")] + [(f"n{chance.randrange(25)}", f"n{chance.randrange(25)}") for _ in range(35)]
+    edges += [("n0", "n0"), ("n0", "chain0")]
+    return edges + [(f"n{chance.randrange(25)}", f"n{chance.randrange(25)}") for _ in range(35)]
 
 
 def levels_from(edges, start, count):
@@ -32,35 +39,44 @@ def shortest_chains(edges):
 
 
 @pytest.mark.parametrize("close", [lambda edges: paths.transitive_closure(edges).frame, paths.closure_with_leaves])
-def test_closure_has_the_shortest_chain_of_every_pair(spark, close):
+def test_closure_has_the_shortest_chain_of_every_pair(session, close):
     expected = bag((*pair, steps) for pair, steps in shortest_chains(tangled_edges()).items())
-    assert bag(close(frame_of(spark, tangled_edges(), EDGE))) == expected
+    assert bag(close(frame_of(session, tangled_edges(), EDGE))) == expected
 
 
-def test_gain_of_a_closed_relation(spark):
+def test_gain_of_a_closed_relation(session):
     edges = tangled_edges()
     before = set(shortest_chains([edge for i, edge in enumerate(edges) if i % 3]))
-    gain = paths.closure_gain(frame_of(spark, before, EDGE), frame_of(spark, edges[::3], EDGE))
+    gain = paths.closure_gain(frame_of(session, before, EDGE), frame_of(session, edges[::3], EDGE))
     assert bag(gain.frame) == bag(set(shortest_chains(edges)) - before)
 
 
 @pytest.mark.parametrize("target", ["chain0", "a", "nowhere"])
-def test_distances_to_a_target(spark, target):
+def test_distances_to_a_target(session, target):
     expected = bag((s, steps) for (s, o), steps in shortest_chains(tangled_edges()).items() if o == target)
-    assert bag(paths.distances_to(frame_of(spark, tangled_edges(), EDGE), target)) == expected
+    assert bag(paths.distances_to(frame_of(session, tangled_edges(), EDGE), target)) == expected
 
 
 @pytest.mark.parametrize("depths", [[0, 1, 5, 12], [-1, 0], []])
-def test_walks_of_exact_lengths(spark, depths):
+def test_walks_of_exact_lengths(session, depths):
     backwards = [(o, s) for s, o in tangled_edges()]
     expected = bag(row for row in levels_from(backwards, "chain0", 12) if row[1] in depths)
-    found = paths.subjects_at_depths(frame_of(spark, tangled_edges(), EDGE), "chain0", depths)
+    found = paths.subjects_at_depths(frame_of(session, tangled_edges(), EDGE), "chain0", depths)
     assert found.dtypes == [("s", "string"), ("steps", "int")]
     assert bag(found) == expected
 
 
-def test_no_edges(spark):
-    nothing = frame_of(spark, [], EDGE)
+def test_many_hierarchies_are_closed_at_once_and_never_mix(session):
+    edges = [(f"p{k}", f"n{i + k % 2}", f"n{i + 1 - k % 2}") for k in range(4000) for i in range(3)]
+    pairs = [(first, last) for first in range(4) for last in range(first + 1, 4)]
+    forward = [(f"p{k}", f"n{a}", f"n{b}", b - a) for k in range(0, 4000, 2) for a, b in pairs]
+    backward = [(f"p{k}", f"n{b}", f"n{a}", b - a) for k in range(1, 4000, 2) for a, b in pairs]
+    closure = paths.transitive_closure(frame_of(session, edges, f"p string, {EDGE}"), by=["p"])
+    assert bag(closure.frame) == bag(forward + backward)
+
+
+def test_no_edges(session):
+    nothing = frame_of(session, [], EDGE)
     assert paths.transitive_closure(nothing).rows == connected_components(nothing).rows == 0
 
 

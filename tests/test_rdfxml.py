@@ -23,7 +23,9 @@ VALID = {
         :#s a :C
         :#s :p "a"@en "b" "c"^^:t""",
     about('<p rdf:datatype="t"/><p rdf:datatype="http://www.w3.org/2001/XMLSchema#string">x</p>'): ':s :p ""^^:t "x"',
-    about('<p><C><q rdf:resource="../o" xml:base="x/"/></C></p><p><C/></p>'): ":s :p _:1 _:2\n_:1 a :C\n_:2 a :C\n_:1 :q :o",
+    about('<p><C><q rdf:resource="../o" xml:base="x/"/></C></p><p><C/></p>'): (
+        ":s :p _:1 _:2\n_:1 a :C\n_:2 a :C\n_:1 :q :o"
+    ),
     about('<p rdf:nodeID="n"/><p rdf:nodeID="n"/><p rdf:nodeID="n."/><q t:r="v"/>'): """
         :s :p _:n _:m
         :s :q _:1

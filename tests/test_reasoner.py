@@ -113,7 +113,13 @@ def random_graph(seed, parts=25):
 
 GRAPHS["random"] = random_graph(seed=1)
 CASES = [(name, OWL_HORST) for name in GRAPHS] + [(name, RDFS) for name in ("barred conclusions", "derived axioms")]
-JOBS = ["infer_owl_horst", "infer_rdfs", "extend_inferred_graph", "withdraw_source_entailments", "class_publication_count_inferred"]
+JOBS = [
+    "infer_owl_horst",
+    "infer_rdfs",
+    "extend_inferred_graph",
+    "withdraw_source_entailments",
+    "class_publication_count_inferred",
+]
 
 
 def flagged(triples, is_flagged):
@@ -160,7 +166,8 @@ def test_gain_from_the_feed(results, small_data):
 
 
 def test_loss_from_withdrawing_a_source(results, small_data):
-    stated, remaining = stated_triples(small_data), {r[:3] for r in table_rows(small_data, "triples") if r[3] != "curated"}
+    stated = stated_triples(small_data)
+    remaining = {(s, p, o) for s, p, o, g in table_rows(small_data, "triples") if g != "curated"}
     loss = naive_closure(stated) - naive_closure(remaining)
     assert results["withdraw_source_entailments"].result() == flagged(loss, stated.__contains__)
 
@@ -172,7 +179,8 @@ def test_counts_after_reasoning(results, small_data):
 
 
 def test_a_stored_closure_takes_deliveries_once_even_after_a_stop(spark, tmp_path):
-    first = set(triples_of(':A rdfs:subClassOf :B\n:B rdfs:subClassOf :A\n:x a :B\n:x :p :y\n:y :p :z\n:y owl:sameAs :y2'))
+    cycle = ":A rdfs:subClassOf :B\n:B rdfs:subClassOf :A"
+    first = set(triples_of(f"{cycle}\n:x a :B\n:x :p :y\n:y :p :z\n:y owl:sameAs :y2"))
     second = set(triples_of(':A owl:sameAs :Z "n/a"\n:p a owl:TransitiveProperty\n:B rdfs:subClassOf :C\n:x a :A'))
     before, after = naive_closure(first), naive_closure(first | second)
     stored = InferredGraph(spark, str(tmp_path))

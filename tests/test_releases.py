@@ -20,13 +20,21 @@ RELEASES = {
     "/rdf/c/broken/v2": ["corrupted"],
     "/rdf/c/db/unlisted": ['"never"'],
 }
-LINES = [(f"{path}/deep/{n}.nt", n, f"<a:s> <a:p> {o} .") for path, objects in RELEASES.items() for n, o in enumerate(objects)]
-ENTRIES = [(path, "unlisted" not in path, day(min(n, 1))) for n, path in enumerate([*RELEASES, "/rdf/c/db/without-lines"])]
+LINES = [
+    (f"{path}/deep/{n}.nt", n, f"<a:s> <a:p> {o} .")
+    for path, objects in RELEASES.items()
+    for n, o in enumerate(objects)
+]
+ENTRIES = [
+    (path, "unlisted" not in path, day(min(n, 1))) for n, path in enumerate([*RELEASES, "/rdf/c/db/without-lines"])
+]
 
 
 @pytest.fixture(params=["example", "odd"])
 def data_dir(request, small_data, tmp_path):
-    return small_data if request.param == "example" else write_tables(tmp_path, ntriples_lines=LINES, store_entries=ENTRIES)
+    if request.param == "example":
+        return small_data
+    return write_tables(tmp_path, ntriples_lines=LINES, store_entries=ENTRIES)
 
 
 def releases_in_order(data_dir):
@@ -52,7 +60,8 @@ def expected_history(data_dir):
 
 
 def test_diff_of_the_two_latest_releases(spark, data_dir):
-    compared = [(db, *releases[-2], *releases[-1]) for db, releases in releases_in_order(data_dir).items() if releases[1:]]
+    databases = releases_in_order(data_dir)
+    compared = [(db, *releases[-2], *releases[-1]) for db, releases in databases.items() if releases[1:]]
     assert bag(store.release_diff(spark, data_dir)) == bag(
         (db, *triple, "added" if triple in new else "removed", old_name, new_name)
         for db, old_name, old, new_name, new in compared

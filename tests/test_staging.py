@@ -1,6 +1,9 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from triplemill import folders
+from tests.support import session_with
+from triplemill import folders, settings
 from triplemill.operators.staging import stage, together
 
 
@@ -21,6 +24,24 @@ def test_a_scope_removes_its_own_scratch_only(spark):
     assert not folders.exists(spark, inside.paths[0])
 
 
+def test_a_scope_leaves_the_scratch_of_other_threads_alone(spark):
+    with folders.scratch_scope(spark), ThreadPoolExecutor(1) as pool:
+        foreign = pool.submit(stage, spark.range(1), "foreign").result()
+    assert foreign.frame.count() == 1
+
+
+def test_the_checkpoint_setting_of_the_session_comes_first(spark, tmp_path):
+    options = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}
+    session = session_with(spark, options)
+    assert stage(session.range(1), "one").paths[0].startswith(str(tmp_path))
+
+
+def test_tuning_keeps_what_the_caller_has_set(spark):
+    chosen, unset, *_ = settings.ADAPTIVE_DEFAULTS
+    session = settings.tune(session_with(spark, {chosen: "3m"}))
+    assert (session.conf.get(chosen), session.conf.get(unset)) == ("3m", settings.ADAPTIVE_DEFAULTS[unset])
+
+
 def test_other_folders_are_never_removed(spark, tmp_path):
     with pytest.raises(ValueError, match="not a scratch folder"):
         folders.remove_scratch(spark, str(tmp_path))

@@ -25,7 +25,9 @@ VALID = {
     "_:5 rdf:first rdf:nil\n_:5 rdf:rest rdf:nil",
     "_:a :p :o . _:a :p :o . _:b :p :o .": "_:a :p :o\n_:b :p :o",
     ":s :p :o . prefix : <a:> :s :p :o .": ":s :p :o\n<a:s> <a:p> <a:o>",
-    "@base <http://h/a/> . BASE <b/> @prefix x: <#> . <../s> x:p <> .": "<http://h/a/s> <http://h/a/b/#p> <http://h/a/b/>",
+    "@base <http://h/a/> . BASE <b/> @prefix x: <#> . <../s> x:p <> .": (
+        "<http://h/a/s> <http://h/a/b/#p> <http://h/a/b/>"
+    ),
     "PREFIX a: <a:> PREFIX true: <t:> a:a a true:x .": "<a:a> a <t:x>",
 }
 
@@ -76,7 +78,9 @@ def test_invalid_document(text):
         parse(text)
 
 
-@given(st.lists(st.sampled_from([*'[]().,;a"<@#\n', ":x", "_:b", "1", '"t"', "^^", "@en", "@base", "PREFIX", "<a:>", ":"])))
+@given(
+    st.lists(st.sampled_from([*'[]().,;a"<@#\n', ":x", "_:b", "1", '"t"', "^^", "@en", "@base", "PREFIX", "<a:>", ":"]))
+)
 def test_any_token_soup_is_parsed_or_rejected(tokens):
     read_document(turtle, "file", HEADER + " ".join(tokens))
 

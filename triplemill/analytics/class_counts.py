@@ -11,6 +11,7 @@ from triplemill.analytics import literature, ontology
 from triplemill.functions import terms
 from triplemill.graph import Alternative, Graph, OneOrMore, Sequence
 from triplemill.operators.joins import semi_join, skew_join
+from triplemill.operators.keys import aggregate_by
 from triplemill.operators.staging import stage
 
 # 2^14 registers give a standard error below 1 %; sketches of small sets stay small and exact.
@@ -80,12 +81,13 @@ def estimated_counts(graph: Graph, precision: int = SKETCH_PRECISION) -> DataFra
     the links are never multiplied by the number of ancestors.
     """
     links = literature.accepted_discussions(graph)
-    by_compound = links.groupBy("compound").agg(F.hll_sketch_agg(F.xxhash64("publication"), precision).alias("sketch"))
+    sketch = F.hll_sketch_agg(F.xxhash64("publication"), precision)
+    by_compound = aggregate_by(links, "compound", sketch.alias("sketch"))
     typed = skew_join(ontology.stated_types(graph, "compound").distinct(), by_compound, "compound")
-    by_class = typed.groupBy("class_term").agg(F.hll_union_agg("sketch").alias("sketch"))
+    by_class = aggregate_by(typed, "class_term", F.hll_union_agg("sketch").alias("sketch"))
     lifted = ontology.class_hierarchy(graph).copy_upwards(by_class, "class_term").where(is_chemical_class(graph))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return lifted.groupBy("class_term").agg(estimate.alias("publication_estimate"))
+    return aggregate_by(lifted, "class_term", estimate.alias("publication_estimate"))
 
 
 def preview(graph: Graph, rows: int = 10) -> DataFrame:

@@ -30,6 +30,11 @@ def up_to_blank_labels(triples: DataFrame, *within: str) -> DataFrame:
     return triples.select(*within, *TRIPLE).distinct().groupBy(*within, *unlabelled).agg(F.count("*").alias("n"))
 
 
+def graph_sizes(quads: DataFrame) -> DataFrame:
+    """The triples and subjects of every named graph and predicate, from distinct ``(s, p, o, g)``."""
+    return quads.groupBy("g", "p").agg(F.count("*").alias("triple_count"), F.count_distinct("s").alias("subject_count"))
+
+
 def exact_statistics(triples: DataFrame) -> DataFrame:
     """Sizes, repeats, kinds of terms and the largest fan-out of every named graph and predicate, in one scan."""
     distinct = triples.groupBy("g", *TRIPLE).agg(F.count("*").alias("copies"))

@@ -56,12 +56,17 @@ def latest_changes(lines: DataFrame, entries: DataFrame, root: str = STORE_ROOT)
     compared = (
         newest_releases(releases_with_lines(lines, entries, root), 2)
         .groupBy("db_path")
-        .agg(F.max_by("release_name", "place").alias("old_release"), F.min_by("release_name", "place").alias("new_release"))
+        .agg(
+            F.max_by("release_name", "place").alias("old_release"),
+            F.min_by("release_name", "place").alias("new_release"),
+        )
         .where("old_release != new_release")
         .selectExpr("*", "stack(2, old_release, new_release) AS release_name")
     )
     held = _triples_of(lines, compared, root).groupBy("db_path", *TRIPLE, "old_release", "new_release")
-    sides = held.agg(F.expr("bool_or(release_name = old_release) AS in_old"), F.expr("bool_or(release_name = new_release) AS in_new"))
+    sides = held.agg(
+        F.expr("bool_or(release_name = old_release) AS in_old"), F.expr("bool_or(release_name = new_release) AS in_new")
+    )
     return sides.where("in_old != in_new").selectExpr(
         "db_path", *TRIPLE, "if(in_new, 'added', 'removed') AS change_kind", "old_release", "new_release"
     )
@@ -72,11 +77,14 @@ class ReleaseHistory:
 
     def __init__(self, spark: SparkSession, path: str, root: str = STORE_ROOT):
         self._root = root
-        self._merged = BatchTable(spark, f"{path}/releases", "db_path string, release_name string, modified_at timestamp")
+        self._merged = BatchTable(
+            spark, f"{path}/releases", "db_path string, release_name string, modified_at timestamp"
+        )
         self._triples = KeyedTable(
             spark,
             f"{path}/triples",
-            f"db_path string, s string, p string, o string, first {_RELEASE_TYPE}, last {_RELEASE_TYPE}, release_count long",
+            "db_path string, s string, p string, o string, "
+            f"first {_RELEASE_TYPE}, last {_RELEASE_TYPE}, release_count long",
             keys=("db_path", *TRIPLE),
         )
 
@@ -91,8 +99,12 @@ class ReleaseHistory:
             return
         held = _triples_of(lines, pending.frame, self._root).select(*_RELEASE_KEY, "modified_at", *TRIPLE).distinct()
         release = "struct(modified_at, release_name)"
-        changes = held.selectExpr("db_path", *TRIPLE, f"{release} AS first", f"{release} AS last", "1L AS release_count")
-        self._triples.upsert(batch, changes, first=F.min("first"), last=F.max("last"), release_count=F.sum("release_count"))
+        changes = held.selectExpr(
+            "db_path", *TRIPLE, f"{release} AS first", f"{release} AS last", "1L AS release_count"
+        )
+        self._triples.upsert(
+            batch, changes, first=F.min("first"), last=F.max("last"), release_count=F.sum("release_count")
+        )
         self._merged.write(batch, pending.frame)
 
     def read(self) -> DataFrame:

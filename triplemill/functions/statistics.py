@@ -29,7 +29,8 @@ def _log_probability(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray)
     total = a + b + c + d
     excess = (a * d - b * c) / total
     result = sum(map(_factorial_remainder, (a + b, c + d, a + c, b + d))) - _factorial_remainder(total)
-    for cell, beside, above, deviation in ((a, b, c, excess), (b, a, d, -excess), (c, d, a, -excess), (d, c, b, excess)):
+    cells = ((a, b, c, excess), (b, a, d, -excess), (c, d, a, -excess), (d, c, b, excess))
+    for cell, beside, above, deviation in cells:
         expected = (cell + beside) * (cell + above) / total
         ratio = np.divide(deviation, expected, out=np.zeros_like(cell), where=cell > 0)
         result -= cell * np.log1p(ratio) + _factorial_remainder(cell)

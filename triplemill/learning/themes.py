@@ -5,6 +5,7 @@ from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplemill.operators.keys import aggregate_by
 from triplemill.operators.staging import stage
 
 # Topics are hashed into this many features, which bounds a vector and the centres whatever the thesaurus's size.
@@ -14,7 +15,9 @@ FEATURES = 1 << 15
 def cluster_compounds(topics: DataFrame, clusters: int = 12, iterations: int = 15, seed: int = 0) -> DataFrame:
     """Give each compound of the distinct ``(compound, descriptor)`` its ``topic_count`` and a ``cluster_id``."""
     feature = F.pmod(F.xxhash64("descriptor"), F.lit(FEATURES))
-    profiles = topics.groupBy("compound").agg(F.count("*").alias("topic_count"), F.collect_set(feature).alias("hashed"))
+    profiles = aggregate_by(
+        topics, "compound", F.count("*").alias("topic_count"), F.collect_set(feature).alias("hashed")
+    )
     to_indicator = HashingTF(numFeatures=FEATURES, binary=True, inputCol="hashed", outputCol="indicator")
     normalised = Normalizer(inputCol="indicator", outputCol="features").transform(to_indicator.transform(profiles))
     vectors = stage(normalised.select("compound", "topic_count", "features"), "topic-vectors")

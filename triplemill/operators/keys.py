@@ -26,5 +26,5 @@ def with_key_hash(frame: DataFrame, keys: Keys) -> DataFrame:
 
 
 def aggregate_by(frame: DataFrame, keys: Keys, *aggregates: Column) -> DataFrame:
-    """``groupBy(keys).agg(...)`` for aggregates that Spark evaluates by sorting, such as the minimum of strings."""
+    """``groupBy(keys).agg(...)`` for what Spark aggregates by sorting: extremes of strings, sets and sketches."""
     return with_key_hash(frame, keys).groupBy(KEY_HASH, *key_list(keys)).agg(*aggregates).drop(KEY_HASH)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from triplemill import folders
 from triplemill.analytics import class_counts, ontology
-from triplemill.analytics.profile import up_to_blank_labels
+from triplemill.analytics.profile import graph_sizes, up_to_blank_labels
 from triplemill.functions import terms
 from triplemill.operators.joins import union_all
 from triplemill.operators.staging import stage
@@ -18,7 +18,7 @@ from triplemill.reasoning.profiles import OWL_HORST, Profile
 from triplemill.reasoning.reasoner import Reasoner
 from triplemill.sinks.tables import GraphTable
 from triplemill.sinks.text import MAX_NTRIPLES_FILES, write_first_column, write_ntriples
-from triplemill.sources.manifest import DUMP_TABLES, DumpTables, load_sources
+from triplemill.sources.manifest import DUMP_TABLES, DumpTables, load_sources, read_dumps
 from triplemill.sources.ntriples import read_ntriples
 from triplemill.sources.records import quarantine, statements
 from triplemill.sources.releases import Release
@@ -30,8 +30,8 @@ SOURCES_NOT_REASONED_OVER = ("subject_terms",)
 
 
 def _scan(spark: SparkSession, data_dir: str, syntax: str, output: str | None, keep_labels: bool = False) -> DataFrame:
-    """The statements of a dump table. It is parsed once, and what is invalid is set aside."""
-    records = stage(DumpTables(spark, data_dir).parse(syntax, keep_labels=keep_labels), "records").frame
+    """The statements of a dump table, or of plain files. They are parsed once, and what is invalid is set aside."""
+    records = stage(read_dumps(spark, data_dir, syntax, keep_labels), "records").frame
     quarantine(records, f"{output or folders.new_scratch(spark, 'scan')}/quarantine")
     return statements(records)
 
@@ -81,7 +81,7 @@ def replace_named_graph(
     table.write(read_graph(spark, data_dir).triples)
     load = load_sources(spark, data_dir, only=[source], quarantine_path=f"{output}/quarantine")
     table.replace_graph(source, load.graph.triples)
-    return table.read().groupBy("g", "p").agg(F.count("*").alias("triple_count"), F.count_distinct("s").alias("subject_count"))
+    return graph_sizes(table.read())
 
 
 def _save_closure(triples: DataFrame, output: str, profile: Profile, max_files: int | None) -> DataFrame:
@@ -130,7 +130,8 @@ def dumps_to_class_counts(
 ) -> DataFrame:
     """Count publications per class straight from the dumps, and publish the counts in the store at ``output``."""
     target = Release(output or folders.new_scratch(spark, "store"), "results", "class_counts", release)
-    counts = class_counts.publication_counts(load_sources(spark, data_dir, quarantine_path=target.path("quarantine")).graph)
+    load = load_sources(spark, data_dir, quarantine_path=target.path("quarantine"))
+    counts = class_counts.publication_counts(load.graph)
     write_first_column(counts.select(F.concat_ws("\t", *counts.columns)), target.path("counts.tsv"))
     return spark.read.text(target.path("counts.tsv")).select(
         F.substring_index("value", "\t", 1).alias("class_id"),

@@ -12,8 +12,16 @@ NUMBERED_TURTLE_FILES = r".*/[a-z_]+_[0-9]+\.ttl"
 
 
 def latest_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest release of every database."""
-    return releases.latest_releases(read_table(spark, data_dir, "store_entries"))
+    """The latest release of every database.
+
+    If ``data_dir`` has no table ``store_entries``, it is taken as the root of a real store and is listed.
+    """
+    if folders.exists(spark, f"{data_dir}/store_entries.parquet"):
+        return releases.latest_releases(read_table(spark, data_dir, "store_entries"))
+    if not folders.exists(spark, data_dir):
+        raise FileNotFoundError(f"{data_dir} does not exist")
+    root = data_dir.rstrip("/")
+    return releases.latest_releases(releases.list_folder(spark, root, depth=3), root)
 
 
 def resolve_releases(spark: SparkSession, data_dir: str) -> DataFrame:

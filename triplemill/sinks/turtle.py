@@ -17,12 +17,13 @@ from triplemill.sources.ntriples import is_valid_triple
 
 def _abbreviated(name: str, prefixes: Mapping[str, str]) -> Column:
     """The term as a prefixed name, if it lies in a known namespace and its local part needs no escapes."""
-    term = F.col(name)
-    spelling = F.when(F.lit(name == "p") & (term == RDF_TYPE), "a")
-    for label, namespace in prefixes.items():
-        pattern = rf"\A<{re.escape(namespace)}(\w[\w-]*+)>\z"
-        spelling = spelling.when(term.startswith(f"<{namespace}"), F.regexp_replace(term, pattern, f"{label}:$1"))
-    return spelling.otherwise(term).alias(name)
+    term, namespaces = F.col(name), "|".join(map(re.escape, prefixes.values()))
+    local = F.regexp_extract(term, rf"\A<(?:{namespaces})(\w[\w-]*)>\z", 1)
+    labels = {f"<{namespace}": f"{label}:" for label, namespace in prefixes.items()}
+    label_of = F.create_map(*(F.lit(text) for entry in labels.items() for text in entry))
+    label = F.try_element_at(label_of, F.left(term, F.length(term) - F.length(local) - 1))
+    keyword = F.when(F.lit(name == "p") & (term == RDF_TYPE), "a")
+    return F.coalesce(keyword, F.concat(label, local), term).alias(name)
 
 
 def _statement_lines(triples: pa.RecordBatch) -> pa.Array:

@@ -97,7 +97,8 @@ def _find_cuts(blocks: DataFrame, syntax: Syntax) -> DataFrame:
         return outlined.assign(chunk_no=outlined["cut"].notna().cumsum().shift(fill_value=0))
 
     outlined = blocks.select("file_path", "block_no", F.pandas_udf(outline, "string")("text").alias("outlines"))
-    return outlined.groupBy("file_path").applyInPandas(follow, "file_path string, block_no long, cut int, chunk_no long")
+    schema = "file_path string, block_no long, cut int, chunk_no long"
+    return outlined.groupBy("file_path").applyInPandas(follow, schema)
 
 
 def _surround(chunks: DataFrame, syntax: Syntax) -> DataFrame:
@@ -111,7 +112,8 @@ def _surround(chunks: DataFrame, syntax: Syntax) -> DataFrame:
 
     key = ["file_path", "chunk_no"]
     declared = chunks.select(*key, F.pandas_udf(declare, "string")("text", "chunk_no").alias("declared"))
-    carried = declared.groupBy("file_path").applyInPandas(carry, "file_path string, chunk_no long, header string, footer string")
+    schema = "file_path string, chunk_no long, header string, footer string"
+    carried = declared.groupBy("file_path").applyInPandas(carry, schema)
     return lookup_join(chunks, carried, key).select(*key, F.concat("header", "text", "footer").alias("text"))
 
 

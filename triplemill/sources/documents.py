@@ -57,7 +57,8 @@ def _parse_chunks(chunks: DataFrame, syntax: Syntax, keep_labels: bool) -> DataF
 
 def _parse_blocks(blocks: DataFrame, syntax: Syntax, keep_labels: bool) -> tuple[DataFrame, DataFrame]:
     """The records of the valid documents, and one rejection with a failing chunk for each of the others."""
-    records = stage(_parse_chunks(self_contained_chunks(blocks, syntax, _TEXT_PER_TASK), syntax, keep_labels), "records")
+    chunks = self_contained_chunks(blocks, syntax, _TEXT_PER_TASK)
+    records = stage(_parse_chunks(chunks, syntax, keep_labels), "records")
     rejected = records.frame.where("reason IS NOT NULL").dropDuplicates(["file_path"])
     return lookup_join(records.frame, rejected.select("file_path"), "file_path", "left_anti"), rejected
 
@@ -71,8 +72,9 @@ def parse_documents(documents: DataFrame, syntax: Syntax, keep_labels: bool = Fa
     if large.isEmpty():
         return records
     runs = F.regexp_extract_all("file_text", F.lit(rf"(?s).{{1,{limit}}}+[^\n]*+\n?"), 0)
-    valid, rejected = _parse_blocks(large.select("file_path", F.posexplode(runs).alias("block_no", "text")), syntax, keep_labels)
-    whole_texts = skew_join(rejected.drop("raw_text"), large.selectExpr("file_path", "file_text AS raw_text"), "file_path")
+    blocks = large.select("file_path", F.posexplode(runs).alias("block_no", "text"))
+    valid, rejected = _parse_blocks(blocks, syntax, keep_labels)
+    whole_texts = skew_join(rejected.drop("raw_text"), large.withColumnRenamed("file_text", "raw_text"), "file_path")
     return union_all(records, valid, whole_texts)
 
 
@@ -86,7 +88,8 @@ def _join_lines(lines: DataFrame, limit: int) -> DataFrame:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for (path, block_no), split in groupby(rows, key=lambda row: row[:2]):
             while block := _take_bytes((row[2] for row in split), limit):
-                yield pa.record_batch({"file_path": [path], "block_no": [block_no], "text": [b"\n".join(block) + b"\n"]})
+                text = b"\n".join(block) + b"\n"
+                yield pa.record_batch({"file_path": [path], "block_no": [block_no], "text": [text]})
                 block_no += len(block)
 
     blocks = lines.mapInArrow(gather, "file_path string, block_no long, text binary")

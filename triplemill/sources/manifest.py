@@ -51,7 +51,8 @@ def read_rdf(spark: SparkSession, path: str, syntax: str, keep_labels: bool = Fa
 
 
 def _sources_of(manifest: DataFrame) -> list[Source]:
-    sources = [Source(*row) for row in manifest.select("source_name", "path_prefix", "rdf_syntax").take(MAX_SOURCES + 1)]
+    rows = manifest.select("source_name", "path_prefix", "rdf_syntax").take(MAX_SOURCES + 1)
+    sources = [Source(*row) for row in rows]
     if len(sources) > MAX_SOURCES:
         raise ValueError(f"a manifest may name at most {MAX_SOURCES} sources")
     for source in sources:
@@ -112,6 +113,13 @@ class DumpFiles:
         ]
 
 
+def read_dumps(spark: SparkSession, path: str, syntax: str, keep_labels: bool = False) -> DataFrame:
+    """All records of one syntax: from its dump table if ``path`` is a folder of tables, else from the files there."""
+    if folders.matches_any(spark, f"{path}/*.parquet"):
+        return DumpTables(spark, path).parse(syntax, keep_labels=keep_labels)
+    return read_rdf(spark, path, syntax, keep_labels)
+
+
 def open_dumps(spark: SparkSession, root: str) -> DumpTables | DumpFiles:
     """The dumps under ``root``, in whichever of the two forms it holds them."""
     if folders.exists(spark, f"{root}/source_manifest.parquet"):

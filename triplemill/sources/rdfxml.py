@@ -18,7 +18,8 @@ RDF = STANDARD_PREFIXES["rdf"]
 _XML = "{http://www.w3.org/XML/1998/namespace}"
 
 # Names that the syntax keeps for itself and that can therefore be neither classes nor properties.
-SYNTAX_NAMES = ("RDF", "ID", "about", "parseType", "resource", "nodeID", "datatype", "aboutEach", "aboutEachPrefix", "bagID")
+_WITHDRAWN_NAMES = ("aboutEach", "aboutEachPrefix", "bagID")
+SYNTAX_NAMES = ("RDF", "ID", "about", "parseType", "resource", "nodeID", "datatype", *_WITHDRAWN_NAMES)
 _UNQUALIFIED_ATTRIBUTES = ("ID", "about", "resource", "parseType", "type")
 _IS_NAME = re.compile(f"[_{NAME_START}][.{NAME_PART}]*").fullmatch
 
@@ -86,7 +87,8 @@ class _Reader:
     def _describe(self, subject: str, properties: dict[str, str], elements: list[Element], scope: _Scope) -> str:
         (base, language), position = scope, 0
         for name, value in properties.items():
-            self.triples.append((subject, name, make_iri(value, base) if name == RDF_TYPE else make_literal(value, language)))
+            term = make_iri(value, base) if name == RDF_TYPE else make_literal(value, language)
+            self.triples.append((subject, name, term))
         for element in elements:
             predicate = _name(element.tag, "Description")
             if predicate == f"<{RDF}li>":
@@ -124,7 +126,8 @@ class _Reader:
             _require(len(element) == 1 and not syntax and not properties, "a property must hold one node only")
             return self.node(_children(element)[0], scope)
         if not properties and set(syntax) <= {"datatype"}:
-            return make_literal(element.text or "", scope[1], make_iri(syntax["datatype"], scope[0]) if syntax else None)
+            base, language = scope
+            return make_literal(element.text or "", language, make_iri(syntax["datatype"], base) if syntax else None)
         target = self._identify(syntax, scope[0], "resource", "nodeID")
         return self._describe(target, properties, _children(element), scope)
 

@@ -46,7 +46,8 @@ def _newest_subfolders(entries: DataFrame) -> DataFrame:
 def latest_releases(entries: DataFrame, root: str = STORE_ROOT) -> DataFrame:
     """Every database under ``root`` with its latest release, null if it has none, and its number of releases."""
     below_root = F.substr("entry_path", F.lit(len(root) + 1))
-    databases = entries.where(F.col("is_dir") & F.col("entry_path").startswith(root) & below_root.rlike(r"\A(/[^/]+){2}\z"))
+    is_two_levels_down = F.col("entry_path").startswith(root) & below_root.rlike(r"\A(/[^/]+){2}\z")
+    databases = entries.where(F.col("is_dir") & is_two_levels_down)
     latest = databases.selectExpr("entry_path AS db_path").join(_newest_subfolders(entries), "db_path", "left")
     return latest.fillna({"release_count": 0})
 
@@ -55,7 +56,8 @@ def resolve_requests(requests: DataFrame, entries: DataFrame, root: str = STORE_
     """Give each request the release it names, or else its database's latest, and tell whether that exists."""
     located = requests.withColumn("db_path", F.concat_ws("/", F.lit(root), "category", "db_name"))
     latest = _newest_subfolders(entries).selectExpr("db_path", "release_name AS latest")
-    chosen = skew_join(located, latest, "db_path", "left").withColumn("release_used", F.coalesce("release_name", "latest"))
+    named_or_latest = F.coalesce("release_name", "latest")
+    chosen = skew_join(located, latest, "db_path", "left").withColumn("release_used", named_or_latest)
     wanted = chosen.withColumn("release_path", F.concat("db_path", F.lit("/"), "release_used"))
     existing = entries.where("is_dir").selectExpr("entry_path AS release_path", "true AS is_found")
     resolved = skew_join(wanted, existing, "release_path", "left").fillna({"is_found": False})
