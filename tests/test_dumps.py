@@ -16,13 +16,16 @@ from tests.support import (
     unlabelled,
     write_tables,
 )
+from triplemill import Graph
+from triplemill.analytics import provenance
 from triplemill.analytics.ontology import RESTRICTION_KINDS
 from triplemill.cli import JOBS
 from triplemill.namespaces import ON_PROPERTY, SUBCLASS_OF
 from triplemill.plans import dumps
 from triplemill.plans.specifications import specification
 from triplemill.sinks.tables import GraphTable
-from triplemill.sources.manifest import load_sources
+from triplemill.sources.manifest import load_sources, read_rdf
+from triplemill.sources.records import statements
 from triplemill.sources.tables import SCHEMAS, read_graph
 
 
@@ -119,6 +122,23 @@ def test_replaced_thesaurus(results, medium_data):
     assert results["replace_named_graph"].result() == expected
 
 
+def test_a_graph_is_replaced_in_place_only_in_a_table_made_for_it(spark, tmp_path):
+    quads = [("<a:s>", "<a:p>", '"old"', name) for name in ("thesaurus", "links")]
+    folder = write_tables(
+        tmp_path,
+        triples=quads,
+        source_manifest=[("thesaurus", "/t", "ntriples")],
+        ntriples_lines=[("/t.nt", 1, '<a:s> <a:p> "new" .')],
+    )
+    with pytest.raises(ValueError, match="not partitioned"):
+        dumps.replace_named_graph(spark, folder, f"file://{folder}/")
+    assert bag(read_graph(spark, folder).triples) == bag(quads)
+
+    GraphTable(spark, f"{folder}/triples.parquet").write(frame_of(spark, quads, SCHEMAS["triples"]))
+    dumps.replace_named_graph(spark, folder, folder)
+    assert bag(read_graph(spark, folder).triples.select("g", "o")) == bag([("thesaurus", '"new"'), ("links", '"old"')])
+
+
 def test_replacing_a_graph_leaves_the_others_alone(spark, tmp_path):
     names = [None, "", "a", "A", "http://test.example/graph?x=1"]
     table = GraphTable(spark, str(tmp_path / "table"))
@@ -143,3 +163,34 @@ def test_sources_may_overlap_and_missing_ones_are_reported(spark, tmp_path):
     load = load_sources(spark, str(tmp_path))
     assert bag(load.graph.triples.select("g")) == bag([("all",), ("all",), ("one",)])
     assert load.sources_without_files == ["gone"]
+
+
+def test_provenance_counts_what_each_source_gave(spark, tmp_path):
+    # Made-up dumps with a repeated statement, a corrupted line and a corrupted file.
+    lines = ["_:b <a:p> <a:o> .", "_:b  <a:p> <a:o>.", "# note", "corrupted"]
+    folder = write_tables(
+        tmp_path,
+        source_manifest=[("links", "/l", "ntriples"), ('"types"', "/t", "turtle"), ("gone", "/g", "rdfxml")],
+        ntriples_lines=[*(("/l1", number, line) for number, line in enumerate(lines, 1)), ("/l2", 1, lines[0])],
+        turtle_files=[("/t1", "<a:s> <a:p> 1, 2, 3 ."), ("/t2", "corrupted"), ("/t3", "")],
+    )
+    report = dumps.source_provenance(spark, folder, f"{folder}/out").drop("path_prefix", "rdf_syntax")
+    assert bag(report) == bag([("links", 2, 3, 1, 2), ('"types"', 3, 3, 1, 3), ("gone", 0, 0, 0, 0)])
+
+    published = statements(read_rdf(spark, f"{folder}/out/provenance.ttl", "turtle", keep_labels=True))
+    sizes = Graph(published, provenance.PREFIXES).match(("?_d", "dcterms:title", "?name"), ("?_d", "void:triples", 3))
+    assert tuples(sizes) == [(r'"\"types\""',)]
+
+
+def test_provenance_of_the_example_dumps(results, medium_data):
+    report = results["source_provenance"].result()
+    assert len(report) == len(table_rows(medium_data, "source_manifest"))
+    for name, *_, triple_count in report:
+        assert triple_count == len(loaded_triples(medium_data, name.__eq__))
+
+
+def test_scans_also_read_plain_files(spark, tmp_path):
+    (tmp_path / "dump.txt").write_text("<a:s> <a:p> _:b .\n")
+    assert tuples(dumps.scan_ntriples(spark, str(tmp_path)).drop("file_path")) == [(1, "<a:s>", "<a:p>", "_:b")]
+    one_file = dumps.scan_turtle(spark, str(tmp_path / "dump.txt"))
+    assert tuples(one_file.drop("file_path")) == [("<a:s>", "<a:p>", "_:", 1)]

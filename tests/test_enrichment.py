@@ -14,6 +14,11 @@ MENTIONS = {
     topics.class_descriptor_enrichment: (
         "SELECT class_term, publication FROM chemical JOIN accepted_discussion ON compound = member"
     ),
+    topics.taxonomy_descriptor_enrichment: (
+        "SELECT class_term, publication FROM membership JOIN accepted_discussion ON compound = member "
+        "WHERE starts_with(class_term, '<http://obo.example/obo/CHEMTAX_')"
+    ),
+    topics.descriptor_pair_enrichment: "SELECT descriptor, publication FROM indexed",
 }
 
 
@@ -43,7 +48,7 @@ def test_enrichment_equals_testing_every_pair(spark, request, job, data):
     expected = {}
     for (entity, own), (descriptor, others) in product(mentioned.items(), indexed.items()):
         a, b, c, d = len(own & others), len(own - others), len(others - own), len(corpus - own - others)
-        if a:
+        if a and (job is not topics.descriptor_pair_enrichment or entity < descriptor):
             odds = (a + 0.5) * (d + 0.5) / (b + 0.5) / (c + 0.5)
             expected[entity, descriptor] = [a, a + b, a + c, len(corpus), odds, exact_tail(a, b, c, d)]
     smallest = 1.0

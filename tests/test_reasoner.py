@@ -178,6 +178,14 @@ def test_counts_after_reasoning(results, small_data):
     assert results["class_publication_count_inferred"].result() == bag(expected)
 
 
+def test_extending_a_closure_equals_closing_everything(spark):
+    triples = triples_of(random_graph(seed=2))
+    first, second = set(triples[::2]), set(triples[1::2])
+    before = naive_closure(first)
+    gained = Reasoner(frame_of(spark, before), is_closed=True).extend(frame_of(spark, second))
+    assert bag(gained) == flagged(naive_closure(first | second) - before, lambda triple: triple not in second)
+
+
 def test_a_stored_closure_takes_deliveries_once_even_after_a_stop(spark, tmp_path):
     cycle = ":A rdfs:subClassOf :B\n:B rdfs:subClassOf :A"
     first = set(triples_of(f"{cycle}\n:x a :B\n:x :p :y\n:y :p :z\n:y owl:sameAs :y2"))

@@ -7,7 +7,7 @@ from tests.odd_tables import day
 from tests.support import bag, frame_of, grouped, table_rows, write_tables
 from triplemill.analytics.release_history import ReleaseHistory, releases_with_lines
 from triplemill.plans import store
-from triplemill.sources.releases import Release, latest_releases, list_folder
+from triplemill.sources.releases import Release
 from triplemill.sources.tables import SCHEMAS
 
 # Made-up releases, oldest first, with the objects of their lines. The last one is not listed as a folder.
@@ -105,5 +105,5 @@ def test_releases_of_a_real_folder_tree(spark, tmp_path):
     assert Release.find(spark, root, "chem", "db", "future").name == "future"
     with pytest.raises(FileNotFoundError, match="chem/none"):
         Release.find(spark, root, "chem", "none")
-    overview = latest_releases(list_folder(spark, root, depth=3), root)
+    overview = store.latest_release(spark, root)
     assert bag(overview.select("release_name", "release_count")) == bag([("v10", 3), (None, 0)])

@@ -1,21 +1,19 @@
-"""Which compounds, classes and descriptors the literature mentions together, and how surprising that is."""
+"""Which compounds, classes and descriptors the literature mentions together."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.analytics import class_counts, literature, ontology
 from triplemill.analytics.thesaurus import Thesaurus
-from triplemill.functions import statistics, terms
+from triplemill.functions import terms
 from triplemill.graph import Graph
 from triplemill.operators import ranking
 from triplemill.operators.hierarchy import Hierarchy
 from triplemill.operators.joins import grid, lookup_join, semi_join, skew_join, tiled_join
 from triplemill.operators.staging import stage
 
-_MARGINS = ["together", "entity_total", "descriptor_total"]
 
-
-def _corpus(graph: Graph) -> tuple[DataFrame, DataFrame]:
+def corpus(graph: Graph) -> tuple[DataFrame, DataFrame]:
     """The links ``(compound, publication)`` to publications with descriptors, and those descriptors."""
     descriptors = stage(literature.publication_descriptors(graph), "publication-descriptors").frame
     return semi_join(literature.discussions(graph), descriptors, "publication"), descriptors
@@ -34,7 +32,7 @@ def compound_descriptors(graph: Graph) -> DataFrame:
 
 def class_descriptors(graph: Graph) -> DataFrame:
     """The publications and the stated members that connect each chemical class with each descriptor."""
-    links, descriptors = _corpus(graph)
+    links, descriptors = corpus(graph)
     classes = class_counts.compound_classes(graph)
     publications = _shared_publications(skew_join(links, classes, "compound"), descriptors, "class_term")
     topics = skew_join(links, descriptors, "publication").select("compound", "descriptor").distinct()
@@ -43,17 +41,21 @@ def class_descriptors(graph: Graph) -> DataFrame:
     return skew_join(publications, compounds, pair)
 
 
+def compound_taxa(graph: Graph) -> DataFrame:
+    """The distinct ``(compound, taxon)`` of the chemical taxonomy, inherited categories included."""
+    lifted = ontology.class_hierarchy(graph).copy_upwards(graph.stated("a", "compound", "taxon"), "taxon")
+    return lifted.where(terms.in_namespace("taxon", graph.prefixes["chemtax"])).select("compound", "taxon").distinct()
+
+
 def taxon_descriptors(graph: Graph) -> DataFrame:
     """The publications that connect each category of the chemical taxonomy, or one below it, with a descriptor."""
-    links, descriptors = _corpus(graph)
-    lifted = ontology.class_hierarchy(graph).copy_upwards(graph.stated("a", "compound", "taxon"), "taxon")
-    taxa = lifted.where(terms.in_namespace("taxon", graph.prefixes["chemtax"])).select("compound", "taxon")
-    return _shared_publications(skew_join(links, taxa.distinct(), "compound"), descriptors, "taxon")
+    links, descriptors = corpus(graph)
+    return _shared_publications(skew_join(links, compound_taxa(graph), "compound"), descriptors, "taxon")
 
 
 def top_descriptors(graph: Graph, count: int = 10, root: str = ontology.ROOT_CLASS) -> DataFrame:
     """The leading descriptors of each mid-sized class below ``root``, inherited members included."""
-    links, descriptors = _corpus(graph)
+    links, descriptors = corpus(graph)
     members = stage(ontology.memberships_below(graph, root), "members").frame
     selected = lookup_join(members, ontology.mid_sized_classes(members), "class_term", "left_semi")
     cited = skew_join(links, selected.withColumnRenamed("member", "compound"), "compound")
@@ -62,14 +64,18 @@ def top_descriptors(graph: Graph, count: int = 10, root: str = ontology.ROOT_CLA
     return leading.select("class_term", "place", "descriptor", "publication_count")
 
 
-def descriptor_pairs(graph: Graph) -> DataFrame:
-    """The number of publications that each pair of descriptors shares. A heavily indexed one is split in tiles."""
-    descriptors = stage(literature.publication_descriptors(graph), "publication-descriptors").frame
+def cooccurrences(descriptors: DataFrame) -> DataFrame:
+    """Count the publications per pair in distinct ``(publication, descriptor)``. A heavily indexed one is tiled."""
     first, second = (descriptors.withColumnRenamed("descriptor", name) for name in ("descriptor_a", "descriptor_b"))
     pairs = tiled_join(first, second, "publication").where("descriptor_a < descriptor_b")
     return pairs.groupBy("descriptor_a", "descriptor_b").agg(F.count("*").alias("publication_count"))
 
 
+def descriptor_pairs(graph: Graph) -> DataFrame:
+    """The number of publications that each pair of descriptors shares."""
+    return cooccurrences(stage(literature.publication_descriptors(graph), "publication-descriptors").frame)
+
+
 def descriptor_rollup(graph: Graph) -> DataFrame:
     """Each descriptor's own publications, and its publications together with those of everything narrower."""
     thesaurus = Hierarchy(graph.stated("meshv:broaderDescriptor"))
@@ -82,56 +88,3 @@ def descriptor_rollup(graph: Graph) -> DataFrame:
 def branch_descriptor_grid(graph: Graph, root: str = ontology.ROOT_CLASS) -> DataFrame:
     """Every class directly below ``root`` with every active topical descriptor: the frame of a full table."""
     return grid(graph.match(("?branch", "rdfs:subClassOf", root)), Thesaurus(graph).active_topics())
-
-
-def _false_discovery_rates(tables: DataFrame, tests: int) -> DataFrame:
-    """Add the Benjamini-Hochberg ``q_value`` to rows that each stand for ``copies`` tests with one ``p_value``.
-
-    Ranks count the copies, and ties are walked in opposite orders by the two scans, so tied rows agree.
-    """
-    ranked = ranking.running_sum(tables.withColumnRenamed("copies", "rank"), "rank", ["p_value", *_MARGINS])
-    scaled = ranked.withColumn("q_value", F.col("p_value") * (F.lit(tests) / F.col("rank")))
-    return ranking.running_min(scaled, "q_value", [F.desc("rank")]).drop("rank")
-
-
-def enrichment(mentions: DataFrame, descriptors: DataFrame, entity: str) -> DataFrame:
-    """Test every entity and descriptor that share a publication against chance.
-
-    ``descriptors`` holds the distinct ``(publication, descriptor)``, and ``mentions`` rows ``(entity, publication)``
-    for some of those publications, which are the corpus. Most pairs share their two-by-two table with many
-    others, so each distinct table is tested and ranked once.
-    """
-    mentions = stage(mentions.select(entity, "publication").distinct(), "mentions").frame
-    indexed = semi_join(descriptors, mentions, "publication")
-    corpus_total = mentions.select("publication").distinct().count()
-
-    shared = skew_join(mentions, descriptors, "publication")
-    pairs = shared.groupBy(entity, "descriptor").agg(F.count("*").alias("together"))
-    pairs = skew_join(pairs, mentions.groupBy(entity).agg(F.count("*").alias("entity_total")), entity)
-    pairs = skew_join(pairs, indexed.groupBy("descriptor").agg(F.count("*").alias("descriptor_total")), "descriptor")
-    tests = stage(pairs, "pairs")
-
-    both, of_entity, of_descriptor = map(F.col, _MARGINS)
-    cells = (both, of_entity - both, of_descriptor - both, corpus_total - of_entity - of_descriptor + both)
-    tables = tests.frame.groupBy(_MARGINS).agg(F.count("*").alias("copies"))
-    tested = tables.withColumns(
-        {
-            "corpus_total": F.lit(corpus_total).cast("bigint"),
-            "odds_ratio": statistics.odds_ratio(*cells),
-            "p_value": statistics.fisher_greater(*cells),
-        }
-    )
-    adjusted = lookup_join(tests.frame, _false_discovery_rates(tested, tests.rows), _MARGINS)
-    ordered = adjusted.select(entity, "descriptor", *_MARGINS, "corpus_total", "odds_ratio", "p_value", "q_value")
-    return ordered.withColumnRenamed("entity_total", f"{entity}_total")
-
-
-def compound_enrichment(graph: Graph) -> DataFrame:
-    """:func:`enrichment` of compounds and descriptors."""
-    return enrichment(*_corpus(graph), "compound")
-
-
-def class_enrichment(graph: Graph) -> DataFrame:
-    """:func:`enrichment` of chemical classes, through their stated members, and descriptors."""
-    links, descriptors = _corpus(graph)
-    return enrichment(skew_join(links, class_counts.compound_classes(graph), "compound"), descriptors, "class_term")

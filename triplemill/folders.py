@@ -33,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_same(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths name one place, however they are spelled."""
+    (first_system, first_location), (second_system, second_location) = _locate(spark, first), _locate(spark, second)
+    return first_system.makeQualified(first_location).equals(second_system.makeQualified(second_location))
+
+
 def matches_any(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a glob pattern."""
     file_system, location = _locate(spark, pattern)

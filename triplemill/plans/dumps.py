@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplemill import folders
-from triplemill.analytics import class_counts, ontology
+from triplemill.analytics import class_counts, ontology, provenance
 from triplemill.analytics.profile import graph_sizes, up_to_blank_labels
 from triplemill.functions import terms
 from triplemill.operators.joins import union_all
@@ -18,6 +18,7 @@ from triplemill.reasoning.profiles import OWL_HORST, Profile
 from triplemill.reasoning.reasoner import Reasoner
 from triplemill.sinks.tables import GraphTable
 from triplemill.sinks.text import MAX_NTRIPLES_FILES, write_first_column, write_ntriples
+from triplemill.sinks.turtle import write_turtle
 from triplemill.sources.manifest import DUMP_TABLES, DumpTables, load_sources, read_dumps
 from triplemill.sources.ntriples import read_ntriples
 from triplemill.sources.records import quarantine, statements
@@ -72,13 +73,26 @@ def load_manifest(spark: SparkSession, data_dir: str, output: str | None = None)
     return up_to_blank_labels(table.read(), "g")
 
 
+def source_provenance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """What each source contributes to a load and how much of it is rejected; as RDF in ``output/provenance.ttl``."""
+    output = output or folders.new_scratch(spark, "provenance")
+    load = load_sources(spark, data_dir, quarantine_path=f"{output}/quarantine")
+    contributions = stage(provenance.source_contributions(load), "contributions").frame
+    write_turtle(provenance.describe(contributions), f"{output}/provenance.ttl")
+    return contributions
+
+
 def replace_named_graph(
     spark: SparkSession, data_dir: str, output: str | None = None, source: str = "thesaurus"
 ) -> DataFrame:
-    """Store the graph in ``output/triples.parquet``, swap one named graph for its dump, and size up the result."""
+    """Store the graph in ``output/triples.parquet``, swap one named graph for its dump, and size up the result.
+
+    If ``output`` is the input folder, the table there is changed in place and only that one graph is written.
+    """
     output = output or folders.new_scratch(spark, "replace")
     table = GraphTable(spark, f"{output}/triples.parquet")
-    table.write(read_graph(spark, data_dir).triples)
+    if not folders.is_same(spark, output, data_dir):
+        table.write(read_graph(spark, data_dir).triples)
     load = load_sources(spark, data_dir, only=[source], quarantine_path=f"{output}/quarantine")
     table.replace_graph(source, load.graph.triples)
     return graph_sizes(table.read())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triplemill.analytics import associations
+from triplemill.analytics import associations, enrichment
 from triplemill.sources.tables import read_graph
 
 
@@ -43,9 +43,19 @@ def branch_descriptor_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compound_descriptor_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which associations of a compound and a descriptor are stronger than chance."""
-    return associations.compound_enrichment(read_graph(spark, data_dir))
+    return enrichment.of_compounds(read_graph(spark, data_dir))
 
 
 def class_descriptor_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which associations of a chemical class and a descriptor are stronger than chance."""
-    return associations.class_enrichment(read_graph(spark, data_dir))
+    return enrichment.of_classes(read_graph(spark, data_dir))
+
+
+def taxonomy_descriptor_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which associations of a taxonomy category and a descriptor are stronger than chance."""
+    return enrichment.of_taxa(read_graph(spark, data_dir))
+
+
+def descriptor_pair_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pairs of descriptors share more publications than chance would give them."""
+    return enrichment.of_descriptor_pairs(read_graph(spark, data_dir))

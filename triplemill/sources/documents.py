@@ -85,7 +85,7 @@ def _join_lines(lines: DataFrame, limit: int) -> DataFrame:
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        rows = (row for batch in batches for row in zip(*(c.to_numpy(zero_copy_only=False) for c in batch.columns)))
         for (path, block_no), split in groupby(rows, key=lambda row: row[:2]):
             while block := _take_bytes((row[2] for row in split), limit):
                 text = b"\n".join(block) + b"\n"

@@ -131,9 +131,14 @@ def open_dumps(spark: SparkSession, root: str) -> DumpTables | DumpFiles:
 
 @dataclass(frozen=True)
 class Load:
-    """The outcome of a load: ``graph`` is the bag union of the sources, each as its own named graph."""
+    """The outcome of a load: ``graph`` is the bag union of the sources, each as its own named graph.
+
+    ``records`` has every line and document that was read, under its source ``g``; ``rejected`` the invalid ones.
+    """
 
     graph: Graph
+    sources: list[Source]
+    records: DataFrame
     rejected: DataFrame
     sources_without_files: list[str]
 
@@ -146,7 +151,7 @@ def load_sources(
     quarantine_path: str | None = None,
 ) -> Load:
     """Parse the manifest's sources once, set invalid lines and files aside and report sources that have no files."""
-    dumps = open_dumps(spark, root)
+    dumps = open_dumps(settings.tune(spark), root)
     sources = [s for s in dumps.sources() if s.name not in without and (only is None or s.name in only)]
     frames = dumps.records(sources) or [spark.createDataFrame([], f"{RECORD_SCHEMA}, g string")]
     records = stage(union_all(*frames), "records", found="collect_set(g)", rejected="count(reason)")
@@ -157,4 +162,5 @@ def load_sources(
     quarantine_path = quarantine_path or folders.new_scratch(spark, "quarantine")
     rejected = quarantine(records.frame, quarantine_path)
     logger.info("%d invalid lines and files are set aside in %s", records.measures["rejected"], quarantine_path)
-    return Load(Graph(statements(records.frame).select(*TRIPLE, "g"), settings.prefixes(spark)), rejected, missing)
+    graph = Graph(statements(records.frame).select(*TRIPLE, "g"), settings.prefixes(spark))
+    return Load(graph, sources, records.frame, rejected, missing)

@@ -47,6 +47,7 @@ class _Reader:
         self.base: str | None = None
         self.triples: list[Triple] = []
         self.tokens: list[str] = []
+        self.known_names: dict[str, str] = {}
 
     def read(self, text: str) -> list[Triple]:
         self.tokens = _TOKEN.findall(text)[::-1]
@@ -75,12 +76,16 @@ class _Reader:
         if label.count(":") != 1 or not label.endswith(":") or not self.tokens[-1].startswith("<"):
             raise RdfSyntaxError(f"malformed {keyword} declaration")
         namespace = self._iri(self.tokens.pop())[1:-1]
+        self.known_names.clear()
         if keyword == "prefix":
             self.prefixes[label[:-1]] = namespace
         else:
             self.base = namespace
 
     def _iri(self, token: str) -> str:
+        return self.known_names.get(token) or self.known_names.setdefault(token, self._expand(token))
+
+    def _expand(self, token: str) -> str:
         if token.startswith("<") and len(token) > 1:
             return grammar.make_iri(_ESCAPE.sub(_decode, token[1:-1]), self.base)
         label, colon, local = token.partition(":")
