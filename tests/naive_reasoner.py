@@ -58,8 +58,8 @@ def identity_rules(graph):
     yield from ((y, ns.SAME_AS, x) for x, y in graph.pairs(ns.SAME_AS))
     yield from graph.chained(ns.SAME_AS)
     for s, p, o in graph.triples:
-        yield from ((alias, p, o) for alias in graph.objects(s, ns.SAME_AS))
-        yield from ((s, p, alias) for alias in graph.objects(o, ns.SAME_AS))
+        subjects, objects = ((end, *graph.objects(end, ns.SAME_AS)) for end in (s, o))
+        yield from ((x, p, y) for x in subjects for y in objects)
     for kind, narrower, equivalent in (
         (ns.OWL_CLASS, ns.SUBCLASS_OF, ns.EQUIVALENT_CLASS),
         (ns.RDF_PROPERTY, ns.SUBPROPERTY_OF, ns.EQUIVALENT_PROPERTY),

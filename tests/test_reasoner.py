@@ -11,11 +11,13 @@ from tests.support import (
     bag,
     frame_of,
     run_sql,
+    session_with,
     side_by_side,
     stated_triples,
     table_rows,
     triples_of,
 )
+from triplemill import settings
 from triplemill.plans import inference
 from triplemill.plans.specifications import specification
 from triplemill.reasoning.profiles import OWL_HORST, RDFS
@@ -58,6 +60,8 @@ GRAPHS = {
         :R owl:someValuesFrom :Z
         :u :has :v
         :v a :B
+        :Below rdfs:subClassOf :OwnAlias
+        :Below owl:sameAs :OwnAlias
     """,
     "derived axioms": """
         :Linking rdfs:subClassOf owl:TransitiveProperty owl:SymmetricProperty
@@ -150,6 +154,7 @@ def test_closure_equals_the_naive_one(closures, name, profile):
 def test_the_yardstick_itself():
     closure = naive_closure(triples_of(GRAPHS["cascading identities"] + GRAPHS["barred conclusions"]))
     assert closure >= set(triples_of(":Z owl:equivalentClass :A :B\n:u a :R\n:x :q :x\n:D :broader :D"))
+    assert closure >= set(triples_of(":OwnAlias rdfs:subClassOf :Below"))
     assert not closure & set(triples_of(':A rdfs:subClassOf :A\n:z owl:sameAs "n/a" :w\n:x :t "text"\n:x a :Aliased'))
 
 
@@ -186,6 +191,14 @@ def test_extending_a_closure_equals_closing_everything(spark):
     assert bag(gained) == flagged(naive_closure(first | second) - before, lambda triple: triple not in second)
 
 
+def test_a_delivery_too_large_to_broadcast_gains_only_what_is_new(spark):
+    session = session_with(spark, {settings.BROADCAST_BYTES: "2000"})
+    before = naive_closure(triples_of(":A rdfs:subClassOf :B\n:x0 a :A\n:x1 a :B :C\n:x2 :p :y"), owl=False)
+    added = set(triples_of("\n".join(f":x{i} a :A\n:x{i} :p :y" for i in range(50))))
+    gained = Reasoner(frame_of(session, before), RDFS, is_closed=True).extend(frame_of(session, added))
+    assert bag(gained) == flagged(naive_closure(before | added, owl=False) - before, lambda triple: triple not in added)
+
+
 def test_a_stored_closure_takes_deliveries_once_even_after_a_stop(spark, tmp_path):
     cycle = ":A rdfs:subClassOf :B\n:B rdfs:subClassOf :A"
     first = set(triples_of(f"{cycle}\n:x a :B\n:x :p :y\n:y :p :z\n:y owl:sameAs :y2"))

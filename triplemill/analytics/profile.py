@@ -25,9 +25,9 @@ def triple_origins(triples: DataFrame) -> DataFrame:
 
 
 def up_to_blank_labels(triples: DataFrame, *within: str) -> DataFrame:
-    """Summarise a graph so that blank-node labels do not matter: ``n`` distinct triples stand behind each row."""
+    """Summarise distinct triples so that blank-node labels do not matter: ``n`` of them stand behind each row."""
     unlabelled = [terms.without_label("s").alias("s"), "p", terms.without_label("o").alias("o")]
-    return triples.select(*within, *TRIPLE).distinct().groupBy(*within, *unlabelled).agg(F.count("*").alias("n"))
+    return triples.groupBy(*within, *unlabelled).agg(F.count("*").alias("n"))
 
 
 def graph_sizes(quads: DataFrame) -> DataFrame:

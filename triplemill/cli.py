@@ -23,10 +23,18 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--input", required=True, help="folder of the input tables, or root of the dump files")
     shared.add_argument("--namespaces", choices=PREFIX_SETS, help="which IRIs the data uses (default: example)")
+    shared.add_argument("--conf", action="append", default=[], type=_assignment, metavar="NAME=VALUE", help="for Spark")
     shared.add_argument("--verbose", action="store_true", help="log progress")
 
     parser = argparse.ArgumentParser(prog="triplemill", description="Knowledge-graph analytics on Spark.")
@@ -40,16 +48,16 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[shared], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
+    run.add_argument("--set", action="append", default=[], type=_assignment, metavar="NAME=VALUE", help="for the job")
     run.add_argument("--result", help="new folder for the result as Parquet; without it, a few rows are shown")
     return parser
 
 
-def _job_parameters(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
+def _job_parameters(job: Callable[..., DataFrame], assignments: Sequence[tuple[str, str]]) -> dict[str, object]:
     """Text parameters are taken as they are written, all others as Python literals."""
     defaults = {name: p.default for name, p in inspect.signature(job).parameters.items() if p.default is not p.empty}
     parameters = {}
-    for name, _, value in (assignment.partition("=") for assignment in assignments):
+    for name, value in assignments:
         if name not in defaults:
             raise ValueError(f"{job.__name__} has no parameter {name!r}; it has {', '.join(defaults) or 'none'}")
         try:
@@ -63,7 +71,7 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.namespaces:
         spark.conf.set(settings.NAMESPACES, options.namespaces)
     if options.command == "build":
-        dumps.build_inferred_graph(spark, options.input, options.output, PROFILES[options.rules], options.max_files)
+        dumps.build_inferred_graph(spark, options.input, options.output, options.rules, options.max_files)
         return
     job = JOBS[options.job]
     result = job(spark, options.input, **_job_parameters(job, options.set))
@@ -81,7 +89,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("triplemill").setLevel(logging.INFO if options.verbose else logging.WARNING)
-    spark = SparkSession.getActiveSession() or settings.build_session()
+    spark = SparkSession.getActiveSession() or settings.build_session(options=dict(options.conf))
     try:
         with folders.scratch_scope(spark):
             execute(spark, options)

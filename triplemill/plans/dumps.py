@@ -5,6 +5,8 @@ it. Invalid lines and files go to the table ``quarantine`` there. Graphs are ret
 written, with blank nodes unlabelled and ``n`` counting the triples behind each row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,12 +46,12 @@ def scan_ntriples(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def scan_turtle(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The triples of each valid Turtle file."""
-    return up_to_blank_labels(_scan(spark, data_dir, "turtle", output), "file_path")
+    return up_to_blank_labels(_scan(spark, data_dir, "turtle", output).distinct(), "file_path")
 
 
 def scan_rdfxml(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The triples of each valid RDF/XML file."""
-    return up_to_blank_labels(_scan(spark, data_dir, "rdfxml", output), "file_path")
+    return up_to_blank_labels(_scan(spark, data_dir, "rdfxml", output).distinct(), "file_path")
 
 
 def ontology_restrictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -108,15 +110,21 @@ def build_inferred_graph(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    profile: Profile = OWL_HORST,
+    rules: str = OWL_HORST.name,
     max_files: int | None = MAX_NTRIPLES_FILES,
+    without: Sequence[str] = SOURCES_NOT_REASONED_OVER,
 ) -> DataFrame:
-    """The main job: unite the sources, add all they entail and save the graph as N-Triples in ``output/graph.nt``."""
+    """The main job: unite the sources, add all they entail and save the graph as N-Triples in ``output/graph.nt``.
+
+    ``rules`` is ``owl-horst`` or ``rdfs``. The sources named in ``without`` are not loaded.
+    """
+    if rules not in PROFILES:
+        raise ValueError(f"rules must be one of {', '.join(PROFILES)}, not {rules!r}")
     if max_files is not None and max_files < 1:
         raise ValueError(f"max_files must be at least 1, not {max_files}")
     output = output or folders.new_scratch(spark, "inferred")
-    load = load_sources(spark, data_dir, without=SOURCES_NOT_REASONED_OVER, quarantine_path=f"{output}/quarantine")
-    return _save_closure(load.graph.triples, output, profile, max_files)
+    load = load_sources(spark, data_dir, without=without, quarantine_path=f"{output}/quarantine")
+    return _save_closure(load.graph.triples, output, PROFILES[rules], max_files)
 
 
 def build_citation_graph(

@@ -41,12 +41,17 @@ class Source(NamedTuple):
     syntax: str
 
 
-def read_rdf(spark: SparkSession, path: str, syntax: str, keep_labels: bool = False) -> DataFrame:
-    """The records of the RDF files at ``path``: a file, a folder or a pattern."""
+def read_rdf(
+    spark: SparkSession, path: str, syntax: str, keep_labels: bool = False, numbered: bool = False
+) -> DataFrame:
+    """The records of the RDF files at ``path``: a file, a folder or a pattern.
+
+    N-Triples records have a ``line_no`` only if ``numbered`` is set, since that takes a second scan.
+    """
     if syntax not in DUMP_TABLES:
         raise ValueError(f"unknown RDF syntax {syntax!r}; known are {', '.join(DUMP_TABLES)}")
     if syntax == "ntriples":
-        return ntriples.read_ntriples(spark, path, keep_labels)
+        return ntriples.read_ntriples(spark, path, keep_labels, numbered)
     return read_documents(spark, path, _DOCUMENT_SYNTAXES[syntax], keep_labels)
 
 
@@ -117,7 +122,7 @@ def read_dumps(spark: SparkSession, path: str, syntax: str, keep_labels: bool =
     """All records of one syntax: from its dump table if ``path`` is a folder of tables, else from the files there."""
     if folders.matches_any(spark, f"{path}/*.parquet"):
         return DumpTables(spark, path).parse(syntax, keep_labels=keep_labels)
-    return read_rdf(spark, path, syntax, keep_labels)
+    return read_rdf(spark, path, syntax, keep_labels, numbered=True)
 
 
 def open_dumps(spark: SparkSession, root: str) -> DumpTables | DumpFiles:
