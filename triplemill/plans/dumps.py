@@ -16,7 +16,7 @@ from triplemill.analytics.profile import graph_sizes, up_to_blank_labels
 from triplemill.functions import terms
 from triplemill.operators.joins import union_all
 from triplemill.operators.staging import stage
-from triplemill.reasoning.profiles import OWL_HORST, Profile
+from triplemill.reasoning.profiles import OWL_HORST, PROFILES, Profile
 from triplemill.reasoning.reasoner import Reasoner
 from triplemill.sinks.tables import GraphTable
 from triplemill.sinks.text import MAX_NTRIPLES_FILES, write_first_column, write_ntriples
