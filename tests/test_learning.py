@@ -91,6 +91,18 @@ def test_compounds_with_equal_topics_all_pair_up(spark):
     assert sorted(found) == sorted((*pair, ratio) for pair, ratio in similar_pairs(sets).items())
 
 
+@pytest.mark.parametrize("sizes", [(5, 7), (5, 10), (6, 6), (9, 18), (30, 30)], ids=str)
+def test_pairs_right_at_the_threshold_are_found_among_hub_topics(spark, sizes):
+    overlap, sets = sum(sizes) // 3, {}
+    for pair in range(200):
+        shared = {"hub1", "hub2"} | {f"shared{pair}-{i}" for i in range(overlap - 2)}
+        for side, size in zip("ab", sizes):
+            sets[f"{pair}{side}"] = shared | {f"own{pair}{side}{i}" for i in range(size - overlap)}
+    found = tuples(similar_compounds(topic_frame(spark, sets)))
+    assert set(found) <= {(f"{pair}a", f"{pair}b", 0.5) for pair in range(200)}
+    assert len(found) >= 190
+
+
 @both_data_sets
 def test_every_compound_gets_a_theme_that_depends_on_its_topics_alone(results, topics, data):
     rows = results["cluster_compounds", data].result()
