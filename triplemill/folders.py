@@ -56,6 +56,13 @@ def children(spark: SparkSession, folder: str) -> list[Entry]:
     ]
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another name, which must be free."""
+    file_system, location = _locate(spark, source)
+    if exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -87,13 +94,17 @@ def remove_scratch(spark: SparkSession, folder: str) -> None:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Delete on exit the scratch folders that this thread made meanwhile. Results read them, so save those inside."""
-    made: set[str] = set()
+def scratch_scope(spark: SparkSession) -> Iterator[set[str]]:
+    """Delete on exit the scratch folders that this thread made meanwhile. Results read them, so save those inside.
+
+    Folders that are added to the yielded set are spared, and pass to the enclosing scope.
+    """
+    made, spared = set(), set()
     token = _scope.set(made)
     try:
-        yield
+        yield spared
     finally:
         _scope.reset(token)
-        for folder in made & _scratch_folders:
+        _scope.get(set()).update(made & spared)
+        for folder in (made - spared) & _scratch_folders:
             remove_scratch(spark, folder)

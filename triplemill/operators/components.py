@@ -5,6 +5,7 @@ several stars links their centres; those links form a much smaller graph, which
 No task ever needs a whole component, however large it is or however many edges one node has.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,12 +16,12 @@ from pyspark.sql import functions as F
 
 from triplemill.operators.joins import skew_join
 from triplemill.operators.keys import aggregate_by
-from triplemill.operators.staging import Staged, stage
+from triplemill.operators.staging import Staged, keeps_only_result, stage
 
 EDGES_PER_CONTRACTION = 500_000
 
 
-def _stars(edges: pa.Table) -> pa.Table:
+def stars_of(edges: pa.Table) -> pa.Table:
     """Pair every node of a bounded batch of edges with the smallest node it is connected to in that batch."""
     nodes = pc.unique(pa.chunked_array(edges["s"].chunks + edges["o"].chunks)).sort()
     left, right = (pc.index_in(edges[end], nodes).to_numpy() for end in ("s", "o"))
@@ -38,28 +39,32 @@ def _contract(edges: DataFrame, batch_edges: int) -> DataFrame:
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= batch_edges:
-                yield from _stars(pa.Table.from_batches(held)).to_batches()
+                yield from stars_of(pa.Table.from_batches(held)).to_batches()
                 held = []
         if held:
-            yield from _stars(pa.Table.from_batches(held)).to_batches()
+            yield from stars_of(pa.Table.from_batches(held)).to_batches()
 
-    return edges.mapInArrow(contract_partition, "term string, representative string, is_first boolean")
+    node = edges.schema["s"].dataType.simpleString()
+    return edges.mapInArrow(contract_partition, f"term {node}, representative {node}, is_first boolean")
 
 
-def _bring_neighbours_together(edges: DataFrame, seed: int) -> DataFrame:
+def _bring_neighbours_together(edges: DataFrame, batches: int, seed: int) -> DataFrame:
     """Order the edges by their end with the smaller hash.
 
     Adjacent edges then meet with constant probability, so even a chain shrinks by a constant factor. Range
     partitioning spreads the edges of a hub over as many tasks as they fill.
     """
+    if batches == 1:
+        return edges.repartition(1)
     order = [F.expr(f"least(xxhash64(s, {seed}), xxhash64(o, {seed}))"), "s", "o"]
-    return edges.repartitionByRange(*order).sortWithinPartitions(*order)
+    return edges.repartitionByRange(batches, *order).sortWithinPartitions(*order)
 
 
+@keeps_only_result
 def connected_components(edges: DataFrame, batch_edges: int = EDGES_PER_CONTRACTION) -> Staged:
     """Rows ``(term, representative)`` for the ends of undirected edges ``(s, o)``.
 
-    The representative is the component's smallest term by code point, and has a row of its own.
+    Terms are strings or integers. The representative is the component's smallest, and has a row of its own.
     """
     edges, levels = edges.select("s", "o").distinct(), []
     while True:
@@ -78,7 +83,9 @@ def connected_components(edges: DataFrame, batch_edges: int = EDGES_PER_CONTRACT
         levels.append(labels)
         shared = labels.side(labels.frame.where("is_shared").selectExpr("term", "representative AS o"))
         links = skew_join(stars.frame, shared, "term").selectExpr("representative AS s", "o")
-        edges = _bring_neighbours_together(links.where("s != o").distinct(), len(levels))
+        # Each further star that a node lies in gives one link. Full batches contract best, so no more are made.
+        batches = math.ceil((stars.rows - labels.rows) / batch_edges)
+        edges = _bring_neighbours_together(links.where("s != o").distinct(), batches, len(levels))
 
     for level in reversed(levels):
         merged = labels.side(labels.frame.selectExpr("term AS representative", "representative AS merged"))

@@ -1,7 +1,8 @@
 """Cut lineage by writing an intermediate result to the shared scratch folder, measuring it on the way."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -72,6 +73,19 @@ def stage(frame: DataFrame, label: str, **measures: str) -> Staged:
     return Staged(written, (path,), values["_rows"], values["_size"], {name: values[name] for name in measures})
 
 
+def keeps_only_result(step: Callable[..., Staged]) -> Callable[..., Staged]:
+    """Decorate a function from a DataFrame to a staged table, so that all else it stages is deleted when it ends."""
+
+    @wraps(step)
+    def tidy_step(frame: DataFrame, *args: Any, **kwargs: Any) -> Staged:
+        with folders.scratch_scope(frame.sparkSession) as spared:
+            result = step(frame, *args, **kwargs)
+            spared.update(result.paths)
+        return result
+
+    return tidy_step
+
+
 def together(tables: Sequence[Staged]) -> Staged:
     """Staged tables of one schema, read as a single scan."""
     if len(tables) == 1:
