@@ -13,6 +13,7 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _BLANK_LINE = b"\r\n\r\n"
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
+_SINGLE_FIELDS = {*_REQUIRED_FIELDS, "warc-target-uri", "warc-block-digest", "warc-payload-digest", "content-type"}
 
 _POSSIBLE_START = re.compile(b"|".join(map(re.escape, (_GZIP_MAGIC, *_VERSION_LINES))))
 _FIELD = re.compile(rb"(?:([!-9;-~]+):|[ \t])([^\r\n]*)\r\n")
@@ -62,6 +63,8 @@ def _read_fields(file: BinaryIO) -> dict[str, str]:
         field = _FIELD.fullmatch(line)
         if not field or not (name := field[1].decode().lower() if field[1] else name):
             raise _Damage("malformed header line")
+        if field[1] and name in fields and name in _SINGLE_FIELDS:
+            raise _Damage("header runs into another")
         fields[name] = f"{fields.get(name, '')} {field[2].decode(errors='replace').strip()}".strip()
     if not _REQUIRED_FIELDS <= set(fields) or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damage("missing header field")
