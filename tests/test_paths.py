@@ -10,9 +10,9 @@ from triplemill.operators.components import connected_components
 EDGE = "s string, o string"
 
 
-@pytest.fixture(params=["inside tasks", "by joins"])
+@pytest.fixture(params=["broadcast", "tiled"])
 def session(request, spark):
-    return spark if request.param == "inside tasks" else session_with(spark, {settings.BROADCAST_BYTES: "-1"})
+    return spark if request.param == "broadcast" else as_if_large(spark)
 
 
 def tangled_edges(seed=1):
@@ -54,7 +54,7 @@ def test_gain_of_a_closed_relation(session):
 @pytest.mark.parametrize("target", ["chain0", "a", "nowhere"])
 def test_distances_to_a_target(session, target):
     expected = bag((s, steps) for (s, o), steps in shortest_chains(tangled_edges()).items() if o == target)
-    assert bag(paths.distances_to(frame_of(session, tangled_edges(), EDGE), target)) == expected
+    assert bag(paths.distances_to(frame_of(session, tangled_edges(), EDGE), target).frame) == expected
 
 
 @pytest.mark.parametrize("depths", [[0, 1, 5, 12], [-1, 0], []])
@@ -75,6 +75,22 @@ def test_many_hierarchies_are_closed_at_once_and_never_mix(session):
     assert bag(closure.frame) == bag(forward + backward)
 
 
+def test_a_long_chain_is_closed_by_several_tasks_without_rewriting_pairs(spark):
+    options = {settings.TILE_ROWS: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    chain = session_with(spark, options).range(300, numPartitions=1).selectExpr("string(id) s", "string(id + 1) o")
+    closure = paths.transitive_closure(chain)
+    assert closure.rows == closure.frame.where("int(o) - int(s) = steps").distinct().count() == 300 * 301 // 2
+    assert len(closure.paths) == 10
+    assert len(spark.read.parquet(closure.paths[-1]).inputFiles()) > 1
+
+
+def test_trimming_leaves_only_the_cycles(spark):
+    cycle = [("a", "b"), ("b", "c"), ("c", "a")]
+    tails = [*((f"in{i + 1}", f"in{i}") for i in range(4)), ("in0", "a"), ("b", "out0"), ("out0", "out1")]
+    edges = frame_of(session_with(spark, {settings.TILE_ROWS: "1"}), cycle + tails, EDGE)
+    assert bag(paths.cyclic_core(edges).frame) == bag(cycle)
+
+
 def test_no_edges(session):
     nothing = frame_of(session, [], EDGE)
     assert paths.transitive_closure(nothing).rows == connected_components(nothing).rows == 0

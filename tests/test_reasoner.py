@@ -18,8 +18,10 @@ from tests.support import (
     triples_of,
 )
 from triplemill import settings
+from triplemill.operators.staging import stage
 from triplemill.plans import inference
 from triplemill.plans.specifications import specification
+from triplemill.reasoning import reasoner
 from triplemill.reasoning.profiles import OWL_HORST, RDFS
 from triplemill.reasoning.reasoner import Reasoner
 from triplemill.reasoning.stored import InferredGraph
@@ -215,3 +217,12 @@ def test_a_stored_closure_takes_deliveries_once_even_after_a_stop(spark, tmp_pat
     assert bag(stored.deliver(frame_of(spark, second))) == flagged(after - before, second.__contains__)
     assert stored.deliver(frame_of(spark, second)).isEmpty()
     assert bag(stored.read()) == bag(after)
+
+
+def test_known_facts_are_scanned_only_for_the_predicates_of_the_candidates(spark, capsys):
+    known = stage(frame_of(spark, [("<a:s>", "<a:p>", "<a:o>"), ("<a:s>", "<a:q>", "<a:o>")]), "known")
+    candidates = stage(frame_of(spark, [("<a:s>", "<a:p>", "<a:o>"), ("<a:s>", "<a:r>", "<a:o>")]), "candidates")
+    new = reasoner._not_among(candidates, known.frame)
+    assert bag(new) == bag([("<a:s>", "<a:r>", "<a:o>")])
+    new.explain("formatted")
+    assert "PushedFilters: [In(p, [<a:p>,<a:r>])" in capsys.readouterr().out

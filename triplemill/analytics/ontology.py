@@ -1,6 +1,7 @@
 """The class hierarchy and its members."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from triplemill.namespaces import ALL_VALUES_FROM, HAS_VALUE, ON_PROPERTY, SOME_
 from triplemill.operators import paths
 from triplemill.operators.hierarchy import Hierarchy
 from triplemill.operators.joins import semi_join, skew_join, union_all
+from triplemill.operators.staging import stage
 
 # The class "chemical entity", from which the chemical ontology descends.
 ROOT_CLASS = "chebi:24431"
@@ -55,7 +57,7 @@ def mid_sized_classes(members: DataFrame, least: int = MIN_MEMBERS, most: int =
 
 def descendants(graph: Graph, root: str = ROOT_CLASS) -> DataFrame:
     """Each ``class_term`` below ``root`` with its ``min_depth``."""
-    return paths.distances_to(graph.stated("rdfs:subClassOf"), graph.term(root)).toDF("class_term", "min_depth")
+    return paths.distances_to(graph.stated("rdfs:subClassOf"), graph.term(root)).frame.toDF("class_term", "min_depth")
 
 
 def subjects_at_depth(graph: Graph, predicate: str, target: str, depth: int) -> DataFrame:
@@ -85,10 +87,10 @@ def members_by_type_steps(graph: Graph, depth: int, max_steps: int, root: str =
     if max_steps < 1:
         raise ValueError(f"max_steps must be at least 1, not {max_steps}")
     classes = paths.subjects_at_depths(graph.stated("rdfs:subClassOf"), graph.term(root), [depth])
-    reached, levels = classes.selectExpr("s", "s AS o"), []
+    reached, levels = stage(classes.selectExpr("s", "s AS o"), "classes"), []
     for steps in range(1, max_steps + 1):
-        reached = paths.compose(graph.stated("a"), reached).distinct()
-        levels.append(reached.selectExpr("o AS class_term", "s AS member", f"{steps} AS type_steps"))
+        reached = stage(paths.compose(graph.stated("a"), reached).distinct(), "members")
+        levels.append(reached.frame.selectExpr("o AS class_term", "s AS member", f"{steps} AS type_steps"))
     return union_all(*levels)
 
 
@@ -97,6 +99,13 @@ def type_paths(graph: Graph) -> DataFrame:
     return paths.closure_with_leaves(graph.stated("a")).toDF("member", "class_term", "min_steps")
 
 
+def type_paths_below(graph: Graph, root: str = ROOT_CLASS) -> DataFrame:
+    """The rows of :func:`type_paths` whose class is an IRI below ``root``. No other type link is shuffled."""
+    below = paths.distances_to(graph.stated("rdfs:subClassOf"), graph.term(root))
+    classes = replace(below, frame=below.frame.where(terms.is_iri("s")).selectExpr("s AS o"))
+    return paths.closure_with_leaves(graph.stated("a"), classes).toDF("member", "class_term", "min_steps")
+
+
 def subclass_closure(graph: Graph) -> DataFrame:
     """All pairs of a class and a different, direct or indirect superclass; ``is_new`` if it is only indirect."""
     pairs = class_hierarchy(graph).pairs.where("s != o")
@@ -105,9 +114,7 @@ def subclass_closure(graph: Graph) -> DataFrame:
 
 def subclass_cycles(graph: Graph) -> DataFrame:
     """The classes on a subclass cycle, grouped with those that they reach and are reached by."""
-    edges = graph.stated("rdfs:subClassOf")
-    inner = semi_join(semi_join(edges, edges.selectExpr("o AS s"), "s"), edges.selectExpr("s AS o"), "o")
-    pairs = paths.transitive_closure(inner).frame
+    pairs = paths.transitive_closure(paths.cyclic_core(graph.stated("rdfs:subClassOf")).frame).frame
     mutual = skew_join(pairs, pairs.selectExpr("o AS s", "s AS o"), ["s", "o"], "left_semi")
     return mutual.groupBy(F.col("s").alias("class_term")).agg(
         F.min("o").alias("representative"), F.count("*").alias("group_size")

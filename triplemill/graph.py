@@ -59,7 +59,7 @@ class OneOrMore(Path):
     def edges_into(self, graph: Graph, target: str) -> DataFrame:
         """The pairs that end at ``target``, found by searching backwards from it."""
         sources = paths.distances_to(Alternative(*self.steps).edges(graph), target)
-        return sources.select("s", F.lit(target).alias("o"))
+        return sources.frame.select("s", F.lit(target).alias("o"))
 
 
 Pattern = tuple[str, Path | str, str | int]

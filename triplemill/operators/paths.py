@@ -1,89 +1,113 @@
 """Chains of edges: transitive closure, distance to a target and walks of an exact length.
 
-Edges are rows ``(s, o)``. They may repeat, and they may form cycles. Every function first writes out and measures
-its edges. Few edges are searched inside the tasks (:mod:`triplemill.operators.search`); many are iterated on with
-joins, in which no task needs more than its share.
+Edges are rows ``(s, o)``. They may repeat, and they may form cycles. All traversals are loops of joins over staged
+tables. A side that measured small is broadcast; otherwise a node with many edges both in and out is cut into tiles.
 """
 
+import math
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplemill.operators.joins import anti_join, semi_join, skew_join, union_all
-from triplemill.operators.search import search
-from triplemill.operators.staging import Staged, stage, together
+from triplemill import settings
+from triplemill.operators.joins import anti_join, matching, semi_join, skew_join, tiled_join, union_all
+from triplemill.operators.staging import Staged, keeps_only_result, stage, together
 
 _HOPS_PER_STAGE = 5
 
 
-def compose(first: DataFrame, second: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def compose(first: DataFrame, second: DataFrame | Staged, by: Sequence[str] = ()) -> DataFrame:
     """One row ``(*by, s, o)`` per edge of ``first`` followed by an edge of ``second``."""
-    heads, tails = first.selectExpr(*by, "s", "o AS via"), second.selectExpr(*by, "s AS via", "o")
-    return skew_join(heads, tails, ["via", *by]).select(*by, "s", "o")
+    return _follow(first.select(*by, "s", "o"), second, by).select(*by, "s", "o")
+
+
+def _follow(first: DataFrame, second: DataFrame | Staged, by: Sequence[str], *carried: str) -> DataFrame:
+    """The rows of ``first`` with ``o`` moved along each edge of ``second``, and with ``carried`` from that edge."""
+    is_staged = isinstance(second, Staged)
+    heads = first.withColumnRenamed("o", "via")
+    tails = (second.frame if is_staged else second).selectExpr(*by, "s AS via", "o", *carried)
+    if is_staged and second.is_small:
+        return skew_join(heads, second.side(tails), ["via", *by]).drop("via")
+    return tiled_join(heads, tails, ["via", *by]).drop("via")
 
 
 def _shortest(chains: DataFrame, by: Sequence[str]) -> DataFrame:
     return chains.groupBy(*by, "s", "o").agg(F.expr("min(steps) AS steps"))
 
 
-def _prepend(heads: DataFrame, head_steps: int, tails: DataFrame, by: Sequence[str]) -> DataFrame:
-    joined = skew_join(
-        heads.selectExpr(*by, "s", "o AS via"), tails.selectExpr(*by, "s AS via", "o", "steps"), ["via", *by]
-    )
-    return joined.selectExpr(*by, "s", "o", f"steps + {head_steps} AS steps")
+def _spread(table: Staged, partners: int) -> DataFrame:
+    """A table in as many tasks as its join with ``partners`` rows could fill, however few bytes it has itself."""
+    spark = table.frame.sparkSession
+    tasks = min(math.ceil(table.rows * partners / settings.tile_rows(spark) ** 2), settings.shuffle_partitions(spark))
+    return table.frame.repartition(tasks) if tasks > 1 else table.frame
 
 
-def _close_by_doubling(edges: Staged, by: Sequence[str]) -> Staged:
-    """Double the distance covered with each pass, so that a hierarchy of depth d takes about log2(d) passes.
+def transitive_closure(edges: DataFrame, by: Sequence[str] = ()) -> Staged:
+    """All pairs ``(*by, s, o, steps)`` joined by a chain of edges, with the length of the shortest one.
 
-    Only pairs at exactly the distance reached so far are extended, which finds every longer shortest chain
-    without deriving it once for each of its split points.
+    Edges chain only within one value of ``by``. Each pass doubles the distance covered and writes only the pairs
+    that it finds, so depth d takes about log2(d) passes. Known pairs are extended only by those at exactly the
+    distance reached, which finds every longer shortest chain without deriving it once for each of its split points.
     """
-    pairs = edges.frame.distinct().withColumn("steps", F.lit(1))
-    farthest, reach, previous = pairs, 1, None
-    while True:
-        doubled = _shortest(pairs.unionByName(_prepend(farthest, reach, pairs, by)), by)
-        closed = stage(doubled, "closure", longest="coalesce(max(steps), 0)")
-        if previous:
-            previous.drop()
+    layers = [stage(edges.select(*by, "s", "o").distinct().withColumn("steps", F.lit(1)), "closure", far="count(1)")]
+    reach = 1
+    while layers[-1].measures["far"]:
+        known, farthest = together(layers), layers[-1].where(f"steps = {reach}")
+        starts = _spread(known, farthest.measures["far"]) if farthest.is_small else known.frame
+        longer = _follow(starts, farthest, by).withColumn("steps", F.col("steps") + reach)
+        found = _shortest(known.frame.unionByName(longer), by).where(f"steps > {reach}")
         reach *= 2
-        if closed.measures["longest"] < reach:
-            return closed
-        pairs, previous = closed.frame, closed
-        farthest = closed.side(pairs.where(f"steps = {reach}"))
+        layers.append(stage(found, "closure", far=f"count_if(steps = {reach})"))
+    return together(layers)
 
 
-def transitive_closure(edges: DataFrame, by: Sequence[str] = ()) -> Staged:
-    """All pairs ``(*by, s, o, steps)`` joined by a chain of edges, with the length of the shortest one.
+@keeps_only_result
+def cyclic_core(edges: DataFrame) -> Staged:
+    """Edges among which all cycles lie: those from a node without a way in, or to one without a way out, are cut.
 
-    Edges chain only within one value of ``by``.
+    Cutting repeats until nothing changes, or until so few edges are left that all their pairs fit into one tile.
     """
-    links = stage(edges.select(*by, "s", "o"), "edges")
-    closed = stage(search(links, by), "closure") if links.is_small else _close_by_doubling(links, by)
-    links.drop()
-    return closed
+    core, rows_before = stage(edges.select("s", "o").distinct(), "core"), math.inf
+    while settings.tile_rows(edges.sparkSession) < core.rows < rows_before:
+        entered = matching(core.frame, core, "s", core.frame.selectExpr("o AS s"))
+        trimmed = stage(matching(entered, core, "o", core.frame.selectExpr("s AS o")), "core")
+        core.drop()
+        core, rows_before = trimmed, core.rows
+    return core
+
+
+@keeps_only_result
+def _gain(edges: DataFrame, closed: DataFrame | Staged, by: Sequence[str]) -> Staged:
+    known = closed.frame if isinstance(closed, Staged) else closed
+    onward = transitive_closure(union_all(edges, compose(edges, closed, by)), by)
+    pairs = union_all(onward.frame.drop("steps"), compose(known, onward, by))
+    return stage(skew_join(pairs, known, [*by, "s", "o"], "left_anti").distinct(), "gained-pairs")
 
 
-def closure_gain(closed: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> Staged:
+def closure_gain(closed: DataFrame | Staged, edges: DataFrame, by: Sequence[str] = ()) -> Staged:
     """The pairs ``(*by, s, o)`` that new edges add to a relation that is closed already.
 
     A new chain is an optional old pair and then new edges, each followed by an optional old pair. So only the
     new edges are iterated on, whatever the size of the relation.
     """
-    onward = transitive_closure(union_all(edges, compose(edges, closed, by)), by)
-    pairs = union_all(onward.frame.drop("steps"), compose(closed, onward.side(), by))
-    return stage(skew_join(pairs, closed, [*by, "s", "o"], "left_anti").distinct(), "gained-pairs")
+    return _gain(edges, closed, by)
 
 
-def closure_with_leaves(edges: DataFrame) -> DataFrame:
+def closure_with_leaves(edges: DataFrame, targets: Staged | None = None) -> DataFrame:
     """Like :func:`transitive_closure`, for edges of which most start at a leaf, such as type links.
 
-    Only the edges between inner nodes take part in the iteration; the leaves are attached with one join.
+    Only the edges between inner nodes take part in the iteration; the leaves are attached with one join. With
+    ``targets``, rows ``o``, only the chains that end at one of them are made.
     """
+
+    def wanted(pairs: DataFrame) -> DataFrame:
+        return matching(pairs, targets, "o") if targets else pairs
+
     inner = transitive_closure(semi_join(edges, edges.selectExpr("o AS s"), "s"))
-    direct = edges.selectExpr("s", "o", "1 AS steps")
-    return _shortest(direct.unionByName(_prepend(edges, 1, inner.side(), ())), ())
+    indirect = _follow(edges.select("s", "o"), replace(inner, frame=wanted(inner.frame)), (), "steps + 1 AS steps")
+    return _shortest(wanted(edges).selectExpr("s", "o", "1 AS steps").unionByName(indirect), ())
 
 
 def single_node(spark: SparkSession, term: str) -> DataFrame:
@@ -91,46 +115,52 @@ def single_node(spark: SparkSession, term: str) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.lit(term).alias("s"))
 
 
-def _reversed(edges: DataFrame) -> Staged:
-    return stage(edges.selectExpr("o AS s", "s AS o"), "reversed-edges")
+def _reversed(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("o AS s", "s AS o")
 
 
 def _walk(edges: Staged, frontier: DataFrame, depths: range) -> DataFrame:
-    """The nodes ``(s, steps)`` that the next ``len(depths)`` steps from a frontier arrive at."""
+    """The nodes ``(s, steps)`` that the next ``len(depths)`` steps from a distinct frontier arrive at."""
     levels = []
     for depth in depths:
-        frontier = skew_join(edges.frame, frontier, "s", "left_semi").selectExpr("o AS s").distinct()
+        frontier = skew_join(frontier.select("s"), edges.side(), "s").selectExpr("o AS s").distinct()
         levels.append(frontier.selectExpr("s", f"{depth} AS steps"))
     return union_all(*levels)
 
 
-def _walks_by_joins(edges: Staged, start: str, length: int) -> DataFrame:
-    frontier, walks = single_node(edges.frame.sparkSession, start), []
+@keeps_only_result
+def _walks(edges: DataFrame, frontier: DataFrame, length: int) -> Staged:
+    links, walks = stage(edges, "edges"), []
     for first in range(1, length + 1, _HOPS_PER_STAGE):
         hops = range(first, min(first + _HOPS_PER_STAGE, length + 1))
-        walks.append(stage(_walk(edges, frontier, hops), "levels", deepest="max(steps)"))
+        walks.append(stage(_walk(links, frontier, hops), "levels", deepest="max(steps)"))
         if walks[-1].measures["deepest"] != hops[-1]:
             break
         frontier = walks[-1].frame.where(f"steps = {hops[-1]}")
-    return together(walks).frame
+    return together(walks)
+
 
+@keeps_only_result
+def distances_from(edges: DataFrame, starts: DataFrame) -> Staged:
+    """Rows ``(s, steps)`` for all that one or more edges lead to from distinct nodes ``s``, at the shortest distance.
 
-def _distances_by_joins(edges: Staged, start: str) -> DataFrame:
-    frontier, found, depth = single_node(edges.frame.sparkSession, start), [], 0
-    while True:
+    This is a breadth-first search, so the work is linear in the edges rather than in their closure.
+    """
+    links, frontier, found, depth = stage(edges.select("s", "o"), "edges"), starts, [], 0
+    while not found or found[-1].measures["deepest"] == depth:
         hops = range(depth + 1, depth + _HOPS_PER_STAGE + 1)
-        reached = _walk(edges, frontier, hops).groupBy("s").agg(F.expr("min(steps) AS steps"))
+        reached = _walk(links, frontier, hops).groupBy("s").agg(F.expr("min(steps) AS steps"))
         if found:
             reached = anti_join(reached, together(found).frame, "s")
         found.append(stage(reached, "distances", deepest="max(steps)"))
         depth = hops[-1]
-        if found[-1].measures["deepest"] != depth:
-            return together(found).frame
         frontier = found[-1].frame.where(f"steps = {depth}")
+    return together(found)
 
 
-def _search_from(edges: Staged, start: str, walk_length: int | None = None) -> DataFrame:
-    return stage(search(edges, start=start, walk_length=walk_length).selectExpr("o AS s", "steps"), "levels").frame
+def distances_to(edges: DataFrame, target: str) -> Staged:
+    """Rows ``(s, steps)`` for all that reaches ``target`` by one or more edges, with the shortest distance."""
+    return distances_from(_reversed(edges), single_node(edges.sparkSession, target))
 
 
 def subjects_at_depths(edges: DataFrame, target: str, depths: Iterable[int]) -> DataFrame:
@@ -141,18 +171,5 @@ def subjects_at_depths(edges: DataFrame, target: str, depths: Iterable[int]) ->
     wanted = sorted({depth for depth in depths if depth >= 1})
     if not wanted:
         return edges.selectExpr("s", "0 AS steps").where("false")
-    backwards = _reversed(edges)
-    walks = (_search_from if backwards.is_small else _walks_by_joins)(backwards, target, wanted[-1])
-    backwards.drop()
-    return walks.where(F.col("steps").isin(wanted))
-
-
-def distances_to(edges: DataFrame, target: str) -> DataFrame:
-    """Rows ``(s, steps)`` for all that reaches ``target`` by one or more edges, with the shortest distance.
-
-    This is a breadth-first search, so the work is linear in the edges rather than in their closure.
-    """
-    backwards = _reversed(edges)
-    distances = (_search_from if backwards.is_small else _distances_by_joins)(backwards, target)
-    backwards.drop()
-    return distances
+    walks = _walks(_reversed(edges), single_node(edges.sparkSession, target), wanted[-1])
+    return walks.frame.where(F.col("steps").isin(wanted))

@@ -44,6 +44,10 @@ class Staged:
         """Some columns of the table. The measured size stays as an upper bound."""
         return replace(self, frame=self.frame.select(*columns))
 
+    def where(self, condition: str) -> "Staged":
+        """Some rows of the table. The measured count and size stay as upper bounds."""
+        return replace(self, frame=self.frame.where(condition))
+
     def drop(self) -> None:
         """Delete the files, once nothing reads the table any more."""
         for path in self.paths:
@@ -96,6 +100,11 @@ def together(tables: Sequence[Staged]) -> Staged:
     return Staged(frame, paths, sum(table.rows for table in tables), sum(table.size for table in tables), {})
 
 
+def by_predicate(triples: DataFrame) -> DataFrame:
+    """Bring each task's rows of a predicate together, so that a scan of the written table for others skips them."""
+    return triples.sortWithinPartitions(F.hash("p"))
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that would leave half the cores idle before costly per-row work. A large one is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
