@@ -1,5 +1,6 @@
 """Documents read the same whether they are parsed whole or cut into chunks, from a table or from files."""
 
+import gzip
 from itertools import product
 
 import pytest
@@ -62,7 +63,15 @@ it's -->
 
 WITHOUT_ROOT = f'<r:Seq xmlns:r="{RDF}">\n' + "<r:li>item</r:li>\n" * 5 + "</r:Seq>"
 
-# The broken variants are made up for the test: cut off, or with an error in their first or last part.
+
+def declaring(*names):
+    nodes = "".join(f'<r:Description r:ID="{name}" r:value="{"a > b " * 30}"/>' for name in names)
+    return f'<r:RDF xmlns:r="{RDF}" xml:base="a:">{nodes}</r:RDF>'
+
+
+ONE_LINE_TURTLE = """PREFIX : <a:> :s :p "a . ' b" , 'c . \\' # d' . :s :p 1.5 , 2. :t :p "" . # e . " f . :u :p :v ."""
+
+# The broken variants are made up for the test: cut off, with an error in one part, or with one name declared twice.
 SYNTAXES = {"turtle": TURTLE, "rdfxml": RDFXML}
 DOCUMENTS = {
     "turtle": [
@@ -71,8 +80,17 @@ DOCUMENTS = {
         TRICKY_TURTLE[:80],
         "@base <bad> .\n" + TRICKY_TURTLE,
         "#",
+        ONE_LINE_TURTLE,
+    ],
+    "rdfxml": [
+        TRICKY_XML,
+        WITHOUT_ROOT,
+        TRICKY_XML.removesuffix("</r:RDF>\n"),
+        TRICKY_XML + "<C/>\n<C/>\n",
+        "x",
+        declaring(*"abcdefgh"),
+        declaring(*"abcdefga"),
     ],
-    "rdfxml": [TRICKY_XML, WITHOUT_ROOT, TRICKY_XML.removesuffix("</r:RDF>\n"), TRICKY_XML + "<C/>\n<C/>\n", "x"],
 }
 CASES = list(product(SYNTAXES, ["table", "files"], ["1", "300", "1000000"]))
 
@@ -103,20 +121,32 @@ def records(spark, documents, tmp_path_factory):
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)
 def test_same_triples_and_rejections_as_parsing_whole(records, documents, case):
-    name, origin, _ = case
+    name = case[0]
     whole = {path: read_document(SYNTAXES[name], path, text) for path, text in documents[name].items()}
     assert whole["0.txt"] != REJECTED
-    found = [(path.rpartition("/")[2], *rest) for path, _, *rest in records[case].result()]
+    in_order = sorted(records[case].result(), key=lambda record: record[1])
+    found = [(path.rpartition("/")[2], *rest) for path, _, *rest in in_order]
 
     expected = [(path, *triple) for path, triples in whole.items() if triples != REJECTED for triple in triples]
     assert unlabelled(row[:4] for row in found if row[1]) == unlabelled(expected)
-    rejected = sorted((path, text) for path, _, _, _, reason, text in found if reason)
-    assert [path for path, _ in rejected] == sorted(path for path in whole if whole[path] == REJECTED)
-    assert origin == "files" or all(text == documents[name][path] for path, text in rejected)
+    rejected = {path: "".join(row[5] for row in found if row[0] == path) for path, *_, reason, _ in found if reason}
+    assert set(rejected) == {path for path in whole if whole[path] == REJECTED}
+    assert all(documents[name][path] in (text, text.removesuffix("\n")) for path, text in rejected.items())
+
+
+@pytest.mark.parametrize("name", SYNTAXES)
+def test_a_small_compressed_file_of_one_line_is_cut_too(spark, tmp_path, name):
+    node = '<r:Description r:value="v"/>'
+    text = "[] <a:p> 1 . " * 500 if name == "turtle" else f'<r:RDF xmlns:r="{RDF}">{node * 500}</r:RDF>'
+    (tmp_path / "dump.gz").write_bytes(gzip.compress(text.encode()))
+    found = read_documents(session_with(spark, {settings.BLOCK_BYTES: "500"}), str(tmp_path), SYNTAXES[name])
+    subjects = {s for (s,) in tuples(found.select("s").dropna())}
+    assert len(subjects) == 500
+    assert len({label.split("-")[1] for label in subjects}) > 5
 
 
 @pytest.mark.parametrize(
-    ("syntax", "text", "count"), [(TURTLE, TRICKY_TURTLE, 7), (RDFXML, TRICKY_XML, 4)], ids=SYNTAXES
+    ("syntax", "text", "count"), [(TURTLE, TRICKY_TURTLE, 7), (RDFXML, TRICKY_XML, 5)], ids=SYNTAXES
 )
 def test_documents_are_really_cut(spark, syntax, text, count):
     lines = [("file", *line) for line in enumerate(text.splitlines(keepends=True))]
@@ -135,5 +165,5 @@ def test_blank_nodes_of_two_files_differ_unless_labels_are_kept(spark):
 def test_a_file_that_is_not_utf8_is_rejected(spark, tmp_path, block_bytes):
     (tmp_path / "latin.ttl").write_bytes('<a:s> <a:p> <a:o> .\n<a:s> <a:p> "é" .\n'.encode("latin-1"))
     session = session_with(spark, {settings.BLOCK_BYTES: block_bytes})
-    (record,) = read_documents(session, str(tmp_path), TURTLE).collect()
-    assert "utf-8" in record["reason"].lower()
+    ((s, reason),) = set(tuples(read_documents(session, str(tmp_path), TURTLE).select("s", "reason")))
+    assert s is None and "utf-8" in reason.lower()

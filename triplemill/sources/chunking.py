@@ -4,7 +4,7 @@ Dumps are often one file of many gigabytes, and neither syntax can simply be spl
 string or a comment, and its meaning depends on declarations made earlier. Cutting is exact all the same, and no
 task sees more than a few blocks of the file:
 
-1. Each block of whole lines is outlined under every assumption about what is open where it starts.
+1. Each block is outlined under every assumption about what is open where it starts.
 2. Following a file's outlines, one small row per block, tells which assumption holds and so where to cut.
 3. The pieces between two cuts are grouped into a chunk.
 4. The declarations of earlier chunks are carried forward and put in front of each chunk.
@@ -36,18 +36,24 @@ class Landmark(NamedTuple):
 class Syntax(NamedTuple):
     """How documents of one syntax are parsed and cut.
 
-    ``openers`` are texts that, put before a block, open each construct that can span lines. ``declarations`` picks
-    from a chunk what later chunks depend on, and ``surroundings`` makes of these a header and a footer per chunk.
+    A block ends with a line feed or with the character ``block_end``. ``openers`` are texts that, put before a block,
+    open each construct that can span blocks. ``declarations`` picks from a chunk what later chunks depend on, and
+    ``surroundings`` makes of these a header and a footer per chunk.
     """
 
     parse: Callable[[str, BlankNodes], list[Triple]]
     landmark_pattern: re.Pattern
     landmark: Callable[[re.Match], Landmark]
     openers: tuple[str, ...]
+    block_end: str
     cut_depth: int
     declarations: Callable[[str, int], str]
     surroundings: Callable[[Iterable[str]], Iterator[tuple[str, str]]]
 
+    def block_pattern(self, size: int) -> str:
+        """A regular expression whose matches cut a text into blocks of little more than ``size``."""
+        return rf"(?s).{{1,{size}}}+(?:(?<![\n{self.block_end}])[^\n{self.block_end}]*+.?)?"
+
 
 class _Outline(NamedTuple):
     """How a block ends, and the last of its least deeply nested places to cut. Depths are relative to its start."""
@@ -73,8 +79,10 @@ def _outlines(text: str, syntax: Syntax) -> dict[str, _Outline]:
 
     def outline_inside(opener: str) -> _Outline:
         found = syntax.landmark_pattern.match(opener + text)
-        left_open, change, _ = syntax.landmark(found)
+        left_open, change, may_cut = syntax.landmark(found)
         rest = _Outline(left_open) if left_open else outline_from(found.end() - len(opener))
+        if may_cut and rest.cut is None:
+            rest = rest._replace(cut=found.end() - len(opener))
         return rest._replace(depth_change=rest.depth_change + change, cut_depth=rest.cut_depth + change)
 
     return {"": outline_from(0), **{opener: outline_inside(opener) for opener in syntax.openers}}
@@ -118,7 +126,7 @@ def _surround(chunks: DataFrame, syntax: Syntax) -> DataFrame:
 
 
 def self_contained_chunks(blocks: DataFrame, syntax: Syntax, task_bytes: int) -> DataFrame:
-    """Turn ``(file_path, block_no, text)``, consecutive runs of whole lines, into ``(file_path, chunk_no, text)``.
+    """Turn ``(file_path, block_no, text)``, the consecutive blocks of files, into ``(file_path, chunk_no, text)``.
 
     A chunk holds at most two blocks, plus whatever a single statement or top-level element takes.
     """

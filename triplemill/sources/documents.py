@@ -4,9 +4,10 @@ A document is valid or invalid as a whole. Small ones are parsed as they are; la
 (:mod:`triplemill.sources.chunking`), and an error in any chunk withdraws the triples of all the others.
 """
 
+import re
 import sys
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import count, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from triplemill import settings
 from triplemill.operators.joins import lookup_join, skew_join, union_all
-from triplemill.operators.staging import stage, use_all_cores
+from triplemill.operators.staging import Staged, stage, use_all_cores
 from triplemill.sources.chunking import Syntax, self_contained_chunks
 from triplemill.sources.grammar import BlankNodes, RdfSyntaxError
 
@@ -24,18 +25,26 @@ _TEXT_PER_TASK = 4 << 20
 # Nested blank nodes are parsed by recursion, and long lists are sometimes written as such nests.
 _NESTING_FRAMES = 100_000
 _NOT_UTF8 = "the file is not UTF-8"
+# The size of a compressed file says nothing about that of its text.
+_COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 
 
-def _parse_chunks(chunks: DataFrame, syntax: Syntax, keep_labels: bool) -> DataFrame:
-    """The records of rows ``(file_path, chunk_no, text)``; at least one for each."""
+def _parse_chunks(chunks: DataFrame, syntax: Syntax, keep_labels: bool, list_names: bool = False) -> DataFrame:
+    """The records of rows ``(file_path, chunk_no, text)``; at least one for each.
+
+    ``list_names`` adds a row with only ``o`` for each name that the file may not declare again.
+    """
 
     def parse(path: str, chunk_no: int, content: bytes | None) -> list[tuple]:
         if content is None:
             return [(path, None, None, None, "the file is unreadable", None)]
+        names = BlankNodes(path, chunk_no, keep_labels)
         try:
-            triples = syntax.parse(content.decode("utf-8-sig"), BlankNodes(path, chunk_no, keep_labels))
+            triples = syntax.parse(content.decode("utf-8-sig"), names)
         except (RdfSyntaxError, UnicodeDecodeError, RecursionError) as error:
             return [(path, None, None, None, str(error), content.decode(errors="replace"))]
+        if list_names:
+            triples += [(None, None, name) for name in names.declared_once]
         return [(path, s, p, o, None, None) for s, p, o in triples or [(None, None, None)]]
 
     def parse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,12 +64,18 @@ def _parse_chunks(chunks: DataFrame, syntax: Syntax, keep_labels: bool) -> DataF
     return parsed.selectExpr("file_path", "0L AS line_no", *_PARSED.names[1:])
 
 
-def _parse_blocks(blocks: DataFrame, syntax: Syntax, keep_labels: bool) -> tuple[DataFrame, DataFrame]:
-    """The records of the valid documents, and one rejection with a failing chunk for each of the others."""
+def _parse_blocks(blocks: DataFrame, syntax: Syntax, keep_labels: bool) -> tuple[DataFrame, Staged]:
+    """The records of the valid documents, and a row ``(file_path, reason)`` for each of the others."""
     chunks = self_contained_chunks(blocks, syntax, _TEXT_PER_TASK)
-    records = stage(_parse_chunks(chunks, syntax, keep_labels), "records")
-    rejected = records.frame.where("reason IS NOT NULL").dropDuplicates(["file_path"])
-    return lookup_join(records.frame, rejected.select("file_path"), "file_path", "left_anti"), rejected
+    records = stage(_parse_chunks(chunks, syntax, keep_labels, list_names=True), "records").frame
+    is_name = F.expr("s IS NULL AND o IS NOT NULL")
+    repeated = records.where(is_name).groupBy("file_path", "o").count().where("count > 1")
+    faults = union_all(
+        records.where("reason IS NOT NULL").select("file_path", "reason"),
+        repeated.select("file_path", F.format_string("%s is declared twice", "o").alias("reason")),
+    )
+    invalid = stage(faults.groupBy("file_path").agg(F.min("reason").alias("reason")), "invalid-files")
+    return skew_join(records.where(~is_name), invalid.side(), "file_path", "left_anti"), invalid
 
 
 def parse_documents(documents: DataFrame, syntax: Syntax, keep_labels: bool = False) -> DataFrame:
@@ -71,26 +86,27 @@ def parse_documents(documents: DataFrame, syntax: Syntax, keep_labels: bool = Fa
     records, large = _parse_chunks(use_all_cores(small), syntax, keep_labels), documents.where(is_large)
     if large.isEmpty():
         return records
-    runs = F.regexp_extract_all("file_text", F.lit(rf"(?s).{{1,{limit}}}+[^\n]*+\n?"), 0)
+    runs = F.regexp_extract_all("file_text", F.lit(syntax.block_pattern(limit)), 0)
     blocks = large.select("file_path", F.posexplode(runs).alias("block_no", "text"))
-    valid, rejected = _parse_blocks(blocks, syntax, keep_labels)
-    whole_texts = skew_join(rejected.drop("raw_text"), large.withColumnRenamed("file_text", "raw_text"), "file_path")
-    return union_all(records, valid, whole_texts)
+    valid, invalid = _parse_blocks(blocks, syntax, keep_labels)
+    texts = large.selectExpr("file_path", "0L AS line_no", "file_text AS raw_text")
+    return union_all(records, valid, skew_join(texts, invalid.side(), "file_path"))
 
 
-def _join_lines(lines: DataFrame, limit: int) -> DataFrame:
-    """Gather the lines of each file split into blocks, where they are read.
+def _join_lines(lines: DataFrame, syntax: Syntax, limit: int) -> DataFrame:
+    """Gather the lines of each file split into blocks where they are read, and cut overlong ones into several.
 
-    A block is numbered by its split's offset plus the lines before it, which orders the blocks of a file.
+    A block is numbered by its split's offset plus the blocks before it there, which orders the blocks of a file.
     """
+    pattern = re.compile(syntax.block_pattern(2 * limit).encode())
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_numpy(zero_copy_only=False) for c in batch.columns)))
-        for (path, block_no), split in groupby(rows, key=lambda row: row[:2]):
-            while block := _take_bytes((row[2] for row in split), limit):
-                text = b"\n".join(block) + b"\n"
-                yield pa.record_batch({"file_path": [path], "block_no": [block_no], "text": [text]})
-                block_no += len(block)
+        for (path, offset), split in groupby(rows, key=lambda row: row[:2]):
+            numbers = count(int(offset))
+            while some := _take_bytes((row[2] for row in split), limit):
+                for block in pattern.finditer(b"\n".join([*some, b""])):
+                    yield pa.record_batch({"file_path": [path], "block_no": [next(numbers)], "text": [block[0]]})
 
     blocks = lines.mapInArrow(gather, "file_path string, block_no long, text binary")
     return blocks.withColumn("text", F.col("text").cast("string"))
@@ -109,10 +125,10 @@ def _take_bytes(lines: Iterator[bytes], limit: int) -> list[bytes]:
 def read_documents(spark: SparkSession, path: str, syntax: Syntax, keep_labels: bool = False) -> DataFrame:
     """The records of a file, a folder or a pattern, whatever the files' extension. Compressed files are unpacked.
 
-    A rejected large file is reported with the part that failed, rather than with all of its text.
+    A large or compressed file that is invalid is rejected block by block, with a line feed at the end of its text.
     """
     limit = settings.block_bytes(spark)
-    is_large = F.col("_metadata.file_size") > limit
+    is_large = (F.col("_metadata.file_size") > limit) | F.col("_metadata.file_name").rlike(_COMPRESSED)
     whole = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(~is_large)
     small = whole.selectExpr("_metadata.file_path", "0L AS chunk_no", "value AS text")
     records = _parse_chunks(small, syntax, keep_labels)
@@ -120,9 +136,9 @@ def read_documents(spark: SparkSession, path: str, syntax: Syntax, keep_labels:
     if lines.isEmpty():
         return records
     split_lines = lines.selectExpr("_metadata.file_path", "_metadata.file_block_start", "binary(value)")
-    blocks = stage(_join_lines(split_lines, limit), "raw-blocks").frame
-    undecodable = blocks.where("NOT is_valid_utf8(text)").dropDuplicates(["file_path"]).selectExpr(
-        "file_path", "0L AS line_no", f"'{_NOT_UTF8}' AS reason", "make_valid_utf8(text) AS raw_text"
-    )
-    readable = lookup_join(blocks, undecodable.select("file_path"), "file_path", "left_anti")
-    return union_all(records, undecodable, *_parse_blocks(readable, syntax, keep_labels))
+    blocks = stage(_join_lines(split_lines, syntax, limit), "raw-blocks").frame
+    undecodable = blocks.where("NOT is_valid_utf8(text)").select("file_path").distinct()
+    valid, invalid = _parse_blocks(lookup_join(blocks, undecodable, "file_path", "left_anti"), syntax, keep_labels)
+    reasons = union_all(invalid.frame, undecodable.withColumn("reason", F.lit(_NOT_UTF8)))
+    texts = blocks.selectExpr("file_path", "block_no AS line_no", "make_valid_utf8(text) AS raw_text")
+    return union_all(records, valid, lookup_join(texts, reasons, "file_path"))

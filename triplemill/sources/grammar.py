@@ -86,13 +86,15 @@ class BlankNodes:
     """Labels for the blank nodes of one chunk of a file.
 
     A written label means the same in every chunk of its file, and with ``keep_labels`` in all files. Labels depend
-    on the input alone, so a task that is run again gives the same ones.
+    on the input alone, so a task that is run again gives the same ones. ``declared_once`` collects the chunk's names
+    that no other part of the file may declare again.
     """
 
     def __init__(self, file_path: str, chunk_no: int = 0, keep_labels: bool = False):
         scope = hashlib.md5(file_path.encode(), usedforsecurity=False).hexdigest()
         self._written = "_:" if keep_labels else f"_:{scope}_"
         self._anonymous = (f"_:{scope}-{chunk_no}-{number}" for number in count())
+        self.declared_once: set[str] = set()
 
     def labelled(self, label: str) -> str:
         return self._written + label

@@ -66,7 +66,6 @@ class _Reader:
     def __init__(self, text: str, blank_nodes: BlankNodes):
         self.text, self.blank_nodes = text, blank_nodes
         self.triples: list[Triple] = []
-        self.identifiers: set[str] = set()
 
     def _identify(self, syntax: dict[str, str], base: str | None, *allowed: str) -> str:
         _require(len(syntax) <= 1 and set(syntax) <= set(allowed), f"misplaced rdf:{', rdf:'.join(syntax)}")
@@ -80,8 +79,8 @@ class _Reader:
             # An XML name may end in a dot, which a blank-node label may not.
             return self.blank_nodes.labelled(value + "_" if value.rstrip("_").endswith(".") else value)
         term = make_iri(f"#{value}", base)
-        _require(term not in self.identifiers, f"rdf:ID {value!r} is used twice")
-        self.identifiers.add(term)
+        _require(term not in self.blank_nodes.declared_once, f"rdf:ID {value!r} is used twice")
+        self.blank_nodes.declared_once.add(term)
         return term
 
     def _describe(self, subject: str, properties: dict[str, str], elements: list[Element], scope: _Scope) -> str:
@@ -217,6 +216,7 @@ RDFXML = Syntax(
         *_SECTION_OPENERS,
         *(f"{tag}{name} {quote}" for tag in ("<", "</", "<!") for name in ("x", "RDF") for quote in ("", '"', "'")),
     ),
+    block_end=">",
     cut_depth=_ROOT_DEPTH,
     declarations=_declarations,
     surroundings=_surroundings,

@@ -2,7 +2,8 @@
 
 A *record* is a row ``(file_path, line_no, s, p, o, reason, raw_text)``. It is a statement if ``s`` is set, a
 rejection if ``reason`` is, and otherwise stands for a blank line, a comment or a document without triples.
-``line_no`` is 0 for whole documents.
+``line_no`` is 0 for whole documents. A large rejected file has one rejection for each block of its text, in the order
+of ``line_no``.
 """
 
 from pyspark.sql import DataFrame

@@ -141,17 +141,22 @@ def parse(text: str, blank_nodes: BlankNodes) -> list[Triple]:
     return _Reader(blank_nodes).read(text)
 
 
-# For cutting, only two things matter: long strings, the one construct that spans lines, and dots that end a line.
-_LINE_FINAL = r"(?=[ \t\r]*+[#\n])"
+# For cutting, only two things matter: strings and comments that a block ends in, and dots that end a statement.
+_STATEMENT_FINAL = r"(?=[ \t\r\n#])"
+_SHORT_STARTS = {q: rf"(?!{q * 3}){q}(?:[^{q}\\\n]++|\\.)*+" for q in "\"'"}
+_COMMENT = r"#[^\r\n]*+"
 _UNREMARKABLE = "|".join(
-    [r"""[^"'<#.\\]++|<[^>\n]*+>|#[^\r\n]*+|\\.""", rf"\.(?!{_LINE_FINAL})"]
-    + [rf"(?!{q * 3}){q}(?:[^{q}\\\n]++|\\.)*+{q}" for q in "\"'"]
+    [r"""[^"'<#.\\]++|<[^>\n]*+>|\\.""", rf"{_COMMENT}(?!\Z)", rf"\.(?!{_STATEMENT_FINAL})"]
+    + [start + quote for quote, start in _SHORT_STARTS.items()]
 )
 _LONG_STRING = r"""(?P<quotes>"{3}|'{3})(?:[^"'\\]++|\\.?|(?!(?P=quotes))["'])*+(?P<closed>(?P=quotes))?"""
-_LANDMARK = re.compile(rf"(?:{_UNREMARKABLE})*+(?:{_LONG_STRING}|(?P<dot>\.)|.|\Z)", re.DOTALL)
+_UNFINISHED = rf"(?P<unfinished>{'|'.join([_COMMENT, *_SHORT_STARTS.values()])})\Z"
+_LANDMARK = re.compile(rf"(?:{_UNREMARKABLE})*+(?:{_LONG_STRING}|{_UNFINISHED}|(?P<dot>\.)|.|\Z)", re.DOTALL)
 
 
 def _landmark(found: re.Match) -> Landmark:
+    if found["unfinished"]:
+        return Landmark(f"{found['unfinished'][0]} ", 0, False)
     left_open = found["quotes"] if found["quotes"] and not found["closed"] else ""
     return Landmark(left_open, 0, bool(found["dot"]))
 
@@ -183,7 +188,8 @@ TURTLE = Syntax(
     parse=parse,
     landmark_pattern=_LANDMARK,
     landmark=_landmark,
-    openers=('"""', "'''"),
+    openers=('"""', "'''", '" ', "' ", "# "),
+    block_end=" ",
     cut_depth=0,
     declarations=_declarations,
     surroundings=_surroundings,
