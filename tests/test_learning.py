@@ -20,9 +20,11 @@ from tests.support import (
     tuples,
 )
 from triplemill import Graph
+from triplemill.learning import similarity
 from triplemill.learning.branches import predict_branches
 from triplemill.learning.embeddings import term_embeddings
 from triplemill.learning.similarity import similar_compounds
+from triplemill.learning.themes import cluster_compounds
 from triplemill.plans import models
 from triplemill.plans.specifications import with_relations
 
@@ -78,10 +80,10 @@ def test_page_rank_equals_power_iteration(results, folders, data):
 
 
 @both_data_sets
-def test_similar_compounds_are_right_and_nearly_all_found(results, topics, data):
+def test_similar_compounds_are_right_and_all_found(results, topics, data):
     expected, found = similar_pairs(topics[data]), results["approx_similar_compounds", data].result()
     assert all(expected[a, b] == ratio for a, b, ratio in found)
-    assert len(set(found)) == len(found) >= 0.97 * len(expected)
+    assert len(set(found)) == len(found) == len(expected)
 
 
 def test_compounds_with_equal_topics_all_pair_up(spark):
@@ -99,8 +101,13 @@ def test_pairs_right_at_the_threshold_are_found_among_hub_topics(spark, sizes):
         for side, size in zip("ab", sizes):
             sets[f"{pair}{side}"] = shared | {f"own{pair}{side}{i}" for i in range(size - overlap)}
     found = tuples(similar_compounds(topic_frame(spark, sets)))
-    assert set(found) <= {(f"{pair}a", f"{pair}b", 0.5) for pair in range(200)}
-    assert len(found) >= 190
+    assert sorted(found) == sorted((f"{pair}a", f"{pair}b", 0.5) for pair in range(200))
+
+
+def test_common_topics_alone_make_no_candidates(spark):
+    topics = "explode(array('a', 'b', 'c', 'd', concat('twins', id div 2), concat('x', id), concat('y', id), string(id)))"
+    sets = spark.range(2000).selectExpr("id", "8L AS size", f"{topics} AS descriptor")
+    assert similarity._candidates(sets, 0.5).count() <= 1000
 
 
 @both_data_sets
@@ -111,6 +118,15 @@ def test_every_compound_gets_a_theme_that_depends_on_its_topics_alone(results, t
     assert all(len(ids) == 1 for ids in grouped((frozenset(topics[data][name]), i) for name, _, i in rows).values())
 
 
+def test_topics_never_share_a_feature(spark):
+    def topics(compound, first, end):
+        return spark.range(first, end).selectExpr(f"'{compound}' AS compound", "string(id) AS descriptor")
+
+    # Hashed into fewer features than there are topics, these two would have one vector.
+    disjoint = topics("a", 0, 400_000).union(topics("b", 400_000, 800_000))
+    assert len(set(tuples(cluster_compounds(disjoint, clusters=2, iterations=1).select("cluster_id")))) == 2
+
+
 def test_themes_are_tighter_than_chance(results, topics):
     def scatter(compounds):
         sums = Counter()
@@ -171,10 +187,10 @@ def test_a_compounds_own_label_never_sways_its_prediction(spark):
     assert [predicted[name] for name in ("liar", "loner", "untyped")] == ["A", "A", "B"]
 
 
-def test_embeddings_cover_every_linked_iri(results, odd_data):
+def test_embeddings_cover_every_iri(results, odd_data):
     rows = results["graph_embeddings", "odd"].result()
-    linked = {end for s, _, o in stated_triples(odd_data) if s != o and o[0] != '"' for end in (s, o) if end[0] == "<"}
-    assert sorted(name for name, _, _ in rows) == sorted(linked)
+    named = {end for s, _, o in stated_triples(odd_data) for end in (s, o) if end[0] == "<"}
+    assert sorted(name for name, _, _ in rows) == sorted(named)
     assert np.linalg.norm([vector for *_, vector in rows], axis=1) == pytest.approx(1, abs=1e-5)
     kinds = {name: kind for name, kind, _ in rows}
     examples = {
@@ -190,8 +206,11 @@ def test_embeddings_cover_every_linked_iri(results, odd_data):
 def test_embeddings_rank_held_out_links_above_random_ones(spark, medium_data):
     chance, triples = random.Random(1), stated_triples(medium_data)
     held_out = chance.sample(sorted(triple for triple in triples if triple[1] == term("fabio:hasSubjectTerm")), 1000)
-    rows = tuples(term_embeddings(Graph(frame_of(spark, triples - set(held_out)))))
-    vectors = {name: np.array(vector) for name, _, vector in rows}
+    training = triples - set(held_out) | {(term("pub:unlinked"), term("rdfs:label"), '"title"')}
+    rows = tuples(term_embeddings(Graph(frame_of(spark, training))))
+    assert (term("pub:unlinked"), "publication") in {row[:2] for row in rows}
+    linked = {end for s, _, o in training if s != o and o[0] != '"' for end in (s, o)}
+    vectors = {name: np.array(vector) for name, _, vector in rows if name in linked}
     links = [(s, o) for s, _, o in held_out if s in vectors and o in vectors]
     contests = [(s, o, other) for s, o in links for _, other in chance.sample(links, 10) if other != o]
     wins = [vectors[s] @ vectors[o] > vectors[s] @ vectors[other] for s, o, other in contests]

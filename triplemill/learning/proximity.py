@@ -20,11 +20,15 @@ def personalised_page_rank(edges: DataFrame, source: str, iterations: int = 20,
     with Network(edges) as network:
         start = stage(network.nodes.where(F.col("term") == source).select("id", "degree"), "start").frame
         scores, restart = (start.withColumn("score", F.lit(score)) for score in (1.0, 1 - damping))
+        written = None
         for iteration in range(1, iterations + 1):
             received = network.send(scores.withColumn("score", F.col("score") * damping / F.col("degree")))
             scores = received.union(restart).groupBy("id", "degree").agg(F.sum("score").alias("score"))
             if iteration % _ITERATIONS_PER_STAGE == 0 or iteration == iterations:
-                scores = stage(scores, "scores").frame
+                superseded, written = written, stage(scores, "scores")
+                scores = written.frame
+                if superseded:
+                    superseded.drop()
         return network.with_terms(scores).select("term", "score")
 
 

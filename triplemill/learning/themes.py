@@ -1,28 +1,30 @@
 """Research themes: k-means over the compounds' topic vectors."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.operators.keys import aggregate_by
 from triplemill.operators.staging import stage
 
-# Topics are hashed into this many features, which bounds a vector and the centres whatever the thesaurus's size.
-FEATURES = 1 << 15
+# Every topic is a feature of its own, and each task holds the centres: one number for each theme and topic.
+MAX_CENTRE_BYTES = 1 << 30
 
 
 def cluster_compounds(topics: DataFrame, clusters: int = 12, iterations: int = 15, seed: int = 0) -> DataFrame:
     """Give each compound of the distinct ``(compound, descriptor)`` its ``topic_count`` and a ``cluster_id``."""
-    feature = F.pmod(F.xxhash64("descriptor"), F.lit(FEATURES))
-    profiles = aggregate_by(
-        topics, "compound", F.count("*").alias("topic_count"), F.collect_set(feature).alias("hashed")
-    )
-    to_indicator = HashingTF(numFeatures=FEATURES, binary=True, inputCol="hashed", outputCol="indicator")
-    normalised = Normalizer(inputCol="indicator", outputCol="features").transform(to_indicator.transform(profiles))
+    listed = aggregate_by(topics, "compound", F.expr("count(*) AS topic_count"), F.expr("collect_set(descriptor) AS own"))
+    features = topics.select("descriptor").distinct().count()
+    if not features:
+        return listed.selectExpr("compound", "topic_count", "0 AS cluster_id")
+    if 8 * clusters * features > MAX_CENTRE_BYTES:
+        raise ValueError(f"the centres of {clusters} themes over {features} topics are too large to give to every task")
+    profiles = stage(listed, "topic-lists")
+    indexer = CountVectorizer(vocabSize=features, binary=True, inputCol="own", outputCol="indicator").fit(profiles.frame)
+    normalised = Normalizer(inputCol="indicator", outputCol="features").transform(indexer.transform(profiles.frame))
     vectors = stage(normalised.select("compound", "topic_count", "features"), "topic-vectors")
-    if not vectors.rows:
-        return vectors.frame.selectExpr("compound", "topic_count", "0 AS cluster_id")
+    profiles.drop()
     # The block solver fails if there are fewer distinct vectors than clusters.
     k_means = KMeans(k=clusters, maxIter=iterations, seed=seed, predictionCol="cluster_id", solver="row")
     return k_means.fit(vectors.frame).transform(vectors.frame).drop("features")
