@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplemill import settings
 from triplemill.functions import terms
 from triplemill.graph import TRIPLE
 from triplemill.sources.ntriples import is_valid_triple
@@ -18,11 +19,13 @@ def write_ntriples(
 ) -> None:
     """Write one N-Triples line per row, leaving out rows that are no valid RDF triple.
 
-    An existing folder is an error unless ``overwrite`` is set. ``max_files`` also bounds the number of writing
-    tasks, so pass a larger number or ``None`` for a graph of many terabytes.
+    An existing folder is an error unless ``overwrite`` is set. ``max_files`` bounds the number of writing tasks, but
+    a shuffle keeps all work before the write as wide as it was. ``None`` sets no bound and saves that shuffle.
     """
     lines = triples.where(is_valid_triple()).select(F.concat_ws(" ", *TRIPLE, F.lit(".")))
-    writer = (lines if max_files is None else lines.coalesce(max_files)).write.option("maxRecordsPerFile", 0)
+    if max_files is not None:
+        lines = lines.repartition(min(max_files, settings.shuffle_partitions(triples.sparkSession)))
+    writer = lines.write.option("maxRecordsPerFile", 0)
     writer.mode("overwrite" if overwrite else "errorifexists").text(path)
 
 
