@@ -33,7 +33,7 @@ def compound_descriptors(graph: Graph) -> DataFrame:
 def class_descriptors(graph: Graph) -> DataFrame:
     """The publications and the stated members that connect each chemical class with each descriptor."""
     links, descriptors = corpus(graph)
-    classes = class_counts.compound_classes(graph)
+    links, classes = links.distinct(), class_counts.compound_classes(graph)
     publications = _shared_publications(skew_join(links, classes, "compound"), descriptors, "class_term")
     topics = skew_join(links, descriptors, "publication").select("compound", "descriptor").distinct()
     pair = ["class_term", "descriptor"]

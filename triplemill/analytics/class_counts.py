@@ -1,22 +1,27 @@
 """How much accepted literature each chemical class has.
 
 Links are cut down to the accepted publications before they meet the classes, and distinct counts shuffle on
-(class, publication), so neither a hub compound nor the root class ends up in one task.
+(class, publication), so neither a hub compound nor the root class ends up in one task. The counts take
+``active_by_value`` as :class:`triplemill.analytics.thesaurus.Thesaurus` does.
 """
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from triplemill.analytics import literature, ontology
 from triplemill.functions import terms
-from triplemill.graph import Alternative, Graph, OneOrMore, Sequence
-from triplemill.operators.joins import semi_join, skew_join
+from triplemill.graph import TRIPLE, Alternative, Graph, Sequence
+from triplemill.operators.joins import matching, semi_join, skew_join, union_all
 from triplemill.operators.keys import aggregate_by
 from triplemill.operators.staging import stage
 
 # 2^14 registers give a standard error below 1 %; sketches of small sets stay small and exact.
 SKETCH_PRECISION = 14
 
+# From how many subject headings a preview starts, in its attempts before it takes on the whole graph.
+PREVIEW_PROBES = (200, 50_000)
+
 
 def is_chemical_class(graph: Graph) -> Column:
     return terms.in_namespace("class_term", graph.prefixes["chebi"])
@@ -37,34 +42,37 @@ def _count_publications(members: DataFrame, links: DataFrame) -> DataFrame:
     return cited.groupBy("class_term").agg(F.count_distinct("publication").alias("publication_count"))
 
 
-def publication_counts(graph: Graph) -> DataFrame:
+def publication_counts(graph: Graph, active_by_value: bool = False) -> DataFrame:
     """Per ``class_id``, the distinct accepted publications that discuss a compound stated to be of that class."""
-    counts = _count_publications(compound_classes(graph), literature.accepted_discussions(graph))
+    counts = _count_publications(compound_classes(graph), literature.accepted_discussions(graph, active_by_value))
     return counts.select(class_id(graph), "publication_count")
 
 
 def mid_sized_publication_counts(
-    graph: Graph, root: str = ontology.ROOT_CLASS, least: int = ontology.MIN_MEMBERS, most: int = ontology.MAX_MEMBERS
+    graph: Graph,
+    root: str = ontology.ROOT_CLASS,
+    least: int = ontology.MIN_MEMBERS,
+    most: int = ontology.MAX_MEMBERS,
+    active_by_value: bool = False,
 ) -> DataFrame:
     """The same count for the classes below ``root`` with ``least`` to ``most`` members, in identifier order.
 
     A member is whatever reaches the class by one or more type links; subclasses pass nothing on.
     """
-    classes = graph.match(("?class_term", OneOrMore("rdfs:subClassOf"), root)).where(terms.is_iri("class_term"))
-    typed = ontology.type_paths(graph).selectExpr("member AS compound", "class_term", "min_steps = 1 AS is_direct")
-    members = stage(semi_join(typed, classes, "class_term"), "members").frame
+    typed = ontology.type_paths_below(graph, root)
+    members = stage(typed.selectExpr("member AS compound", "class_term", "min_steps = 1 AS is_direct"), "members").frame
     selected = semi_join(members, ontology.mid_sized_classes(members, least, most), "class_term")
-    counts = _count_publications(selected, literature.accepted_discussions(graph))
+    counts = _count_publications(selected, literature.accepted_discussions(graph, active_by_value))
     return counts.select("class_term", class_id(graph), "publication_count").orderBy("class_id", "class_term")
 
 
-def rolled_up_counts(graph: Graph, root: str = ontology.ROOT_CLASS) -> DataFrame:
+def rolled_up_counts(graph: Graph, root: str = ontology.ROOT_CLASS, active_by_value: bool = False) -> DataFrame:
     """Accepted publications and their compounds for ``root`` and every class below it, subclasses included.
 
     Both are first tied to stated classes only. They are lifted to the ancestors after their last large shuffle.
     """
     types = ontology.stated_types(graph, "compound").distinct()
-    cited = skew_join(literature.accepted_discussions(graph), types, "compound")
+    cited = skew_join(literature.accepted_discussions(graph, active_by_value), types, "compound")
     counted = cited.selectExpr("class_term", "stack(2, publication, true, compound, false) AS (term, is_publication)")
     hierarchy = ontology.class_hierarchy(graph)
     lifted = hierarchy.lift(counted, "class_term", hierarchy.subtree(graph.term(root)))
@@ -74,13 +82,13 @@ def rolled_up_counts(graph: Graph, root: str = ontology.ROOT_CLASS) -> DataFrame
     )
 
 
-def estimated_counts(graph: Graph, precision: int = SKETCH_PRECISION) -> DataFrame:
+def estimated_counts(graph: Graph, precision: int = SKETCH_PRECISION, active_by_value: bool = False) -> DataFrame:
     """Estimate the accepted publications of every chemical class, inherited members included.
 
     Each compound's publications become one HyperLogLog sketch, and only sketches travel up the hierarchy, so
     the links are never multiplied by the number of ancestors.
     """
-    links = literature.accepted_discussions(graph)
+    links = literature.accepted_discussions(graph, active_by_value)
     sketch = F.hll_sketch_agg(F.xxhash64("publication"), precision)
     by_compound = aggregate_by(links, "compound", sketch.alias("sketch"))
     typed = skew_join(ontology.stated_types(graph, "compound").distinct(), by_compound, "compound")
@@ -90,15 +98,60 @@ def estimated_counts(graph: Graph, precision: int = SKETCH_PRECISION) -> DataFra
     return aggregate_by(lifted, "class_term", estimate.alias("publication_estimate"))
 
 
-def preview(graph: Graph, rows: int = 10) -> DataFrame:
-    """Any few solutions that lead from a chemical class to a tree number, to see that a load hangs together."""
+def publication_changes(old: Graph, new: Graph, active_by_value: bool = False) -> DataFrame:
+    """Per chemical class, its accepted publications in each of two graphs, and how many it gains and loses."""
+
+    def cited(graph: Graph, is_new: bool) -> DataFrame:
+        links = skew_join(literature.accepted_discussions(graph, active_by_value), compound_classes(graph), "compound")
+        return links.withColumn("is_new", F.lit(is_new))
+
+    pairs = union_all(cited(old, False), cited(new, True)).groupBy("class_term", "publication")
+    presence = pairs.agg(F.expr("bool_or(NOT is_new) AS in_old"), F.expr("bool_or(is_new) AS in_new"))
+    return presence.groupBy("class_term").agg(
+        F.expr("count_if(in_old) AS old_count"),
+        F.expr("count_if(in_new) AS new_count"),
+        F.expr("count_if(NOT in_old) AS gained_count"),
+        F.expr("count_if(NOT in_new) AS lost_count"),
+    )
+
+
+def _around(graph: Graph, headings: list[Row]) -> Graph:
+    """A few subject headings with all triples that their solutions use. It takes two scans and no shuffle."""
+
+    def stating(*properties: str) -> DataFrame:
+        return graph.triples.where(F.col("p").isin(*map(graph.term, properties))).select(TRIPLE)
+
+    start = graph.triples.sparkSession.createDataFrame(pa.table(list(zip(*headings)), TRIPLE))
+    near_end = F.when(F.col("p") == graph.term("cito:isDiscussedBy"), F.col("o")).otherwise(F.col("s"))
+    adjacent = stating("cito:isDiscussedBy", "meshv:hasDescriptor").withColumn("end", near_end)
+    adjacent = adjacent.join(F.broadcast(start.selectExpr("explode(array(s, o)) AS end")), "end", "left_semi")
+    inner = stage(union_all(start, adjacent.drop("end")), "preview-links")
+    outer = matching(stating("a", "meshv:treeNumber"), inner, "s", inner.frame.selectExpr("explode(array(s, o)) AS s"))
+    return graph.with_triples(stage(union_all(inner.frame, outer), "preview-graph").frame)
+
+
+def preview(graph: Graph, rows: int = 10, probes: tuple[int, ...] = PREVIEW_PROBES) -> DataFrame:
+    """Any few solutions that lead from a chemical class to a tree number, to see that a load hangs together.
+
+    They are sought around the first few subject headings, then around more, and only then in the whole graph.
+    """
+    all_headings = graph.triples.where(F.col("p") == graph.term("fabio:hasSubjectTerm")).select(TRIPLE)
+    for count in probes:
+        if headings := all_headings.take(count):
+            found = stage(_solutions(_around(graph, headings)).limit(rows), "preview")
+            if found.rows == rows or len(headings) < count:
+                return found.frame
+    return _solutions(graph).limit(rows)
+
+
+def _solutions(graph: Graph) -> DataFrame:
     to_tree_number = Alternative("meshv:treeNumber", Sequence("meshv:hasDescriptor", "meshv:treeNumber"))
     solutions = graph.match(
         ("?_compound", "a", "?class_term"),
         ("?_compound", "cito:isDiscussedBy", "?_publication"),
         ("?_publication", Sequence("fabio:hasSubjectTerm", to_tree_number), "?tree_number"),
     ).where(is_chemical_class(graph))
-    return solutions.select(terms.iri_text("class_term").alias("class_iri"), "tree_number").limit(rows)
+    return solutions.select(terms.iri_text("class_term").alias("class_iri"), "tree_number")
 
 
 def tree_number_solutions(graph: Graph) -> DataFrame:

@@ -25,9 +25,10 @@ def subject_headings(graph: Graph) -> DataFrame:
     return graph.stated("fabio:hasSubjectTerm", "publication", "subject_term")
 
 
-def accepted_discussions(graph: Graph) -> DataFrame:
+def accepted_discussions(graph: Graph, active_by_value: bool = False) -> DataFrame:
     """The rows of :func:`discussions` whose publication is accepted."""
-    return semi_join(discussions(graph), Thesaurus(graph).accept(subject_headings(graph)), "publication")
+    accepted = Thesaurus(graph, active_by_value).accept(subject_headings(graph))
+    return semi_join(discussions(graph), accepted, "publication")
 
 
 def publication_descriptors(graph: Graph) -> DataFrame:

@@ -21,13 +21,22 @@ THESAURUS_PROPERTIES = ("meshv:treeNumber", "meshv:hasDescriptor", "meshv:active
 TOPICAL = "meshv:TopicalDescriptor"
 
 
+def thesaurus_triples(graph: Graph) -> DataFrame:
+    """The triples that decide which subject terms are accepted."""
+    is_topical = (F.col("p") == RDF_TYPE) & (F.col("o") == graph.term(TOPICAL))
+    return graph.triples.where(F.col("p").isin(*map(graph.term, THESAURUS_PROPERTIES)) | is_topical).select(TRIPLE)
+
+
 class Thesaurus:
-    """The thesaurus triples of a graph, picked out in one scan so that their joins never touch the rest."""
+    """The thesaurus triples of a graph, picked out in one scan so that their joins never touch the rest.
+
+    A descriptor is active if its flag is the integer term 1, and with ``active_by_value`` also if it is any other
+    spelling of one or of true. ``branches`` is the pattern that a qualifying tree number must contain.
+    """
 
-    def __init__(self, graph: Graph):
-        is_topical = (F.col("p") == RDF_TYPE) & (F.col("o") == graph.term(TOPICAL))
-        picked = graph.triples.where(F.col("p").isin(*map(graph.term, THESAURUS_PROPERTIES)) | is_topical)
-        self._triples = stage(picked.select(TRIPLE).distinct(), "thesaurus")
+    def __init__(self, graph: Graph, active_by_value: bool = False, branches: str = ACCEPTED_BRANCHES):
+        self._active_by_value, self._branches = active_by_value, branches
+        self._triples = stage(thesaurus_triples(graph).distinct(), "thesaurus")
         self._graph = graph.with_triples(self._triples.frame)
 
     def _among(self, rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -37,15 +46,16 @@ class Thesaurus:
         return self._graph.stated("meshv:treeNumber", holder, "tree_number")
 
     def active_topics(self) -> DataFrame:
-        """Each ``descriptor`` that is topical and whose active flag is the integer term 1."""
-        active = self._graph.stated("meshv:active", "descriptor").where(F.col("o") == self._graph.term(1))
+        """Each ``descriptor`` that is topical and active."""
+        is_set = terms.has_value_one("o") if self._active_by_value else F.col("o") == self._graph.term(1)
+        active = self._graph.stated("meshv:active", "descriptor").where(is_set)
         return self._among(active.select("descriptor"), self._graph.stated("a", "descriptor"), "descriptor")
 
     def _topic_tree_numbers(self) -> DataFrame:
         return self._among(self._held_by("descriptor"), self.active_topics(), "descriptor")
 
     def _qualifying_tree_numbers(self) -> DataFrame:
-        return self._topic_tree_numbers().where(terms.matches("tree_number", ACCEPTED_BRANCHES))
+        return self._topic_tree_numbers().where(terms.matches("tree_number", self._branches))
 
     def routes(self) -> DataFrame:
         """One row ``(subject_term, tree_number, is_direct)`` per way from a term to a tree number."""
@@ -88,7 +98,7 @@ class Thesaurus:
     def filter_flags(self) -> DataFrame:
         """How each tree number of a topical descriptor fares under the letter filter and the active filter.
 
-        ``active_by_term`` is the test that the counts use. ``active_by_value`` also accepts other spellings of
+        ``active_by_term`` is the default test of the counts. ``active_by_value`` also accepts other spellings of
         one, so rows where the two differ are descriptors lost to spelling alone.
         """
         held = self._among(self._held_by("descriptor"), self._graph.stated("a", "descriptor"), "descriptor")
@@ -100,5 +110,5 @@ class Thesaurus:
                 F.bool_or(terms.has_value_one("flag")).alias("active_by_value"),
             )
         )
-        lettered = held.withColumn("letter_match", terms.matches("tree_number", ACCEPTED_BRANCHES))
+        lettered = held.withColumn("letter_match", terms.matches("tree_number", self._branches))
         return skew_join(lettered, flags, "descriptor", "left").fillna(False)

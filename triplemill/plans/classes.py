@@ -1,4 +1,7 @@
-"""Jobs about chemical classes: their hierarchy, their members and their literature."""
+"""Jobs about chemical classes: their hierarchy, their members and their literature.
+
+With ``active_by_value``, the counts take a descriptor as active however its flag spells one or true.
+"""
 
 from collections.abc import Sequence
 
@@ -12,26 +15,27 @@ from triplemill.sources.tables import RELEASED_GRAPHS, read_graph
 SEARCHES = (("rdfs:subClassOf", ontology.ROOT_CLASS, 3), ("meshv:broaderDescriptor", "term:D2", 2))
 
 
-def class_publication_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_publication_count(spark: SparkSession, data_dir: str, active_by_value: bool = False) -> DataFrame:
     """Per chemical class, the distinct accepted publications that discuss one of its compounds."""
-    return class_counts.publication_counts(read_graph(spark, data_dir))
+    return class_counts.publication_counts(read_graph(spark, data_dir), active_by_value)
 
 
 def class_publication_count_closure(
-    spark: SparkSession, data_dir: str, graphs: Sequence[str] = RELEASED_GRAPHS
+    spark: SparkSession, data_dir: str, graphs: Sequence[str] = RELEASED_GRAPHS, active_by_value: bool = False
 ) -> DataFrame:
     """That count over some named graphs, for the classes below the root that have 2 to 1000 members."""
-    return class_counts.mid_sized_publication_counts(read_graph(spark, data_dir).only(*graphs))
+    graph = read_graph(spark, data_dir).only(*graphs)
+    return class_counts.mid_sized_publication_counts(graph, active_by_value=active_by_value)
 
 
-def class_publication_count_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_publication_count_rollup(spark: SparkSession, data_dir: str, active_by_value: bool = False) -> DataFrame:
     """Accepted publications and their compounds, rolled up the class hierarchy to the root."""
-    return class_counts.rolled_up_counts(read_graph(spark, data_dir))
+    return class_counts.rolled_up_counts(read_graph(spark, data_dir), active_by_value=active_by_value)
 
 
-def approx_class_publication_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_class_publication_count(spark: SparkSession, data_dir: str, active_by_value: bool = False) -> DataFrame:
     """An estimate of the rolled-up publication count of every chemical class, from sketches."""
-    return class_counts.estimated_counts(read_graph(spark, data_dir))
+    return class_counts.estimated_counts(read_graph(spark, data_dir), active_by_value=active_by_value)
 
 
 def class_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
