@@ -83,11 +83,22 @@ def read_dumps(data_dir):
     return rows
 
 
-def loaded_quads(data_dir):
-    """The set of ``(source, s, p, o)`` that the manifest takes."""
+def manifest_at(data_dir, age):
+    """The manifest with each source in the release ``age`` steps before its latest, or else in its oldest."""
+    folders = sorted((time, path) for path, is_dir, time in table_rows(data_dir, "store_entries") if is_dir)
+    sources = []
+    for name, prefix, syntax in table_rows(data_dir, "source_manifest"):
+        database, _, stem = prefix.rsplit("/", 2)
+        releases = [path for _, path in folders if path.rpartition("/")[0] == database]
+        sources.append((name, f"{releases[-1 - age :][0]}/{stem}", syntax))
+    return sources
+
+
+def loaded_quads(data_dir, sources=None):
+    """The set of ``(source, s, p, o)`` that the manifest takes, or other ``sources``."""
     return {
         (name, *triple)
-        for name, prefix, wanted in table_rows(data_dir, "source_manifest")
+        for name, prefix, wanted in sources or table_rows(data_dir, "source_manifest")
         for syntax, path, _, outcome in read_dumps(data_dir)
         if syntax == wanted and path.startswith(prefix) and outcome != REJECTED
         for triple in outcome

@@ -1,8 +1,9 @@
 """The jobs over raw dumps, against the same dumps read without Spark."""
 
 import pytest
+from pyspark.errors import PySparkException
 
-from tests.naive_dumps import REJECTED, loaded_quads, loaded_triples, read_dumps
+from tests.naive_dumps import REJECTED, loaded_quads, loaded_triples, manifest_at, read_dumps
 from tests.naive_reasoner import Index, naive_closure
 from tests.support import (
     as_triple_table,
@@ -12,12 +13,13 @@ from tests.support import (
     run_sql,
     side_by_side,
     table_rows,
+    term,
     tuples,
     unlabelled,
     write_tables,
 )
 from triplemill import Graph
-from triplemill.analytics import provenance
+from triplemill.analytics import class_counts, provenance
 from triplemill.analytics.ontology import RESTRICTION_KINDS
 from triplemill.cli import JOBS
 from triplemill.namespaces import ON_PROPERTY, SUBCLASS_OF
@@ -37,6 +39,7 @@ def outputs(tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(spark, medium_data, outputs):
     names = [name for name, job in JOBS.items() if job.__module__ == dumps.__name__]
+    (outputs / "publish_latest_graph/graphs/inferred/test").mkdir(parents=True)
     return side_by_side(lambda name: bag(JOBS[name](spark, medium_data, str(outputs / name))), sorted(names))
 
 
@@ -92,6 +95,33 @@ def test_built_graphs(results, medium_data, outputs, job, takes):
     assert sum(file.read_bytes().count(b"\n") for file in (outputs / job / "graph.nt").glob("part-*")) == len(closure)
 
 
+def test_the_published_graph_is_built_from_the_latest_releases(results, medium_data):
+    sources = manifest_at(medium_data, 0)
+    quads, files = loaded_quads(medium_data, sources), {row[:2] for row in read_dumps(medium_data)}
+    published = len(naive_closure({quad[1:] for quad in quads}))
+    expected = [
+        (
+            name,
+            prefix.split("/")[4],
+            sum(syntax == wanted and path.startswith(prefix) for syntax, path in files),
+            sum(quad[0] == name for quad in quads),
+            "test",
+            published,
+        )
+        for name, prefix, wanted in sources
+    ]
+    assert results["publish_latest_graph"].result() == bag(expected)
+
+
+def test_release_impact_agrees_with_counting_each_side(spark, results, medium_data):
+    rows = results["release_impact"].result()
+    for column, age in ((1, 1), (2, 0)):
+        graph = Graph(frame_of(spark, [quad[1:] for quad in loaded_quads(medium_data, manifest_at(medium_data, age))]))
+        counts = tuples(class_counts.publication_counts(graph, active_by_value=True))
+        assert {row[0]: row[column] for row in rows if row[column]} == {term(f"chebi:{i}"): n for i, n in counts}
+    assert all(old + gained - lost == new for _, old, new, gained, lost in rows)
+
+
 def test_the_citation_graph_is_not_overwritten_unasked(spark, medium_data, tmp_path):
     with pytest.raises(FileExistsError):
         dumps.build_citation_graph(spark, medium_data, str(tmp_path))
@@ -145,10 +175,32 @@ def test_replacing_a_graph_leaves_the_others_alone(spark, tmp_path):
     table.write(frame_of(spark, [("<a:s>", "<a:p>", '"old"', name) for name in names], SCHEMAS["triples"]))
     for _ in range(2):
         table.replace_graph("a", frame_of(spark, [("<a:s>", "<a:p>", '"new"')] * 2))
-    table.replace_graph(names.pop(), frame_of(spark, []))
+    table.replace_graph(names.pop(), frame_of(spark, []), allow_empty=True)
     assert bag(table.read().select("g", "o")) == bag((name, '"new"' if name == "a" else '"old"') for name in names)
 
 
+def test_a_slip_or_a_failure_leaves_the_stored_graph_as_it_was(spark, tmp_path):
+    quads = [("<a:s>", "<a:p>", '"old"', name) for name in ("thesaurus", "reference")]
+    folder = write_tables(tmp_path, source_manifest=[("thesaurus", "/t", "ntriples")])
+    table = GraphTable(spark, f"{folder}/triples.parquet")
+    table.write(frame_of(spark, quads, SCHEMAS["triples"]))
+    with pytest.raises(ValueError, match="no source 'reference'"):
+        dumps.replace_named_graph(spark, folder, folder, "reference")
+    with pytest.raises(ValueError, match="allow_empty"):
+        dumps.replace_named_graph(spark, folder, folder)
+    failing = spark.range(8).selectExpr("string(id) s", "'p' p", "if(id < 7, 'o', raise_error('made-up failure')) o")
+    with pytest.raises(PySparkException, match="made-up failure"):
+        table.replace_graph("thesaurus", failing)
+    assert bag(table.read()) == bag(quads)
+
+
+def test_a_manifest_may_name_any_number_of_sources(spark, tmp_path):
+    sources = [(f"source{i}", f"/d/{i}/", "ntriples") for i in range(1500)]
+    lines = [(f"/d/{i}/dump", 1, "<a:s> <a:p> <a:o> .") for i in range(1600)]
+    load = load_sources(spark, write_tables(tmp_path, source_manifest=sources, ntriples_lines=lines))
+    assert bag(load.graph.triples.select("g")) == bag(source[:1] for source in sources)
+
+
 def test_sources_may_overlap_and_missing_ones_are_reported(spark, tmp_path):
     write_tables(
         tmp_path,

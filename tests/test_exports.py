@@ -1,3 +1,4 @@
+import os
 from collections import Counter
 
 import pytest
@@ -61,6 +62,50 @@ def test_ntriples_files_are_capped_and_never_overwritten_unasked(spark, tmp_path
         write_ntriples(triples, str(target))
 
 
+def test_a_cap_on_files_does_not_narrow_the_aggregate_before_the_write(spark, tmp_path):
+    distinct = as_if_large(spark).range(100).selectExpr("concat('<a:', id % 50, '>') AS s").distinct()
+    triples = distinct.selectExpr("s", "'<a:task>' AS p", "concat('<a:', spark_partition_id(), '>') AS o")
+    write_ntriples(triples, str(tmp_path / "graph"), max_files=1)
+    (text,) = texts_in(tmp_path / "graph").values()
+    assert len({read_line(line)[2] for line in text.splitlines()}) == 3
+
+
+def test_a_branch_is_extracted_into_the_latest_release(spark, tmp_path):
+    kept = triples_of(
+        """
+        pub:1 fabio:hasSubjectTerm term:Q
+        term:Q meshv:hasDescriptor term:D
+        term:D a meshv:TopicalDescriptor
+        term:D meshv:active "1"^^xsd:integer
+        term:D meshv:treeNumber "C01"
+        cid:1 cito:isDiscussedBy pub:1 pub:cited "C01"
+        cid:1 :next _:1
+        cito:isDiscussedBy rdfs:label "kept as a predicate"
+        pub:1 :cites pub:cited
+        """
+        + "\n".join(f"_:{i} :next _:{(i + 1) % 12}" for i in range(12))
+    )
+    left_out = triples_of(
+        """
+        cid:1 cito:isDiscussedBy pub:2 "other"
+        cid:2 cito:isDiscussedBy pub:2 pub:cited
+        pub:2 fabio:hasSubjectTerm term:E
+        term:E a meshv:TopicalDescriptor
+        term:E meshv:active "1"^^xsd:integer
+        term:E meshv:treeNumber "D01"
+        """
+    )
+    folder, store = write_tables(tmp_path, triples=2 * kept + left_out), tmp_path / "store"
+    with pytest.raises(FileNotFoundError, match="branch_C"):
+        exports.extract_branch_graph(spark, folder, str(store))
+    for name, time in (("newer", 2000), ("older", 1000)):
+        (store / "extracts/branch_C" / name).mkdir(parents=True)
+        os.utime(store / "extracts/branch_C" / name, (time, time))
+    assert bag(exports.extract_branch_graph(spark, folder, str(store))) == bag(kept)
+    assert [path.parent.name for path in store.rglob("graph.nt")] == ["newer"]
+    assert exports.extract_branch_graph(spark, folder, str(store), branch="Z", release="named").isEmpty()
+
+
 def test_each_turtle_file_stands_alone(spark, awkward_data, tmp_path):
     returned = exports.write_turtle(as_if_large(spark), awkward_data, str(tmp_path), "v1")
     files = texts_in(tmp_path / "exports/graph/v1/graph.ttl")

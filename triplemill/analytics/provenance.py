@@ -1,36 +1,62 @@
 """Where a loaded graph came from: what each source contributed, as a table and as RDF to publish beside it."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplemill.functions import terms
 from triplemill.graph import Graph
 from triplemill.namespaces import STANDARD_PREFIXES, XSD_INTEGER, expand
-from triplemill.sources.manifest import Load
-from triplemill.sources.tables import SCHEMAS
+from triplemill.operators.joins import union_all
+from triplemill.sources.manifest import Load, source_table
+from triplemill.sources.releases import Release
 
-# The vocabularies in which data sets are usually described: Dublin Core terms and VoID.
-PREFIXES = {**STANDARD_PREFIXES, "dcterms": "http://purl.org/dc/terms/", "void": "http://rdfs.org/ns/void#"}
+# The vocabularies in which data sets are usually described: Dublin Core terms, PROV and VoID.
+PREFIXES = {
+    **STANDARD_PREFIXES,
+    "dcterms": "http://purl.org/dc/terms/",
+    "prov": "http://www.w3.org/ns/prov#",
+    "void": "http://rdfs.org/ns/void#",
+}
 
 
 def source_contributions(load: Load) -> DataFrame:
     """Each source with its files, statements, rejected lines or files, and distinct triples; 0 if it has none."""
     files = load.records.groupBy("g", "file_path").agg(F.count("s").alias("stated"), F.count("reason").alias("bad"))
     tallies = files.groupBy(F.col("g").alias("source_name")).agg(
-        F.count("*").alias("file_count"), F.sum("stated").alias("statement_count"), F.sum("bad").alias("rejected_count")
+        F.count("*").alias("file_count"),
+        F.sum("stated").alias("statement_count"),
+        F.sum("bad").alias("rejected_count"),
+        F.count_if(F.col("bad") > 0).alias("bad_files"),
     )
     distinct = load.graph.triples.distinct().groupBy(F.col("g").alias("source_name"))
     triples = distinct.agg(F.count("*").alias("triple_count"))
-    sources = load.records.sparkSession.createDataFrame(load.sources, SCHEMAS["source_manifest"])
-    return sources.join(tallies, "source_name", "left").join(triples, "source_name", "left").fillna(0)
+    sources = source_table(load.records.sparkSession, load.sources)
+    report = sources.join(tallies, "source_name", "left").join(triples, "source_name", "left").fillna(0)
+    lines_or_files = F.expr("if(rdf_syntax = 'ntriples', rejected_count, bad_files)")
+    return report.withColumn("rejected_count", lines_or_files).drop("bad_files")
+
+
+def _text(value: Column | str) -> Column:
+    return F.format_string('"%s"', terms.escape(value))
+
+
+def _integer(value: Column | str) -> Column:
+    return F.format_string(f'"%d"^^{XSD_INTEGER}', value)
 
 
-def _text(name: str) -> Column:
-    return F.format_string('"%s"', terms.escape(name))
+def _node(label: str) -> Column:
+    return F.lit(f"_:{label}")
 
 
-def _integer(name: str) -> Column:
-    return F.format_string(f'"%d"^^{XSD_INTEGER}', name)
+def _source_node() -> Column:
+    return F.concat(_node("source"), F.md5("source_name"))
+
+
+def _statements(rows: DataFrame, subject: Column, properties: dict[str, Column]) -> DataFrame:
+    cells = [cell for name, value in properties.items() for cell in (F.lit(expand(name, PREFIXES)), value)]
+    return rows.select(subject.alias("s"), F.stack(F.lit(len(properties)), *cells).alias("p", "o"))
 
 
 def describe(contributions: DataFrame) -> Graph:
@@ -43,6 +69,50 @@ def describe(contributions: DataFrame) -> Graph:
         "void:documents": _integer("file_count"),
         "void:triples": _integer("triple_count"),
     }
-    cells = [cell for name, value in properties.items() for cell in (F.lit(expand(name, PREFIXES)), value)]
-    dataset = F.concat(F.lit("_:source"), F.md5("source_name")).alias("s")
-    return Graph(contributions.select(dataset, F.stack(F.lit(len(properties)), *cells).alias("p", "o")), PREFIXES)
+    return Graph(_statements(contributions, _source_node(), properties), PREFIXES)
+
+
+def describe_release(release: Release, triple_count: int, started_at: datetime, contributions: DataFrame) -> Graph:
+    """A published graph, the build that made it, and its sources, which also have a column ``release_used``."""
+    once = contributions.sparkSession.range(1, numPartitions=1)
+    dataset = {
+        "a": F.lit(expand("void:Dataset", PREFIXES)),
+        "dcterms:subject": _text(F.lit(release.category)),
+        "dcterms:title": _text(F.lit(release.database)),
+        "owl:versionInfo": _text(F.lit(release.name)),
+        "void:triples": _integer(F.lit(triple_count)),
+        "prov:wasGeneratedBy": _node("build"),
+    }
+    build = {"prov:startedAtTime": F.lit(f'"{started_at.isoformat()}"^^{expand("xsd:dateTime")}')}
+    usage = {"owl:versionInfo": _text("release_used"), "dcterms:isPartOf": _node("release")}
+    triples = union_all(
+        describe(contributions).triples,
+        _statements(contributions, _source_node(), usage),
+        _statements(once, _node("release"), dataset),
+        _statements(once, _node("build"), build),
+    )
+    return Graph(triples, PREFIXES)
+
+
+def release_report(triples: DataFrame) -> DataFrame:
+    """A row for each source in the triples of :func:`describe_release`."""
+
+    def value(name: str, column: str) -> Column:
+        return F.max(F.when(F.col("p") == expand(name, PREFIXES), terms.text("o"))).alias(column)
+
+    nodes = triples.groupBy("s").agg(
+        value("dcterms:title", "title"),
+        value("owl:versionInfo", "version"),
+        value("void:documents", "files"),
+        value("void:triples", "triples"),
+        F.max(F.when(F.col("p") == expand("dcterms:isPartOf", PREFIXES), F.col("o"))).alias("whole"),
+    )
+    wholes = nodes.selectExpr("s AS whole", "version AS output_release", "bigint(triples) AS published_count")
+    return nodes.join(wholes, "whole").selectExpr(
+        "title AS source_name",
+        "version AS release_used",
+        "bigint(files) AS file_count",
+        "bigint(triples) AS triple_count",
+        "output_release",
+        "published_count",
+    )

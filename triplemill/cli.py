@@ -45,6 +45,8 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--output", required=True, help="folder for graph.nt and quarantine; both are replaced")
     build.add_argument("--rules", choices=PROFILES, default=OWL_HORST.name)
     build.add_argument("--max-files", type=int, default=MAX_NTRIPLES_FILES)
+    build.add_argument("--latest", action="store_true", help="read each source's latest release, not the manifest's")
+    build.add_argument("--release", action="append", default=[], type=_assignment, metavar="SOURCE=RELEASE")
 
     run = commands.add_parser("run", parents=[shared], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
@@ -71,7 +73,8 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.namespaces:
         spark.conf.set(settings.NAMESPACES, options.namespaces)
     if options.command == "build":
-        dumps.build_inferred_graph(spark, options.input, options.output, options.rules, options.max_files)
+        releases = {"source_releases": dict(options.release), "latest": options.latest}
+        dumps.build_inferred_graph(spark, options.input, options.output, options.rules, options.max_files, **releases)
         return
     job = JOBS[options.job]
     result = job(spark, options.input, **_job_parameters(job, options.set))

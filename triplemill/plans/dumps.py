@@ -5,7 +5,9 @@ it. Invalid lines and files go to the table ``quarantine`` there. Graphs are ret
 written, with blank nodes unlabelled and ``n`` counting the triples behind each row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,8 @@ from triplemill.reasoning.reasoner import Reasoner
 from triplemill.sinks.tables import GraphTable
 from triplemill.sinks.text import MAX_NTRIPLES_FILES, write_first_column, write_ntriples
 from triplemill.sinks.turtle import write_turtle
-from triplemill.sources.manifest import DUMP_TABLES, DumpTables, load_sources, read_dumps
+from triplemill.sources import manifest
+from triplemill.sources.manifest import DUMP_TABLES, DumpTables, choose_releases, load_sources, open_dumps, read_dumps
 from triplemill.sources.ntriples import read_ntriples
 from triplemill.sources.records import quarantine, statements
 from triplemill.sources.releases import Release
@@ -30,6 +33,7 @@ from triplemill.sources.tables import read_graph
 CITATION_SOURCES = ("links", "citation_vocab", "biblio_vocab")
 HIERARCHY_SOURCES = ("ontology", "compound_types")
 SOURCES_NOT_REASONED_OVER = ("subject_terms",)
+NO_NAMED_RELEASES: Mapping[str, str] = MappingProxyType({})
 
 
 def _scan(spark: SparkSession, data_dir: str, syntax: str, output: str | None, keep_labels: bool = False) -> DataFrame:
@@ -85,18 +89,21 @@ def source_provenance(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def replace_named_graph(
-    spark: SparkSession, data_dir: str, output: str | None = None, source: str = "thesaurus"
+    spark: SparkSession, data_dir: str, output: str | None = None, source: str = "thesaurus", allow_empty: bool = False
 ) -> DataFrame:
     """Store the graph in ``output/triples.parquet``, swap one named graph for its dump, and size up the result.
 
     If ``output`` is the input folder, the table there is changed in place and only that one graph is written.
+    A ``source`` that the manifest lacks is an error, and so is one without triples unless ``allow_empty`` is set.
     """
+    if source not in (names := sorted(known.name for known in open_dumps(spark, data_dir).sources())):
+        raise ValueError(f"the manifest has no source {source!r}; it has {', '.join(names) or 'none'}")
     output = output or folders.new_scratch(spark, "replace")
     table = GraphTable(spark, f"{output}/triples.parquet")
     if not folders.is_same(spark, output, data_dir):
         table.write(read_graph(spark, data_dir).triples)
     load = load_sources(spark, data_dir, only=[source], quarantine_path=f"{output}/quarantine")
-    table.replace_graph(source, load.graph.triples)
+    table.replace_graph(source, load.graph.triples, allow_empty)
     return graph_sizes(table.read())
 
 
@@ -113,20 +120,65 @@ def build_inferred_graph(
     rules: str = OWL_HORST.name,
     max_files: int | None = MAX_NTRIPLES_FILES,
     without: Sequence[str] = SOURCES_NOT_REASONED_OVER,
+    source_releases: Mapping[str, str] = NO_NAMED_RELEASES,
+    latest: bool = False,
 ) -> DataFrame:
     """The main job: unite the sources, add all they entail and save the graph as N-Triples in ``output/graph.nt``.
 
-    ``rules`` is ``owl-horst`` or ``rdfs``. The sources named in ``without`` are not loaded.
+    ``rules`` is ``owl-horst`` or ``rdfs``. The sources named in ``without`` are not loaded. A source is read in
+    the release that ``source_releases`` names, else with ``latest`` in its database's latest, else in the manifest's.
     """
     if rules not in PROFILES:
         raise ValueError(f"rules must be one of {', '.join(PROFILES)}, not {rules!r}")
     if max_files is not None and max_files < 1:
         raise ValueError(f"max_files must be at least 1, not {max_files}")
     output = output or folders.new_scratch(spark, "inferred")
-    load = load_sources(spark, data_dir, without=without, quarantine_path=f"{output}/quarantine")
+    releases = choose_releases(open_dumps(spark, data_dir), source_releases, latest)
+    load = load_sources(spark, data_dir, without=without, quarantine_path=f"{output}/quarantine", releases=releases)
     return _save_closure(load.graph.triples, output, PROFILES[rules], max_files)
 
 
+def publish_latest_graph(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    release: str | None = None,
+    source_releases: Mapping[str, str] = NO_NAMED_RELEASES,
+    category: str = "graphs",
+    database: str = "inferred",
+) -> DataFrame:
+    """Build the entailed graph of all sources' latest releases, and publish it with a provenance record.
+
+    The graph goes to ``output/CATEGORY/DATABASE/RELEASE/graph.nt`` and the record, which is also returned, to the
+    same place under ``output/prov``. ``release`` and ``source_releases`` name other releases than the latest.
+    """
+    started_at = datetime.now(UTC)
+    target = Release.for_output(spark, output, category, database, release)
+    releases = choose_releases(open_dumps(spark, data_dir), source_releases, latest=True)
+    load = load_sources(spark, data_dir, quarantine_path=target.path("quarantine"), releases=releases)
+    write_ntriples(Reasoner(load.graph.triples).closure(), target.path("graph.nt"), overwrite=True)
+
+    used = spark.createDataFrame(list(releases.items()), "source_name string, release_used string")
+    contributions = stage(provenance.source_contributions(load).join(used, "source_name"), "contributions").frame
+    published = spark.read.text(target.path("graph.nt")).count()
+    record = Release(f"{target.root}/prov", category, database, target.name).path("provenance.ttl")
+    write_turtle(provenance.describe_release(target, published, started_at, contributions), record)
+    return provenance.release_report(statements(manifest.read_rdf(spark, record, "turtle", keep_labels=True)))
+
+
+def release_impact(
+    spark: SparkSession, data_dir: str, output: str | None = None, active_by_value: bool = True
+) -> DataFrame:
+    """The accepted publications that each chemical class gains and loses from the previous releases to the latest."""
+    dumps = open_dumps(spark, data_dir)
+    sources = dumps.sources()
+    newest = dumps.newest_releases({source.database for source in sources}, 2) if sources else {}
+    sides = {"old": -1, "new": 0}
+    both = [s.in_release(newest[s.database][i])._replace(name=side) for s in sources for side, i in sides.items()]
+    graph = manifest.load(dumps, both, f"{output or folders.new_scratch(spark, 'impact')}/quarantine").graph
+    return class_counts.publication_changes(*map(graph.only, sides), active_by_value)
+
+
 def build_citation_graph(
     spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
 ) -> DataFrame:
@@ -148,12 +200,19 @@ def dumps_to_class_levels(
 
 
 def dumps_to_class_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, release: str = "current"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    release: str | None = None,
+    active_by_value: bool = False,
 ) -> DataFrame:
-    """Count publications per class straight from the dumps, and publish the counts in the store at ``output``."""
-    target = Release(output or folders.new_scratch(spark, "store"), "results", "class_counts", release)
+    """Count publications per class straight from the dumps, and publish the counts in the store at ``output``.
+
+    They go into the ``release`` that is named, or else into the latest one of ``results/class_counts``.
+    """
+    target = Release.latest_or_first(spark, output, "results", "class_counts", release)
     load = load_sources(spark, data_dir, quarantine_path=target.path("quarantine"))
-    counts = class_counts.publication_counts(load.graph)
+    counts = class_counts.publication_counts(load.graph, active_by_value)
     write_first_column(counts.select(F.concat_ws("\t", *counts.columns)), target.path("counts.tsv"))
     return spark.read.text(target.path("counts.tsv")).select(
         F.substring_index("value", "\t", 1).alias("class_id"),

@@ -1,12 +1,13 @@
 """Jobs that export the graph or a result, and return what they wrote as it reads back.
 
-``output`` is the root of a release store, by default a new scratch folder. A rerun replaces the earlier export.
+``output`` is the root of a release store, by default a new scratch folder. An export goes into the ``release``
+that is named, or else into the latest one of its database, and replaces an earlier export there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplemill import folders
+from triplemill.analytics.extracts import branch_triples
 from triplemill.analytics.profile import up_to_blank_labels
 from triplemill.graph import TRIPLE
 from triplemill.sinks import rdfxml, text, turtle
@@ -17,42 +18,56 @@ from triplemill.sources.releases import Release
 from triplemill.sources.tables import read_graph
 
 
-def _export_path(spark: SparkSession, root: str | None, database: str, release: str, name: str) -> str:
-    return Release(root or folders.new_scratch(spark, "store"), "exports", database, release).path(name)
+def _release(spark: SparkSession, root: str | None, database: str, name: str | None) -> Release:
+    return Release.latest_or_first(spark, root, "exports", database, name)
 
 
 def write_ntriples(
-    spark: SparkSession, data_dir: str, output: str | None = None, release: str = "current", overwrite: bool = True
+    spark: SparkSession, data_dir: str, output: str | None = None, release: str | None = None, overwrite: bool = True
 ) -> DataFrame:
     """The whole graph as at most 64 N-Triples files. Without ``overwrite``, an earlier export is an error."""
-    path = _export_path(spark, output, "graph", release, "graph.nt")
+    path = _release(spark, output, "graph", release).path("graph.nt")
     text.write_ntriples(read_graph(spark, data_dir).distinct_triples(), path, overwrite)
     return statements(read_ntriples(spark, path, keep_labels=True, numbered=False)).select(TRIPLE)
 
 
-def write_turtle(spark: SparkSession, data_dir: str, output: str | None = None, release: str = "current") -> DataFrame:
+def write_turtle(
+    spark: SparkSession, data_dir: str, output: str | None = None, release: str | None = None
+) -> DataFrame:
     """The whole graph as Turtle."""
-    path = _export_path(spark, output, "graph", release, "graph.ttl")
+    path = _release(spark, output, "graph", release).path("graph.ttl")
     turtle.write_turtle(read_graph(spark, data_dir), path)
     return statements(read_rdf(spark, path, "turtle", keep_labels=True)).select(TRIPLE)
 
 
 def write_rdfxml(
-    spark: SparkSession, data_dir: str, output: str | None = None, release: str = "current", source: str = "ontology"
+    spark: SparkSession, data_dir: str, output: str | None = None, release: str | None = None, source: str = "ontology"
 ) -> DataFrame:
     """One named graph as RDF/XML. Triples that the syntax cannot express go to the table ``left_out`` beside it."""
-    output = output or folders.new_scratch(spark, "store")
-    path = _export_path(spark, output, source, release, f"{source}.owl")
+    target = _release(spark, output, source, release)
+    path = target.path(f"{source}.owl")
     left_out = rdfxml.write_rdfxml(read_graph(spark, data_dir).only(source).triples, path)
-    left_out.write.mode("overwrite").parquet(_export_path(spark, output, source, release, "left_out"))
+    left_out.write.mode("overwrite").parquet(target.path("left_out"))
     return up_to_blank_labels(statements(read_rdf(spark, path, "rdfxml")))
 
 
+def extract_branch_graph(
+    spark: SparkSession, data_dir: str, output: str | None = None, release: str | None = None, branch: str = "C"
+) -> DataFrame:
+    """A self-contained N-Triples graph of one thesaurus branch: its publications, their compounds and descriptions.
+
+    It goes into the database ``extracts/branch_C``, or that of the letter given. C stands for diseases.
+    """
+    path = Release.for_output(spark, output, "extracts", f"branch_{branch}", release).path("graph.nt")
+    text.write_ntriples(branch_triples(read_graph(spark, data_dir), branch), path, overwrite=True)
+    return statements(read_ntriples(spark, path, keep_labels=True, numbered=False)).select(TRIPLE)
+
+
 def write_result_text(
-    spark: SparkSession, data_dir: str, output: str | None = None, release: str = "current"
+    spark: SparkSession, data_dir: str, output: str | None = None, release: str | None = None
 ) -> DataFrame:
     """The publication of every link as a line of text; returns each line with how often it was written."""
-    path = _export_path(spark, output, "links", release, "publications.txt")
+    path = _release(spark, output, "links", release).path("publications.txt")
     solutions = read_graph(spark, data_dir).match(("?compound", "cito:isDiscussedBy", "?publication"))
     text.write_first_column(solutions.select("publication", "compound"), path)
     return spark.read.text(path).groupBy(F.col("value").alias("line_text")).agg(F.count("*").alias("n"))

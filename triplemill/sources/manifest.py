@@ -4,21 +4,24 @@ A source's syntax comes from the manifest, never from a file's extension: dumps
 """
 
 import logging
-from collections.abc import Collection, Sequence
+import re
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplemill import folders, settings
 from triplemill.graph import TRIPLE, Graph
-from triplemill.operators.joins import union_all
-from triplemill.operators.staging import stage, use_all_cores
+from triplemill.operators.joins import skew_join, union_all
+from triplemill.operators.staging import by_predicate, stage, use_all_cores
 from triplemill.sources import ntriples
 from triplemill.sources.documents import parse_documents, read_documents
 from triplemill.sources.rdfxml import RDFXML
 from triplemill.sources.records import RECORD_SCHEMA, quarantine, statements
+from triplemill.sources.releases import STORE_ROOT, list_folder, newest_release_names
 from triplemill.sources.tables import SCHEMAS, read_table
 from triplemill.sources.turtle import TURTLE
 
@@ -27,9 +30,10 @@ logger = logging.getLogger(__name__)
 DUMP_TABLES = {"ntriples": "ntriples_lines", "turtle": "turtle_files", "rdfxml": "rdfxml_files"}
 MANIFEST_FILE = "manifest.csv"
 
-# A manifest is configuration: its rows become filters of the scans, so there is a limit to their number.
-MAX_SOURCES = 1000
+# A scan is filtered by at most this many path prefixes; more are shortened until they fall together.
+_MAX_SCAN_PREFIXES = 32
 
+_RELEASE_PATH = re.compile(f"(?P<database>{STORE_ROOT}/[^/]+/[^/]+|.+)/[^/]+/(?P<stem>.*)")
 _DOCUMENT_SYNTAXES = {"turtle": TURTLE, "rdfxml": RDFXML}
 
 
@@ -40,6 +44,26 @@ class Source(NamedTuple):
     path_prefix: str
     syntax: str
 
+    def _located(self) -> re.Match:
+        if not (found := _RELEASE_PATH.fullmatch(self.path_prefix)):
+            raise ValueError(f"the path prefix of {self.name} is not of the form DATABASE/RELEASE/STEM")
+        return found
+
+    @property
+    def database(self) -> str:
+        return self._located()["database"]
+
+    def in_release(self, release: str) -> "Source":
+        """The same files in another release of their database."""
+        return self._replace(path_prefix=f"{self.database}/{release}/{self._located()['stem']}")
+
+
+def source_table(spark: SparkSession, sources: Sequence[Source]) -> DataFrame:
+    """Sources as rows of a manifest."""
+    names = ("source_name", "path_prefix", "rdf_syntax")
+    columns = {name: pa.array([source[i] for source in sources], pa.string()) for i, name in enumerate(names)}
+    return spark.createDataFrame(pa.table(columns))
+
 
 def read_rdf(
     spark: SparkSession, path: str, syntax: str, keep_labels: bool = False, numbered: bool = False
@@ -56,16 +80,22 @@ def read_rdf(
 
 
 def _sources_of(manifest: DataFrame) -> list[Source]:
-    rows = manifest.select("source_name", "path_prefix", "rdf_syntax").take(MAX_SOURCES + 1)
-    sources = [Source(*row) for row in rows]
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"a manifest may name at most {MAX_SOURCES} sources")
+    sources = [Source(*row) for row in manifest.select("source_name", "path_prefix", "rdf_syntax").collect()]
     for source in sources:
         if None in source or source.syntax not in DUMP_TABLES:
             raise ValueError(f"{source} needs a name, a path prefix and one of the syntaxes {', '.join(DUMP_TABLES)}")
     return sources
 
 
+def _covering(prefixes: Collection[str]) -> set[str]:
+    """A few prefixes of which every given one starts with some."""
+    covering = set(prefixes)
+    while len(covering) > _MAX_SCAN_PREFIXES:
+        length = max(map(len, covering)) - 1
+        covering = {prefix[:length] for prefix in covering}
+    return covering
+
+
 @dataclass(frozen=True)
 class DumpTables:
     """Dumps that were landed as tables of lines and of whole documents, beside the table ``source_manifest``."""
@@ -76,10 +106,14 @@ class DumpTables:
     def sources(self) -> list[Source]:
         return _sources_of(read_table(self.spark, self.root, "source_manifest"))
 
+    def newest_releases(self, databases: Collection[str], count: int) -> dict[str, list[str]]:
+        """The last releases of each database, latest first, according to the table ``store_entries``."""
+        return newest_release_names(read_table(self.spark, self.root, "store_entries"), databases, count)
+
     def parse(self, syntax: str, path_prefixes: Sequence[str] = ("",), keep_labels: bool = False) -> DataFrame:
         """The records of the files of one syntax. The prefixes are pushed down to the scan."""
         is_wanted = F.lit(False)
-        for prefix in path_prefixes:
+        for prefix in sorted(_covering(path_prefixes)):
             is_wanted |= F.col("file_path").startswith(prefix)
         rows = read_table(self.spark, self.root, DUMP_TABLES[syntax]).where(is_wanted)
         if syntax == "ntriples":
@@ -91,9 +125,12 @@ class DumpTables:
         frames = []
         for syntax in DUMP_TABLES:
             if sharing := [source for source in sources if source.syntax == syntax]:
-                takers = [F.when(F.col("file_path").startswith(prefix), name) for name, prefix, _ in sharing]
-                records = self.parse(syntax, [source.path_prefix for source in sharing])
-                frames.append(records.withColumn("g", F.explode(F.array(takers))).where("g IS NOT NULL"))
+                prefixes = [source.path_prefix for source in sharing]
+                starts = (f"left(file_path, {length})" for length in sorted(set(map(len, prefixes))))
+                start = F.expr(f"explode(array_distinct(array({', '.join(starts)})))")
+                takers = source_table(self.spark, sharing).selectExpr("path_prefix", "source_name AS g")
+                records = self.parse(syntax, prefixes).withColumn("path_prefix", start)
+                frames.append(skew_join(records, takers, "path_prefix").drop("path_prefix"))
         return frames
 
 
@@ -108,9 +145,18 @@ class DumpFiles:
         path = f"{self.root}/{MANIFEST_FILE}"
         return _sources_of(self.spark.read.csv(path, SCHEMAS["source_manifest"], header=True, enforceSchema=False))
 
+    def _inside(self, path: str) -> str:
+        return f"{self.root}/{path.lstrip('/')}"
+
+    def newest_releases(self, databases: Collection[str], count: int) -> dict[str, list[str]]:
+        """The last releases of each database, latest first, according to the times of their folders."""
+        paths = {self._inside(database) for database in databases}
+        names = newest_release_names(union_all(*(list_folder(self.spark, path) for path in paths)), paths, count)
+        return {database: names[self._inside(database)] for database in databases}
+
     def records(self, sources: Sequence[Source]) -> list[DataFrame]:
         """Records with their source ``g``."""
-        patterns = {source: f"{self.root}/{source.path_prefix.lstrip('/')}*" for source in sources}
+        patterns = {source: f"{self._inside(source.path_prefix)}*" for source in sources}
         return [
             read_rdf(self.spark, pattern, source.syntax).withColumn("g", F.lit(source.name))
             for source, pattern in patterns.items()
@@ -134,6 +180,16 @@ def open_dumps(spark: SparkSession, root: str) -> DumpTables | DumpFiles:
     raise FileNotFoundError(f"{root} holds neither source_manifest.parquet nor {MANIFEST_FILE}")
 
 
+def choose_releases(dumps: DumpTables | DumpFiles, named: Mapping[str, str], latest: bool) -> dict[str, str]:
+    """The release of each source that has a ``named`` one, and with ``latest`` the latest one of each other source."""
+    sources = dumps.sources()
+    if unknown := sorted(set(named) - {source.name for source in sources}):
+        raise ValueError(f"the manifest has no source {', '.join(unknown)}")
+    others = [source for source in sources if latest and source.name not in named]
+    newest = dumps.newest_releases({source.database for source in others}, 1) if others else {}
+    return {**named, **{source.name: newest[source.database][0] for source in others}}
+
+
 @dataclass(frozen=True)
 class Load:
     """The outcome of a load: ``graph`` is the bag union of the sources, each as its own named graph.
@@ -154,16 +210,25 @@ def load_sources(
     only: Collection[str] | None = None,
     without: Collection[str] = (),
     quarantine_path: str | None = None,
+    releases: Mapping[str, str] | None = None,
 ) -> Load:
-    """Parse the manifest's sources once, set invalid lines and files aside and report sources that have no files."""
-    dumps = open_dumps(settings.tune(spark), root)
+    """:func:`load` some of the manifest's sources. ``releases`` maps sources to another release than the manifest's."""
+    dumps, releases = open_dumps(spark, root), releases or {}
     sources = [s for s in dumps.sources() if s.name not in without and (only is None or s.name in only)]
+    if unknown := sorted(set(only or ()) - {source.name for source in sources}):
+        logger.warning("the manifest under %s lacks the sources %s", root, ", ".join(unknown))
+    return load(dumps, [s.in_release(releases[s.name]) if s.name in releases else s for s in sources], quarantine_path)
+
+
+def load(dumps: DumpTables | DumpFiles, sources: list[Source], quarantine_path: str | None = None) -> Load:
+    """Parse sources once, set invalid lines and files aside and report sources that have no files."""
+    spark = dumps.spark
     frames = dumps.records(sources) or [spark.createDataFrame([], f"{RECORD_SCHEMA}, g string")]
-    records = stage(union_all(*frames), "records", found="collect_set(g)", rejected="count(reason)")
+    records = stage(by_predicate(union_all(*frames)), "records", found="collect_set(g)", rejected="count(reason)")
 
-    missing = sorted({*(source.name for source in sources), *(only or ())} - set(records.measures["found"]))
+    missing = sorted({source.name for source in sources} - set(records.measures["found"]))
     if missing:
-        logger.warning("no files under %s for the sources %s", root, ", ".join(missing))
+        logger.warning("no files under %s for the sources %s", dumps.root, ", ".join(missing))
     quarantine_path = quarantine_path or folders.new_scratch(spark, "quarantine")
     rejected = quarantine(records.frame, quarantine_path)
     logger.info("%d invalid lines and files are set aside in %s", records.measures["rejected"], quarantine_path)

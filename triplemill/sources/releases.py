@@ -7,7 +7,7 @@ last, and on a tie the one with the greatest name; a date or a version in the na
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from triplemill import folders
 from triplemill.operators.joins import skew_join, tiled_join
+from triplemill.operators.ranking import top_per_group
 
 STORE_ROOT = "/rdf"
+FIRST_RELEASE = "current"
+TRIAL_RELEASE = "test"
 
 
 def list_folder(spark: SparkSession, folder: str, depth: int = 1) -> DataFrame:
@@ -52,6 +55,18 @@ def latest_releases(entries: DataFrame, root: str = STORE_ROOT) -> DataFrame:
     return latest.fillna({"release_count": 0})
 
 
+def newest_release_names(entries: DataFrame, databases: Collection[str], count: int) -> dict[str, list[str]]:
+    """The last ``count`` releases of each of some databases, latest first. It is an error if one has none."""
+    releases = _with_parent(entries.where("is_dir")).where(F.col("parent").isin(*databases))
+    newest = top_per_group(releases, "parent", [F.desc("modified_at"), F.desc("name")], count)
+    names = {database: [] for database in databases}
+    for _, database, name in sorted(newest.select("place", "parent", "name").collect()):
+        names[database].append(name)
+    if lacking := sorted(database for database in names if not names[database]):
+        raise FileNotFoundError(f"there is no release in the database {', '.join(lacking)}")
+    return names
+
+
 def resolve_requests(requests: DataFrame, entries: DataFrame, root: str = STORE_ROOT) -> DataFrame:
     """Give each request the release it names, or else its database's latest, and tell whether that exists."""
     located = requests.withColumn("db_path", F.concat_ws("/", F.lit(root), "category", "db_name"))
@@ -95,6 +110,25 @@ class Release:
             name = latest["release_name"]
         return cls(root, category, database, name)
 
+    @classmethod
+    def for_output(
+        cls, spark: SparkSession, root: str | None, category: str, database: str, name: str | None = None
+    ) -> Release:
+        """Where a job writes: as :meth:`find`, or without a ``root`` into a trial release of a new scratch store."""
+        if root is None:
+            return cls(folders.new_scratch(spark, "store"), category, database, name or TRIAL_RELEASE)
+        return cls.find(spark, root, category, database, name)
+
+    @classmethod
+    def latest_or_first(
+        cls, spark: SparkSession, root: str | None, category: str, database: str, name: str | None = None
+    ) -> Release:
+        """As :meth:`for_output`, but a database without releases is given a first one."""
+        try:
+            return cls.for_output(spark, root, category, database, name)
+        except FileNotFoundError:
+            return cls(root, category, database, FIRST_RELEASE)
+
     def path(self, *inside: str) -> str:
         """The path of the release folder, or of something inside it."""
         return "/".join([self.root.rstrip("/"), self.category, self.database, self.name, *inside])
