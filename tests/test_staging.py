@@ -3,8 +3,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support import session_with
-from triplemill import folders, settings
-from triplemill.operators.staging import stage, together
+from triplemill import folders
+from triplemill.operators.staging import keeps_only_result, stage, together
+from triplemill.plans import classes
+from triplemill.sources.manifest import load_sources
 
 
 def test_a_staged_table_lies_in_the_checkpoint_folder_and_is_measured(spark):
@@ -36,10 +38,27 @@ def test_the_checkpoint_setting_of_the_session_comes_first(spark, tmp_path):
     assert stage(session.range(1), "one").paths[0].startswith(str(tmp_path))
 
 
-def test_tuning_keeps_what_the_caller_has_set(spark):
-    chosen, unset, *_ = settings.ADAPTIVE_DEFAULTS
-    session = settings.tune(session_with(spark, {chosen: "3m"}))
-    assert (session.conf.get(chosen), session.conf.get(unset)) == ("3m", settings.ADAPTIVE_DEFAULTS[unset])
+def test_jobs_leave_the_session_as_they_found_it(spark, odd_data):
+    session = spark.newSession()
+    before = session.conf.getAll
+    classes.class_publication_count(session, odd_data).collect()
+    load_sources(session, odd_data)
+    assert session.conf.getAll == before
+
+
+def test_a_tidy_step_hands_its_result_to_the_enclosing_scope_and_deletes_the_rest(spark):
+    made = []
+
+    @keeps_only_result
+    def step(frame):
+        made.append(stage(frame, "intermediate"))
+        return stage(made[0].frame, "result")
+
+    with folders.scratch_scope(spark):
+        result = step(spark.range(3))
+        assert result.frame.count() == 3
+        assert not folders.exists(spark, made[0].paths[0])
+    assert not folders.exists(spark, result.paths[0])
 
 
 def test_other_folders_are_never_removed(spark, tmp_path):

@@ -3,15 +3,17 @@
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from typing import NamedTuple
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 _RUN_FOLDER = f"triplemill-{uuid.uuid4().hex}"
-_scratch_folders: set[str] = set()
+# Each scratch folder of this process, with the call that deletes it.
+_scratch_folders: dict[str, Callable[[], object]] = {}
 _scope: ContextVar[set[str]] = ContextVar("scratch_scope")
 
 
@@ -77,9 +79,13 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def new_scratch(spark: SparkSession, label: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``. Whatever is written there outlives any executor."""
+    """Name a new folder under ``spark.checkpoint.dir``. What is written there outlives any executor.
+
+    It is deleted at the end of the enclosing :func:`scratch_scope`, or else when this process ends.
+    """
     folder = f"{_shared_root(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
-    _scratch_folders.add(folder)
+    file_system, location = _locate(spark, folder)
+    _scratch_folders[folder] = lambda: file_system.delete(location, True)
     _scope.get(set()).add(folder)
     return folder
 
@@ -88,9 +94,15 @@ def remove_scratch(spark: SparkSession, folder: str) -> None:
     """Delete a folder that :func:`new_scratch` handed out in this process; any other path is refused."""
     if folder not in _scratch_folders:
         raise ValueError(f"{folder} is not a scratch folder of this run")
-    file_system, location = _locate(spark, folder)
-    file_system.delete(location, True)
-    _scratch_folders.discard(folder)
+    _scratch_folders.pop(folder)()
+
+
+@atexit.register
+def _remove_remaining_scratch() -> None:
+    # Nothing can be done if the JVM has gone first.
+    with suppress(Py4JError, ConnectionError):
+        while _scratch_folders:
+            _scratch_folders.popitem()[1]()
 
 
 @contextmanager
@@ -106,5 +118,5 @@ def scratch_scope(spark: SparkSession) -> Iterator[set[str]]:
     finally:
         _scope.reset(token)
         _scope.get(set()).update(made & spared)
-        for folder in (made - spared) & _scratch_folders:
+        for folder in (made - spared) & set(_scratch_folders):
             remove_scratch(spark, folder)

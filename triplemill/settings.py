@@ -10,6 +10,7 @@ NAMESPACES = "spark.triplemill.namespaces"
 BROADCAST_BYTES = "spark.triplemill.broadcastBytes"
 TILE_ROWS = "spark.triplemill.tileRows"
 BLOCK_BYTES = "spark.triplemill.blockBytes"
+MERGE_BATCHES = "spark.triplemill.mergeBatches"
 
 # Options that have to be known when Spark starts.
 STARTUP_DEFAULTS = {
@@ -25,30 +26,11 @@ STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Options of adaptive execution. Terms compress so well that a megabyte of shuffle is about 100,000 rows; with
-# Spark's own limits, a task would get tens of millions before a hot key is split. No result depends on these.
-ADAPTIVE_DEFAULTS = {
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1m",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
-}
-
-
-def tune(spark: SparkSession) -> SparkSession:
-    """Set those of the ``ADAPTIVE_DEFAULTS`` that neither the cluster nor the caller has set."""
-    for name, value in ADAPTIVE_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
-
 
 def build_session(app_name: str = "triplemill", options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or fetch a session with the defaults above, plus the given Spark options."""
+    """Start or fetch a session with the defaults above, plus the given Spark options. No job sets any option."""
     builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_DEFAULTS, **(options or {})})
-    return tune(builder.getOrCreate())
+    return builder.getOrCreate()
 
 
 def prefixes(spark: SparkSession) -> Mapping[str, str]:
@@ -74,6 +56,11 @@ def block_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_BYTES, str(4 << 20)))
 
 
+def merge_batches(spark: SparkSession) -> int:
+    """How many batches of a maintained table, or how many earlier merges, are merged into one."""
+    return max(2, int(spark.conf.get(MERGE_BATCHES, "8")))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps whose input is small but whose work is not."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
