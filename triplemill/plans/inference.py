@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from triplemill import folders
 from triplemill.analytics import class_counts
 from triplemill.graph import TRIPLE
-from triplemill.reasoning import identity, single_rules
+from triplemill.reasoning import identity, proofs, single_rules
 from triplemill.reasoning.profiles import RDFS
 from triplemill.reasoning.reasoner import Reasoner
 from triplemill.reasoning.stored import InferredGraph
@@ -23,10 +23,15 @@ def infer_rdfs(spark: SparkSession, data_dir: str) -> DataFrame:
     return Reasoner(read_graph(spark, data_dir).triples, RDFS).closure()
 
 
-def class_publication_count_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_publication_count_inferred(spark: SparkSession, data_dir: str, active_by_value: bool = False) -> DataFrame:
     """Publications per chemical class after reasoning, so that inherited types, inverse links and aliases count."""
     graph = read_graph(spark, data_dir)
-    return class_counts.publication_counts(graph.with_triples(Reasoner(graph.triples).triples()))
+    return class_counts.publication_counts(graph.with_triples(Reasoner(graph.triples).triples()), active_by_value)
+
+
+def explain_entailments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entailed triple with a rule and premises that yield it, so that it can be traced to stated triples."""
+    return proofs.explain(read_graph(spark, data_dir).triples)
 
 
 def extend_inferred_graph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

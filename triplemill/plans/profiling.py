@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triplemill.analytics import ontology, profile
+from triplemill.analytics import consistency, ontology, profile
 from triplemill.sources.tables import RELEASED_GRAPHS, read_graph, read_table
 
 
@@ -41,3 +41,8 @@ def decode_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def expand_prefixed_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ontology's cross-references as full IRIs."""
     return ontology.expand_cross_references(read_graph(spark, data_dir), read_table(spark, data_dir, "prefix_map"))
+
+
+def validate_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stated triples with a misplaced literal, a conflicting value, or an undescribed or deprecated object."""
+    return consistency.problems(read_graph(spark, data_dir))
