@@ -119,7 +119,7 @@ FROM owned
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 20-word windows that occur earlier, and a digest of the other words."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents"))
-    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
