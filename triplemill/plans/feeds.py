@@ -26,9 +26,12 @@ def stream_merge_triples(spark: SparkSession, data_dir: str, output: str | None
     return tables.catch_up(stream_table(spark, data_dir, "triple_feed"))
 
 
-def stream_class_publication_count(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_class_publication_count(
+    spark: SparkSession, data_dir: str, output: str | None = None, active_by_value: bool = False
+) -> DataFrame:
     """Keep the publication count per chemical class current while links, types and subject terms arrive."""
-    tables = ClassCounts(spark, output or folders.new_scratch(spark, "class-counts"), read_graph(spark, data_dir))
+    output = output or folders.new_scratch(spark, "class-counts")
+    tables = ClassCounts(spark, output, read_graph(spark, data_dir), active_by_value)
     return tables.catch_up(stream_table(spark, data_dir, "triple_feed"))
 
 

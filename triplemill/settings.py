@@ -10,6 +10,7 @@ NAMESPACES = "spark.triplemill.namespaces"
 BROADCAST_BYTES = "spark.triplemill.broadcastBytes"
 TILE_ROWS = "spark.triplemill.tileRows"
 BLOCK_BYTES = "spark.triplemill.blockBytes"
+BUCKET_BYTES = "spark.triplemill.bucketBytes"
 MERGE_BATCHES = "spark.triplemill.mergeBatches"
 
 # Options that have to be known when Spark starts.
@@ -56,6 +57,11 @@ def block_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_BYTES, str(4 << 20)))
 
 
+def bucket_bytes(spark: SparkSession) -> int:
+    """The uncompressed size that a key bucket of a maintained table should not exceed."""
+    return int(spark.conf.get(BUCKET_BYTES, str(16 << 20)))
+
+
 def merge_batches(spark: SparkSession) -> int:
     """How many batches of a maintained table, or how many earlier merges, are merged into one."""
     return max(2, int(spark.conf.get(MERGE_BATCHES, "8")))

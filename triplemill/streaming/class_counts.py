@@ -4,74 +4,79 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplemill.analytics import class_counts, literature
-from triplemill.analytics.thesaurus import THESAURUS_PROPERTIES, TOPICAL, Thesaurus
-from triplemill.functions import terms
-from triplemill.graph import TRIPLE, Graph
-from triplemill.namespaces import RDF_TYPE
+from triplemill.analytics.thesaurus import Thesaurus, thesaurus_triples
+from triplemill.graph import Graph
 from triplemill.operators.joins import matching, semi_join, skew_join, union_all, unseen
 from triplemill.operators.staging import Staged, stage
 from triplemill.sinks.tables import BatchTable, KeyedTable
 from triplemill.streaming.maintained import BASE_BATCH, MaintainedTables
 
-_PROPERTIES = ("cito:isDiscussedBy", "fabio:hasSubjectTerm", *THESAURUS_PROPERTIES)
 _PAIR = ["class_term", "publication"]
 
 
-def _pairs(graph: Graph, accepted_links: DataFrame) -> DataFrame:
-    return skew_join(accepted_links, class_counts.compound_classes(graph), "compound").select(_PAIR).distinct()
-
-
 class ClassCounts(MaintainedTables):
     """The counts of :func:`triplemill.analytics.class_counts.publication_counts`, maintained incrementally.
 
     Triples are only ever added, so a pair of a class and a publication that counts once counts for good. A batch
-    looks again at just the publications that its triples bear on, and adds their pairs that are not counted yet.
+    looks up just the publications that its triples bear on, and adds their pairs that are not counted yet. The
+    thesaurus is resolved again only if the batch adds to it, and headings are scanned only for newly accepted terms.
     """
 
-    def __init__(self, spark: SparkSession, path: str, stored: Graph):
+    def __init__(self, spark: SparkSession, path: str, stored: Graph, active_by_value: bool = False):
         """``stored`` is the graph to start from; it is read only when the tables are first made."""
+
+        def table(name: str, columns: list[str], key_width: int = 1) -> BatchTable:
+            schema = ", ".join(f"{column} string" for column in columns)
+            return BatchTable(spark, f"{path}/{name}", schema, tuple(columns[:key_width]))
+
         super().__init__(spark, path)
-        self._stored = stored
-        self.facts = BatchTable(spark, f"{path}/facts", "s string, p string, o string")
-        self.terms = BatchTable(spark, f"{path}/accepted_terms", "subject_term string")
-        self.pairs = BatchTable(spark, f"{path}/pairs", "class_term string, publication string")
+        self._stored, self._active_by_value = stored, active_by_value
+        self.thesaurus = table("thesaurus", ["s", "p", "o"])
+        self.terms = table("accepted_terms", ["subject_term"])
+        self.headings = table("headings", ["publication", "subject_term"])
+        self.links_to = table("links_by_publication", ["publication", "compound"])
+        self.links_from = table("links_by_compound", ["compound", "publication"])
+        self.types = table("types", ["compound", "class_term"])
+        self.pairs = table("pairs", _PAIR, key_width=2)
         self.counts = KeyedTable(spark, f"{path}/counts", "class_term string, publication_count long", ("class_term",))
         if not self.counts.has(BASE_BATCH):
             self.apply(stored.triples, BASE_BATCH)
 
-    def _relevant(self, triples: DataFrame) -> DataFrame:
-        graph = self._stored
-        is_telling_type = terms.in_namespace("o", graph.prefixes["chebi"]) | (F.col("o") == graph.term(TOPICAL))
-        is_relevant = F.col("p").isin(*map(graph.term, _PROPERTIES)) | (F.col("p") == RDF_TYPE) & is_telling_type
-        return triples.where(is_relevant).select(TRIPLE)
+    def _record(self, news: Graph, batch: int) -> None:
+        self.headings.write(batch, literature.subject_headings(news))
+        self.links_to.write(batch, literature.discussions(news))
+        self.links_from.write(batch, literature.discussions(news))
+        self.types.write(batch, class_counts.compound_classes(news))
+        self.thesaurus.write(batch, thesaurus_triples(news))
+        new_terms = self.terms.read(batch).limit(0)
+        if not self.thesaurus.batch(batch).isEmpty():
+            thesaurus = Thesaurus(news.with_triples(self.thesaurus.read(batch + 1)), self._active_by_value)
+            new_terms = unseen(stage(thesaurus.accepted_terms(), "accepted"), self.terms.read(batch), "subject_term")
+        self.terms.write(batch, new_terms)
 
-    def _affected_publications(self, graph: Graph, batch: int) -> Staged:
-        delivered, new_terms = stage(self.facts.batch(batch), "delivered"), stage(self.terms.batch(batch), "new-terms")
-        news = graph.with_triples(delivered.frame)
-        affected = union_all(
-            literature.discussions(news),
-            literature.subject_headings(news),
-            matching(literature.discussions(graph), delivered, "compound", news.stated("a", "compound")),
-            matching(literature.subject_headings(graph), new_terms, "subject_term"),
-        )
-        return stage(affected.select("publication").distinct(), "affected")
+    def _affected_publications(self, batch: int) -> Staged:
+        typed, new_terms = stage(self.types.batch(batch), "typed"), stage(self.terms.batch(batch), "new-terms")
+        affected = [self.links_to.batch(batch), self.headings.batch(batch), self.links_from.look_up(typed, batch)]
+        if new_terms.rows:
+            affected.append(matching(self.headings.read(batch), new_terms, "subject_term"))
+        return stage(union_all(*affected).select("publication").distinct(), "affected")
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        self.facts.write(batch, self._relevant(rows))
-        graph = self._stored.with_triples(self.facts.read(batch + 1))
-        accepted = stage(Thesaurus(graph).accepted_terms(), "accepted-terms")
-        self.terms.write(batch, unseen(accepted, self.terms.read(batch), "subject_term"))
-        headings = matching(literature.subject_headings(graph), accepted, "subject_term")
+    def _first_pairs(self) -> DataFrame:
+        accepted = semi_join(self.headings.batch(BASE_BATCH), self.terms.batch(BASE_BATCH), "subject_term")
+        links = semi_join(self.links_to.batch(BASE_BATCH), accepted, "publication")
+        return skew_join(links, self.types.batch(BASE_BATCH), "compound").select(_PAIR).distinct()
 
-        if batch == BASE_BATCH:
-            self.pairs.write(batch, _pairs(graph, semi_join(literature.discussions(graph), headings, "publication")))
-        else:
-            affected = self._affected_publications(graph, batch)
-            now_accepted = matching(headings, affected, "publication").select("publication").distinct()
-            links = stage(matching(literature.discussions(graph), affected, "publication", now_accepted), "links")
-            typed = graph.with_triples(matching(graph.triples, links, "s", links.frame.selectExpr("compound AS s")))
-            self.pairs.write(batch, unseen(stage(_pairs(typed, links.frame), "pairs"), self.pairs.read(batch), _PAIR))
+    def _new_pairs(self, batch: int) -> DataFrame:
+        headings = stage(self.headings.look_up(self._affected_publications(batch), batch + 1), "headings")
+        accepted = stage(semi_join(headings.frame, self.terms.near(headings.frame, batch + 1), "subject_term"), "valid")
+        links = stage(self.links_to.look_up(accepted, batch + 1).drop("batch").distinct(), "links")
+        types = self.types.look_up(links, batch + 1).drop("batch").distinct()
+        pairs = stage(skew_join(links.frame, types, "compound").select(_PAIR).distinct(), "pairs")
+        return unseen(pairs, self.pairs.near(pairs.frame, batch), _PAIR)
 
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self._record(self._stored.with_triples(rows), batch)
+        self.pairs.write(batch, self._first_pairs() if batch == BASE_BATCH else self._new_pairs(batch))
         gains = self.pairs.batch(batch).groupBy("class_term").agg(F.count("*").alias("publication_count"))
         self.counts.upsert(batch, gains, publication_count=F.sum("publication_count"))
 

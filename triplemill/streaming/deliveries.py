@@ -14,9 +14,10 @@ from triplemill.streaming.maintained import BASE_BATCH, MaintainedTables
 _MICROSECONDS_PER_DAY = 86_400_000_000
 
 
-def _first_deliveries(messages: DataFrame, seen: BatchTable, batch: int) -> DataFrame:
-    """The messages that no earlier batch had. Copies of a message are equal in every column."""
-    new = stage(unseen(stage(messages.distinct(), "messages"), seen.read(batch), "feed_id"), "new-messages")
+def _first_seen(rows: DataFrame, seen: BatchTable, batch: int) -> DataFrame:
+    """The rows whose key no earlier batch had, which are also recorded. Rows of one key are equal in every column."""
+    offered = stage(rows.distinct(), "offered")
+    new = stage(unseen(offered, seen.near(offered.frame, batch), list(seen.keys)), "first-seen")
     seen.write(batch, new.frame)
     return new.frame
 
@@ -27,7 +28,7 @@ class MergedGraph(MaintainedTables):
     def __init__(self, spark: SparkSession, path: str, stored: DataFrame):
         """``stored`` are the triples to start from; they are read only when the tables are first made."""
         super().__init__(spark, path)
-        self.messages = BatchTable(spark, f"{path}/messages", "feed_id long")
+        self.messages = BatchTable(spark, f"{path}/messages", "feed_id long", ("feed_id",))
         self.graph = KeyedTable(
             spark,
             f"{path}/graph",
@@ -40,7 +41,7 @@ class MergedGraph(MaintainedTables):
             self.graph.write(BASE_BATCH, union_all(self.graph.read(BASE_BATCH), base))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        changes = _first_deliveries(rows, self.messages, batch).selectExpr(
+        changes = _first_seen(rows, self.messages, batch).selectExpr(
             *TRIPLE,
             "1L AS message_count",
             "arrived_at AS first_arrived_at",
@@ -77,7 +78,8 @@ class DailyLinks(MaintainedTables):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         day = "link_day date, compound string"
-        self.messages = BatchTable(spark, f"{path}/messages", f"feed_id long, {day}, publication string")
+        self.messages = BatchTable(spark, f"{path}/messages", "feed_id long", ("feed_id",))
+        self.links = BatchTable(spark, f"{path}/links", f"{day}, publication string", (*self._DAY, "publication"))
         counts = ", ".join(f"{name} long" for name in self._COUNTS)
         self.counts = KeyedTable(spark, f"{path}/counts", f"{day}, {counts}", keys=self._DAY)
 
@@ -92,9 +94,8 @@ class DailyLinks(MaintainedTables):
             "o AS publication",
             f"unix_micros(arrived_at) - {moment} > {_MICROSECONDS_PER_DAY} AS is_late",
         )
-        new = _first_deliveries(links, self.messages, batch)
-        link = [*self._DAY, "publication"]
-        first_links = unseen(stage(new.select(link).distinct(), "links"), self.messages.read(batch), link)
+        new = _first_seen(links, self.messages, batch)
+        first_links = _first_seen(new.select(self.links.columns), self.links, batch)
         changes = union_all(
             first_links.selectExpr(*self._DAY, "1L AS publication_count"),
             new.selectExpr(*self._DAY, "1L AS message_count", "bigint(is_late) AS late_count"),

@@ -3,47 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from triplemill.graph import Graph
-from triplemill.operators.joins import matching, skew_join, union_all
+from triplemill.operators.joins import skew_join, union_all
 from triplemill.operators.paths import closure_gain, compose, transitive_closure
-from triplemill.operators.staging import stage
+from triplemill.operators.staging import Staged, stage
 from triplemill.sinks.tables import BatchTable
 from triplemill.streaming.maintained import BASE_BATCH, MaintainedTables
 
 
-def _with_inherited(types: DataFrame, superclasses: DataFrame) -> DataFrame:
-    return union_all(types, compose(types, superclasses))
-
-
 class NewMemberships(MaintainedTables):
     """Appends each membership, stated or inherited, that the stored graph did not have.
 
     Only stated types and the closed hierarchy are kept. The far larger table of all memberships is never built:
-    a batch works out the earlier memberships of just the terms that it gives a class.
+    a batch works out the earlier memberships of just the terms that it gives a class. Only a batch that extends the
+    hierarchy scans the tables.
     """
 
     def __init__(self, spark: SparkSession, path: str, stored: Graph):
         """``stored`` is the graph to start from; it is read only when the tables are first made."""
         super().__init__(spark, path)
-        self.types = BatchTable(spark, f"{path}/types", "s string, o string")
-        self.superclasses = BatchTable(spark, f"{path}/superclasses", "s string, o string")
+        self.types = BatchTable(spark, f"{path}/types", "s string, o string", ("s",))
+        self.superclasses = BatchTable(spark, f"{path}/superclasses", "s string, o string", ("s",))
         self.gained = BatchTable(spark, f"{path}/memberships", "member string, class_term string")
         if not self.superclasses.has(BASE_BATCH):
             self.types.write(BASE_BATCH, stored.stated("a"))
             self.superclasses.write(BASE_BATCH, transitive_closure(stored.stated("rdfs:subClassOf")).frame)
 
+    def _with_inherited(self, types: Staged, before: int) -> DataFrame:
+        superclasses = self.superclasses.look_up(types, before, types.frame.selectExpr("o AS s"))
+        return union_all(types.frame, compose(types.frame, stage(superclasses, "superclasses")))
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        delivered = Graph(rows)
-        old_types, old_pairs = (table.read(batch).drop("batch") for table in (self.types, self.superclasses))
-        self.types.write(batch, delivered.edges("a"))
-        new_pairs = closure_gain(old_pairs, delivered.stated("rdfs:subClassOf"))
+        types, new_pairs = (stage(Graph(rows).edges(name), "delivered") for name in ("a", "rdfs:subClassOf"))
+        self.types.write(batch, types.frame)
+        if new_pairs.rows:
+            new_pairs = closure_gain(self.superclasses.read(batch).drop("batch"), new_pairs.frame)
         self.superclasses.write(batch, new_pairs.frame)
 
-        offered = union_all(
-            _with_inherited(self.types.batch(batch), union_all(old_pairs, new_pairs.frame)),
-            compose(old_types, new_pairs.side()),
-        )
+        offered = self._with_inherited(types, batch + 1)
+        if new_pairs.rows:
+            offered = union_all(offered, compose(self.types.read(batch), new_pairs))
         candidates = stage(offered.distinct(), "candidates")
-        earlier = _with_inherited(matching(old_types, candidates, "s").distinct(), old_pairs)
+        old_types = stage(self.types.look_up(candidates, batch).drop("batch").distinct(), "earlier-types")
+        earlier = self._with_inherited(old_types, batch)
         gained = skew_join(candidates.frame, earlier, ["s", "o"], "left_anti")
         self.gained.write(batch, gained.toDF("member", "class_term"))
 
