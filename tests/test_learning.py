@@ -105,8 +105,8 @@ def test_pairs_right_at_the_threshold_are_found_among_hub_topics(spark, sizes):
 
 
 def test_common_topics_alone_make_no_candidates(spark):
-    topics = "explode(array('a', 'b', 'c', 'd', concat('twins', id div 2), concat('x', id), concat('y', id), string(id)))"
-    sets = spark.range(2000).selectExpr("id", "8L AS size", f"{topics} AS descriptor")
+    topics = "array('a', 'b', 'c', 'd', concat('twins', id div 2), concat('x', id), concat('y', id), string(id))"
+    sets = spark.range(2000).selectExpr("id", "8L AS size", f"explode({topics}) AS descriptor")
     assert similarity._candidates(sets, 0.5).count() <= 1000
 
 

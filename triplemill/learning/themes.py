@@ -14,15 +14,17 @@ MAX_CENTRE_BYTES = 1 << 30
 
 def cluster_compounds(topics: DataFrame, clusters: int = 12, iterations: int = 15, seed: int = 0) -> DataFrame:
     """Give each compound of the distinct ``(compound, descriptor)`` its ``topic_count`` and a ``cluster_id``."""
-    listed = aggregate_by(topics, "compound", F.expr("count(*) AS topic_count"), F.expr("collect_set(descriptor) AS own"))
+    own = F.collect_set("descriptor").alias("own")
+    listed = aggregate_by(topics, "compound", F.count("*").alias("topic_count"), own)
     features = topics.select("descriptor").distinct().count()
     if not features:
         return listed.selectExpr("compound", "topic_count", "0 AS cluster_id")
     if 8 * clusters * features > MAX_CENTRE_BYTES:
         raise ValueError(f"the centres of {clusters} themes over {features} topics are too large to give to every task")
     profiles = stage(listed, "topic-lists")
-    indexer = CountVectorizer(vocabSize=features, binary=True, inputCol="own", outputCol="indicator").fit(profiles.frame)
-    normalised = Normalizer(inputCol="indicator", outputCol="features").transform(indexer.transform(profiles.frame))
+    indexer = CountVectorizer(vocabSize=features, binary=True, inputCol="own", outputCol="indicator")
+    indexed = indexer.fit(profiles.frame).transform(profiles.frame)
+    normalised = Normalizer(inputCol="indicator", outputCol="features").transform(indexed)
     vectors = stage(normalised.select("compound", "topic_count", "features"), "topic-vectors")
     profiles.drop()
     # The block solver fails if there are fewer distinct vectors than clusters.
