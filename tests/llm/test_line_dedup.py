@@ -73,9 +73,8 @@ def test_very_long_lines_repeated_rows_tied_ids_and_null_ids(spark):
 
 
 def test_a_hot_template_yields_one_candidate_for_each_line(spark):
-    lines = spark.range(3000).selectExpr(
-        "id AS doc_order", "0 AS text_hash", "0 AS line_no", "binary(concat('seen ', id, ' times in a b c d e')) AS text"
-    )
+    text = "binary(concat('seen ', id, ' times in a b c d e')) AS text"
+    lines = spark.range(3000).selectExpr("id AS doc_order", "0 AS text_hash", "0 AS line_no", text)
     assert line_dedup._candidates(lines, Likeness()).rows == 2999
 
 

@@ -35,7 +35,7 @@ def message(number, content):
 def write_unigram_model(path, scores, kind=1):
     """A model file written by hand: an unknown piece, and pieces of one kind with the given scores."""
     entries = [("<unk>", 0, 2), *((piece, score, kind) for piece, score in scores.items())]
-    pieces = (message(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in entries)
+    pieces = (message(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, own) for text, score, own in entries)
     path.write_bytes(b"".join(message(1, piece) for piece in pieces) + message(3, message(1, b"identity")))
     return str(path)
 
@@ -65,7 +65,8 @@ def test_bpe_ids_equal_those_of_the_published_tokenizer(spark, model, processor)
 def test_unigram_ids_equal_those_of_the_published_tokenizer(spark, tmp_path):
     draw = random.Random(1)
     pieces = sorted({*"▁abé", *("".join(draw.choices("▁abé", k=draw.randrange(2, 5))) for _ in range(60))})
-    path = write_unigram_model(tmp_path / "unigram.model", {piece: -draw.randrange(512, 4096) / 512 for piece in pieces})
+    scores = {piece: -draw.randrange(512, 4096) / 512 for piece in pieces}
+    path = write_unigram_model(tmp_path / "unigram.model", scores)
     texts = ["".join(draw.choices("aabbéé  ?雨", k=draw.randrange(40))) for _ in range(300)]
     found = by_id(encode(numbered(spark, texts), load_model(path)))
     assert [found[i]["ids"] for i in range(len(texts))] == SentencePieceProcessor(model_file=path).encode(texts)

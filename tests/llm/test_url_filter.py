@@ -28,6 +28,7 @@ def untrained(spark):
 
 
 def test_hosts_paths_and_the_longest_rule(spark, untrained):
+    long_path = "/de/" + "x" * 200_000
     cases = {
         "https://WWW.Example.NET/en/a?b#c": ("www.example.net", "/en/a", "example.net/en/", "allow"),
         "https://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
@@ -35,7 +36,7 @@ def test_hosts_paths_and_the_longest_rule(spark, untrained):
         "x://net/": ("net", "/", "net/", "block"),
         "https://example.net?to=http://a.org/fr/": ("example.net", "", None, "allow"),
         "https://É.botnet/a\nb#/c": ("É.botnet", "/a\nb", None, "allow"),
-        "https://a.example.com/de/" + "x" * 200_000: ("a.example.com", "/de/" + "x" * 200_000, "example.com/de/", "block"),
+        f"https://a.example.com{long_path}": ("a.example.com", long_path, "example.com/de/", "block"),
         "example.net/de/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),

@@ -103,7 +103,8 @@ def test_a_damaged_archive_is_salvaged_and_its_gap_is_logged(spark, tmp_path, ca
     hit = next(entry for entry in salvage(BytesIO(data), len(data)) if entry.headers["page-id"] == "2")
     data[hit.offset + 50] ^= 0xFF
     file.write_bytes(data)
-    assert tuples(warc.read_warc(spark, str(file)).gaps.drop("path")) == [(hit.offset, hit.length, "corrupt gzip member")]
+    _, gaps = warc.read_warc(spark, str(file))
+    assert tuples(gaps.drop("path")) == [(hit.offset, hit.length, "corrupt gzip member")]
     assert f"{hit.length} bytes are quarantined in 1 gaps" in caplog.text
     digest = base64.b32encode(hashlib.sha1(b"other").digest()).decode()
     expected = [(1, None, None, "revisit", None), (3, 5, digest, "response", None)]

@@ -1,10 +1,9 @@
 """Gradient-boosted trees for a yes-or-no label, trained with DataFrame aggregates and compiled to one expression.
 
 Each level of each tree takes one aggregate, which sums gradients by node, feature and quantile bin. Only those sums
-reach the Spark driver, and their number does not depend on the data.
+are collected, and their number does not depend on the data.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field

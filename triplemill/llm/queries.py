@@ -108,8 +108,9 @@ WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 owned AS (SELECT *, sha1(payload) AS hex, max(page_id) OVER (PARTITION BY payload) AS response FROM payloads)
 SELECT page_id, strlen(payload) AS payload_bytes,
     array_to_string([
-        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ((('0x' || substr(hex, 1 + i // 4 * 5, 5))::INT >> (15 - i % 4 * 5)) & 31)]
-        FOR i IN range(32)
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+            1 + ((('0x' || substr(hex, 1 + i // 4 * 5, 5))::INT >> (15 - i % 4 * 5)) & 31)
+        ] FOR i IN range(32)
     ], '') AS payload_digest,
     if(page_id = response, 'response', 'revisit') AS record_type, nullif(response, page_id) AS refers_to
 FROM owned

@@ -163,8 +163,8 @@ def read_warc(spark: SparkSession, path: str, *columns: Column | str, stream: bo
     record = F.when(F.col("error").isNull(), F.struct(*(columns or ["*"])))
     entries = scan_warc(spark, path, stream).select(record.alias("record"), gap.alias("gap"))
     staged = stage(entries, "warc-entries", gaps="count(gap)", lost="sum(gap.length)")
-    if staged.measures["gaps"]:
-        logger.warning("%s: %d bytes are quarantined in %d gaps", path, staged.measures["lost"], staged.measures["gaps"])
+    if gaps := staged.measures["gaps"]:
+        logger.warning("%s: %d bytes are quarantined in %d gaps", path, staged.measures["lost"], gaps)
     return Salvaged(*(staged.frame.where(f"{part} IS NOT NULL").select(f"{part}.*") for part in ("record", "gap")))
 
 
