@@ -46,7 +46,10 @@ def text_portions(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows again, in batches of about ``limit`` bytes of the column ``text``."""
     for batch in batches:
-        yield from (batch[part] for part in text_portions(batch["text"], limit))
+        for part in text_portions(batch["text"], limit):
+            yield batch[part]
+            # Workers are reused, and Arrow's allocator would keep the most that any task ever needed.
+            pa.default_memory_pool().release_unused()
 
 
 def concatenated(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

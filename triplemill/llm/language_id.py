@@ -29,6 +29,7 @@ MAX_BITS_PER_BYTE = 8.0
 
 # The context at the start of a text is that of the start of a paragraph.
 _PADDING = ord("\n")
+_GRAMS_AT_ONCE = 1 << 20
 
 
 def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -36,8 +37,8 @@ def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray
     data, bounds = concatenated(texts)
     padded = np.insert(data, np.repeat(bounds[:-1], order), _PADDING)
     padded_starts = bounds[:-1] + order * np.arange(len(texts))
-    for first in range(0, len(padded) - order, SLICE_BYTES):
-        window = padded[first : first + SLICE_BYTES + order]
+    for first in range(0, len(padded) - order, _GRAMS_AT_ONCE):
+        window = padded[first : first + _GRAMS_AT_ONCE + order]
         grams = np.zeros(len(window) - order, np.int64)
         for shift in range(order + 1):
             grams <<= 8

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.llm.batches import SLICE_BYTES, Words, look_up, offsets, owners, ranges, slices, text_portions
+from triplemill.llm.batches import Words, look_up, offsets, owners, ranges, slices, text_portions
 from triplemill.operators.staging import Staged, stage
 
 _OVERSAMPLING = 8
@@ -49,7 +49,7 @@ def document_frequencies(docs: DataFrame) -> Staged:
     """Rows ``(term, documents)`` over all documents. The measure ``documents``, like the null term, counts them all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 2 * SLICE_BYTES):
+        for batch in slices(batches):
             terms = split_terms(batch["text"])
             pairs = np.sort(owners(np.diff(terms.bounds)) << 32 | terms.codes)
             counts = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] & 0xFFFFFFFF, minlength=len(terms.vocabulary))

@@ -18,11 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplemill.llm.batches import SLICE_BYTES, concatenated, cut, offsets, ranges, slices
+from triplemill.llm.batches import concatenated, cut, offsets, slices, text_portions
 from triplemill.llm.piece_model import SPACE_MARK, PieceModel
 from triplemill.llm.suffix_array import SEPARATOR, Patterns
 
-_MEMO_SLOTS = 2_097_143
+_MEMO_SLOTS = 1_048_573
+# A lattice takes over a hundred bytes for each byte of its words.
+_LATTICE_BYTES = 256 << 10
 
 
 class _Encoder:
@@ -100,7 +102,8 @@ class _Encoder:
         starts_word[bounds] = True
         word_bounds = np.flatnonzero(starts_word)
         words = cut(data, word_bounds).dictionary_encode()
-        by_word = self._encode_words(words.dictionary).take(words.indices)
+        parts = text_portions(words.dictionary, _LATTICE_BYTES) or [slice(0)]
+        by_word = pa.concat_arrays([self._encode_words(words.dictionary[part]) for part in parts]).take(words.indices)
         by_text = by_word.offsets.take(np.searchsorted(word_bounds, bounds))
         return pa.ListArray.from_arrays(by_text, by_word.values, mask=texts.is_null())
 
@@ -129,7 +132,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(model)
-        for batch in slices(batches, 2 * SLICE_BYTES):
+        for batch in slices(batches):
             ids = encoder.encode(batch["text"])
             round_trips = pc.equal(_decode(model, ids), batch["text"].cast(pa.binary()))
             columns = [batch["doc_id"], ids, ids.value_lengths().cast(pa.int64()), round_trips]
