@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, docs_of, numbered, prose, text_of
 from tests.support import bag
@@ -78,6 +79,11 @@ def test_a_hot_template_yields_one_candidate_for_each_line(spark):
     assert line_dedup._candidates(lines, Likeness()).rows == 2999
 
 
+def test_long_lines_of_one_word_whose_variants_are_all_equal(spark):
+    found = dedup_lines(numbered(spark, ["la " * 100_001, "la " * 100_000, "la " * 50_000 + "di " + "la " * 50_000]))
+    assert bag(found.select("doc_id", F.inline("removed"))) == bag([(1, 0, 0, 0, 1), (2, 0, 0, 0, 1)])
+
+
 def test_no_documents(spark):
     assert dedup_lines(docs_of(spark, [])).count() == 0
 

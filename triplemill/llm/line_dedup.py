@@ -7,13 +7,13 @@ verified, and the earliest line stays. Three steps keep this linear in the corpu
 - Equal lines are collapsed to their earliest before anything else.
 - Lines within ``k`` edits share one of ``k + 1`` segments. A line that shares none with any other line can match no
   variant, so its variants are not spelled out. That spares most of the corpus.
-- Lines that reach one variant by deleting at the same places are within ``k`` edits of exactly the same partners
-  through it. Only the earliest of them is offered as a partner, so a large group never yields all its pairs.
+- Variants are joined together with the places of their deletions, such that all lines under one key are within
+  ``k`` edits of whoever asks for it. Only the earliest of them is offered, so a group never yields all its pairs.
 
 :mod:`triplemill.llm.documents` says what *earlier* means, also for nulls, ties and repeated rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain, combinations, islice
 from typing import Literal
@@ -181,15 +181,33 @@ def _variants(lines: DataFrame, likeness: Likeness) -> DataFrame:
     return lines.mapInArrow(expand, f"{KEY_SCHEMA}, line_no int, variant long{gap_fields}")
 
 
+def _meeting_keys(edits: int, choices: Callable[[int], Iterable[tuple[int, int]]]) -> Column:
+    """Rows ``(deletions, common)``: how many units the earlier line deleted, and gaps that both lines must have.
+
+    For a variant with some number of ``gaps``, ``choices`` gives each ``deletions`` and the size of ``common``.
+    """
+    keys = [
+        f"if(size(gaps) = {own}, struct({deletions} AS deletions, array({picked})::array<long> AS common), NULL)"
+        for own in range(edits + 1)
+        for deletions, size in choices(own)
+        for picked in map(", ".join, combinations((f"gaps[{i}]" for i in range(own)), size))
+    ]
+    return F.expr(f"inline(array_compact(array({', '.join(keys)})))")
+
+
 @keeps_only_result
 def _candidates(lines: DataFrame, likeness: Likeness) -> Staged:
-    """Pairs of a ``place`` and an earlier ``source`` whose lines have a variant in common."""
+    """Pairs of a ``place`` and an earlier ``source`` whose lines have a variant in common.
+
+    Lines that deleted ``p`` and ``q`` units for it are within the bound if ``p + q - max_edits`` gaps coincide.
+    """
+    edits, key = likeness.max_edits, ["variant", "deletions", "common"]
     shared = rows_with_shared(stage(_variants(lines, likeness), "variants").frame, "variant")
-    gaps = F.array_remove(F.array(*(f"gap_{number}" for number in range(likeness.max_edits))), -1)
+    gaps = F.array_remove(F.array(*(f"gap_{number}" for number in range(edits))), -1)
     members = stage(shared.select("variant", _place(), gaps.alias("gaps")), "neighbours").frame
-    partners = members.groupBy("variant", F.col("gaps").alias("source_gaps")).agg(F.min("place").alias("source"))
-    is_near = F.size(F.array_union("gaps", "source_gaps")) <= likeness.max_edits
-    pairs = skew_join(members, partners, "variant").where((F.col("source") < F.col("place")) & is_near)
+    offers = members.select("*", _meeting_keys(edits, lambda q: ((q, size) for size in range(q + 1))))
+    asks = members.select("*", _meeting_keys(edits, lambda p: ((q, max(p + q - edits, 0)) for q in range(edits + 1))))
+    pairs = skew_join(asks, offers.groupBy(key).agg(F.min("place").alias("source")), key).where("source < place")
     return stage(pairs.select("place", "source").distinct(), "line-pairs")
 
 
