@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from triplemill.analytics import literature, ontology
 from triplemill.functions import terms
-from triplemill.graph import TRIPLE, Alternative, Graph, Sequence
+from triplemill.graph import TRIPLE, Graph
 from triplemill.operators.joins import matching, semi_join, skew_join, union_all
 from triplemill.operators.keys import aggregate_by
-from triplemill.operators.staging import stage
+from triplemill.operators.staging import concurrently, stage
 
 # 2^14 registers give a standard error below 1 %; sketches of small sets stay small and exact.
 SKETCH_PRECISION = 14
 
 # From how many subject headings a preview starts, in its attempts before it takes on the whole graph.
 PREVIEW_PROBES = (200, 50_000)
+_PREVIEW_ROWS_PER_TASK = 100_000
 
 
 def is_chemical_class(graph: Graph) -> Column:
@@ -59,10 +60,14 @@ def mid_sized_publication_counts(
 
     A member is whatever reaches the class by one or more type links; subclasses pass nothing on.
     """
-    typed = ontology.type_paths_below(graph, root)
+    typed, links = concurrently(
+        graph.triples.sparkSession,
+        lambda: ontology.type_paths_below(graph, root),
+        lambda: stage(literature.accepted_discussions(graph, active_by_value), "accepted-links").frame,
+    )
     members = stage(typed.selectExpr("member AS compound", "class_term", "min_steps = 1 AS is_direct"), "members").frame
     selected = semi_join(members, ontology.mid_sized_classes(members, least, most), "class_term")
-    counts = _count_publications(selected, literature.accepted_discussions(graph, active_by_value))
+    counts = _count_publications(selected, links)
     return counts.select("class_term", class_id(graph), "publication_count").orderBy("class_id", "class_term")
 
 
@@ -71,10 +76,13 @@ def rolled_up_counts(graph: Graph, root: str = ontology.ROOT_CLASS, active_by_va
 
     Both are first tied to stated classes only. They are lifted to the ancestors after their last large shuffle.
     """
-    types = ontology.stated_types(graph, "compound").distinct()
-    cited = skew_join(literature.accepted_discussions(graph, active_by_value), types, "compound")
+    hierarchy, links = concurrently(
+        graph.triples.sparkSession,
+        lambda: ontology.class_hierarchy(graph),
+        lambda: stage(literature.accepted_discussions(graph, active_by_value), "accepted-links").frame,
+    )
+    cited = skew_join(links, ontology.stated_types(graph, "compound").distinct(), "compound")
     counted = cited.selectExpr("class_term", "stack(2, publication, true, compound, false) AS (term, is_publication)")
-    hierarchy = ontology.class_hierarchy(graph)
     lifted = hierarchy.lift(counted, "class_term", hierarchy.subtree(graph.term(root)))
     return lifted.groupBy("class_term").agg(
         F.count_if("is_publication").alias("publication_count"),
@@ -127,7 +135,8 @@ def _around(graph: Graph, headings: list[Row]) -> Graph:
     adjacent = adjacent.join(F.broadcast(start.selectExpr("explode(array(s, o)) AS end")), "end", "left_semi")
     inner = stage(union_all(start, adjacent.drop("end")), "preview-links")
     outer = matching(stating("a", "meshv:treeNumber"), inner, "s", inner.frame.selectExpr("explode(array(s, o)) AS s"))
-    return graph.with_triples(stage(union_all(inner.frame, outer), "preview-graph").frame)
+    near = stage(union_all(inner.frame, outer), "preview-graph")
+    return graph.with_triples(near.frame.coalesce(near.rows // _PREVIEW_ROWS_PER_TASK + 1))
 
 
 def preview(graph: Graph, rows: int = 10, probes: tuple[int, ...] = PREVIEW_PROBES) -> DataFrame:
@@ -145,12 +154,16 @@ def preview(graph: Graph, rows: int = 10, probes: tuple[int, ...] = PREVIEW_PROB
 
 
 def _solutions(graph: Graph) -> DataFrame:
-    to_tree_number = Alternative("meshv:treeNumber", Sequence("meshv:hasDescriptor", "meshv:treeNumber"))
-    solutions = graph.match(
+    routes = union_all(
+        graph.match(("?subject_term", "meshv:treeNumber", "?tree_number")),
+        graph.match(("?subject_term", "meshv:hasDescriptor", "?_held"), ("?_held", "meshv:treeNumber", "?tree_number")),
+    )
+    subjects = graph.match(
         ("?_compound", "a", "?class_term"),
         ("?_compound", "cito:isDiscussedBy", "?_publication"),
-        ("?_publication", Sequence("fabio:hasSubjectTerm", to_tree_number), "?tree_number"),
-    ).where(is_chemical_class(graph))
+        ("?_publication", "fabio:hasSubjectTerm", "?subject_term"),
+    )
+    solutions = skew_join(subjects.where(is_chemical_class(graph)), routes, "subject_term")
     return solutions.select(terms.iri_text("class_term").alias("class_iri"), "tree_number")
 
 

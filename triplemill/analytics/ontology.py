@@ -12,7 +12,7 @@ from triplemill.namespaces import ALL_VALUES_FROM, HAS_VALUE, ON_PROPERTY, SOME_
 from triplemill.operators import paths
 from triplemill.operators.hierarchy import Hierarchy
 from triplemill.operators.joins import semi_join, skew_join, union_all
-from triplemill.operators.staging import stage
+from triplemill.operators.staging import concurrently, stage
 
 # The class "chemical entity", from which the chemical ontology descends.
 ROOT_CLASS = "chebi:24431"
@@ -101,9 +101,13 @@ def type_paths(graph: Graph) -> DataFrame:
 
 def type_paths_below(graph: Graph, root: str = ROOT_CLASS) -> DataFrame:
     """The rows of :func:`type_paths` whose class is an IRI below ``root``. No other type link is shuffled."""
-    below = paths.distances_to(graph.stated("rdfs:subClassOf"), graph.term(root))
+    below, inner = concurrently(
+        graph.triples.sparkSession,
+        lambda: paths.distances_to(graph.stated("rdfs:subClassOf"), graph.term(root)),
+        lambda: paths.inner_closure(graph.stated("a")),
+    )
     classes = replace(below, frame=below.frame.where(terms.is_iri("s")).selectExpr("s AS o"))
-    return paths.closure_with_leaves(graph.stated("a"), classes).toDF("member", "class_term", "min_steps")
+    return paths.closure_with_leaves(graph.stated("a"), inner, classes).toDF("member", "class_term", "min_steps")
 
 
 def subclass_closure(graph: Graph) -> DataFrame:

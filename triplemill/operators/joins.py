@@ -35,6 +35,11 @@ def anti_join(rows: DataFrame, unwanted: DataFrame, on: Keys) -> DataFrame:
     return skew_join(rows, unwanted.select(key_list(on)).distinct(), on, "left_anti").select(rows.columns)
 
 
+def staged_join(rows: DataFrame, table: Staged, on: Keys, how: str = "inner") -> DataFrame:
+    """A broadcast join if the table measured small, and otherwise a :func:`skew_join`."""
+    return rows.join(table.side(), key_list(on), how) if table.is_small else skew_join(rows, table.frame, on, how)
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join many rows to a table that is usually small, such as axioms or a resolved thesaurus.
 
@@ -42,7 +47,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner")
     after shuffling ``rows``. So the table is computed and measured first: if it is small it is broadcast and
     ``rows`` stay where they are, otherwise this is a :func:`skew_join`.
     """
-    return skew_join(rows, stage(table, "lookup").side(), on, how)
+    return staged_join(rows, stage(table, "lookup"), on, how)
 
 
 def matching(table: DataFrame, changes: Staged, on: Keys, keys: DataFrame | None = None) -> DataFrame:

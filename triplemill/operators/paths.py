@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplemill import settings
-from triplemill.operators.joins import anti_join, matching, semi_join, skew_join, tiled_join, union_all
+from triplemill.operators.joins import anti_join, matching, semi_join, skew_join, staged_join, tiled_join, union_all
 from triplemill.operators.staging import Staged, keeps_only_result, stage, together
 
 _HOPS_PER_STAGE = 5
@@ -29,7 +29,7 @@ def _follow(first: DataFrame, second: DataFrame | Staged, by: Sequence[str], *ca
     heads = first.withColumnRenamed("o", "via")
     tails = (second.frame if is_staged else second).selectExpr(*by, "s AS via", "o", *carried)
     if is_staged and second.is_small:
-        return skew_join(heads, second.side(tails), ["via", *by]).drop("via")
+        return heads.join(second.side(tails), ["via", *by]).drop("via")
     return tiled_join(heads, tails, ["via", *by]).drop("via")
 
 
@@ -37,11 +37,15 @@ def _shortest(chains: DataFrame, by: Sequence[str]) -> DataFrame:
     return chains.groupBy(*by, "s", "o").agg(F.expr("min(steps) AS steps"))
 
 
-def _spread(table: Staged, partners: int) -> DataFrame:
-    """A table in as many tasks as its join with ``partners`` rows could fill, however few bytes it has itself."""
-    spark = table.frame.sparkSession
-    tasks = min(math.ceil(table.rows * partners / settings.tile_rows(spark) ** 2), settings.shuffle_partitions(spark))
-    return table.frame.repartition(tasks) if tasks > 1 else table.frame
+def _with_longer(known: Staged, farthest: Staged, reach: int, by: Sequence[str]) -> DataFrame:
+    """The known chains, and each followed by a farthest one. Tasks go by the possible output, not by input bytes."""
+    spark = known.frame.sparkSession
+    tiles = math.ceil(known.rows * farthest.measures["far"] / settings.tile_rows(spark) ** 2)
+    starts = known.frame
+    if tiles > 1 and farthest.is_small:
+        starts = starts.repartition(min(tiles, settings.shuffle_partitions(spark)), "s", "o")
+    chains = known.frame.union(_follow(starts, farthest, by).selectExpr(*by, "s", "o", f"steps + {reach}"))
+    return chains if tiles > 1 else chains.coalesce(1)
 
 
 def transitive_closure(edges: DataFrame, by: Sequence[str] = ()) -> Staged:
@@ -54,10 +58,8 @@ def transitive_closure(edges: DataFrame, by: Sequence[str] = ()) -> Staged:
     layers = [stage(edges.select(*by, "s", "o").distinct().withColumn("steps", F.lit(1)), "closure", far="count(1)")]
     reach = 1
     while layers[-1].measures["far"]:
-        known, farthest = together(layers), layers[-1].where(f"steps = {reach}")
-        starts = _spread(known, farthest.measures["far"]) if farthest.is_small else known.frame
-        longer = _follow(starts, farthest, by).withColumn("steps", F.col("steps") + reach)
-        found = _shortest(known.frame.unionByName(longer), by).where(f"steps > {reach}")
+        chains = _with_longer(together(layers), layers[-1].where(f"steps = {reach}"), reach, by)
+        found = _shortest(chains, by).where(f"steps > {reach}")
         reach *= 2
         layers.append(stage(found, "closure", far=f"count_if(steps = {reach})"))
     return together(layers)
@@ -95,17 +97,22 @@ def closure_gain(closed: DataFrame | Staged, edges: DataFrame, by: Sequence[str]
     return _gain(edges, closed, by)
 
 
-def closure_with_leaves(edges: DataFrame, targets: Staged | None = None) -> DataFrame:
+def inner_closure(edges: DataFrame) -> Staged:
+    """The :func:`transitive_closure` of the edges that do not start at a leaf."""
+    return transitive_closure(semi_join(edges, edges.selectExpr("o AS s"), "s"))
+
+
+def closure_with_leaves(edges: DataFrame, inner: Staged | None = None, targets: Staged | None = None) -> DataFrame:
     """Like :func:`transitive_closure`, for edges of which most start at a leaf, such as type links.
 
-    Only the edges between inner nodes take part in the iteration; the leaves are attached with one join. With
+    Only the :func:`inner_closure`, which may be given, takes iteration; the leaves are attached with one join. With
     ``targets``, rows ``o``, only the chains that end at one of them are made.
     """
 
     def wanted(pairs: DataFrame) -> DataFrame:
         return matching(pairs, targets, "o") if targets else pairs
 
-    inner = transitive_closure(semi_join(edges, edges.selectExpr("o AS s"), "s"))
+    inner = inner or inner_closure(edges)
     indirect = _follow(edges.select("s", "o"), replace(inner, frame=wanted(inner.frame)), (), "steps + 1 AS steps")
     return _shortest(wanted(edges).selectExpr("s", "o", "1 AS steps").unionByName(indirect), ())
 
@@ -123,7 +130,7 @@ def _walk(edges: Staged, frontier: DataFrame, depths: range) -> DataFrame:
     """The nodes ``(s, steps)`` that the next ``len(depths)`` steps from a distinct frontier arrive at."""
     levels = []
     for depth in depths:
-        frontier = skew_join(frontier.select("s"), edges.side(), "s").selectExpr("o AS s").distinct()
+        frontier = staged_join(frontier, edges, "s").selectExpr("o AS s").distinct()
         levels.append(frontier.selectExpr("s", f"{depth} AS steps"))
     return union_all(*levels)
 

@@ -1,11 +1,14 @@
 """Cut lineage by writing an intermediate result to the shared scratch folder, measuring it on the way."""
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass, replace
 from functools import wraps
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from triplemill import folders, settings
@@ -90,6 +93,16 @@ def keeps_only_result(step: Callable[..., Staged]) -> Callable[..., Staged]:
     return tidy_step
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps that run side by side, since loops of small jobs leave most cores idle.
+
+    The steps keep the caller's scratch scope and job group.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]
+
+
 def together(tables: Sequence[Staged]) -> Staged:
     """Staged tables of one schema, read as a single scan."""
     if len(tables) == 1:

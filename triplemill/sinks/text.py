@@ -19,12 +19,13 @@ def write_ntriples(
 ) -> None:
     """Write one N-Triples line per row, leaving out rows that are no valid RDF triple.
 
-    An existing folder is an error unless ``overwrite`` is set. ``max_files`` bounds the number of writing tasks, but
-    a shuffle keeps all work before the write as wide as it was. ``None`` sets no bound and saves that shuffle.
+    An existing folder is an error unless ``overwrite`` is set. ``max_files`` bounds the number of writing tasks. If
+    the session's shuffles are wider, one more keeps the work before the write that wide. ``None`` sets no bound.
     """
     lines = triples.where(is_valid_triple()).select(F.concat_ws(" ", *TRIPLE, F.lit(".")))
     if max_files is not None:
-        lines = lines.repartition(min(max_files, settings.shuffle_partitions(triples.sparkSession)))
+        would_narrow = settings.shuffle_partitions(triples.sparkSession) > max_files
+        lines = lines.repartition(max_files) if would_narrow else lines.coalesce(max_files)
     writer = lines.write.option("maxRecordsPerFile", 0)
     writer.mode("overwrite" if overwrite else "errorifexists").text(path)
 
