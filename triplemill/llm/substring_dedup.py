@@ -4,7 +4,8 @@ Every window of ``min_words`` words has one *anchor*: among its runs of ``anchor
 smallest hash (winnowing). Equal windows have equal anchors at equal offsets, and adjacent windows mostly share
 theirs, so only a fraction of the positions is shuffled, and no text. An anchor that occurs more than once is a
 *seed*. Each seed is joined to the earliest one with its anchor, never to all, and the match is extended word by
-word in both directions.
+word in both directions. Like a map-side combine, each task first does that among the texts that it holds, which
+settles texts that repeat themselves before anything is shuffled.
 
 A window that the extension does not reach may still equal a window at some other seed. These few are seeded again,
 with the whole window as anchor. So the result is exact: hashes only decide what is compared.
@@ -14,59 +15,114 @@ Words are the runs between ASCII white space and are compared unchanged. :mod:`t
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from triplemill.llm.batches import HASH_BASE, Words, owners, ranges, slices
-from triplemill.llm.documents import KEY, KEY_SCHEMA, id_of, keyed_texts, rows_with_shared, with_findings
+from triplemill.llm.batches import HASH_BASE, Words, offsets, owners, ranges, slices
+from triplemill.llm.documents import KEY, id_of, keyed_texts, rows_with_shared, with_findings
 from triplemill.llm.expressions import indexes, let, words
-from triplemill.operators.joins import skew_join
+from triplemill.operators.joins import skew_join, union_all
 from triplemill.operators.staging import Staged, keeps_only_result, stage, together
 
 MIN_WORDS = 20
 ANCHOR_WORDS = 8
 
+# The windows that have an ``anchor`` at ``position`` cover ``length`` words, of which ``before`` precede it. A row
+# with a source instead of an anchor is a settled repeat.
+_ANCHORS = pa.schema(
+    {
+        **dict.fromkeys(["doc_order", "anchor", "source_order"], pa.int64()),
+        **dict.fromkeys(["text_hash", "position", "before", "length", "source_position"], pa.int32()),
+    }
+)
 
-def _winnow(batch: pa.RecordBatch, min_words: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
-    split = Words.split(batch["text"])
+
+class _Anchors(NamedTuple):
+    """The anchors of a batch in text order. Their windows cover the words from ``start`` to ``end``, excluded."""
+
+    row: np.ndarray
+    hash: np.ndarray
+    position: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+
+    def take(self, which: np.ndarray) -> "_Anchors":
+        return _Anchors(*(values[which] for values in self))
+
+
+def _winnow(split: Words, min_words: int, anchor_words: int) -> _Anchors:
     windows_per_text = (np.diff(split.bounds) - min_words + 1).clip(min=0)
-    if not windows_per_text.any():
-        return
     runs = np.zeros(len(split.codes) - anchor_words + 1, np.uint64)
     for column in sliding_window_view(split.hashes().view(np.uint64)[split.codes], anchor_words).T:
         runs = runs * np.uint64(HASH_BASE) + column
     windows = ranges(split.bounds[:-1], windows_per_text)
     chosen = windows + sliding_window_view(runs, min_words - anchor_words + 1).argmin(axis=1)[windows]
     firsts = np.flatnonzero(np.diff(chosen, prepend=-1))
-    rows = owners(windows_per_text)[firsts]
-    yield pa.record_batch(
-        {
-            **{name: batch[name].take(rows) for name in KEY},
-            "anchor": runs[chosen[firsts]].view(np.int64),
-            "position": (chosen[firsts] - split.bounds[rows]).astype(np.int32),
-            "before": (chosen - windows)[firsts].astype(np.int32),
-            "length": (np.diff(firsts, append=len(chosen)) + min_words - 1).astype(np.int32),
-        }
+    positions, starts = chosen[firsts], windows[firsts]
+    ends = starts + np.diff(firsts, append=len(chosen)) + min_words - 1
+    return _Anchors(owners(windows_per_text)[firsts], runs[positions].view(np.int64), positions, starts, ends)
+
+
+def _local_sources(batch: pa.RecordBatch, split: Words, anchors: _Anchors) -> np.ndarray:
+    """For each anchor the earliest equal one in the batch, if the match extends over all its windows; else -1."""
+    _, ranks = np.unique(np.column_stack([batch[name] for name in KEY]), axis=0, return_inverse=True)
+    places = ranks[anchors.row] << 32 | anchors.position - split.bounds[anchors.row]
+    in_order = np.argsort(places, kind="stable")
+    _, earliest, groups = np.unique(anchors.hash[in_order], return_index=True, return_inverse=True)
+    own, source = anchors.take(in_order), anchors.take(partners := in_order[earliest][groups])
+    shift = source.position - own.position
+    fits = (own.start + shift >= split.bounds[source.row]) & (own.end + shift <= split.bounds[source.row + 1])
+    tried = np.flatnonzero(fits & (places[partners] < places[in_order]))
+    lengths = (own.end - own.start)[tried]
+    covered = ranges(own.start[tried], lengths)
+    is_equal = split.codes[covered] == split.codes[covered + np.repeat(shift[tried], lengths)]
+    matched = tried[np.logical_and.reduceat(is_equal, offsets(lengths)[:-1])]
+    sources = np.full(len(places), -1)
+    sources[in_order[matched]] = partners[matched]
+    return sources
+
+
+def _anchor_rows(batch: pa.RecordBatch, min_words: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
+    """The anchors that the batch leaves open, and the repeats that it settles."""
+    split = Words.split(batch["text"])
+    if np.diff(split.bounds).max() < min_words:
+        return
+
+    def rows(some: _Anchors, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+        columns |= {name: batch[name].take(some.row) for name in KEY} | {"length": some.end - some.start}
+        columns |= {"position": some.position - split.bounds[some.row], "before": some.position - some.start}
+        return pa.record_batch([columns.get(name, pa.nulls(len(some.row))) for name in _ANCHORS.names], _ANCHORS)
+
+    anchors = _winnow(split, min_words, anchor_words)
+    sources = _local_sources(batch, split, anchors)
+    yield rows(anchors.take(sources < 0), anchor=anchors.hash[sources < 0])
+    settled = anchors.take(sources >= 0)
+    opens = settled.start >= np.append(0, settled.end)[:-1]
+    spans, source = settled.take(opens), anchors.take(sources[sources >= 0][opens])
+    yield rows(
+        spans._replace(end=settled.end[np.roll(opens, -1)]),
+        source_order=batch["doc_order"].take(source.row),
+        source_position=source.position - split.bounds[source.row],
     )
 
 
 @keeps_only_result
 def _seeds(docs: DataFrame, min_words: int, anchor_words: int) -> Staged:
-    """Rows ``(*KEY, anchor, position, before, length)`` for the anchors that occur more than once.
-
-    The windows that have the anchor at ``position`` cover ``length`` words, of which ``before`` precede it.
-    """
+    """Rows of ``_ANCHORS``: the anchors that occur more than once, and the repeats that single tasks settled."""
 
     def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield from _winnow(batch, min_words, anchor_words)
+            yield from _anchor_rows(batch, min_words, anchor_words)
 
-    anchors = keyed_texts(docs).mapInArrow(winnow, f"{KEY_SCHEMA}, anchor long, position int, before int, length int")
-    return stage(rows_with_shared(stage(anchors, "anchors").frame, "anchor"), "seeds")
+    anchors = stage(keyed_texts(docs).mapInArrow(winnow, from_arrow_schema(_ANCHORS)), "anchors").frame
+    shared = rows_with_shared(anchors.where("anchor IS NOT NULL").drop("source_order", "source_position"), "anchor")
+    return stage(union_all(shared, anchors.where("anchor IS NULL")), "seeds")
 
 
 def _with_context(docs: DataFrame, seeds: Staged) -> DataFrame:
@@ -145,12 +201,21 @@ def _merge(matches: DataFrame) -> DataFrame:
 def _repeats(docs: DataFrame, min_words: int, anchor_words: int) -> Staged:
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must be at least 1 and at most min_words")
-    seeds, passes = stage(_with_context(docs, _seeds(docs, min_words, anchor_words)), "contexts").frame, []
+    anchored = _seeds(docs, min_words, anchor_words)
+    settled = anchored.frame.where("anchor IS NULL").select(
+        *KEY,
+        F.expr("position - before AS start"),
+        F.expr("position - before + length AS end"),
+        id_of("source_order").alias("source_id"),
+        F.expr("source_position - before AS source_start"),
+    )
+    seeds, passes = stage(_with_context(docs, anchored.where("anchor IS NOT NULL")), "contexts").frame, []
     while not passes or passes[-1].measures["unsettled"]:
         passes.append(stage(_extend(seeds, min_words), "matches", unsettled="sum(size(open_windows))"))
         windows = passes[-1].frame.select(*KEY, F.inline("open_windows"))
         seeds = windows.withColumns({"anchor": F.xxhash64("context"), "before": F.lit(0), "length": F.lit(min_words)})
-    return stage(_merge(together(passes).frame.where(F.col("end") - F.col("start") >= min_words)), "repeats")
+    extended = together(passes).frame.where(F.col("end") - F.col("start") >= min_words).drop("open_windows")
+    return stage(_merge(union_all(settled, extended)), "repeats")
 
 
 def _without(text: bytes | None, repeats: list[dict]) -> tuple[bytes | None, int]:
