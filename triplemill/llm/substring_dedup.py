@@ -15,12 +15,13 @@ Words are the runs between ASCII white space and are compared unchanged. :mod:`t
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -33,6 +34,8 @@ from triplemill.operators.staging import Staged, keeps_only_result, stage, toget
 MIN_WORDS = 20
 ANCHOR_WORDS = 8
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # The windows that have an ``anchor`` at ``position`` cover ``length`` words, of which ``before`` precede it. A row
 # with a source instead of an anchor is a settled repeat.
 _ANCHORS = pa.schema(
@@ -114,7 +117,10 @@ def _anchor_rows(batch: pa.RecordBatch, min_words: int, anchor_words: int) -> It
 
 @keeps_only_result
 def _seeds(docs: DataFrame, min_words: int, anchor_words: int) -> Staged:
-    """Rows of ``_ANCHORS``: the anchors that occur more than once, and the repeats that single tasks settled."""
+    """Rows of ``_ANCHORS``: the anchors that occur more than once, and the repeats that single tasks settled.
+
+    ``is_source`` marks the earliest of each anchor, which is cheaper to find now than with the words attached.
+    """
 
     def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -122,7 +128,10 @@ def _seeds(docs: DataFrame, min_words: int, anchor_words: int) -> Staged:
 
     anchors = stage(keyed_texts(docs).mapInArrow(winnow, from_arrow_schema(_ANCHORS)), "anchors").frame
     shared = rows_with_shared(anchors.where("anchor IS NOT NULL").drop("source_order", "source_position"), "anchor")
-    return stage(union_all(shared, anchors.where("anchor IS NULL")), "seeds")
+    shared, place = stage(shared, "shared-anchors").frame, F.struct(*KEY, "position")
+    marked = skew_join(shared, shared.groupBy("anchor").agg(F.min(place).alias("earliest")), "anchor")
+    seeds = marked.withColumn("is_source", place == F.col("earliest")).drop("earliest")
+    return stage(union_all(seeds, anchors.where("anchor IS NULL")), "seeds")
 
 
 def _with_context(docs: DataFrame, seeds: Staged) -> DataFrame:
@@ -135,7 +144,7 @@ def _with_context(docs: DataFrame, seeds: Staged) -> DataFrame:
 
         return F.transform("findings", with_words)
 
-    seeded = with_findings(docs, seeds, "position", "anchor", "before", "length", how="inner")
+    seeded = with_findings(docs, seeds, "position", "anchor", "before", "length", "is_source", how="inner")
     return seeded.select(*KEY, F.inline(let(words(F.col("row.text")), cut_out)))
 
 
@@ -162,11 +171,14 @@ def _extension(own: Column, source: Column) -> Column:
     return F.when((own.context == source.context) & (own.before == source.before), whole).otherwise(stepwise)
 
 
-def _extend(seeds: DataFrame, min_words: int) -> DataFrame:
-    """Match every seed with the earliest of its anchor. ``open_windows`` are its windows outside that match."""
+def _seed() -> Column:
+    return F.struct(*KEY, "position", "before", "length", "context")
+
+
+def _extend(seeds: DataFrame, sources: DataFrame, min_words: int) -> DataFrame:
+    """Match every seed with the ``source`` of its anchor. ``open_windows`` are its windows outside that match."""
     own, source, start, end = F.col("own"), F.col("source"), F.col("start"), F.col("end")
-    seeds = seeds.select("anchor", F.struct(*KEY, "position", "before", "length", "context").alias("own"))
-    pairs = skew_join(seeds, seeds.groupBy("anchor").agg(F.min(own).alias("source")), "anchor").where(own != source)
+    pairs = skew_join(seeds.select("anchor", _seed().alias("own")), sources, "anchor").where(own != source)
     matches = pairs.select(own, source, F.inline(F.array(_extension(own, source)))).select(
         own,
         (own.position - F.col("left")).alias("start"),
@@ -209,15 +221,31 @@ def _repeats(docs: DataFrame, min_words: int, anchor_words: int) -> Staged:
         id_of("source_order").alias("source_id"),
         F.expr("source_position - before AS source_start"),
     )
-    seeds, passes = stage(_with_context(docs, anchored.where("anchor IS NOT NULL")), "contexts").frame, []
+    contexts, passes = stage(_with_context(docs, anchored.where("anchor IS NOT NULL")), "contexts").frame, []
+    seeds = contexts.where("NOT is_source")
+    sources = contexts.where("is_source").select("anchor", _seed().alias("source"))
     while not passes or passes[-1].measures["unsettled"]:
-        passes.append(stage(_extend(seeds, min_words), "matches", unsettled="sum(size(open_windows))"))
+        passes.append(stage(_extend(seeds, sources, min_words), "matches", unsettled="sum(size(open_windows))"))
         windows = passes[-1].frame.select(*KEY, F.inline("open_windows"))
         seeds = windows.withColumns({"anchor": F.xxhash64("context"), "before": F.lit(0), "length": F.lit(min_words)})
+        sources = seeds.groupBy("anchor").agg(F.min(_seed()).alias("source"))
     extended = together(passes).frame.where(F.col("end") - F.col("start") >= min_words).drop("open_windows")
     return stage(_merge(union_all(settled, extended)), "repeats")
 
 
+@contextmanager
+def _shuffles_freed_early(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a step's shuffle files once its table is written, unless the caller has decided on that."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def _without(text: bytes | None, repeats: list[dict]) -> tuple[bytes | None, int]:
     """The text without some spans of words and the white space after them, and how many words it had."""
     if not text:
@@ -244,7 +272,9 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: in
         rows = map(_without, (text.as_py() for text in texts), repeats.to_pylist())
         return pa.array(list(rows), pa.struct({"text": pa.binary(), "n_words": pa.int64()}))
 
-    found = with_findings(docs, _repeats(docs, min_words, anchor_words), "start", "end", "source_id", "source_start")
+    with _shuffles_freed_early(docs.sparkSession):
+        repeats = _repeats(docs, min_words, anchor_words)
+    found = with_findings(docs, repeats, "start", "end", "source_id", "source_start")
     return found.withColumn("kept", cut_repeats(F.col("row.text").cast("binary"), "findings")).select(
         "row.doc_id",
         F.col("kept.text").cast("string").alias("text"),
