@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.llm.corpus import with_clashing_columns
-from tests.support import arrow_table, bag, tuples
+from tests.support import arrow_table, bag, session_with, tuples
 from triplemill.llm import queries, warc, warc_format
 from triplemill.llm.warc_format import build_record, salvage
 
@@ -80,7 +80,7 @@ def test_odd_pages_make_an_exact_round_trip(spread, tmp_path):
     folder = str(tmp_path / "an archive")
     warc.write_warc(with_clashing_columns(spread, rows, PAGES), folder)
     assert bag(warc.archive_index(spread, folder)) == expected_index(arrow_table(rows, PAGES))
-    records, gaps = warc.read_warc(spread, folder, "payload", stream=False)
+    records, gaps = warc.read_warc(spread, folder, "payload")
     assert {payload.decode() for (payload,) in tuples(records)} == {*texts, "", "same"} and gaps.count() == 0
     unpacked = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*/*.warc.gz"))
     assert unpacked.count(b"\r\nWARC-Type: revisit\r\n") == 4
@@ -111,6 +111,13 @@ def test_a_damaged_archive_is_salvaged_and_its_gap_is_logged(spark, tmp_path, ca
     assert bag(warc.archive_index(spark, f"{tmp_path}/w")) == bag(expected)
 
 
+def test_a_store_that_only_spark_can_read(spark, tmp_path):
+    (tmp_path / "plain.warc").write_bytes(b"junk" + record(b"payload"))
+    session = session_with(spark, {"fs.viewfs.mounttable.archives.link./in": tmp_path.as_uri()})
+    found = warc.scan_warc(session, "viewfs://archives/in").select("offset", "error", "payload")
+    assert tuples(found) == [(0, "no version line", None), (4, None, b"payload")]
+
+
 def test_no_pages(spark, tmp_path):
     warc.write_warc(with_clashing_columns(spark, [], PAGES), f"{tmp_path}/w")
     assert warc.archive_index(spark, f"{tmp_path}/w").count() == 0

@@ -114,10 +114,22 @@ def write_warc(
         folders.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
+def _arrow_reaches(uri: str) -> bool:
+    try:
+        file_system, location = _locate(uri)
+        return file_system.get_file_info(location).is_file
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def _open(file: dict) -> BinaryIO:
     if "content" in file:
         return BytesIO(file["content"])
-    file_system, location = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file["path"]))
+    file_system, location = _locate(file["path"])
     return BufferedReader(file_system.open_input_file(location), SLICE_BYTES)
 
 
@@ -135,7 +147,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(held, _ENTRIES)
 
 
-def scan_warc(spark: SparkSession, path: str, stream: bool = True) -> DataFrame:
+def scan_warc(spark: SparkSession, path: str) -> DataFrame:
     """Rows ``(path, offset, length, error, headers, payload, payload_digest)`` for a file, a folder or a pattern.
 
     A row is a record that passed its checks (gzip checksum, header syntax, length and digest) or, if it has an
@@ -143,10 +155,11 @@ def scan_warc(spark: SparkSession, path: str, stream: bool = True) -> DataFrame:
     lower-case. The payload is the block without its HTTP header, and the digest its SHA-1 in base 32.
 
     A task streams each of its files through Arrow's file systems, holding one record at a time. For a store that
-    only Spark can read, turn ``stream`` off: Spark then hands over each file whole.
+    only Spark can read, Spark hands over each file whole, which it does up to 2 GB.
     """
     files = spark.read.format("binaryFile").load(path)
-    columns = [F.col("_metadata.file_path").alias("path"), "length", *([] if stream else ["content"])]
+    content = [] if all(map(_arrow_reaches, files.inputFiles()[:1])) else ["content"]
+    columns = [F.col("_metadata.file_path").alias("path"), "length", *content]
     return files.select(*columns).mapInArrow(_scan, from_arrow_schema(_ENTRIES))
 
 
@@ -157,18 +170,18 @@ class Salvaged(NamedTuple):
     gaps: DataFrame
 
 
-def read_warc(spark: SparkSession, path: str, *columns: Column | str, stream: bool = True) -> Salvaged:
+def read_warc(spark: SparkSession, path: str, *columns: Column | str) -> Salvaged:
     """Read archives once, keeping the given ``columns`` of :func:`scan_warc` or all, and log what is quarantined."""
     gap = F.when(F.col("error").isNotNull(), F.struct("path", "offset", "length", "error"))
     record = F.when(F.col("error").isNull(), F.struct(*(columns or ["*"])))
-    entries = scan_warc(spark, path, stream).select(record.alias("record"), gap.alias("gap"))
+    entries = scan_warc(spark, path).select(record.alias("record"), gap.alias("gap"))
     staged = stage(entries, "warc-entries", gaps="count(gap)", lost="sum(gap.length)")
     if gaps := staged.measures["gaps"]:
         logger.warning("%s: %d bytes are quarantined in %d gaps", path, staged.measures["lost"], gaps)
     return Salvaged(*(staged.frame.where(f"{part} IS NOT NULL").select(f"{part}.*") for part in ("record", "gap")))
 
 
-def archive_index(spark: SparkSession, path: str, stream: bool = True) -> DataFrame:
+def archive_index(spark: SparkSession, path: str) -> DataFrame:
     """Rows ``(page_id, payload_bytes, payload_digest, record_type, refers_to)`` for what :func:`write_warc` wrote.
 
     Size and digest are those of the payload that was read, for a revisit from the response that it refers to. They
@@ -183,7 +196,6 @@ def archive_index(spark: SparkSession, path: str, stream: bool = True) -> DataFr
         "payload_digest",
         headers["warc-type"].alias("record_type"),
         F.coalesce(headers["warc-refers-to"], headers["warc-record-id"]).alias("response"),
-        stream=stream,
     )
     responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
     targets = responses.select("response", "payload_bytes", "payload_digest", F.col("page_id").alias("refers_to"))
