@@ -5,7 +5,7 @@ tables. A side that measured small is broadcast; otherwise a node with many edge
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,21 +126,33 @@ def _reversed(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("o AS s", "s AS o")
 
 
-def _walk(edges: Staged, frontier: DataFrame, depths: range) -> DataFrame:
-    """The nodes ``(s, steps)`` that the next ``len(depths)`` steps from a distinct frontier arrive at."""
-    levels = []
+def _moves(edges: DataFrame) -> Staged:
+    """The distinct edges with ``length`` 1, and for every node that they lead to a move of length 0 to itself."""
+    return stage(edges.selectExpr("stack(2, s, o, 1, o, o, 0) AS (s, o, length)").distinct(), "moves")
+
+
+def _nearest(reached: DataFrame) -> DataFrame:
+    return reached.groupBy("s").agg(F.expr("min(steps) AS steps"))
+
+
+def _walk(moves: Staged, frontier: DataFrame, depths: range, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The nodes ``(s, steps)`` that the next ``len(depths)`` steps from a frontier arrive at, merged after each.
+
+    Earlier levels pass through each join by the moves of length 0, so the plan has one join for each step.
+    """
+    reached = frontier.selectExpr("s", f"{depths[0] - 1} AS steps")
     for depth in depths:
-        frontier = staged_join(frontier, edges, "s").selectExpr("o AS s").distinct()
-        levels.append(frontier.selectExpr("s", f"{depth} AS steps"))
-    return union_all(*levels)
+        moved = staged_join(reached, moves, "s").where(f"if(length = 0, steps >= {depths[0]}, steps = {depth - 1})")
+        reached = merge(moved.selectExpr("o AS s", "steps + length AS steps"))
+    return reached
 
 
 @keeps_only_result
 def _walks(edges: DataFrame, frontier: DataFrame, length: int) -> Staged:
-    links, walks = stage(edges, "edges"), []
+    moves, walks = _moves(edges), []
     for first in range(1, length + 1, _HOPS_PER_STAGE):
         hops = range(first, min(first + _HOPS_PER_STAGE, length + 1))
-        walks.append(stage(_walk(links, frontier, hops), "levels", deepest="max(steps)"))
+        walks.append(stage(_walk(moves, frontier, hops, DataFrame.distinct), "levels", deepest="max(steps)"))
         if walks[-1].measures["deepest"] != hops[-1]:
             break
         frontier = walks[-1].frame.where(f"steps = {hops[-1]}")
@@ -153,10 +165,10 @@ def distances_from(edges: DataFrame, starts: DataFrame) -> Staged:
 
     This is a breadth-first search, so the work is linear in the edges rather than in their closure.
     """
-    links, frontier, found, depth = stage(edges.select("s", "o"), "edges"), starts, [], 0
+    moves, frontier, found, depth = _moves(edges), starts, [], 0
     while not found or found[-1].measures["deepest"] == depth:
         hops = range(depth + 1, depth + _HOPS_PER_STAGE + 1)
-        reached = _walk(links, frontier, hops).groupBy("s").agg(F.expr("min(steps) AS steps"))
+        reached = _walk(moves, frontier, hops, _nearest)
         if found:
             reached = anti_join(reached, together(found).frame, "s")
         found.append(stage(reached, "distances", deepest="max(steps)"))
