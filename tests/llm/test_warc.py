@@ -111,6 +111,45 @@ def test_a_damaged_archive_is_salvaged_and_its_gap_is_logged(spark, tmp_path, ca
     assert bag(warc.archive_index(spark, f"{tmp_path}/w")) == bag(expected)
 
 
+def imitation(following):
+    """A record whose payload ends in the header of another, which takes all of ``following`` for its block."""
+    header = b"WARC/1.1\r\nWARC-Type: x\r\nWARC-Record-ID: x\r\nWARC-Date: x\r\nContent-Length: %d\r\n\r\n"
+    return record(b"." * 1500 + header % len(following)) + following
+
+
+def test_cutting_files_into_splits_changes_neither_records_nor_lost_bytes(spread, tmp_path):
+    draw = random.Random(0)
+    plain = [record(draw.randbytes(draw.randrange(900))) for _ in range(5)]
+    members = [gzip.compress(one) for one in plain]
+    archives = {
+        "damaged.warc": b"".join([plain[0], plain[1][:-30], plain[2], draw.randbytes(2500), plain[3], plain[4][:50]]),
+        "damaged.warc.gz": b"".join([members[0], members[1][:-3], *members[2:], b"junk"]),
+        "nested.warc": record(b"".join(plain + members)) + b"junk" + plain[0],
+        "whole.warc.gz": gzip.compress(b"".join(plain)),
+        "imitation.warc": imitation(plain[0] + plain[1]) + plain[2],
+        "empty.warc": b"",
+    }
+    expected = []
+    for name, data in archives.items():
+        (tmp_path / name).write_bytes(data)
+        expected += [(name, entry) for entry in salvage(BytesIO(data), len(data))]
+
+    records, gaps = warc.read_warc(spread, str(tmp_path), split_bytes=1000)
+    file_name = "substring_index(path, '/', -1)"
+    intact = [(name, entry.offset, entry.length, entry.payload) for name, entry in expected if not entry.error]
+    assert bag(records.selectExpr(file_name, "offset", "length", "payload")) == bag(intact)
+    lost = [(name, entry.offset + i) for name, entry in expected if entry.error for i in range(entry.length)]
+    assert bag(gaps.selectExpr(file_name, "explode(sequence(offset, offset + length - 1))")) == bag(lost)
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_a_record_belongs_to_the_split_in_which_it_begins(pack):
+    data = pack(record(b"first")) + b"junk" + pack(record(b"second"))
+    for cut in range(len(data) + 1):
+        halves = [*salvage(BytesIO(data), len(data), stop=cut), *salvage(BytesIO(data), len(data), start=cut)]
+        assert [entry.payload for entry in halves if not entry.error] == [b"first", b"second"]
+
+
 def test_a_store_that_only_spark_can_read(spark, tmp_path):
     (tmp_path / "plain.warc").write_bytes(b"junk" + record(b"payload"))
     session = session_with(spark, {"fs.viewfs.mounttable.archives.link./in": tmp_path.as_uri()})

@@ -2,6 +2,7 @@
 
 import gzip
 import logging
+import math
 import re
 import uuid
 from collections.abc import Iterator
@@ -12,16 +13,17 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from triplemill import folders
 from triplemill.llm.batches import SLICE_BYTES, slices
 from triplemill.llm.warc_format import build_record, salvage, sha1_base32
-from triplemill.operators.joins import skew_join, union_all
-from triplemill.operators.staging import stage
+from triplemill.operators.joins import matching, skew_join, staged_join, union_all
+from triplemill.operators.staging import Staged, stage
 
+SPLIT_BYTES = 128 << 20
 PAGE_ID_FIELD = "Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -35,8 +37,11 @@ _ENTRIES = pa.schema(
         "headers": pa.map_(pa.string(), pa.string()),
         "payload": pa.binary(),
         "payload_digest": pa.string(),
+        "start": pa.int64(),
+        "in_member": pa.bool_(),
     }
 )
+_GAP = ["path", "offset", "length", "error"]
 
 logger = logging.getLogger(__name__)
 
@@ -135,11 +140,12 @@ def _open(file: dict) -> BinaryIO:
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
-    for file in (file for batch in batches for file in batch.to_pylist()):
-        with _open(file) as stream:
-            for entry in salvage(stream, file["length"]):
+    for split in (split for batch in batches for split in batch.to_pylist()):
+        origin = {"path": split["path"], "start": split["start"]}
+        with _open(split) as stream:
+            for entry in salvage(stream, split["length"], split["start"], split["stop"]):
                 digest = None if entry.error else sha1_base32(entry.payload)
-                held.append({"path": file["path"], "payload_digest": digest, **entry._asdict()})
+                held.append({**origin, "payload_digest": digest, **entry._asdict()})
                 size += len(entry.payload or b"") + 1024
                 if size >= SLICE_BYTES:
                     yield pa.RecordBatch.from_pylist(held, _ENTRIES)
@@ -147,6 +153,26 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(held, _ENTRIES)
 
 
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """Each file as one split ``(path, length, start, stop)``, with its ``content`` if only Spark can read it."""
+    files = spark.read.format("binaryFile").load(path)
+    content = [] if all(map(_arrow_reaches, files.inputFiles()[:1])) else ["content"]
+    return files.selectExpr("_metadata.file_path AS path", "length", "0L AS start", "length AS stop", *content)
+
+
+def _splits(files: DataFrame, split_bytes: int) -> DataFrame:
+    """Cut files into ranges of bytes, and deal those out to tasks."""
+    total, largest = files.selectExpr("sum(length)", "zeroifnull(max(length))").first()
+    if largest <= split_bytes or "content" in files.columns:
+        return files
+    starts = files.withColumn("start", F.expr(f"explode(sequence(0, greatest(length - 1, 0), {split_bytes}))"))
+    return starts.withColumn("stop", F.col("start") + split_bytes).repartition(math.ceil(total / split_bytes))
+
+
+def _entries(splits: DataFrame) -> DataFrame:
+    return splits.mapInArrow(_scan, from_arrow_schema(_ENTRIES))
+
+
 def scan_warc(spark: SparkSession, path: str) -> DataFrame:
     """Rows ``(path, offset, length, error, headers, payload, payload_digest)`` for a file, a folder or a pattern.
 
@@ -157,10 +183,7 @@ def scan_warc(spark: SparkSession, path: str) -> DataFrame:
     A task streams each of its files through Arrow's file systems, holding one record at a time. For a store that
     only Spark can read, Spark hands over each file whole, which it does up to 2 GB.
     """
-    files = spark.read.format("binaryFile").load(path)
-    content = [] if all(map(_arrow_reaches, files.inputFiles()[:1])) else ["content"]
-    columns = [F.col("_metadata.file_path").alias("path"), "length", *content]
-    return files.select(*columns).mapInArrow(_scan, from_arrow_schema(_ENTRIES))
+    return _entries(_files(spark, path)).drop("start", "in_member")
 
 
 class Salvaged(NamedTuple):
@@ -170,15 +193,47 @@ class Salvaged(NamedTuple):
     gaps: DataFrame
 
 
-def read_warc(spark: SparkSession, path: str, *columns: Column | str) -> Salvaged:
-    """Read archives once, keeping the given ``columns`` of :func:`scan_warc` or all, and log what is quarantined."""
-    gap = F.when(F.col("error").isNotNull(), F.struct("path", "offset", "length", "error"))
-    record = F.when(F.col("error").isNull(), F.struct(*(columns or ["*"])))
-    entries = scan_warc(spark, path).select(record.alias("record"), gap.alias("gap"))
-    staged = stage(entries, "warc-entries", gaps="count(gap)", lost="sum(gap.length)")
-    if gaps := staged.measures["gaps"]:
-        logger.warning("%s: %d bytes are quarantined in %d gaps", path, staged.measures["lost"], gaps)
-    return Salvaged(*(staged.frame.where(f"{part} IS NOT NULL").select(f"{part}.*") for part in ("record", "gap")))
+def _read(splits: DataFrame, record: Column) -> Staged:
+    kept = F.when(F.col("error").isNull(), record).alias("record")
+    entries = _entries(splits).select(*_GAP, "start", "in_member", kept)
+    return stage(entries, "warc-entries", gaps="count(error)", continued="count_if(start > 0)")
+
+
+def _stitched(entries: DataFrame, files: DataFrame, record: Column) -> DataFrame:
+    """Take out of each split what the last record of an earlier one covers, such as an archive inside a payload.
+
+    A payload can also imitate a record that ends beyond it and hides true ones. Such a file is read again, uncut.
+    """
+    split, end = ["path", "start"], F.col("offset") + F.col("length")
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    ends = entries.groupBy(split).agg(F.max(end).alias("end"))
+    seams = stage(ends.select(*split, F.zeroifnull(F.max("end").over(earlier)).alias("seam")), "warc-seams")
+    beyond = staged_join(entries, seams, split).where(end > F.col("seam"))
+    misread = stage(beyond.where("offset < seam AND (error IS NULL OR in_member)").select("path"), "misread-files")
+    first = F.greatest("offset", "seam")
+    trimmed = beyond.withColumns({"length": end - first, "offset": first})
+    if not misread.rows:
+        return trimmed
+    again = _read(matching(files, misread, "path"), record)
+    return union_all(staged_join(trimmed, misread, "path", "left_anti"), again.frame)
+
+
+def read_warc(spark: SparkSession, path: str, *columns: Column | str, split_bytes: int = SPLIT_BYTES) -> Salvaged:
+    """Read archives once, keeping the given ``columns`` of :func:`scan_warc` or all, and log what is quarantined.
+
+    A file is read by a task for every ``split_bytes``, each of which finds its first record as it would after damage.
+    That changes neither the records nor the bytes in gaps, but a gap is reported in one part for each split.
+    """
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be positive")
+    files, record = _files(spark, path), F.struct(*(columns or [*_GAP, "headers", "payload", "payload_digest"]))
+    staged = _read(_splits(files, split_bytes), record)
+    entries = _stitched(staged.frame, files, record) if staged.measures["continued"] else staged.frame
+    gaps = entries.where("error IS NOT NULL").select(_GAP)
+    count, lost = gaps.selectExpr("count(1)", "sum(length)").first() if staged.measures["gaps"] else (0, 0)
+    if count:
+        logger.warning("%s: %d bytes are quarantined in %d gaps", path, lost, count)
+    return Salvaged(entries.where("error IS NULL").select("record.*"), gaps)
 
 
 def archive_index(spark: SparkSession, path: str) -> DataFrame:

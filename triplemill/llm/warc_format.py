@@ -31,6 +31,7 @@ class Entry(NamedTuple):
     headers: dict[str, str] | None = None
     payload: bytes | None = None
     error: str | None = None
+    in_member: bool = False
 
 
 class _Damage(Exception):
@@ -132,41 +133,45 @@ def _read_member(file: BinaryIO, offset: int, size: int) -> tuple[Iterable[Entry
         # Too large to hold, such as a file that was compressed as a whole: inflate it once more, as it is read.
         file.seek(offset)
         content = gzip.GzipFile(fileobj=_Section(file, offset, end), mode="rb")
-    entries = _salvage(content, content_size, _read_record)
-    return (entry._replace(offset=offset, length=end - offset) for entry in entries), end
+    entries = _salvage(content, content_size, _read_record, 0, content_size)
+    return (entry._replace(offset=offset, length=end - offset, in_member=True) for entry in entries), end
 
 
-def _next_possible_start(file: BinaryIO, offset: int, size: int) -> int:
+def _next_possible_start(file: BinaryIO, offset: int, stop: int) -> int:
     file.seek(offset)
     window = b""
-    while chunk := file.read(_READ_BYTES):
+    while file.tell() < stop + len(_VERSION_LINES[0]) and (chunk := file.read(_READ_BYTES)):
         window = window[1 - len(_VERSION_LINES[0]) :] + chunk
         if found := _POSSIBLE_START.search(window):
-            return file.tell() - len(window) + found.start()
-    return size
+            return min(file.tell() - len(window) + found.start(), stop)
+    return stop
 
 
-def _salvage(file: BinaryIO, size: int, read_at: Callable[..., tuple[Iterable[Entry], int]]) -> Iterator[Entry]:
-    offset, gap = 0, None
-    while offset < size:
+def _salvage(
+    file: BinaryIO, size: int, read_at: Callable[..., tuple[Iterable[Entry], int]], offset: int, stop: int
+) -> Iterator[Entry]:
+    gap = None
+    while offset < stop:
         try:
             entries, end = read_at(file, offset, size)
         except _Damage as damage:
             gap = gap or Entry(offset, 0, error=str(damage))
-            offset = _next_possible_start(file, offset + 1, size)
+            offset = _next_possible_start(file, offset + 1, stop)
             continue
         if gap:
             yield gap._replace(length=offset - gap.offset)
         yield from entries
         offset, gap = end, None
     if gap:
-        yield gap._replace(length=size - gap.offset)
+        yield gap._replace(length=stop - gap.offset)
 
 
-def salvage(file: BinaryIO, size: int) -> Iterator[Entry]:
+def salvage(file: BinaryIO, size: int, start: int = 0, stop: int | None = None) -> Iterator[Entry]:
     """The records of a seekable archive, plain or gzipped, and the gaps between them, in order.
 
     When a check fails, reading goes on at the next gzip member or version line that passes all checks, and the bytes
     before it are one gap. What lies inside a gzip member has the offset and length of the member.
+
+    Only what begins from ``start`` up to ``stop`` is read. A record may end beyond ``stop``, but a gap ends there.
     """
-    return _salvage(file, size, _read_member)
+    return _salvage(file, size, _read_member, start, size if stop is None else min(stop, size))
