@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, docs_of, numbered, prose, text_of
-from tests.support import bag
+from tests.support import bag, session_with
 from triplemill.llm import line_dedup, queries
 from triplemill.llm.line_dedup import Likeness, dedup_lines, drop_repeated_lines
 
@@ -84,6 +84,14 @@ def test_long_lines_of_one_word_whose_variants_are_all_equal(spark):
     assert bag(found.select("doc_id", F.inline("removed"))) == bag([(1, 0, 0, 0, 1), (2, 0, 0, 0, 1)])
 
 
+@pytest.mark.parametrize("options", [{}, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false"}])
+def test_the_options_of_the_session_are_left_as_they_were(spark, options):
+    session = session_with(spark, options)
+    docs, before = numbered(session, ["a", "a"]), session.conf.getAll
+    assert drop_repeated_lines(docs, Likeness(max_edits=0)).count() == 1
+    assert session.conf.getAll == before
+
+
 def test_no_documents(spark):
     assert dedup_lines(docs_of(spark, [])).count() == 0
 

@@ -10,7 +10,10 @@ and documents are *earlier* or *later* in that order. This defines the odd cases
 Other columns travel inside one struct, so their names never clash with an operator's own.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplemill.operators.staging import Staged, stage
@@ -19,6 +22,7 @@ KEY = ["doc_order", "text_hash"]
 KEY_SCHEMA = "doc_order long, text_hash int"
 
 _LAST = (1 << 63) - 1
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def key_columns() -> list[Column]:
@@ -63,3 +67,16 @@ def rows_with_shared(table: DataFrame, column: str) -> DataFrame:
     """
     shared = stage(table.groupBy(column).count().where("count > 1").select(column), f"shared-{column}")
     return table.join(shared.side(), column, "left_semi")
+
+
+@contextmanager
+def shuffles_freed_early(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a step's shuffle files once its table is written, unless the caller has decided on that."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)

@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from triplemill.llm.batches import HASH_BASE, hash_each, owners, slices
-from triplemill.llm.documents import KEY, KEY_SCHEMA, id_of, keyed_texts, rows_with_shared, with_findings
+from triplemill.llm.documents import (
+    KEY,
+    KEY_SCHEMA,
+    id_of,
+    keyed_texts,
+    rows_with_shared,
+    shuffles_freed_early,
+    with_findings,
+)
 from triplemill.llm.expressions import indexes, let
 from triplemill.operators.joins import skew_join
 from triplemill.operators.staging import Staged, keeps_only_result, stage
@@ -251,7 +259,9 @@ def _cleaned(docs: DataFrame, likeness: Likeness) -> DataFrame:
         kept = F.array_except(indexes(F.size(lines)), F.col("findings.line_no"))
         return F.concat_ws("\n", F.transform(kept, lambda line_no: lines[line_no]))
 
-    found = with_findings(docs, _repeats(docs, likeness), "line_no", "source_id", "source_line_no", "distance")
+    with shuffles_freed_early(docs.sparkSession):
+        repeats = _repeats(docs, likeness)
+    found = with_findings(docs, repeats, "line_no", "source_id", "source_line_no", "distance")
     text = F.when(F.size("findings") > 0, let(F.split("row.text", "\n"), join_the_rest)).otherwise(F.col("row.text"))
     return found.select("row", "findings", F.explode(F.array(text)).alias("text"))
 

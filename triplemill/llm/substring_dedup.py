@@ -15,18 +15,17 @@ Words are the runs between ASCII white space and are compared unchanged. :mod:`t
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from triplemill.llm.batches import HASH_BASE, Words, offsets, owners, ranges, slices
-from triplemill.llm.documents import KEY, id_of, keyed_texts, rows_with_shared, with_findings
+from triplemill.llm.documents import KEY, id_of, keyed_texts, rows_with_shared, shuffles_freed_early, with_findings
 from triplemill.llm.expressions import indexes, let, words
 from triplemill.operators.joins import skew_join, union_all
 from triplemill.operators.staging import Staged, keeps_only_result, stage, together
@@ -34,8 +33,6 @@ from triplemill.operators.staging import Staged, keeps_only_result, stage, toget
 MIN_WORDS = 20
 ANCHOR_WORDS = 8
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 # The windows that have an ``anchor`` at ``position`` cover ``length`` words, of which ``before`` precede it. A row
 # with a source instead of an anchor is a settled repeat.
 _ANCHORS = pa.schema(
@@ -233,19 +230,6 @@ def _repeats(docs: DataFrame, min_words: int, anchor_words: int) -> Staged:
     return stage(_merge(union_all(settled, extended)), "repeats")
 
 
-@contextmanager
-def _shuffles_freed_early(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete a step's shuffle files once its table is written, unless the caller has decided on that."""
-    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP)
-
-
 def _without(text: bytes | None, repeats: list[dict]) -> tuple[bytes | None, int]:
     """The text without some spans of words and the white space after them, and how many words it had."""
     if not text:
@@ -272,7 +256,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: in
         rows = map(_without, (text.as_py() for text in texts), repeats.to_pylist())
         return pa.array(list(rows), pa.struct({"text": pa.binary(), "n_words": pa.int64()}))
 
-    with _shuffles_freed_early(docs.sparkSession):
+    with shuffles_freed_early(docs.sparkSession):
         repeats = _repeats(docs, min_words, anchor_words)
     found = with_findings(docs, repeats, "start", "end", "source_id", "source_start")
     return found.withColumn("kept", cut_repeats(F.col("row.text").cast("binary"), "findings")).select(
