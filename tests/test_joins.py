@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tests.support import as_if_large, bag, session_with
 from triplemill import settings
 from triplemill.operators import ranking
-from triplemill.operators.joins import grid, lookup_join, skew_join, tiled_join, unseen
+from triplemill.operators.joins import grid, lookup_join, screened_join, skew_join, tiled_join, unseen
 from triplemill.operators.keys import KEY_HASH, aggregate_by, with_key_hash
 from triplemill.operators.staging import stage
 
@@ -69,6 +69,23 @@ def test_only_a_table_that_measured_small_is_broadcast(spark, capsys, limit, is_
     assert bag(unseen(stage(session.range(998, 1002), "changes"), session.range(1000), "id")) == bag([(1000,), (1001,)])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("limit", ["100000", "4000", "100"], ids=["broadcast", "screened", "shuffled"])
+def test_screening_changes_no_result(spark, limit, how):
+    session = session_with(spark, {settings.BROADCAST_BYTES: limit})
+    rows = session.range(3000, numPartitions=2).selectExpr("nullif(id div 2, 7) AS key", "id AS own")
+    others = session.range(400, numPartitions=2).selectExpr("int(nullif(id div 2 * 9, 9)) AS key", "id AS other")
+    joined, plain = screened_join(rows, stage(others, "others"), "key", how), rows.join(others, "key", how)
+    assert joined.dtypes == plain.dtypes
+    assert bag(joined) == bag(plain)
+
+
+def test_few_rows_without_a_partner_reach_the_shuffle(spark, monkeypatch):
+    session = session_with(spark, {settings.BROADCAST_BYTES: "10000"})
+    monkeypatch.setattr("triplemill.operators.joins.skew_join", lambda shuffled, *_: shuffled)
+    assert 1000 <= screened_join(session.range(50_000), stage(session.range(1000), "few"), "id").count() < 2000
+
+
 def test_ranks_and_running_minima_cross_task_boundaries(spark):
     values = [(i % 2, i * 37 % 101, i) for i in range(101)]
     rows = as_if_large(spark).createDataFrame(values, "side long, position long, value long")

@@ -14,6 +14,11 @@ from triplemill import settings
 from triplemill.operators.keys import KEY_HASH, Keys, key_list, with_key_hash
 from triplemill.operators.staging import Staged, stage
 
+# A word of a Bloom filter holds 64 bits and takes this many bytes as a row of a broadcast table.
+_WORD_BYTES = 32
+# With three bits a key, these loads let about one in a hundred and one in two other keys pass.
+_LEAST_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 32
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """An equi-join that sorts cheaply and whose oversized partitions adaptive execution is free to split.
@@ -50,6 +55,40 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner")
     return staged_join(rows, stage(table, "lookup"), on, how)
 
 
+def _with_bloom_bits(frame: DataFrame, on: Keys, words: int) -> DataFrame:
+    """Add ``_word`` and ``_mask``: the word of a Bloom filter that each key falls into, and its three bits there."""
+    digest = f"xxhash64({', '.join(f'string(`{key}`)' for key in key_list(on))})"
+    mask = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12))
+    return frame.selectExpr("*", f"pmod(shiftright({digest}, 18), {words}) AS _word", f"{mask} AS _mask")
+
+
+def screened_join(
+    rows: DataFrame, table: Staged, on: Keys, how: str = "inner", derived: DataFrame | None = None
+) -> DataFrame:
+    """A :func:`staged_join` for wide rows, such as whole texts, of which many have no partner.
+
+    A table that is too large to broadcast is summed up in a Bloom filter that is not. Only the rows that pass it
+    are shuffled; ``left`` and ``left_anti`` joins take the others from a second scan. Where the table would fill
+    the largest filter, all rows are shuffled. The result is the same each way. ``derived`` stands in for the table
+    as in :meth:`Staged.side`, and may have no key that the table lacks.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join cannot be screened")
+    side = table.side(derived)
+    if table.is_small:
+        return rows.join(side, key_list(on), how)
+    words = min(table.rows // _LEAST_KEYS_PER_WORD + 1, settings.broadcast_bytes(rows.sparkSession) // _WORD_BYTES)
+    if table.rows > _MOST_KEYS_PER_WORD * words:
+        return skew_join(rows, side, on, how)
+    keys = _with_bloom_bits(table.frame, on, words)
+    bloom = stage(keys.groupBy("_word").agg(F.bit_or("_mask").alias("_bits")), "bloom-filter")
+    marked = _with_bloom_bits(rows, on, words).join(bloom.side(), "_word", "left")
+    passes = F.expr("(coalesce(_bits, 0L) & _mask) = _mask")
+    likely, absent = (marked.where(test).drop("_word", "_mask", "_bits") for test in (passes, ~passes))
+    joined = skew_join(likely, side, on, how)
+    return union_all(joined, absent) if how in ("left", "left_anti") else joined
+
+
 def matching(table: DataFrame, changes: Staged, on: Keys, keys: DataFrame | None = None) -> DataFrame:
     """The rows of a large table whose key occurs in ``changes``, or in ``keys`` drawn from them.
 

@@ -11,7 +11,7 @@ from triplemill.operators.staging import stage
 Order = Sequence[Column | str]
 
 
-def top_per_group(rows: DataFrame, group: str, order: Order, count: int) -> DataFrame:
+def top_per_group(rows: DataFrame, group: str | list[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the added column ``place``.
 
     Spark applies such a limit on the map side too, so a large group never reaches one task in full.
