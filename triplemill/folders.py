@@ -41,6 +41,12 @@ def is_same(spark: SparkSession, first: str, second: str) -> bool:
     return first_system.makeQualified(first_location).equals(second_system.makeQualified(second_location))
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that it names the same place in every process."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def matches_any(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a glob pattern."""
     file_system, location = _locate(spark, pattern)

@@ -6,6 +6,7 @@ from triplemill import folders
 from triplemill.analytics import release_history
 from triplemill.operators.staging import stage
 from triplemill.sources import releases
+from triplemill.sources.listing import list_folder
 from triplemill.sources.tables import read_table
 
 NUMBERED_TURTLE_FILES = r".*/[a-z_]+_[0-9]+\.ttl"
@@ -21,7 +22,7 @@ def latest_release(spark: SparkSession, data_dir: str) -> DataFrame:
     if not folders.exists(spark, data_dir):
         raise FileNotFoundError(f"{data_dir} does not exist")
     root = data_dir.rstrip("/")
-    return releases.latest_releases(releases.list_folder(spark, root, depth=3), root)
+    return releases.latest_releases(list_folder(spark, root, depth=3), root)
 
 
 def resolve_releases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,9 +19,10 @@ from triplemill.operators.joins import skew_join, union_all
 from triplemill.operators.staging import by_predicate, stage, use_all_cores
 from triplemill.sources import ntriples
 from triplemill.sources.documents import parse_documents, read_documents
+from triplemill.sources.listing import list_folder
 from triplemill.sources.rdfxml import RDFXML
 from triplemill.sources.records import RECORD_SCHEMA, quarantine, statements
-from triplemill.sources.releases import STORE_ROOT, list_folder, newest_release_names
+from triplemill.sources.releases import STORE_ROOT, newest_release_names
 from triplemill.sources.tables import SCHEMAS, read_table
 from triplemill.sources.turtle import TURTLE
 

@@ -1,13 +1,13 @@
 """The release store, laid out as ``ROOT/CATEGORY/DATABASE/RELEASE/FILE``.
 
-The functions work on a listing ``(entry_path, is_dir, modified_at)``: an inventory table for a whole store, or
-:func:`list_folder` for a part of a real folder tree. A database's latest release is its folder that was modified
+The functions work on a listing ``(entry_path, is_dir, modified_at)``: an inventory table, or what
+:mod:`triplemill.sources.listing` finds in a real tree. A database's latest release is its folder that was modified
 last, and on a tie the one with the greatest name; a date or a version in the name means nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,25 +16,13 @@ from pyspark.sql import functions as F
 from triplemill import folders
 from triplemill.operators.joins import skew_join, tiled_join
 from triplemill.operators.ranking import top_per_group
+from triplemill.sources.listing import list_folder
 
 STORE_ROOT = "/rdf"
 FIRST_RELEASE = "current"
 TRIAL_RELEASE = "test"
 
 
-def list_folder(spark: SparkSession, folder: str, depth: int = 1) -> DataFrame:
-    """A listing of what lies up to ``depth`` levels inside a real folder; three levels reach a store's releases."""
-
-    def walk(path: str, levels: int) -> Iterator[tuple[str, bool, int]]:
-        for entry in folders.children(spark, path):
-            yield f"{path}/{entry.name}", entry.is_dir, entry.modified_ms
-            if entry.is_dir and levels > 1:
-                yield from walk(f"{path}/{entry.name}", levels - 1)
-
-    entries = spark.createDataFrame(list(walk(folder.rstrip("/"), depth)), "entry_path string, is_dir boolean, ms long")
-    return entries.select("entry_path", "is_dir", F.timestamp_millis("ms").alias("modified_at"))
-
-
 def _with_parent(entries: DataFrame) -> DataFrame:
     named = entries.withColumn("name", F.substring_index("entry_path", "/", -1))
     return named.withColumn("parent", F.expr("left(entry_path, length(entry_path) - length(name) - 1)"))
