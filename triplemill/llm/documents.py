@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplemill.operators.joins import screened_join
 from triplemill.operators.staging import Staged, stage
 
 KEY = ["doc_order", "text_hash"]
@@ -53,10 +54,11 @@ def with_findings(docs: DataFrame, findings: Staged, *fields: str, how: str = "l
     """Rows ``(*KEY, row, findings)``: the distinct ``fields`` of each document's findings, as a sorted array.
 
     The array grows with its own document, not with the corpus. If the findings measured small, they are broadcast
-    and the texts are not shuffled.
+    and no text is shuffled; otherwise a Bloom filter keeps texts without findings out of the shuffle.
     """
     lists = findings.frame.groupBy(KEY).agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("findings"))
-    return packed(docs).join(findings.side(lists), KEY, how).withColumn("findings", F.coalesce("findings", F.array()))
+    found = screened_join(packed(docs), findings, KEY, how, lists)
+    return found.withColumn("findings", F.coalesce("findings", F.array()))
 
 
 def rows_with_shared(table: DataFrame, column: str) -> DataFrame:
