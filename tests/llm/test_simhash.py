@@ -55,6 +55,13 @@ def test_one_row_of_each_group_stays_despite_repeats_ties_and_nulls(spark):
     assert bag(kept.selectExpr("doc_id", "lower(text)")) == bag([(1, "a b"), (2, "c d"), (3, " "), (None, "e f")])
 
 
+def test_dropping_copies_shuffles_no_text(spark, capsys):
+    kept = drop_near_duplicates(numbered(spark, ["a b", "c d", "A B", None]))
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert set(by_id(kept)) == {0, 1, 3}
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(docs_of(spark, [])).count() == 0
 

@@ -13,14 +13,15 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from triplemill.llm.batches import portions, ranges
 from triplemill.llm.documents import KEY, key_columns, packed, text_bytes
 from triplemill.operators.components import connected_components, stars_of
-from triplemill.operators.joins import skew_join
+from triplemill.operators.joins import screened_join, skew_join
+from triplemill.operators.ranking import top_per_group
 from triplemill.operators.staging import Staged, keeps_only_result, stage
 
 SHINGLE_WORDS = 3
@@ -158,14 +159,27 @@ def near_duplicate_groups(
     return grouped.select("doc_id", "fingerprint", "component_id", "is_first")
 
 
+@keeps_only_result
+def _surplus(docs: DataFrame, shingle_words: int, max_distance: int, segments: int) -> Staged:
+    """Rows ``(*KEY, is_first)`` for the documents that lose a row: later ones, and earliest ones with several."""
+    grouped = _grouped(docs, shingle_words, max_distance, segments, TILE_SIZE)
+    counted = grouped.groupBy(KEY).agg(F.bool_or("is_first").alias("is_first"), F.count("*").alias("copies"))
+    surplus = counted.where("copies > 1 OR NOT is_first").drop("copies")
+    return stage(surplus, "surplus-documents", repeated_firsts="count_if(is_first)")
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, segments: int = SEGMENTS
 ) -> DataFrame:
     """Keep one input row for each of the :func:`near_duplicate_groups`: that of its earliest document.
 
-    If that document has several rows, a hash of their other columns chooses among them.
+    If that document has several rows, a hash of their other columns chooses among them. The decision is made on
+    keys alone, so the texts of documents that simply stay need no shuffle.
     """
-    firsts = _grouped(docs, shingle_words, max_distance, segments, TILE_SIZE).where("is_first").select(KEY).distinct()
-    place = F.row_number().over(Window.partitionBy(KEY).orderBy("tie"))
-    rows = packed(docs).withColumn("tie", F.xxhash64(F.col("row").dropFields("text").cast("string")))
-    return rows.withColumn("place", place).where("place = 1").join(firsts, KEY, "left_semi").select("row.*")
+    surplus, rows = _surplus(docs, shingle_words, max_distance, segments), packed(docs)
+    kept = screened_join(rows, surplus.select(*KEY), KEY, "left_anti").select("row.*")
+    if not surplus.measures["repeated_firsts"]:
+        return kept
+    repeated = screened_join(rows, surplus.where("is_first").select(*KEY), KEY, "left_semi")
+    tied = repeated.withColumn("tie", F.xxhash64(F.col("row").dropFields("text").cast("string")))
+    return kept.union(top_per_group(tied, KEY, ["tie"], 1).select("row.*"))
