@@ -89,6 +89,25 @@ def test_a_model_cut_to_its_bound_still_tells_languages_apart(spark):
     assert small.code_lengths(pa.array([GERMAN, ENGLISH])).argmin(axis=1).tolist() == [0, 1]
 
 
+@pytest.mark.parametrize("order, max_grams", [(0, 1), (3, 30), (6, 60)])
+def test_code_lengths_stay_exact_beyond_the_bound(spark, order, max_grams):
+    texts = [ENGLISH, GERMAN, "", "zzz 雨 t"]
+    expected = [[plain_code_length(own, text, order) for own in ([GERMAN], [ENGLISH, "the other"])] for text in texts]
+    parted = language_id.train(docs_of(spark, LABELLED), order, max_grams)
+    assert parted.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
+
+
+@pytest.mark.parametrize("max_grams", [30, 90])
+def test_the_bound_changes_no_prediction_and_drops_no_document(spread, max_grams):
+    labelled = docs_of(spread, [*LABELLED, (6, GERMAN, "twin")])
+    docs = docs_of(spread, [*LABELLED, (3, GERMAN), (3, "is"), (None, "als hier"), (7, ""), (8, "1"), (9, "雨")])
+    whole, parted = language_id.train(labelled), language_id.train(labelled, max_grams=max_grams)
+    fields = ["doc_id", "lang_pred", "round(score, 9)", "round(bits_per_byte, 9)"]
+    expected, found = (bag(language_id.identify(docs, model).selectExpr(*fields)) for model in (whole, parted))
+    assert found == expected
+    assert bag(language_id.keep_identified(docs, parted)) == bag(language_id.keep_identified(docs, whole))
+
+
 def test_the_job_is_accurate_on_held_out_documents(spark, medium_data):
     found = by_id(queries.predicted_languages(spark, medium_data))
     labels = dict(table_rows(medium_data, "documents", ["doc_id", "lang"]))

@@ -3,10 +3,15 @@
 Each language has a tree of byte contexts with the counts of the bytes that follow them. A byte is coded in the
 longest context that has seen it, after paying for an escape from each longer one (method C, with exclusion). The
 counts are frozen, so a text has one exact code length in each language, and the shortest wins.
+
+A code length is a sum over bytes. So a model that is too large for a task is applied in parts, each with its own
+scan of the texts, and their bits are added up. No count is left out.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +23,8 @@ from pyspark.sql import functions as F
 from triplemill.llm.batches import SLICE_BYTES, concatenated, look_up, slices, text_portions
 from triplemill.llm.documents import text_bytes
 from triplemill.llm.expressions import fields_of
-from triplemill.operators.ranking import numbered
-from triplemill.operators.staging import Staged, keeps_only_result, stage
+from triplemill.operators.joins import staged_join
+from triplemill.operators.staging import Staged, keeps_only_result, stage, together
 
 UNDETERMINED = "und"
 ORDER = 3
@@ -30,6 +35,10 @@ MAX_BITS_PER_BYTE = 8.0
 # The context at the start of a text is that of the start of a paragraph.
 _PADDING = ord("\n")
 _GRAMS_AT_ONCE = 1 << 20
+# The last byte of a gram's context, which is the branch of the tree's root that all its contexts lie in.
+_BRANCH = "shiftright(gram, 8) & 255"
+_PREDICTION = "lang_pred string, score double, bits_per_byte double"
+_UNKNOWN = f"struct('{UNDETERMINED}' AS lang_pred, 0D AS score, double(NULL) AS bits_per_byte)"
 
 
 def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -61,13 +70,26 @@ class _Level(NamedTuple):
 
 
 class ContextTree:
-    """The frozen statistics of one language, from counts of grams of ``order + 1`` bytes."""
+    """The frozen statistics of one language, from counts of grams of ``order + 1`` bytes.
+
+    A tree may hold only the grams of some ``branches``. It then needs the whole language's bytes and their counts as
+    its ``root``, and gives no bits to the grams of other branches.
+    """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
+    def __init__(
+        self,
+        grams: np.ndarray,
+        counts: np.ndarray,
+        order: int,
+        branches: slice = slice(0, 256),
+        root: tuple[np.ndarray, np.ndarray] | None = None,
+    ):
+        self._branches = branches
         self._levels: list[_Level] = []
         for length in range(1, order + 2):
-            own, inverse = np.unique(grams & ((1 << 8 * length) - 1), return_inverse=True)
-            own_counts = below = np.bincount(inverse, counts)
+            seen, times = root if root and length == 1 else (grams, counts)
+            own, inverse = np.unique(seen & ((1 << 8 * length) - 1), return_inverse=True)
+            own_counts = below = np.bincount(inverse, times)
             contexts, node, kinds = np.unique(own >> 8, return_inverse=True, return_counts=True)
             if self._levels:
                 parent = self._levels[-1]
@@ -78,7 +100,8 @@ class ContextTree:
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that the last byte of each gram takes after the others."""
         bits, excluded_total, excluded_kinds = np.zeros((3, len(grams)))
-        is_open = np.ones(len(grams), bool)
+        branch = grams >> 8 & 255
+        is_open = (branch >= self._branches.start) & (branch < self._branches.stop)
         for length, level in reversed(list(enumerate(self._levels, 1))):
             rows = np.flatnonzero(is_open)
             tails = grams[rows] & ((1 << 8 * length) - 1)
@@ -102,6 +125,10 @@ class LanguageModel:
     trees: dict[str, ContextTree]
     order: int
 
+    @property
+    def languages(self) -> list[str]:
+        return list(self.trees)
+
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits of each binary text (rows) in each language (columns)."""
         bits = np.zeros((len(texts), len(self.trees)))
@@ -123,29 +150,144 @@ class LanguageModel:
         is every text if the model knows no language.
         """
 
-        @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
+        @F.arrow_udf(_PREDICTION)
         def best_language(texts: pa.Array) -> pa.Array:
-            bits = self.code_lengths(texts)
-            least = bits.min(axis=1)
-            columns = {
-                "lang_pred": pa.array(list(self.trees)).take(bits.argmin(axis=1)),
-                "score": 1 / np.exp2(least[:, None] - bits).sum(axis=1),
-                "bits_per_byte": least / pc.binary_length(texts).to_numpy().clip(min=1),
-            }
-            return pa.record_batch(columns).to_struct_array()
-
-        unknown = F.expr(f"struct('{UNDETERMINED}' AS lang_pred, 0D AS score, double(NULL) AS bits_per_byte)")
+            return _winners(self.languages, self.code_lengths(texts), pc.binary_length(texts))
+
+        unknown = F.expr(_UNKNOWN)
         if not self.trees:
             return unknown
         return F.when(_has_letter(text), best_language(F.coalesce(text, F.lit("")).cast("binary"))).otherwise(unknown)
 
+    def predictions(self, docs: DataFrame, *columns: Column | str) -> DataFrame:
+        """Some columns of each row, and the fields of :meth:`predict` for its ``text``."""
+        return docs.select(*columns, fields_of(self.predict(F.col("text"))))
+
+
+class _Piece(NamedTuple):
+    """Some adjacent branches of one language's tree, and the number of their grams."""
+
+    lang: str
+    branches: slice
+    size: int
+
+
+@dataclass(frozen=True)
+class PartedModel:
+    """A model whose counts ``(lang, gram, count)`` stay in a scratch table, and are loaded one part at a time."""
+
+    counts: DataFrame
+    parts: list[list[_Piece]]
+    order: int
+
+    @property
+    def languages(self) -> list[str]:
+        return sorted({piece.lang for part in self.parts for piece in part})
+
+    def _first_pieces(self) -> np.ndarray:
+        return np.flatnonzero([piece.branches.start == 0 for part in self.parts for piece in part])
+
+    def _load(self, part: list[_Piece]) -> LanguageModel:
+        first, last, branch = part[0], part[-1], F.expr(_BRANCH)
+        whole = self.counts.where(F.col("lang").isin([piece.lang for piece in part]))
+        before = (F.col("lang") == first.lang) & (branch < first.branches.start)
+        after = (F.col("lang") == last.lang) & (branch >= last.branches.stop)
+        counts = whole.where(~before & ~after).toArrow()
+        roots = whole.groupBy("lang", F.expr("gram & 255").alias("gram")).agg(F.sum("count").alias("count")).toArrow()
+        trees = {
+            lang: ContextTree(*_counts_of(counts, lang), self.order, branches, _counts_of(roots, lang))
+            for lang, branches, _ in part
+        }
+        return LanguageModel(trees, self.order)
+
+    def code_lengths(self, texts: pa.Array) -> np.ndarray:
+        """As :meth:`LanguageModel.code_lengths`."""
+        bits = np.hstack([self._load(part).code_lengths(texts) for part in self.parts])
+        return np.add.reduceat(bits, self._first_pieces(), axis=1)
+
+    def predictions(self, docs: DataFrame, *columns: Column | str) -> DataFrame:
+        """As :meth:`LanguageModel.predictions`. The rows are read once for each part, and once for the result."""
+        languages, firsts = self.languages, self._first_pieces()
+
+        @F.arrow_udf(_PREDICTION)
+        def best_language(pieces: pa.Array, sizes: pa.Array) -> pa.Array:
+            bits = pieces.flatten().to_numpy().reshape(len(pieces), -1)
+            return _winners(languages, np.add.reduceat(bits, firsts, axis=1), sizes)
+
+        @keeps_only_result
+        def judge(texts: DataFrame) -> Staged:
+            scans = [_partial_bits(texts, self._load(part), number) for number, part in enumerate(self.parts)]
+            distinct = together(scans).frame.groupBy("digest", "size", "part").agg(F.min("bits").alias("bits"))
+            in_order = F.flatten(F.sort_array(F.collect_list(F.struct("part", "bits")))["bits"])
+            gathered = distinct.groupBy("digest", "size").agg(in_order.alias("bits"))
+            return stage(gathered.select("digest", fields_of(best_language("bits", "size"))), "languages")
+
+        digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
+        judged = judge(docs.where(_has_letter(F.col("text"))).select(digest, text_bytes()))
+        found = staged_join(docs.select(digest, F.struct(*columns).alias("row")), judged, "digest", "left")
+        known = F.when(F.col("lang_pred").isNotNull(), F.struct("lang_pred", "score", "bits_per_byte"))
+        return found.select("row.*", fields_of(known.otherwise(F.expr(_UNKNOWN))))
+
+
+Model = LanguageModel | PartedModel
+
+
+def _partial_bits(texts: DataFrame, part: LanguageModel, number: int) -> Staged:
+    """Rows ``(digest, size, part, bits)``, with the bits of a text in each tree of one part of a model."""
+
+    @F.arrow_udf("array<double>")
+    def code_lengths(texts: pa.Array) -> pa.Array:
+        bits = part.code_lengths(texts)
+        return pa.ListArray.from_arrays(np.arange(len(bits) + 1) * bits.shape[1], bits.ravel())
+
+    columns = {"size": F.octet_length("text"), "part": F.lit(number), "bits": code_lengths("text")}
+    return stage(texts.withColumns(columns).drop("text"), "partial-bits")
+
+
+def _winners(languages: list[str], bits: np.ndarray, sizes: pa.Array) -> pa.Array:
+    least = bits.min(axis=1)
+    columns = {
+        "lang_pred": pa.array(languages).take(bits.argmin(axis=1)),
+        "score": 1 / np.exp2(least[:, None] - bits).sum(axis=1),
+        "bits_per_byte": least / sizes.to_numpy().clip(min=1),
+    }
+    return pa.record_batch(columns).to_struct_array()
+
 
 def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
-@keeps_only_result
-def _frequent_grams(labelled: DataFrame, order: int, max_grams: int) -> Staged:
+def _counts_of(counts: pa.Table, lang: str) -> tuple[np.ndarray, np.ndarray]:
+    own = counts.filter(pc.equal(counts["lang"], lang))
+    return own["gram"].to_numpy(), own["count"].to_numpy()
+
+
+def _filled(sizes: list[int], limit: int) -> list[slice]:
+    """Cut a sequence into slices whose sizes add up to at most ``limit``. A larger element gets its own."""
+    starts, held = [0], 0
+    for place, size in enumerate(sizes):
+        if held and size and held + size > limit:
+            starts.append(place)
+            held = 0
+        held += size
+    return [slice(start, end) for start, end in pairwise([*starts, len(sizes)])]
+
+
+def _parts(counts: DataFrame, max_grams: int) -> list[list[_Piece]]:
+    """Deal the languages out in alphabetical order, splitting only those that do not fit into a part by themselves."""
+    sizes = defaultdict(lambda: [0] * 256)
+    for lang, branch, size in counts.groupBy("lang", F.expr(_BRANCH)).count().collect():
+        sizes[lang][branch] = size
+    pieces = [
+        _Piece(lang, branches, sum(own[branches]))
+        for lang, own in sorted(sizes.items())
+        for branches in _filled(own, max_grams)
+    ]
+    return [pieces[part] for part in _filled([piece.size for piece in pieces], max_grams)]
+
+
+def _gram_counts(labelled: DataFrame, order: int) -> Staged:
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 4 * SLICE_BYTES):
             for lang in batch["lang"].unique():
@@ -157,49 +299,41 @@ def _frequent_grams(labelled: DataFrame, order: int, max_grams: int) -> Staged:
     partial = texts.select(F.col("lang").cast("string"), text_bytes()).mapInArrow(
         count_grams, "lang string, gram long, count long"
     )
-    counts = stage(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count")), "gram-counts")
-    if counts.rows <= max_grams:
-        return counts
-    share = max_grams // counts.frame.select("lang").distinct().count()
-    if not share:
-        raise ValueError("there are more languages than max_grams")
-    ranked = numbered(counts.frame, [F.desc("count"), "gram"], ["lang"])
-    return stage(ranked.where(F.col("rank") <= share).drop("rank"), "frequent-grams")
+    return stage(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count")), "gram-counts")
 
 
-def train(labelled: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> LanguageModel:
+def train(labelled: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> Model:
     """Count contexts of up to ``order`` bytes over all whole texts of rows ``(text, lang)``.
 
-    Rows with a null language or without a letter teach nothing, and repeated rows count each time. The model goes
-    to every task, so it holds at most ``max_grams`` counts: where the texts have more, each language keeps an equal
-    share of its most frequent ones, and escapes to shorter contexts for the rest.
+    Rows with a null language or without a letter teach nothing, and repeated rows count each time. ``max_grams``
+    bounds the counts that a task holds, and changes no result: with more, the model is a :class:`PartedModel`, which
+    lasts as long as the enclosing scratch scope. A single branch of a tree is never split, even if it is larger.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must be from 0 to 6")
-    staged = _frequent_grams(labelled, order, max_grams)
+    staged = _gram_counts(labelled, order)
+    if staged.rows > max_grams:
+        return PartedModel(staged.frame, _parts(staged.frame, max_grams), order)
     counts = staged.frame.toArrow()
     staged.drop()
-    trees = {}
-    for lang in sorted(counts["lang"].unique().to_pylist()):
-        own = counts.filter(pc.equal(counts["lang"], lang))
-        trees[lang] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
-    return LanguageModel(trees, order)
+    languages = sorted(counts["lang"].unique().to_pylist())
+    return LanguageModel({lang: ContextTree(*_counts_of(counts, lang), order) for lang in languages}, order)
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id`` and the fields of :meth:`LanguageModel.predict` for each input row, whatever its id."""
-    return docs.select("doc_id", fields_of(model.predict(F.col("text"))))
+    return model.predictions(docs, "doc_id")
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, max_bits_per_byte: float = MAX_BITS_PER_BYTE
+    docs: DataFrame, model: Model, min_score: float = MIN_SCORE, max_bits_per_byte: float = MAX_BITS_PER_BYTE
 ) -> DataFrame:
     """The input rows whose text is clearly in one of the model's languages.
 
     A text is rejected if it has no letter, if no language stands out, or if even the best one does not compress it,
     as happens with unknown scripts. A model without languages has no grounds to reject a text that has a letter.
     """
-    if not model.trees:
+    if not model.languages:
         return docs.where(_has_letter(F.col("text")))
-    judged = docs.select(F.struct("*").alias("row")).select("row", fields_of(model.predict(F.col("row.text"))))
+    judged = model.predictions(docs, F.struct("*").alias("row"))
     return judged.where((F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)).select("row.*")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from triplemill import folders
 from triplemill.llm import language_id, pii, url_filter
 from triplemill.llm.decontamination import find_contamination
-from triplemill.llm.expressions import fields_of
 from triplemill.llm.line_dedup import dedup_lines
 from triplemill.llm.piece_model import load_model
 from triplemill.llm.pieces import encode
@@ -59,7 +58,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
     model = language_id.train(docs.where(~held_out))
-    return docs.select("doc_id", held_out.alias("held_out"), fields_of(model.predict(F.col("text"))))
+    return model.predictions(docs, "doc_id", held_out.alias("held_out"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
