@@ -1,5 +1,6 @@
 """How close the literature puts each compound to one topic, by personalised PageRank."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,29 +8,22 @@ from triplemill.analytics import literature
 from triplemill.functions import terms
 from triplemill.graph import Graph
 from triplemill.operators.joins import skew_join
-from triplemill.operators.network import Network
-from triplemill.operators.staging import stage
+from triplemill.operators.network import Flow, propagate
 
 LITERATURE_PROPERTIES = ("cito:isDiscussedBy", "fabio:hasSubjectTerm", "meshv:hasDescriptor")
 
-_ITERATIONS_PER_STAGE = 5
-
 
 def personalised_page_rank(edges: DataFrame, source: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Rows ``(term, score)`` for the terms reached from ``source`` over undirected edges ``(s, o)``."""
-    with Network(edges) as network:
-        start = stage(network.nodes.where(F.col("term") == source).select("id", "degree"), "start").frame
-        scores, restart = (start.withColumn("score", F.lit(score)) for score in (1.0, 1 - damping))
-        written = None
-        for iteration in range(1, iterations + 1):
-            received = network.send(scores.withColumn("score", F.col("score") * damping / F.col("degree")))
-            scores = received.union(restart).groupBy("id", "degree").agg(F.sum("score").alias("score"))
-            if iteration % _ITERATIONS_PER_STAGE == 0 or iteration == iterations:
-                superseded, written = written, stage(scores, "scores")
-                scores = written.frame
-                if superseded:
-                    superseded.drop()
-        return network.with_terms(scores).select("term", "score")
+    flow = Flow(
+        1,
+        np.float64,
+        seeds=lambda term: [(term == source).cast("long")],
+        start=lambda is_source: is_source,
+        share=lambda scores, degrees: scores * damping / degrees,
+        settle=lambda sums, is_source: sums + (1 - damping) * is_source,
+    )
+    return propagate(edges, flow, iterations).frame.selectExpr("term", "value[0] AS score").where("score != 0")
 
 
 def compounds_near(graph: Graph, descriptor: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
