@@ -3,8 +3,9 @@
 import pytest
 
 from tests.naive_reasoner import naive_closure
-from tests.support import bag, frame_of, session_with, triples_of
+from tests.support import bag, frame_of, graph_of, session_with, triples_of
 from triplemill import settings
+from triplemill.analytics import ontology
 from triplemill.operators import joins
 from triplemill.operators.staging import stage
 from triplemill.reasoning import proofs
@@ -45,3 +46,17 @@ def test_many_changes_do_not_shuffle_the_rest_of_a_table(screening, monkeypatch)
     assert bag(joins.unseen(changes, table, "id")) == bag((i,) for i in range(-100, 0))
     assert bag(joins.matching(table, changes, "id")) == bag((i,) for i in range(100))
     assert max(compared) < 1000
+
+
+def largest_task(frame):
+    """The most rows that one task of a frame's last stage returns."""
+    return max(bag(frame.selectExpr("spark_partition_id()")).values())
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "1000000"])
+def test_inherited_types_are_merged_in_tasks_sized_by_their_copies(spark, broadcast_bytes):
+    session = session_with(spark, {settings.TASK_ROWS: "100", settings.BROADCAST_BYTES: broadcast_bytes})
+    lines = [f":C{i} rdfs:subClassOf :C{i + 1}" for i in range(3)] + [f":x{i} a :C0" for i in range(500)]
+    members = ontology.memberships(graph_of(session, "\n".join(lines)))
+    assert bag(members.select("is_direct")) == {(True,): 500, (False,): 1500}
+    assert largest_task(members) < 200

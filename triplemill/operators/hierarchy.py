@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from triplemill.operators.joins import lookup_join, semi_join, skew_join
 from triplemill.operators.paths import single_node, transitive_closure
+from triplemill.operators.sizing import distinct_rows, partitioned
+from triplemill.operators.staging import stage
 
 
 class Hierarchy:
@@ -43,14 +45,24 @@ class Hierarchy:
         kept = (f"{lifted} AS {column}" if name == column else name for name in rows.columns)
         return joined.selectExpr(*kept, f"{lifted} = {column} AS is_direct")
 
-    def lift(self, rows: DataFrame, column: str, only: DataFrame | None = None) -> DataFrame:
+    def _most_copies(self, rows: DataFrame, column: str) -> int:
+        """An upper bound on the rows of :meth:`copy_upwards`, from counts per term."""
+        held = rows.groupBy(F.col(column).alias("s")).agg(F.count("*").alias("held"))
+        above = self.pairs.groupBy("s").agg(F.count("*").alias("above"))
+        counts = skew_join(held, self._closure.side(above), "s", "left")
+        return counts.selectExpr("coalesce(sum(held * (1 + coalesce(above, 0))), 0)").first()[0]
+
+    def lift(self, rows: DataFrame, column: str, only: DataFrame | None = None, count: int | None = None) -> DataFrame:
         """The distinct rows of :meth:`copy_upwards`; ``is_direct`` if one of the equal copies is.
 
         If the closure can be broadcast, rows that differ only in their term are brought together first; there is
         at most one for each term. Their many copies are then made and merged in place, without being shuffled.
+        Either way, the tasks go by the number of copies. ``count``, roughly that of ``rows``, spares counting them.
         """
-        distinct = rows.distinct()
+        distinct = stage(distinct_rows(rows, count), "to-lift").frame
+        most, others = self._most_copies(distinct, column), [name for name in rows.columns if name != column]
         if self._closure.is_small:
-            distinct = distinct.repartition(*(name for name in rows.columns if name != column))
-        copies = self.copy_upwards(distinct, column, only)
+            copies = self.copy_upwards(partitioned(distinct, others, most), column, only)
+        else:
+            copies = partitioned(self.copy_upwards(distinct, column, only), rows.columns, most)
         return copies.groupBy(rows.columns).agg(F.bool_or("is_direct").alias("is_direct"))
