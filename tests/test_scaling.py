@@ -4,13 +4,20 @@ import pytest
 
 from tests.naive_reasoner import naive_closure
 from tests.support import bag, frame_of, graph_of, session_with, triples_of
-from triplemill import settings
-from triplemill.analytics import ontology
-from triplemill.operators import joins
+from triplemill import Graph, settings
+from triplemill.analytics import extracts, ontology
+from triplemill.operators import joins, paths
 from triplemill.operators.staging import stage
 from triplemill.reasoning import proofs
 
 UNRELATED = triples_of("\n".join(f":u{i} :unrelated :v{i}" for i in range(2000)))
+TOPIC = triples_of(
+    """
+    term:D a meshv:TopicalDescriptor
+    term:D meshv:active "1"^^xsd:integer
+    term:D meshv:treeNumber "C01"
+    """
+)
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +67,10 @@ def test_inherited_types_are_merged_in_tasks_sized_by_their_copies(spark, broadc
     members = ontology.memberships(graph_of(session, "\n".join(lines)))
     assert bag(members.select("is_direct")) == {(True,): 500, (False,): 1500}
     assert largest_task(members) < 200
+
+
+def test_an_extract_searches_only_edges_that_can_follow_another(spark, monkeypatch):
+    searched = watch(monkeypatch, paths, "distances_from", lambda edges, _: edges.count())
+    triples = TOPIC + triples_of("\n".join(f"pub:{i} fabio:hasSubjectTerm term:D" for i in range(500)))
+    assert bag(extracts.branch_triples(Graph(frame_of(spark, triples + UNRELATED)), "C")) == bag(triples)
+    assert max(searched) < 10

@@ -9,7 +9,20 @@ from triplemill.functions import terms
 from triplemill.graph import TRIPLE, Graph
 from triplemill.operators import paths
 from triplemill.operators.joins import matching, semi_join, union_all
-from triplemill.operators.staging import stage
+from triplemill.operators.sizing import distinct_rows
+from triplemill.operators.staging import Staged, keeps_only_result, stage
+
+
+@keeps_only_result
+def _with_all_reached(edges: DataFrame, seeds: Staged) -> Staged:
+    """The seeds ``s`` and all that edges ``(s, o)`` lead to from them.
+
+    Most edges start at a term that none leads to. They can only be a first step, and so stay out of the search.
+    """
+    first = stage(matching(edges, seeds, "s").selectExpr("o AS s").distinct(), "first-steps").frame
+    entered = stage(edges.selectExpr("o AS s").distinct(), "entered-terms")
+    further = paths.distances_from(matching(edges, entered, "s"), first).frame.select("s")
+    return stage(distinct_rows(union_all(seeds.frame, first, further), seeds.rows + entered.rows), "kept-terms")
 
 
 def branch_triples(graph: Graph, letter: str) -> DataFrame:
@@ -23,15 +36,15 @@ def branch_triples(graph: Graph, letter: str) -> DataFrame:
     headings = Thesaurus(graph, branches=letter).accept(literature.subject_headings(graph))
     chosen = stage(headings.select("publication").distinct(), "chosen-publications")
     compounds = matching(literature.discussions(graph), chosen, "publication").select("compound")
-    seeds = stage(chosen.frame.union(compounds).toDF("s").distinct(), "seeds").frame
+    seeds = stage(chosen.frame.union(compounds).toDF("s").distinct(), "seeds")
 
     is_link, is_literal = F.col("p") == graph.term("cito:isDiscussedBy"), terms.is_literal("o")
     # Literals lead nowhere, so they stay out of the search.
     targets = F.when(is_link | is_literal, F.array("p")).otherwise(F.array("p", "o"))
-    reached = paths.distances_from(graph.triples.select("s", F.explode(targets).alias("o")).distinct(), seeds)
-    kept = stage(seeds.union(reached.frame.select("s")).distinct(), "kept-terms")
+    kept = _with_all_reached(graph.triples.select("s", F.explode(targets).alias("o")), seeds)
 
-    about = matching(graph.triples.select(TRIPLE), kept, "s")
-    links, descriptions = about.where(is_link), about.where(~is_link)
+    about = stage(matching(graph.triples.select(TRIPLE), kept, "s"), "kept-subjects")
+    links, descriptions = about.frame.where(is_link), about.frame.where(~is_link)
     to_literals = semi_join(links.where(is_literal), descriptions.where(is_literal), "o")
-    return union_all(descriptions, matching(links, kept, "o", kept.frame.toDF("o")), to_literals).distinct()
+    to_kept = matching(links, kept, "o", kept.frame.toDF("o"))
+    return distinct_rows(union_all(descriptions, to_kept, to_literals), about.rows)
