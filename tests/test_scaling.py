@@ -8,7 +8,7 @@ from triplemill import Graph, settings
 from triplemill.analytics import extracts, ontology
 from triplemill.operators import joins, paths
 from triplemill.operators.staging import stage
-from triplemill.reasoning import proofs
+from triplemill.reasoning import identity, proofs
 
 UNRELATED = triples_of("\n".join(f":u{i} :unrelated :v{i}" for i in range(2000)))
 TOPIC = triples_of(
@@ -74,3 +74,15 @@ def test_an_extract_searches_only_edges_that_can_follow_another(spark, monkeypat
     triples = TOPIC + triples_of("\n".join(f"pub:{i} fabio:hasSubjectTerm term:D" for i in range(500)))
     assert bag(extracts.branch_triples(Graph(frame_of(spark, triples + UNRELATED)), "C")) == bag(triples)
     assert max(searched) < 10
+
+
+def test_facts_without_aliases_stay_out_of_the_alias_joins(screening, monkeypatch):
+    links = triples_of("\n".join(f":a{i} owl:sameAs :b{i}" for i in range(50)))
+    aliases = identity.Aliases.stated_in(frame_of(screening, links))
+    joined = watch(monkeypatch, identity, "skew_join", lambda rows, *_: rows.count())
+    facts = frame_of(screening, triples_of(":b1 :p :x\n:x :p :b2") + UNRELATED)
+    rewritten = aliases.rewrite(facts).select("s", "p", "o")
+    assert bag(rewritten) == bag(triples_of(":a1 :p :x\n:x :p :a2") + UNRELATED)
+    copies = triples_of(":a1 :p :x\n:b1 :p :x\n:x :p :a2 :b2")
+    assert bag(aliases.spread(rewritten, "s", "o")) == bag(copies + UNRELATED)
+    assert not aliases.table.is_small and max(joined) < len(UNRELATED) / 4
