@@ -86,3 +86,11 @@ def test_facts_without_aliases_stay_out_of_the_alias_joins(screening, monkeypatc
     copies = triples_of(":a1 :p :x\n:b1 :p :x\n:x :p :a2 :b2")
     assert bag(aliases.spread(rewritten, "s", "o")) == bag(copies + UNRELATED)
     assert not aliases.table.is_small and max(joined) < len(UNRELATED) / 4
+
+
+def test_a_few_new_edges_do_not_shuffle_a_large_closure(screening, monkeypatch):
+    joined = watch(monkeypatch, paths, "tiled_join", lambda left, right, _: left.count() + right.count())
+    closed = stage(frame_of(screening, [(f"a{i}", f"b{i}") for i in range(500)], "s string, o string"), "closed")
+    gained = paths.closure_gain(closed, frame_of(screening, [("b1", "a2")], "s string, o string"))
+    assert bag(gained.frame) == bag([("a1", "a2"), ("a1", "b2"), ("b1", "a2"), ("b1", "b2")])
+    assert max(joined, default=0) < 100
