@@ -110,6 +110,13 @@ def test_common_topics_alone_make_no_candidates(spark):
     assert similarity._candidates(sets, 0.5).count() <= 1000
 
 
+def test_sets_that_share_only_their_rarest_topic_are_ruled_out_before_the_check(spark):
+    common = "transform(sequence(1, 9), i -> concat(i, '-', pmod(xxhash64(id, i), 20)))"
+    topics = f"array_append({common}, concat('rare', id div 20))"
+    sets = spark.range(2000).selectExpr("id", "10L AS size", f"explode({topics}) AS descriptor")
+    assert similarity._candidates(sets, 0.5).count() <= 100
+
+
 @both_data_sets
 def test_every_compound_gets_a_theme_that_depends_on_its_topics_alone(results, topics, data):
     rows = results["cluster_compounds", data].result()
