@@ -5,7 +5,7 @@ import pytest
 from tests.naive_reasoner import naive_closure
 from tests.support import bag, frame_of, graph_of, session_with, triples_of
 from triplemill import Graph, settings
-from triplemill.analytics import extracts, ontology
+from triplemill.analytics import class_counts, extracts, ontology
 from triplemill.operators import joins, paths
 from triplemill.operators.staging import stage
 from triplemill.reasoning import identity, proofs
@@ -94,3 +94,24 @@ def test_a_few_new_edges_do_not_shuffle_a_large_closure(screening, monkeypatch):
     gained = paths.closure_gain(closed, frame_of(screening, [("b1", "a2")], "s string, o string"))
     assert bag(gained.frame) == bag([("a1", "a2"), ("a1", "b2"), ("b1", "a2"), ("b1", "b2")])
     assert max(joined, default=0) < 100
+
+
+@pytest.fixture(scope="module")
+def small_tasks(spark):
+    return session_with(spark, {settings.TASK_ROWS: "100"})
+
+
+def literature_graph(session):
+    """A thousand classes below the root, each with a compound that one accepted publication discusses."""
+    lines = (
+        f"chebi:{i} rdfs:subClassOf chebi:24431\ncid:{i} a chebi:{i}\n"
+        f"cid:{i} cito:isDiscussedBy pub:{i}\npub:{i} fabio:hasSubjectTerm term:D"
+        for i in range(1000)
+    )
+    return Graph(frame_of(session, TOPIC + triples_of("\n".join(lines))))
+
+
+def test_tree_number_solutions_are_counted_in_bounded_tasks(small_tasks):
+    solutions = class_counts.tree_number_solutions(literature_graph(small_tasks))
+    assert bag(solutions.select("solution_count", "publication_count")) == {(1, 1): 1000}
+    assert largest_task(solutions) < 200

@@ -14,6 +14,7 @@ from triplemill.functions import terms
 from triplemill.graph import TRIPLE, Graph
 from triplemill.operators.joins import matching, semi_join, skew_join, union_all
 from triplemill.operators.keys import aggregate_by
+from triplemill.operators.sizing import distinct_rows, partitioned
 from triplemill.operators.staging import concurrently, stage
 
 # 2^14 registers give a standard error below 1 %; sketches of small sets stay small and exact.
@@ -169,10 +170,13 @@ def _solutions(graph: Graph) -> DataFrame:
 
 def tree_number_solutions(graph: Graph) -> DataFrame:
     """All solutions of :func:`preview` per class and tree number, counted by multiplying rather than listing."""
-    cited = skew_join(literature.discussions(graph).distinct(), compound_classes(graph), "compound")
-    compounds = cited.groupBy("class_term", "publication").agg(F.count("*").alias("compounds"))
+    links, pair = literature.discussions(graph).count(), ["class_term", "publication"]
+    cited = skew_join(distinct_rows(literature.discussions(graph), links), compound_classes(graph), "compound")
+    compounds = partitioned(cited, pair, links).groupBy(pair).agg(F.count("*").alias("compounds"))
+    solutions = skew_join(compounds, literature.publication_tree_numbers(graph), "publication")
+    written = stage(solutions.drop("publication"), "solutions")
     return (
-        skew_join(compounds, literature.publication_tree_numbers(graph), "publication")
+        partitioned(written.frame, ["class_term", "tree_number"], written.rows)
         .groupBy("class_term", "tree_number")
         .agg(
             F.expr("sum(compounds * (direct_routes + indirect_routes)) AS solution_count"),
