@@ -8,7 +8,8 @@ from triplemill import Graph, settings
 from triplemill.analytics import class_counts, extracts, ontology
 from triplemill.operators import joins, paths
 from triplemill.operators.staging import stage
-from triplemill.reasoning import identity, proofs
+from triplemill.reasoning import identity, proofs, reasoner
+from triplemill.reasoning.profiles import RDFS
 
 UNRELATED = triples_of("\n".join(f":u{i} :unrelated :v{i}" for i in range(2000)))
 TOPIC = triples_of(
@@ -115,3 +116,9 @@ def test_tree_number_solutions_are_counted_in_bounded_tasks(small_tasks):
     solutions = class_counts.tree_number_solutions(literature_graph(small_tasks))
     assert bag(solutions.select("solution_count", "publication_count")) == {(1, 1): 1000}
     assert largest_task(solutions) < 200
+
+
+def test_a_closure_is_deduplicated_in_bounded_tasks(small_tasks):
+    closure = reasoner.Reasoner(frame_of(small_tasks, UNRELATED), RDFS).closure()
+    assert bag(closure.drop("is_new")) == bag(UNRELATED)
+    assert largest_task(closure) < 200
