@@ -1,11 +1,13 @@
 """What is shuffled, and what one task holds, stays in bounds. Low thresholds make small graphs count as large."""
 
+import re
+
 import pytest
 
 from tests.naive_reasoner import naive_closure
 from tests.support import bag, frame_of, graph_of, session_with, triples_of
 from triplemill import Graph, settings
-from triplemill.analytics import class_counts, extracts, ontology
+from triplemill.analytics import class_counts, extracts, ontology, profile
 from triplemill.operators import joins, paths
 from triplemill.operators.staging import stage
 from triplemill.reasoning import identity, proofs, reasoner
@@ -122,3 +124,20 @@ def test_a_closure_is_deduplicated_in_bounded_tasks(small_tasks):
     closure = reasoner.Reasoner(frame_of(small_tasks, UNRELATED), RDFS).closure()
     assert bag(closure.drop("is_new")) == bag(UNRELATED)
     assert largest_task(closure) < 200
+
+
+def quads_of(session):
+    return frame_of(session, UNRELATED, "s string, p string, o string, g string")
+
+
+def first_shuffle_width(frame, capsys):
+    """The partitions of the shuffle next to the scan, which no aggregate may come before."""
+    frame.explain()
+    below_aggregates = capsys.readouterr().out.rpartition("Aggregate")[2]
+    return [int(width) for width in re.findall(r"hashpartitioning\(.*, (\d+)\)", below_aggregates)]
+
+
+def test_statistics_are_taken_in_bounded_tasks(small_tasks, capsys):
+    statistics = profile.exact_statistics(quads_of(small_tasks))
+    assert first_shuffle_width(statistics, capsys) >= [20]
+    assert bag(statistics.drop("g", "p")) == bag([(2000, 2000, 2000, 2000, 0, 0, 1)])

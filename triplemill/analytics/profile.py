@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from triplemill.functions import terms
 from triplemill.graph import TRIPLE, Graph
+from triplemill.operators.sizing import partitioned
 
 # 2^15 registers give a standard error of about 0.6 %.
 SKETCH_PRECISION = 15
@@ -37,7 +38,7 @@ def graph_sizes(quads: DataFrame) -> DataFrame:
 
 def exact_statistics(triples: DataFrame) -> DataFrame:
     """Sizes, repeats, kinds of terms and the largest fan-out of every named graph and predicate, in one scan."""
-    distinct = triples.groupBy("g", *TRIPLE).agg(F.count("*").alias("copies"))
+    distinct = partitioned(triples, TRIPLE).groupBy("g", *TRIPLE).agg(F.count("*").alias("copies"))
     ends = distinct.select(
         "g",
         "p",
