@@ -141,3 +141,9 @@ def test_statistics_are_taken_in_bounded_tasks(small_tasks, capsys):
     statistics = profile.exact_statistics(quads_of(small_tasks))
     assert first_shuffle_width(statistics, capsys) >= [20]
     assert bag(statistics.drop("g", "p")) == bag([(2000, 2000, 2000, 2000, 0, 0, 1)])
+
+
+def test_origins_are_counted_in_bounded_tasks(small_tasks):
+    origins = profile.triple_origins(quads_of(small_tasks))
+    assert bag(origins) == bag((*triple, 1, 0, True) for triple in UNRELATED)
+    assert largest_task(origins) < 200

@@ -18,7 +18,7 @@ _FREQUENT_ITEMS_ERROR = 3.5
 
 def triple_origins(triples: DataFrame) -> DataFrame:
     """Each distinct triple with the number of rows and of named graphs that state it."""
-    return triples.groupBy(TRIPLE).agg(
+    return partitioned(triples, TRIPLE).groupBy(TRIPLE).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("g").alias("graph_count"),
         F.bool_or(F.col("g").isNull()).alias("in_default_graph"),
