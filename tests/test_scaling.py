@@ -12,6 +12,7 @@ from triplemill.operators import joins, paths
 from triplemill.operators.staging import stage
 from triplemill.reasoning import identity, proofs, reasoner
 from triplemill.reasoning.profiles import RDFS
+from triplemill.sinks import tables
 
 UNRELATED = triples_of("\n".join(f":u{i} :unrelated :v{i}" for i in range(2000)))
 TOPIC = triples_of(
@@ -147,3 +148,13 @@ def test_origins_are_counted_in_bounded_tasks(small_tasks):
     origins = profile.triple_origins(quads_of(small_tasks))
     assert bag(origins) == bag((*triple, 1, 0, True) for triple in UNRELATED)
     assert largest_task(origins) < 200
+
+
+def test_a_graph_table_is_written_and_sized_up_in_bounded_tasks(small_tasks, tmp_path, capsys):
+    table = tables.GraphTable(small_tasks, str(tmp_path))
+    table.write(quads_of(small_tasks))
+    table.replace_graph("named", quads_of(small_tasks))
+    assert max(bag(table.read().selectExpr("input_file_name()")).values()) < 200
+    sizes = profile.graph_sizes(table.read())
+    assert first_shuffle_width(sizes, capsys) >= [40]
+    assert bag(sizes.drop("p")) == bag([(None, 2000, 2000), ("named", 2000, 2000)])

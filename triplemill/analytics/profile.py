@@ -33,7 +33,8 @@ def up_to_blank_labels(triples: DataFrame, *within: str) -> DataFrame:
 
 def graph_sizes(quads: DataFrame) -> DataFrame:
     """The triples and subjects of every named graph and predicate, from distinct ``(s, p, o, g)``."""
-    return quads.groupBy("g", "p").agg(F.count("*").alias("triple_count"), F.count_distinct("s").alias("subject_count"))
+    groups = partitioned(quads, TRIPLE).groupBy("g", "p")
+    return groups.agg(F.count("*").alias("triple_count"), F.count_distinct("s").alias("subject_count"))
 
 
 def exact_statistics(triples: DataFrame) -> DataFrame:
