@@ -158,3 +158,10 @@ def test_a_graph_table_is_written_and_sized_up_in_bounded_tasks(small_tasks, tmp
     sizes = profile.graph_sizes(table.read())
     assert first_shuffle_width(sizes, capsys) >= [40]
     assert bag(sizes.drop("p")) == bag([(None, 2000, 2000), ("named", 2000, 2000)])
+
+
+def test_conclusions_are_deduplicated_in_bounded_tasks(small_tasks, monkeypatch):
+    held = watch(monkeypatch, reasoner.Reasoner, "_add_layer", lambda _, rows: largest_task(rows))
+    triples = UNRELATED + triples_of(":unrelated rdfs:domain :A\n:A rdfs:subClassOf :B")
+    assert reasoner.Reasoner(frame_of(small_tasks, triples), RDFS).closure().where("is_new").count() == 4000
+    assert max(held) < 200
