@@ -165,3 +165,9 @@ def test_conclusions_are_deduplicated_in_bounded_tasks(small_tasks, monkeypatch)
     triples = UNRELATED + triples_of(":unrelated rdfs:domain :A\n:A rdfs:subClassOf :B")
     assert reasoner.Reasoner(frame_of(small_tasks, triples), RDFS).closure().where("is_new").count() == 4000
     assert max(held) < 200
+
+
+def test_distinct_triples_are_found_in_bounded_tasks(small_tasks):
+    distinct = Graph(frame_of(small_tasks, UNRELATED + UNRELATED[:100])).distinct_triples()
+    assert bag(distinct) == bag(UNRELATED)
+    assert largest_task(distinct) < 200
