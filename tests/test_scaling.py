@@ -9,6 +9,7 @@ from tests.support import bag, frame_of, graph_of, session_with, triples_of
 from triplemill import Graph, settings
 from triplemill.analytics import class_counts, extracts, ontology, profile
 from triplemill.operators import joins, paths
+from triplemill.operators.hierarchy import Hierarchy
 from triplemill.operators.staging import stage
 from triplemill.reasoning import identity, proofs, reasoner
 from triplemill.reasoning.profiles import RDFS
@@ -171,3 +172,11 @@ def test_distinct_triples_are_found_in_bounded_tasks(small_tasks):
     distinct = Graph(frame_of(small_tasks, UNRELATED + UNRELATED[:100])).distinct_triples()
     assert bag(distinct) == bag(UNRELATED)
     assert largest_task(distinct) < 200
+
+
+def test_publications_are_rolled_up_in_bounded_tasks(small_tasks, monkeypatch):
+    lift = Hierarchy.lift
+    held = watch(monkeypatch, Hierarchy, "lift", lambda *args: largest_task(lift(*args)))
+    counts = class_counts.rolled_up_counts(literature_graph(small_tasks))
+    assert bag(counts.drop("class_term")) == {(1, 1): 1000, (1000, 1000): 1}
+    assert max(held) < 200

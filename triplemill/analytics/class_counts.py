@@ -80,11 +80,11 @@ def rolled_up_counts(graph: Graph, root: str = ontology.ROOT_CLASS, active_by_va
     hierarchy, links = concurrently(
         graph.triples.sparkSession,
         lambda: ontology.class_hierarchy(graph),
-        lambda: stage(literature.accepted_discussions(graph, active_by_value), "accepted-links").frame,
+        lambda: stage(literature.accepted_discussions(graph, active_by_value), "accepted-links"),
     )
-    cited = skew_join(links, ontology.stated_types(graph, "compound").distinct(), "compound")
+    cited = skew_join(links.frame, distinct_rows(ontology.stated_types(graph, "compound")), "compound")
     counted = cited.selectExpr("class_term", "stack(2, publication, true, compound, false) AS (term, is_publication)")
-    lifted = hierarchy.lift(counted, "class_term", hierarchy.subtree(graph.term(root)))
+    lifted = hierarchy.lift(counted, "class_term", hierarchy.subtree(graph.term(root)), count=2 * links.rows)
     return lifted.groupBy("class_term").agg(
         F.count_if("is_publication").alias("publication_count"),
         F.count_if(~F.col("is_publication")).alias("compound_count"),
