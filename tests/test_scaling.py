@@ -180,3 +180,10 @@ def test_publications_are_rolled_up_in_bounded_tasks(small_tasks, monkeypatch):
     counts = class_counts.rolled_up_counts(literature_graph(small_tasks))
     assert bag(counts.drop("class_term")) == {(1, 1): 1000, (1000, 1000): 1}
     assert max(held) < 200
+
+
+def test_named_graphs_are_merged_in_bounded_tasks(small_tasks):
+    quads = frame_of(small_tasks, UNRELATED).selectExpr("*", "explode(array('a', 'b', 'c', NULL)) AS g")
+    merged = Graph(quads).only("a", "b").distinct_triples()
+    assert bag(merged) == bag(UNRELATED)
+    assert largest_task(merged) < 200
