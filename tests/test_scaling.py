@@ -14,6 +14,7 @@ from triplemill.operators.staging import stage
 from triplemill.reasoning import identity, proofs, reasoner
 from triplemill.reasoning.profiles import RDFS
 from triplemill.sinks import tables
+from triplemill.streaming.deliveries import MergedGraph
 
 UNRELATED = triples_of("\n".join(f":u{i} :unrelated :v{i}" for i in range(2000)))
 TOPIC = triples_of(
@@ -187,3 +188,10 @@ def test_named_graphs_are_merged_in_bounded_tasks(small_tasks):
     merged = Graph(quads).only("a", "b").distinct_triples()
     assert bag(merged) == bag(UNRELATED)
     assert largest_task(merged) < 200
+
+
+def test_a_merged_graph_takes_in_the_stored_triples_in_bounded_tasks(small_tasks, tmp_path, monkeypatch):
+    held = watch(monkeypatch, tables, "stage", lambda rows, _: largest_task(rows))
+    merged = MergedGraph(small_tasks, str(tmp_path), quads_of(small_tasks))
+    assert bag(merged.graph.current().select("s", "p", "o")) == bag(UNRELATED)
+    assert max(held) < 200

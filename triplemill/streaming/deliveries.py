@@ -7,6 +7,7 @@ from triplemill import settings
 from triplemill.graph import TRIPLE
 from triplemill.namespaces import expand
 from triplemill.operators.joins import union_all, unseen
+from triplemill.operators.sizing import distinct_rows
 from triplemill.operators.staging import stage
 from triplemill.sinks.tables import BatchTable, KeyedTable
 from triplemill.streaming.maintained import BASE_BATCH, MaintainedTables
@@ -37,7 +38,7 @@ class MergedGraph(MaintainedTables):
             keys=tuple(TRIPLE),
         )
         if not self.graph.has(BASE_BATCH):
-            base = stored.select(TRIPLE).distinct().selectExpr("*", "0L AS message_count", "true AS was_known")
+            base = distinct_rows(stored.select(TRIPLE)).selectExpr("*", "0L AS message_count", "true AS was_known")
             self.graph.write(BASE_BATCH, union_all(self.graph.read(BASE_BATCH), base))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
