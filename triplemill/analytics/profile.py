@@ -25,10 +25,14 @@ def triple_origins(triples: DataFrame) -> DataFrame:
     )
 
 
-def up_to_blank_labels(triples: DataFrame, *within: str) -> DataFrame:
-    """Summarise distinct triples so that blank-node labels do not matter: ``n`` of them stand behind each row."""
+def up_to_blank_labels(triples: DataFrame, *within: str, rows: int = 0) -> DataFrame:
+    """Summarise distinct triples so that blank-node labels do not matter: ``n`` of them stand behind each row.
+
+    ``rows``, the number of triples if it is known, sizes the tasks.
+    """
     unlabelled = [terms.without_label("s").alias("s"), "p", terms.without_label("o").alias("o")]
-    return triples.groupBy(*within, *unlabelled).agg(F.count("*").alias("n"))
+    groups = partitioned(triples.select(*within, *unlabelled), TRIPLE, rows).groupBy(*within, *TRIPLE)
+    return groups.agg(F.count("*").alias("n"))
 
 
 def graph_sizes(quads: DataFrame) -> DataFrame:

@@ -110,7 +110,8 @@ def replace_named_graph(
 def _save_closure(triples: DataFrame, output: str, profile: Profile, max_files: int | None) -> DataFrame:
     path = f"{output}/graph.nt"
     write_ntriples(Reasoner(triples, profile).closure(), path, overwrite=True, max_files=max_files)
-    return up_to_blank_labels(statements(read_ntriples(triples.sparkSession, path, keep_labels=True, numbered=False)))
+    saved = statements(read_ntriples(triples.sparkSession, path, keep_labels=True, numbered=False))
+    return up_to_blank_labels(saved, rows=triples.sparkSession.read.text(path).count())
 
 
 def build_inferred_graph(
