@@ -195,3 +195,46 @@ def test_a_merged_graph_takes_in_the_stored_triples_in_bounded_tasks(small_tasks
     merged = MergedGraph(small_tasks, str(tmp_path), quads_of(small_tasks))
     assert bag(merged.graph.current().select("s", "p", "o")) == bag(UNRELATED)
     assert max(held) < 200
+
+
+def shared_literature_graph(session):
+    """Three compounds of overlapping classes, and publications that discuss one, two and all of them."""
+    lines = """
+        cid:1 a chebi:1 chebi:2 chebi:2 :Other
+        cid:2 a chebi:2 chebi:3
+        cid:3 a chebi:3 chebi:4
+        cid:1 cito:isDiscussedBy pub:1 pub:1 pub:2 pub:3 pub:unindexed
+        cid:2 cito:isDiscussedBy pub:2 pub:3
+        cid:3 cito:isDiscussedBy pub:3
+        """
+    headings = "\n".join(f"pub:{i} fabio:hasSubjectTerm term:D" for i in (1, 2, 3))
+    return Graph(frame_of(session, TOPIC + triples_of(lines + headings)))
+
+
+@pytest.mark.parametrize("tile_rows, shuffles_pairs", [("1000", False), ("2", True)])
+def test_only_crowded_publications_are_shuffled_once_for_each_class(spark, capsys, tile_rows, shuffles_pairs):
+    session = session_with(spark, {settings.TILE_ROWS: tile_rows})
+    counts = class_counts.publication_counts(shared_literature_graph(session))
+    counts.explain()
+    keys = re.findall(r"hashpartitioning\((.*)\)", capsys.readouterr().out)
+    assert any("class_" in key and "publication" in key for key in keys) == shuffles_pairs
+    assert bag(counts) == bag([("1", 3), ("2", 3), ("3", 2), ("4", 1)])
+
+
+def test_a_merge_of_aliases_works_on_the_facts_around_it(small_tasks, monkeypatch):
+    compared = watch(monkeypatch, reasoner, "_not_among", lambda _, known: known.count())
+    triples = triples_of(
+        """
+        :key a owl:FunctionalProperty
+        :x :key :a :b
+        :b :p :y
+        :z :p :b
+        :R owl:onProperty :q
+        :R owl:hasValue :value
+        :known :q :value
+        :known a :R
+        """
+    )
+    closure = reasoner.Reasoner(frame_of(small_tasks, triples + UNRELATED)).closure()
+    assert bag(closure.drop("is_new")) == bag([*naive_closure(set(triples)), *UNRELATED])
+    assert compared[0] < len(UNRELATED) / 4

@@ -1,7 +1,7 @@
 """How much accepted literature each chemical class has.
 
-Links are cut down to the accepted publications before they meet the classes, and distinct counts shuffle on
-(class, publication), so neither a hub compound nor the root class ends up in one task. The counts take
+Links are cut down to the accepted publications before they meet the classes, and distinct counts shuffle on a key
+with the publication in it, so neither a hub compound nor the root class ends up in one task. The counts take
 ``active_by_value`` as :class:`triplemill.analytics.thesaurus.Thesaurus` does.
 """
 
@@ -9,13 +9,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from triplemill import settings
 from triplemill.analytics import literature, ontology
+from triplemill.analytics.thesaurus import TOPICAL
 from triplemill.functions import terms
 from triplemill.graph import TRIPLE, Graph
-from triplemill.operators.joins import matching, semi_join, skew_join, union_all
+from triplemill.operators.joins import matching, semi_join, skew_join, staged_join, union_all
 from triplemill.operators.keys import aggregate_by
 from triplemill.operators.sizing import distinct_rows, partitioned
-from triplemill.operators.staging import concurrently, stage
+from triplemill.operators.staging import Staged, concurrently, stage
 
 # 2^14 registers give a standard error below 1 %; sketches of small sets stay small and exact.
 SKETCH_PRECISION = 14
@@ -39,15 +41,37 @@ def compound_classes(graph: Graph) -> DataFrame:
     return ontology.stated_types(graph, "compound").where(is_chemical_class(graph)).distinct()
 
 
-def _count_publications(members: DataFrame, links: DataFrame) -> DataFrame:
-    cited = skew_join(links, members, "compound")
-    return cited.groupBy("class_term").agg(F.count_distinct("publication").alias("publication_count"))
+def _count_publications(members: DataFrame, rows: int, links: Staged, key: str) -> DataFrame:
+    """The distinct publications of each class ``key`` among about ``rows`` members. Members and links may repeat.
+
+    A compound's classes travel as one list and are merged for each publication, so the links are not multiplied by
+    the classes in any shuffle. Only publications with more than a tile of compounds are spread pair by pair.
+    """
+    sizes = partitioned(links.frame.select("publication"), "publication", links.rows).groupBy("publication").count()
+    is_crowded = F.col("count") > settings.tile_rows(members.sparkSession)
+    crowded = stage(sizes.where(is_crowded).select("publication"), "crowded-publications")
+    ordinary = staged_join(links.frame, crowded, "publication", "left_anti") if crowded.rows else links.frame
+
+    lists = aggregate_by(partitioned(members, "compound", rows), "compound", F.collect_set(key).alias("classes"))
+    cited = partitioned(skew_join(ordinary, lists, "compound"), "publication", links.rows)
+    merged = aggregate_by(cited, "publication", F.expr("array_distinct(flatten(collect_list(classes))) AS classes"))
+    found = merged.select(F.explode("classes").alias(key))
+    if crowded.rows:
+        pairs = skew_join(matching(links.frame, crowded, "publication"), lists, "compound")
+        found = found.union(pairs.select("publication", F.explode("classes").alias(key)).distinct().select(key))
+    return found.groupBy(key).agg(F.count("*").alias("publication_count"))
 
 
 def publication_counts(graph: Graph, active_by_value: bool = False) -> DataFrame:
     """Per ``class_id``, the distinct accepted publications that discuss a compound stated to be of that class."""
-    counts = _count_publications(compound_classes(graph), literature.accepted_discussions(graph, active_by_value))
-    return counts.select(class_id(graph), "publication_count")
+    triples, is_type = graph.triples.select(TRIPLE), F.col("p") == graph.term("a")
+    # Types are the bulk of an inferred graph, so one scan picks those of the compounds and of the thesaurus.
+    is_needed = terms.in_namespace("o", graph.prefixes["chebi"]) | (F.col("o") == graph.term(TOPICAL))
+    types = stage(triples.where(is_type & is_needed), "types")
+    graph = graph.with_triples(triples.where(~is_type).union(types.frame))
+    links = stage(literature.accepted_discussions(graph, active_by_value), "accepted-links")
+    members = ontology.stated_types(graph.with_triples(types.frame), "compound").where(is_chemical_class(graph))
+    return _count_publications(members.select("compound", class_id(graph)), types.rows, links, "class_id")
 
 
 def mid_sized_publication_counts(
@@ -64,11 +88,11 @@ def mid_sized_publication_counts(
     typed, links = concurrently(
         graph.triples.sparkSession,
         lambda: ontology.type_paths_below(graph, root),
-        lambda: stage(literature.accepted_discussions(graph, active_by_value), "accepted-links").frame,
+        lambda: stage(literature.accepted_discussions(graph, active_by_value), "accepted-links"),
     )
-    members = stage(typed.selectExpr("member AS compound", "class_term", "min_steps = 1 AS is_direct"), "members").frame
-    selected = semi_join(members, ontology.mid_sized_classes(members, least, most), "class_term")
-    counts = _count_publications(selected, links)
+    members = stage(typed.selectExpr("member AS compound", "class_term", "min_steps = 1 AS is_direct"), "members")
+    selected = semi_join(members.frame, ontology.mid_sized_classes(members.frame, least, most), "class_term")
+    counts = _count_publications(selected, members.rows, links, "class_term")
     return counts.select("class_term", class_id(graph), "publication_count").orderBy("class_id", "class_term")
 
 
