@@ -9,6 +9,7 @@ from triplemill.functions import terms
 from triplemill.graph import Graph
 from triplemill.namespaces import STANDARD_PREFIXES, XSD_INTEGER, expand
 from triplemill.operators.joins import union_all
+from triplemill.operators.sizing import distinct_rows
 from triplemill.sources.manifest import Load, source_table
 from triplemill.sources.releases import Release
 
@@ -30,7 +31,7 @@ def source_contributions(load: Load) -> DataFrame:
         F.sum("bad").alias("rejected_count"),
         F.count_if(F.col("bad") > 0).alias("bad_files"),
     )
-    distinct = load.graph.triples.distinct().groupBy(F.col("g").alias("source_name"))
+    distinct = distinct_rows(load.graph.triples).groupBy(F.col("g").alias("source_name"))
     triples = distinct.agg(F.count("*").alias("triple_count"))
     sources = source_table(load.records.sparkSession, load.sources)
     report = sources.join(tallies, "source_name", "left").join(triples, "source_name", "left").fillna(0)

@@ -17,7 +17,7 @@ from triplemill.analytics import class_counts, ontology, provenance
 from triplemill.analytics.profile import graph_sizes, up_to_blank_labels
 from triplemill.functions import terms
 from triplemill.operators.joins import union_all
-from triplemill.operators.staging import stage
+from triplemill.operators.staging import concurrently, stage
 from triplemill.reasoning.profiles import OWL_HORST, PROFILES, Profile
 from triplemill.reasoning.reasoner import Reasoner
 from triplemill.sinks.tables import GraphTable
@@ -157,10 +157,14 @@ def publish_latest_graph(
     target = Release.for_output(spark, output, category, database, release)
     releases = choose_releases(open_dumps(spark, data_dir), source_releases, latest=True)
     load = load_sources(spark, data_dir, quarantine_path=target.path("quarantine"), releases=releases)
-    write_ntriples(Reasoner(load.graph.triples).closure(), target.path("graph.nt"), overwrite=True)
-
     used = spark.createDataFrame(list(releases.items()), "source_name string, release_used string")
-    contributions = stage(provenance.source_contributions(load).join(used, "source_name"), "contributions").frame
+    reasoner, contributions = concurrently(
+        spark,
+        lambda: Reasoner(load.graph.triples),
+        lambda: stage(provenance.source_contributions(load).join(used, "source_name"), "contributions").frame,
+    )
+    write_ntriples(reasoner.closure(), target.path("graph.nt"), overwrite=True)
+
     published = spark.read.text(target.path("graph.nt")).count()
     record = Release(f"{target.root}/prov", category, database, target.name).path("provenance.ttl")
     write_turtle(provenance.describe_release(target, published, started_at, contributions), record)

@@ -22,10 +22,11 @@ def write_ntriples(
     An existing folder is an error unless ``overwrite`` is set. ``max_files`` bounds the number of writing tasks. If
     the session's shuffles are wider, one more keeps the work before the write that wide. ``None`` sets no bound.
     """
-    lines = triples.where(is_valid_triple()).select(F.concat_ws(" ", *TRIPLE, F.lit(".")))
+    lines = triples.where(is_valid_triple()).select(F.concat_ws(" ", *TRIPLE, F.lit(".")).alias("line"))
     if max_files is not None:
         would_narrow = settings.shuffle_partitions(triples.sparkSession) > max_files
-        lines = lines.repartition(max_files) if would_narrow else lines.coalesce(max_files)
+        # Dealing lines out in turn, rather than by their text, would make Spark sort them all first.
+        lines = lines.repartition(max_files, "line") if would_narrow else lines.coalesce(max_files)
     writer = lines.write.option("maxRecordsPerFile", 0)
     writer.mode("overwrite" if overwrite else "errorifexists").text(path)
 
